@@ -1,0 +1,71 @@
+"""Jobs that work off a whole table of requests and set the malformed ones aside."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowlens.arguments import TimeWindow
+from flowlens.plans.report.document import ReportInputs, build_reports
+from flowlens.plans.report.requests import (
+    OK,
+    accepted_report_requests,
+    answer_breakdown_requests,
+    check_breakdown_requests,
+    check_report_requests,
+)
+from flowlens.session import checkpoint, output_folder
+from flowlens.sources.outbox import Outbox
+from flowlens.sources.tables import Tables
+from flowlens.sources.text_files import read_request_reports, write_request_reports
+
+
+def backfill_reports(tables: Tables, requests: DataFrame, folder: str) -> DataFrame:
+    """Save a report and queue a comment for each valid request that has no comment yet.
+
+    The outbox is the record of what is done. It is written last, from the saved files, so a run
+    that was stopped anywhere can simply be started again.
+    """
+    checked = check_report_requests(requests)
+    _set_aside_invalid(checked, f"{folder}/rejected_report_requests")
+    accepted = accepted_report_requests(checked)
+    outbox = Outbox(tables.spark, f"{folder}/outbox", origin="report_request")
+    pending = checkpoint(outbox.not_yet_queued(accepted, "request_id"))
+
+    start, end = pending.agg(F.min("start_epoch"), F.max("end_epoch")).first()
+    any_pending = start is not None
+    if any_pending:
+        inputs = ReportInputs.read(tables, TimeWindow(start, end))
+        write_request_reports(build_reports(inputs, pending), f"{folder}/reports")
+    saved = read_request_reports(tables.spark, f"{folder}/reports")
+    if any_pending:
+        outbox.append(pending.join(saved, "request_id"), content="report", origin_id="request_id")
+    return accepted.join(saved, "request_id").select("request_id", "ticket", "report")
+
+
+def _set_aside_invalid(checked: DataFrame, folder: str) -> None:
+    checked.where(F.col("status") != OK).write.mode("overwrite").parquet(folder)
+
+
+def drop_report_batch(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Backfill the on-call report for every requested window, zone and ticket.
+
+    Writes ``reports/``, ``outbox/`` and, with the reason, ``rejected_report_requests/``.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "backfill")
+    return backfill_reports(tables, tables.read("report_requests"), folder)
+
+
+def failure_breakdown_requests(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Answer every support request for a breakdown, each with its own window and customers.
+
+    Invalid requests go to ``rejected_breakdown_requests/`` with the reason.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "breakdowns")
+    checked = check_breakdown_requests(tables.read("breakdown_requests"))
+    _set_aside_invalid(checked, f"{folder}/rejected_breakdown_requests")
+    return answer_breakdown_requests(checked, tables.flows(), tables.drop_reasons(), tables.regions())
