@@ -1,0 +1,4 @@
+-- The flow rows of the customers that valid support requests list.
+-- Uses: valid_breakdown_requests
+SELECT customer_id, * EXCLUDE (customer_id) FROM flow_agg
+WHERE customer_id IN (SELECT unnest(ids) FROM valid_breakdown_requests)
