@@ -3,12 +3,12 @@
 Reasons that differ only in case, punctuation or numbers share a *spelling* and are judged together.
 A spelling is compared with each category, never with other reasons, in two ways:
 
-* wording: how much its words are used by that category's reasons and not by others';
-* behaviour: whether its failures favour the same gateway modules as the category's.
+* wording: how far its words are used by that category's reasons and not by others';
+* behaviour: how far its failures favour the same gateway modules as the category's.
 
-The category with the best mean of the two is proposed if that reaches a minimum. A spelling that the
-lookup already has needs no more evidence. Reasons with the same first word and the same proposal
-form a family; the others are grouped by first word and favoured module into new categories.
+A category is proposed if both agree, or if the lookup already has the spelling. Reasons with the
+same first word and the same proposal form a family. The rest are grouped by first word and favoured
+module, and each such family is proposed as a new category.
 """
 
 from __future__ import annotations
@@ -23,10 +23,13 @@ from flowlens.operators.ranking import best_by, top_rows_per_group
 from flowlens.session import checkpoint
 from flowlens.sources.tables import Tables
 
-MIN_SCORE = 0.55
+MIN_SCORE = 0.5
 
-# A module is favoured if its share of a reason's rows exceeds its share of all failed rows by more
-# than this many standard errors. It names a new family if it does so by this much.
+# A spelling with fewer rows than this is judged by its wording alone.
+_MIN_BEHAVIOUR_ROWS = 30
+
+# A module is favoured if its share of a spelling's rows exceeds its share of all failed rows by more
+# than this many standard errors. It names a new family if it does so by a wide margin.
 _NOISE_ERRORS = 2.0
 _SIGNATURE_LIFT = 0.25
 
@@ -34,26 +37,19 @@ _SIGNATURE_LIFT = 0.25
 def suggest_categories(
     flows: DataFrame, drop_reasons: DataFrame, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """One row per uncategorised reason with failures: its family, a proposal and the evidence."""
+    """One row per uncategorised reason with failures: its family and the proposed category.
+
+    The two scores, from 0 to 1, are those of the closest existing category.
+    """
     usage = checkpoint(
         flows.where(has_failures() & is_filled("drop_reason"))
         .groupBy("drop_reason", "modules")
         .agg(F.count("*").alias("rows"), F.sum("flows").alias("failed_flows"))
         .withColumns({"spelling": _spelling(), "modules": module_names()})
     )
+    spellings = usage.groupBy("spelling").agg(*sums_of("rows"))
     examples = _categorised_reasons(drop_reasons)
-    favoured = checkpoint(_favoured_modules(usage))
-    scores = _wording_scores(usage.select("spelling").distinct(), examples).join(
-        _behaviour_scores(favoured, examples), ["spelling", "category"], "full"
-    )
-    mean_score = (F.col("wording_score") + F.col("behaviour_score")) / 2
-    best = top_rows_per_group(
-        scores.fillna(0.0).withColumn("score", F.when(F.col("listed"), 1.0).otherwise(mean_score)),
-        ["spelling"],
-        [-F.col("score"), -mean_score, "category"],
-        1,
-        "rank",
-    )
+    favoured = checkpoint(_favoured_modules(usage, spellings))
     signatures = (
         favoured.where(F.col("lift") >= _SIGNATURE_LIFT)
         .groupBy("spelling")
@@ -61,13 +57,13 @@ def suggest_categories(
     )
 
     existing = F.when(F.col("score") >= min_score, F.col("category"))
-    first_word = F.nullif(F.substring_index("spelling", " ", 1), F.lit(""))
-    family = F.concat_ws(" / ", F.coalesce(first_word, F.lit("no words")), F.coalesce(existing, "signature"))
+    first_word = F.when(is_filled("spelling"), F.substring_index("spelling", " ", 1))
+    family = F.concat_ws(" / ", first_word.otherwise("no words"), F.coalesce(existing, "signature"))
     return (
         usage.join(examples, "drop_reason", "left_anti")
         .groupBy("drop_reason", "spelling")
         .agg(*sums_of("failed_flows"))
-        .join(best, "spelling", "left")
+        .join(_closest_categories(spellings, favoured, examples), "spelling", "left")
         .join(signatures, "spelling", "left")
         .select(
             "drop_reason",
@@ -75,7 +71,8 @@ def suggest_categories(
             F.coalesce(existing, F.concat(F.lit("New: "), family)).alias("suggested_category"),
             existing.isNull().alias("is_new_category"),
             "failed_flows",
-            *(F.coalesce(name, F.lit(0.0)).alias(name) for name in ("wording_score", "behaviour_score")),
+            "wording_score",
+            "behaviour_score",
         )
     )
 
@@ -99,26 +96,46 @@ def _categorised_reasons(drop_reasons: DataFrame) -> DataFrame:
     )
 
 
+def _closest_categories(
+    spellings: DataFrame, favoured: DataFrame, examples: DataFrame
+) -> DataFrame:
+    """Each spelling's category with the best ``score``, which is the weaker of the two."""
+    behaviour = F.coalesce("behaviour_score", F.lit(0.0))
+    score = F.when(F.col("listed"), 1.0).otherwise(F.least("wording_score", "behaviour_score"))
+    listed = examples.groupBy("spelling", "category").agg(F.lit(True).alias("listed"))
+    scores = (
+        _wording_scores(spellings, examples)
+        .join(_behaviour_scores(favoured, examples), ["spelling", "category"], "left")
+        .join(listed, ["spelling", "category"], "left")
+        .withColumn("behaviour_score", F.when(F.col("rows") >= _MIN_BEHAVIOUR_ROWS, behaviour))
+        .withColumn("score", score)
+    )
+    best_first = [-F.col("score"), -F.col("wording_score"), "category"]
+    return top_rows_per_group(scores, ["spelling"], best_first, 1, "rank")
+
+
 def _wording_scores(spellings: DataFrame, examples: DataFrame) -> DataFrame:
-    """The mean, over a spelling's words, of each category's share of the examples with the word."""
-    words = F.array_distinct(F.array_remove(F.split("spelling", " "), ""))
+    """The mean, over a spelling's known words, of a category's share of the examples with the word.
+
+    One example of no category is added to every word, so that a word seen once counts only half.
+    """
+    word = F.explode(F.array_distinct(F.array_remove(F.split("spelling", " "), "")))
     votes = (
-        examples.select("category", F.explode(words).alias("word"))
+        examples.withColumn("word", word)
         .groupBy("word", "category")
         .count()
-        .withColumn("vote", F.col("count") / F.sum("count").over(Window.partitionBy("word")))
+        .withColumn("vote", F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1))
     )
-    listed = examples.groupBy("spelling", "category").agg(F.lit(True).alias("listed"))
     return (
-        spellings.select("spelling", F.size(words).alias("words"), F.explode(words).alias("word"))
+        spellings.withColumn("word", word)
         .join(votes, "word")
-        .groupBy("spelling", "category")
-        .agg(F.sum(F.col("vote") / F.col("words")).alias("wording_score"))
-        .join(listed, ["spelling", "category"], "left")
+        .withColumn("known_words", F.size(F.collect_set("word").over(Window.partitionBy("spelling"))))
+        .groupBy("spelling", "rows", "category")
+        .agg(F.sum(F.col("vote") / F.col("known_words")).alias("wording_score"))
     )
 
 
-def _favoured_modules(usage: DataFrame) -> DataFrame:
+def _favoured_modules(usage: DataFrame, spellings: DataFrame) -> DataFrame:
     """The modules that a spelling's rows pass more often than chance explains, and by how much."""
     passes = (
         usage.select("spelling", F.explode("modules").alias("module"), "rows")
@@ -131,7 +148,7 @@ def _favoured_modules(usage: DataFrame) -> DataFrame:
     lift = F.col("passes") / rows - usual - _NOISE_ERRORS * F.sqrt(usual * (1 - usual) / rows)
     return (
         passes.join(overall, "module")
-        .join(usage.groupBy("spelling").agg(*sums_of("rows")), "spelling")
+        .join(spellings, "spelling")
         .select("spelling", "module", lift.alias("lift"))
         .where(F.col("lift") > 0)
     )

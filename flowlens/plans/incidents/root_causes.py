@@ -2,9 +2,10 @@
 
 A jump is a run of hours whose rate is far above the median of the week before. The calm hours just
 before it say how many failures of each kind were to be expected, and what goes beyond that is its
-excess. A cause is a combination of at most one customer, region, module and reason. A good one
-covers much of the excess (recall) and little else (precision), so causes are scored by the harmonic
-mean of the two. The best is taken, its failures are removed, and the search is repeated.
+excess. A cause is a combination of at most one customer, region, module and reason. It is scored by
+how much better "failures grew faster here than elsewhere" fits than "they grew alike everywhere"
+(Kulldorff, "A Spatial Scan Statistic", 1997), which favours covering much of the excess and little
+else. The best cause is taken, its failures are removed, and the search is repeated.
 
 All jumps are searched side by side, so the number of passes does not grow with their number.
 """
@@ -49,6 +50,11 @@ _MIN_RISE_POINTS = 5.0
 # How far before a jump its calm hours are taken from.
 _CALM_HOURS = 24
 
+# A cause's failures must have grown this much faster than all that are still unexplained. Every
+# expectation is padded by a small share of the whole, as the calm hours may have missed rare routes.
+_MIN_CONTRAST = 1.5
+_EXPECTATION_PADDING = 0.01
+
 # Each condition costs a cause this share of its score, so the simpler of two similar causes wins.
 _CONDITION_COST = 0.02
 
@@ -181,20 +187,32 @@ def _failure_cells(flows: DataFrame, hours: DataFrame, least_excess: Column) ->
 
 def _best_causes(cells: DataFrame, least_excess: Column) -> DataFrame:
     """The best-scoring cause of each jump that still has one."""
+    sums = [
+        F.sum("failed").alias("failed"),
+        (F.sum("calm") * F.col("jump.scale")).alias("expected"),
+    ]
+    wholes = cells.groupBy("jump").agg(F.struct(*sums).alias("whole"))
     options = {name: F.array(name) for name in _DIMENSIONS} | {"module_name": F.col("modules")}
     for name, values in options.items():
         cells = cells.withColumn(name, F.explode(F.array_union(values, F.array(F.lit(None)))))
-    conditions = sum(F.col(name).isNotNull().cast("int") for name in _CONDITIONS)
-    excess = F.col("failed") - F.col("expected")
-    fit = 2 * excess / (F.col("failed") + F.col("jump.excess"))
+
+    padding = F.col("whole.expected") * _EXPECTATION_PADDING + 1
+    inside, outside = F.col("failed"), F.col("whole.failed") - F.col("failed")
+    growth_inside = inside / (F.col("expected") + padding)
+    growth_outside = outside / (F.col("whole.expected") - F.col("expected") + padding)
+    growth = F.col("whole.failed") / (F.col("whole.expected") + 2 * padding)
+    likelihood_ratio = inside * F.log(growth_inside / growth) + F.coalesce(
+        outside * F.log(growth_outside / growth), F.lit(0.0)
+    )
     candidates = (
-        cells.where(conditions > 0)
-        .groupBy("jump", *_CONDITIONS)
-        .agg(*sums_of("failed", "calm"))
-        .withColumn("expected", F.col("calm") * F.col("jump.scale"))
-        .where(excess >= least_excess)
+        cells.groupBy("jump", *_CONDITIONS)
+        .agg(*sums)
+        .where(F.col("failed") - F.col("expected") >= least_excess)
+        .join(wholes, "jump")
+        .where(growth_inside >= _MIN_CONTRAST * growth)
     )
-    best_first = [-fit * (1 - _CONDITION_COST * conditions), *_CONDITIONS]
+    conditions = sum(F.col(name).isNotNull().cast("int") for name in _CONDITIONS)
+    best_first = [-likelihood_ratio * (1 - _CONDITION_COST * conditions), *_CONDITIONS]
     return top_rows_per_group(candidates, ["jump"], best_first, 1, "cause_rank")
 
 

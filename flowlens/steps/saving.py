@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from flowlens.arguments import TimeWindow
 from flowlens.functions.times import MICROS_PER_SECOND
 from flowlens.jobs.comments import is_postable
-from flowlens.plans.report.document import ReportInputs, build_report
+from flowlens.jobs.reports import save_report
 from flowlens.session import output_folder
 from flowlens.sources.outbox import Outbox
 from flowlens.sources.tables import Tables
-from flowlens.sources.text_files import read_reports, write_report
 
 
 def saved_overall_report(
@@ -23,9 +22,7 @@ def saved_overall_report(
     folder = f"{output_folder(spark, output_dir, 'report')}/overall_report"
     seconds = F.unix_micros("bucket_ts") / MICROS_PER_SECOND
     span = tables.flows().agg(F.floor(F.min(seconds)), F.ceil(F.max(seconds))).first()
-    window = TimeWindow(*(epoch or 0 for epoch in span))
-    write_report(build_report(ReportInputs.read(tables, window), window), folder)
-    return read_reports(spark, folder)
+    return save_report(tables, folder, TimeWindow(*(epoch or 0 for epoch in span)))
 
 
 def outbox_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,9 +68,9 @@ def summary_paragraph(
     spark: SparkSession, data_dir: str, *, start: Epoch = DEFAULT_START, end: Epoch = DEFAULT_END
 ) -> DataFrame:
     """Show the report's opening paragraph: the busiest customers' lines in rank order."""
+    busiest = top_customers(spark, data_dir, start=start, end=end)
     lines = F.sort_array(F.collect_list(F.struct("customer_rank", "customer_stats")))
-    summary = text.summary_text(lines["customer_stats"]).alias("summary")
-    return top_customers(spark, data_dir, start=start, end=end).agg(summary)
+    return busiest.agg(text.summary_text(lines["customer_stats"]).alias("summary"))
 
 
 def busiest_customer_sections(

@@ -6,13 +6,16 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from typing import Any, NamedTuple
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,11 +69,12 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence[Any]]]) ->
 
 
 def deliver(folder: Path, name: str, rows: Iterable[Sequence[Any]]) -> None:
-    """Add one more file to a table that is a folder of files."""
+    """Add one more file, all at once, to a table that is a folder of files."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
-    pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), table / f"{number:04d}.parquet")
+    pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"{number:04d}.parquet")
 
 
 def rows_of(result: DataFrame) -> list[tuple[Any, ...]]:
@@ -108,6 +112,42 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs:\n     got {got}\nexpected {wanted}")
 
 
+def read_flows(data_dir: str) -> list[Flow]:
+    """A data folder's flow rows, for working out results in plain Python."""
+    return [Flow(**row) for row in pq.read_table(f"{data_dir}/flow_agg.parquet").to_pylist()]
+
+
+def components_of(nodes: Iterable[Any], links: Iterable[tuple[Any, Any]]) -> list[set[Any]]:
+    """The connected groups of a graph."""
+    group_of = {node: {node} for node in nodes}
+    for a, b in links:
+        smaller, larger = sorted((group_of[a], group_of[b]), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            group_of.update(dict.fromkeys(smaller, larger))
+    return list({id(group): group for group in group_of.values()}.values())
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: Any, name: str, call: int = 1, *, after: bool = False) -> Iterator[None]:
+    """Require the block to be stopped just before, or just after, the given call of a function."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*args: Any, **kwargs: Any) -> Any:
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped by the test")
+
+    with mock.patch.object(owner, name, interrupted), pytest.raises(Exception, match="by the test"):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,0 +1,188 @@
+"""The iterative analyses against brute force, and the root-cause search on planted faults."""
+
+from collections import Counter, defaultdict
+from datetime import timedelta
+from itertools import product
+from random import Random
+
+import pytest
+
+from flowlens import Tables
+from flowlens.plans.causes import custom_rules
+from flowlens.plans.causes.blame import failure_blame_factors
+from flowlens.plans.causes.fix_list import failure_fix_list, pick_fixes
+from flowlens.plans.causes.patterns import mine_patterns
+from flowlens.plans.incidents.clusters import cluster_incidents, incident_clusters
+from flowlens.plans.incidents.root_causes import search_root_causes, spike_root_cause_search
+from flowlens.plans.regions.correlation import correlate_regions
+from tests.support import Flow, assert_matches_sql, at, components_of, frame, read_flows, rows_of
+
+
+def test_blame_factors_match_brute_force(spark, data_dir):
+    totals, failures = Counter(), Counter()
+    for row in read_flows(data_dir):
+        if row.flows > 0 and row.region_code is not None:
+            pair = ("customer", str(row.customer_id)), ("region", row.region_code)
+            totals[pair] += row.flows
+            failures[pair] += row.flows if row.error else 0
+    total, failed, factor = Counter(), Counter(), defaultdict(lambda: 1.0)
+    for pair in totals:
+        total.update(dict.fromkeys(pair, totals[pair]))
+        failed.update(dict.fromkeys(pair, failures[pair]))
+    for side in [0, 1] * 10:
+        expected = Counter()
+        for pair, flows in totals.items():
+            expected[pair[side]] += flows * factor[pair[1 - side]]
+        factor.update({key: failed[key] / value if value else 0.0 for key, value in expected.items()})
+
+    assert sorted(rows_of(failure_blame_factors(spark, data_dir))) == [
+        (*key, total[key], failed[key], pytest.approx(factor[key], rel=1e-9)) for key in sorted(total)
+    ]
+
+
+def test_fix_list_matches_brute_force(spark, data_dir):
+    remaining = [
+        ({("customer", str(row.customer_id)), ("reason", row.drop_reason), ("region", row.region_code)}, row.flows)
+        for row in read_flows(data_dir)
+        if row.error and row.flows > 0
+    ]
+    expected = []
+    for rank in range(1, 11):
+        gains = Counter()
+        for candidates, flows in remaining:
+            gains.update({candidate: flows for candidate in candidates if candidate[1]})
+        if not gains:
+            break
+        best = max(sorted(gains), key=gains.get)
+        remaining = [(candidates, flows) for candidates, flows in remaining if best not in candidates]
+        expected.append((rank, *best, gains[best], sum(flows for _, flows in remaining)))
+    assert sorted(rows_of(failure_fix_list(spark, data_dir))) == expected
+
+
+def test_fix_list_breaks_ties_by_text_and_stops_when_nothing_is_left(spark):
+    flows = [Flow(customer_id=customer, flows=5, error=True, region_code=None) for customer in (9, 10)]
+    assert sorted(rows_of(pick_fixes(frame(spark, "flow_agg", flows)))) == [(1, "customer", "10", 5, 5), (2, "customer", "9", 5, 0)]
+
+
+def expected_incidents(flows):
+    total, failed, links = Counter(), Counter(), set()
+    for row in flows:
+        hour = row.bucket_ts.replace(minute=0, second=0, microsecond=0)
+        pair = (hour, "customer", str(row.customer_id)), (hour, "region", row.region_code)
+        total.update(dict.fromkeys(pair, row.flows))
+        failed.update(dict.fromkeys(pair, row.flows if row.error else 0))
+        if row.error and row.flows > 0:
+            links.add(pair)
+    bad = {key for key in total if key[2] is not None and 0 < total[key] <= 2 * failed[key]}
+    links |= {(key, (key[0] + timedelta(hours=1), *key[1:])) for key in bad}
+    groups = components_of(bad, [link for link in links if bad.issuperset(link)])
+    incidents = {min(group): group for group in groups}
+    return sorted(
+        (kind, subject, hour, *first, len(group))
+        for first, group in incidents.items()
+        for hour, kind, subject in group
+    )
+
+
+def test_incidents_match_brute_force(spark, data_dir):
+    assert sorted(rows_of(incident_clusters(spark, data_dir))) == expected_incidents(read_flows(data_dir))
+
+
+def test_a_long_chain_of_hand_overs_is_one_incident(spark):
+    flows = [
+        Flow(at(hours=hour), customer_id=hour // 2, error=True, region_code=str((hour + 1) // 2))
+        for hour in range(60)
+    ]
+    result = sorted(rows_of(cluster_incidents(frame(spark, "flow_agg", flows))))
+    assert result == expected_incidents(flows)
+    assert {row[-1] for row in result} == {120}
+
+
+def test_correlations_do_not_depend_on_the_tiling(spark, sample_dir):
+    result = correlate_regions(Tables(spark, sample_dir).flows(), regions_per_tile=7)
+    assert_matches_sql(result, sample_dir, "co_failing_regions")
+
+
+def test_a_rate_that_is_constant_over_the_shared_hours_has_no_correlation(spark):
+    def hour_rows(region, hour, failed):
+        return [Flow(at(hours=hour), 1, flows, error, region_code=region) for flows, error in ((failed, True), (10 - failed, False))]
+
+    flows = hour_rows("steady", 99, 7)
+    for hour in range(30):
+        for region, failed in {"a": hour % 3, "b": hour % 3 + 1, "steady": 1, "steady too": 1}.items():
+            flows += hour_rows(region, hour, failed)
+    assert rows_of(correlate_regions(frame(spark, "flow_agg", flows))) == [("a", "b", 30, pytest.approx(1.0))]
+
+
+def test_a_rare_row_with_thousands_of_modules_adds_no_patterns(spark):
+    long_list = ",".join(f"m{number}" for number in range(3_000))
+    flows = [Flow(at(), 1, 999, True, None, "m1", None), Flow(at(), 1, 1, True, None, long_list, None)]
+    assert rows_of(mine_patterns(frame(spark, "flow_agg", flows))) == [(None, None, "m1", 1_000, 100.0)]
+
+
+def test_rules_beyond_one_page_are_all_applied(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(custom_rules, "_RULES_PER_PAGE", 3)
+    result = custom_rules.custom_rule_breakdown(spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, "custom_rule_breakdown")
+
+
+def traffic_with_faults(faults):
+    """Four days of steady traffic. ``faults`` gives the reason with which a route fails, if any."""
+    random, flows = Random(4), []
+    for hour, *route in product(range(96), range(8), "123", ["proxy,dns", "proxy,tlsd"]):
+        customer, region, modules = route
+        fault = faults(hour, *route)
+        failed = 90 if fault else random.randrange(1, 4)
+        row = Flow(at(hours=hour), customer, 100 - failed, modules=modules, region_code=region)
+        flows += [row, row._replace(flows=failed, error=True, drop_reason=fault or random.choice("ABC"))]
+    return flows
+
+
+def test_planted_faults_are_found_with_their_simplest_description(spark):
+    def faults(hour, customer, region, modules):
+        usual_reason = "ABC"[(hour + customer + int(region)) % 3]
+        if hour in (30, 31, 32) and region == "2":
+            return usual_reason
+        if hour == 60 and region == "1" and "tlsd" in modules:
+            return usual_reason
+        if hour == 80 and (region == "3" or customer == 5):
+            return usual_reason
+        return None
+
+    causes = search_root_causes(frame(spark, "flow_agg", traffic_with_faults(faults)))
+    columns = ["start_ts", "end_ts", "cause_rank", "customer_id", "region_code", "module_name", "drop_reason"]
+    assert sorted(rows_of(causes.select(columns))) == [
+        (at(hours=30), at(hours=33), 1, None, "2", None, None),
+        (at(hours=60), at(hours=61), 1, None, "1", "tlsd", None),
+        (at(hours=80), at(hours=81), 1, None, "3", None, None),
+        (at(hours=80), at(hours=81), 2, 5, None, None, None),
+    ]
+
+
+def test_a_jump_that_hits_everything_alike_is_reported_without_a_cause(spark):
+    flows = traffic_with_faults(lambda hour, *_: "A" if hour == 50 else None)
+    flows = [row._replace(drop_reason="A") if row.error else row for row in flows]
+    causes = search_root_causes(frame(spark, "flow_agg", flows))
+    assert rows_of(causes.select("start_ts", "cause_rank")) == [(at(hours=50), None)]
+
+
+def test_steady_traffic_has_no_jumps(spark):
+    assert search_root_causes(frame(spark, "flow_agg", traffic_with_faults(lambda *_: None))).isEmpty()
+
+
+def test_causes_count_each_failure_of_their_jump_at_most_once(spark, data_dir):
+    failures = [row for row in read_flows(data_dir) if row.error and row.flows > 0]
+    causes = spike_root_cause_search(spark, data_dir).where("cause_rank IS NOT NULL")
+    for cause in causes.orderBy("cause_rank").toArrow().to_pylist():
+        covered = [is_covered(row, cause) for row in failures]
+        assert cause["failed_flows"] == sum(row.flows for row, hit in zip(failures, covered, strict=True) if hit)
+        assert cause["explained_percentage"] >= 10 and cause["percentage"] > cause["baseline_percentage"]
+        failures = [row for row, hit in zip(failures, covered, strict=True) if not hit]
+
+
+def is_covered(row, cause):
+    return (
+        cause["start_ts"] <= row.bucket_ts < cause["end_ts"]
+        and all(cause[name] in (None, getattr(row, name)) for name in ("customer_id", "region_code", "drop_reason"))
+        and cause["module_name"] in (None, *(name.strip(" ") for name in (row.modules or "").lower().split(",")))
+    )
