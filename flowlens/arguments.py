@@ -64,7 +64,9 @@ def parse_customer_ids(customers: str | Iterable[int] | None) -> list[int] | Non
     entries = customers.split(",") if isinstance(customers, str) else map(str, customers)
     ids = set()
     for entry in entries:
-        if not re.fullmatch(INTEGER_PATTERN, entry.strip(" ")) or not -(2**63) <= int(entry) < 2**63:
+        if not re.fullmatch(
+            INTEGER_PATTERN, entry.strip(" ")
+        ) or not -(2**63) <= int(entry) < 2**63:
             raise ArgumentError(f"expected a 64-bit customer id, got {entry!r}")
         ids.add(int(entry))
     return sorted(ids)

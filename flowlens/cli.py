@@ -49,7 +49,9 @@ def _build_parser() -> argparse.ArgumentParser:
     load.add_argument("start", help="start of the window in epoch seconds, included")
     load.add_argument("end", help="end of the window in epoch seconds, included")
     load.add_argument("--readers", type=int, default=DEFAULT_READERS, help="parallel connections")
-    load.add_argument("--options-file", type=Path, help="JSON file of JDBC options, such as a login")
+    load.add_argument(
+        "--options-file", type=Path, help="JSON file of JDBC options, such as a login"
+    )
     load.add_argument("--output-dir", required=True, help="folder for the imported table")
     load.set_defaults(command=_import)
 
@@ -105,7 +107,9 @@ def _import(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for package, queries in groupby(find_queries().values(), lambda q: q.__module__.rpartition(".")[0]):
+    for package, queries in groupby(
+        find_queries().values(), lambda q: q.__module__.rpartition(".")[0]
+    ):
         print(package)
         for query in queries:
             print(f"  {query.__name__:34}{inspect.getdoc(query).splitlines()[0]}")

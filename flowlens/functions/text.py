@@ -1,4 +1,4 @@
-"""The wording of reports and ticket comments. Every space in the templates is significant."""
+"""The wording of reports. Every space in the templates is significant."""
 
 from __future__ import annotations
 
@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from flowlens.functions import ColumnOrName, as_column
 from flowlens.functions.times import local_time_text
 
-# The layout of the on-call report, from top to bottom, and the indent of a ticket comment.
+# The layout of the on-call report, from top to bottom.
 HEADER = "From: %s To: %s\n\nTop Customer Drops(By highest flows): \n\n"
 CUSTOMER_STATS = "%s : %s : %s"
 LINE_BREAK = " \n "
 PARAGRAPH_END = " \n\n"
 CAUSE = " %s \n %s \n\n"
-COMMENT_INDENT = "    "
 
 
 def display_name(account: ColumnOrName, customer_id: ColumnOrName) -> Column:
@@ -71,21 +70,6 @@ def section_text(name: ColumnOrName, causes: Column) -> Column:
     return F.concat(name, F.lit(PARAGRAPH_END), F.array_join(F.transform(causes, paragraph), ""))
 
 
-def comment_text(content: ColumnOrName) -> Column:
-    """Saved text as a comment: the first line indented and trailing line feeds dropped."""
-    return F.concat(F.lit(COMMENT_INDENT), F.rtrim(content, F.lit("\n")))
-
-
-def comment_json(body: ColumnOrName) -> Column:
-    """The one-line JSON object that the ticket system takes for a comment."""
-    return F.to_json(F.struct(as_column(body).alias("body")))
-
-
-def comment_body(payload: ColumnOrName) -> Column:
-    """The text inside a ``comment_json`` payload."""
-    return F.from_json(payload, "body STRING")["body"]
-
-
 def is_filled(text: ColumnOrName) -> Column:
     """Whether text is neither null nor empty. Blanks count as content."""
     return as_column(text).isNotNull() & (as_column(text) != "")

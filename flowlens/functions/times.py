@@ -61,6 +61,11 @@ def flow_date() -> Column:
     return utc_date("bucket_ts").alias("flow_date")
 
 
+def is_loaded_within(seconds: int) -> Column:
+    """Whether a flow row had arrived when its day had been over for that long."""
+    return F.col("loaded_ts") <= add_seconds(floor_time("bucket_ts", DAY), DAY + seconds)
+
+
 @cache
 def zone_names() -> frozenset[str]:
     """The IANA zone names, without the placeholders that operating systems file among them."""

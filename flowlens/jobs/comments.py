@@ -2,27 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.text import is_filled
+from flowlens.functions.comments import is_accepted, is_postable
 from flowlens.session import checkpoint, output_folder
 from flowlens.sources.outbox import Outbox
 from flowlens.sources.tables import Tables
 from flowlens.sources.text_files import read_draft_files
 
-_FIRST_HTTP_ERROR = 400
-
-
-def is_postable() -> Column:
-    """Whether a draft has a ticket and content. Empty content is still content."""
-    return is_filled("ticket") & F.col("content").isNotNull()
-
-
-def is_accepted() -> Column:
-    """Whether the ticket system took an attempt; null if it never answered."""
-    return F.col("http_status") < _FIRST_HTTP_ERROR
-
 
 def queue_drafts(drafts: DataFrame, outbox: Outbox) -> None:
     """Append a comment for each draft that is not in the outbox yet."""

@@ -77,7 +77,9 @@ def flow_correction_merge(
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "corrections")
     store = open_corrected_flows(spark, f"{folder}/corrected_flows")
-    merge_exports(store, tables.flows(), tables.read("flow_exports"), f"{folder}/rejected_corrections")
+    merge_exports(
+        store, tables.flows(), tables.read("flow_exports"), f"{folder}/rejected_corrections"
+    )
     return (
         store.read()
         .groupBy(*_BUCKET, "source_file")

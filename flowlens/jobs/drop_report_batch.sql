@@ -1,3 +1,4 @@
 -- The report of every valid request.
 -- Uses: report_texts
-SELECT request_id, ticket, report FROM report_requests JOIN report_texts ON run = request_id::VARCHAR
+SELECT request_id, ticket, report
+FROM report_requests JOIN report_texts ON run = request_id::VARCHAR

@@ -1,7 +1,7 @@
 """Database exports turned into typed flow rows, with the bad lines kept for inspection.
 
-One write fills both tables, as the subfolders ``table=flows`` and ``table=quarantine``. Each line is
-therefore parsed once, and can never end up in both tables or in neither.
+One write fills both tables, as the subfolders ``table=flows`` and ``table=quarantine``. Each line
+is therefore parsed once, and can never end up in both tables or in neither.
 """
 
 from __future__ import annotations
@@ -66,7 +66,9 @@ def flow_export_ingest(
     replace the content of ``ingested/``. Returns each line's status and values.
     """
     folder = f"{output_folder(spark, output_dir, 'exports')}/ingested"
-    lines = read_lines(spark, text_dir) if text_dir else Tables(spark, data_dir).read("flow_exports")
+    lines = read_lines(spark, text_dir) if text_dir else Tables(spark, data_dir).read(
+        "flow_exports"
+    )
     writer = route_exports(lines).write.option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy="table")
     return read_ingested(spark, folder).select("line_id", "status", *FLOW_ROW.names)

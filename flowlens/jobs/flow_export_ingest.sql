@@ -1,13 +1,15 @@
 -- The status and values of every export line.
 WITH cut AS (
-    SELECT line_id,
-        [nullif(field, '\N') FOR field IN string_split(regexp_replace(line, '\r$', ''), chr(9))] AS f
+    SELECT line_id, [nullif(field, '\N')
+        FOR field IN string_split(regexp_replace(line, '\r$', ''), chr(9))] AS f
     FROM flow_exports
 ), checked AS (
     SELECT *, try_strptime(f[1], '%Y-%m-%d %H:%M:%S') AS moment,
         [array_to_string([
-            CASE token WHEN '\t' THEN chr(9) WHEN '\n' THEN chr(10) WHEN '\\' THEN '\' ELSE token END
-            FOR token IN regexp_extract_all(field, '\\[tn\\]?|[^\\]*')], '') FOR field IN f] AS texts,
+            CASE token WHEN '\t' THEN chr(9) WHEN '\n' THEN chr(10)
+                WHEN '\\' THEN '\' ELSE token END
+            FOR token IN regexp_extract_all(field, '\\[tn\\]?|[^\\]*')
+        ], '') FOR field IN f] AS texts,
         CASE
             WHEN len(f) <> 7 THEN 'bad_shape'
             WHEN strftime(moment, '%Y-%m-%d %H:%M:%S') = f[1] AND year(moment) > 0

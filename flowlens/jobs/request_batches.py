@@ -68,4 +68,6 @@ def failure_breakdown_requests(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "breakdowns")
     checked = check_breakdown_requests(tables.read("breakdown_requests"))
     _set_aside_invalid(checked, f"{folder}/rejected_breakdown_requests")
-    return answer_breakdown_requests(checked, tables.flows(), tables.drop_reasons(), tables.regions())
+    return answer_breakdown_requests(
+        checked, tables.flows(), tables.drop_reasons(), tables.regions()
+    )

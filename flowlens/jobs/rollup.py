@@ -33,7 +33,9 @@ def roll_up(records: DataFrame) -> DataFrame:
     """Count the connections that share a quarter hour, customer, route and outcome."""
     return (
         distinct_connections(records)
-        .groupBy(connection_bucket(), "customer_id", "error", "drop_reason", "modules", "region_code")
+        .groupBy(
+            connection_bucket(), "customer_id", "error", "drop_reason", "modules", "region_code"
+        )
         .agg(F.count("*").alias("flows"))
         .select(*FLOW_ROW.names)
     )

@@ -37,7 +37,9 @@ class NaiveBayes:
     def fit(cls, rows: DataFrame, classes: Mapping[str, Column]) -> NaiveBayes:
         """Learn from flow rows, given how much weight each row lends to each named class."""
         weights = [F.sum(weight).alias(name) for name, weight in classes.items()]
-        value = F.when(F.col("kind") == "modules", _module_set("subject")).otherwise(F.col("subject"))
+        value = F.when(
+            F.col("kind") == "modules", _module_set("subject")
+        ).otherwise(F.col("subject"))
         counts = checkpoint(
             aggregate_by_subject(
                 rows, {name: name for name in FEATURES}, [F.count("*").alias("rows"), *weights]
@@ -60,14 +62,16 @@ class NaiveBayes:
         return cls(priors, counts.select("feature", "value", F.struct(*lifts).alias("lift")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``chances``, a struct of each class's probability. Unseen values count for nothing."""
+        """Add ``chances``, a struct of each class's probability. Unseen values have no say."""
         joined = rows
         for feature in FEATURES:
             value = _module_set(feature) if feature == "modules" else F.col(feature).cast("string")
             lifts = self.evidence.where(F.col("feature") == feature).select(
                 "value", F.col("lift").alias(f"{feature}_lift")
             )
-            joined = joined.withColumn("value", value).join(broadcast_if_small(lifts), "value", "left")
+            joined = joined.withColumn("value", value).join(
+                broadcast_if_small(lifts), "value", "left"
+            )
 
         def odds(name: str) -> Column:
             lifts = (F.coalesce(F.col(f"{feature}_lift")[name], F.lit(0.0)) for feature in FEATURES)

@@ -28,8 +28,8 @@ MIN_SCORE = 0.5
 # A spelling with fewer rows than this is judged by its wording alone.
 _MIN_BEHAVIOUR_ROWS = 30
 
-# A module is favoured if its share of a spelling's rows exceeds its share of all failed rows by more
-# than this many standard errors. It names a new family if it does so by a wide margin.
+# A module is favoured if its share of a spelling's rows exceeds its share of all failed rows by
+# more than this many standard errors. It names a new family if it does so by a wide margin.
 _NOISE_ERRORS = 2.0
 _SIGNATURE_LIFT = 0.25
 
@@ -129,7 +129,9 @@ def _wording_scores(spellings: DataFrame, examples: DataFrame) -> DataFrame:
     return (
         spellings.withColumn("word", word)
         .join(votes, "word")
-        .withColumn("known_words", F.size(F.collect_set("word").over(Window.partitionBy("spelling"))))
+        .withColumn(
+            "known_words", F.size(F.collect_set("word").over(Window.partitionBy("spelling")))
+        )
         .groupBy("spelling", "rows", "category")
         .agg(F.sum(F.col("vote") / F.col("known_words")).alias("wording_score"))
     )
@@ -177,6 +179,6 @@ def _behaviour_scores(favoured: DataFrame, examples: DataFrame) -> DataFrame:
 def drop_reason_category_suggestions(
     spark: SparkSession, data_dir: str, *, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Group uncategorised reasons into families and propose an existing or new category for each."""
+    """Group uncategorised reasons into families and propose an old or new category for each."""
     tables = Tables(spark, data_dir)
     return suggest_categories(tables.flows(), tables.drop_reasons(), min_score)

@@ -14,7 +14,7 @@ from flowlens.sources.tables import Tables
 
 
 def label_failures(flows: DataFrame, drop_reasons: DataFrame) -> DataFrame:
-    """The failed rows, with a ``label`` where the reason falls under exactly one category metric."""
+    """The failed rows, with a ``label`` if the reason falls under exactly one category metric."""
     labels = (
         reason_metrics(drop_reasons.where(~is_unknown_reason()))
         .groupBy("drop_reason")

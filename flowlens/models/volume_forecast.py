@@ -25,7 +25,7 @@ _HALF_LIFE_HOURS = 4 * 168
 def forecast_volume(
     flows: DataFrame, regions: DataFrame, cutoff: int, hours: int = HORIZON_HOURS
 ) -> DataFrame:
-    """Forecast and actual flows for each known region with history and each hour from the cutoff."""
+    """Forecast and actual flows per hour from the cutoff, for each known region with history."""
     require_positive(hours=hours)
     first_hour, past_the_hour = divmod(cutoff, HOUR)
     if past_the_hour:
@@ -51,15 +51,21 @@ def forecast_volume(
 
     def past_mean(*season: Column) -> Column:
         alike = Window.partitionBy("region_id", *season)
-        return F.try_divide(F.sum(weight * F.col("actual_flows")).over(alike), F.sum(weight).over(alike))
+        return F.try_divide(
+            F.sum(weight * F.col("actual_flows")).over(alike), F.sum(weight).over(alike)
+        )
 
     weekday_factor = F.try_divide(past_mean(F.pmod(F.floor(hour / 24), 7)), F.col("level"))
-    forecast = F.coalesce(past_mean(F.pmod(hour, 24)), "level") * F.coalesce(weekday_factor, F.lit(1.0))
+    forecast = F.coalesce(past_mean(F.pmod(hour, 24)), "level") * F.coalesce(
+        weekday_factor, F.lit(1.0)
+    )
     return (
         timeline.withColumn("level", past_mean())
         .withColumn("forecast_flows", F.greatest(forecast, F.lit(0.0)))
         .where(hour >= first_hour)
-        .select("region_id", slot_start(hour, HOUR).alias("hour_ts"), "actual_flows", "forecast_flows")
+        .select(
+            "region_id", slot_start(hour, HOUR).alias("hour_ts"), "actual_flows", "forecast_flows"
+        )
     )
 
 

@@ -1,4 +1,10 @@
-"""Join helpers."""
+"""Broadcasting behind a measurement.
+
+Spark estimates the size of a derived table from its sources. That is far too high after an
+aggregate, where it would shuffle the other side for nothing, and too low after an explode, where it
+would broadcast something huge. These helpers measure instead, which computes the rows once more:
+give them rows that are checkpointed, cached or cheap.
+"""
 
 from __future__ import annotations
 
@@ -9,15 +15,16 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether checkpointed rows are small enough to copy to every executor.
-
-    Spark estimates the size of a derived table from the flows that it came from, so by itself it
-    would shuffle the other side of a join before finding out how small this one is.
-    """
+    """Whether the rows, measured as JSON text, are small enough to copy to every executor."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def join_strategy(rows: DataFrame) -> str:
+    """The hint to join the rows with: a broadcast if they fit, otherwise a sort-merge join."""
+    return "broadcast" if fits_broadcast(rows) else "merge"
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark checkpointed rows for broadcast if they fit; larger ones get an ordinary join."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    """The rows with their ``join_strategy`` as a hint."""
+    return rows.hint(join_strategy(rows))

@@ -82,7 +82,9 @@ def category_rules(rules: Rules = STANDARD_RULES) -> list[MetricRule]:
 def match_categories(drop_reasons: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add to each lookup row, per category rule, 1 if its category passes and otherwise 0."""
     matches = [
-        contains_ignoring_case("category", rule.category_text).cast("int").alias(rule.matches_column)
+        contains_ignoring_case("category", rule.category_text)
+        .cast("int")
+        .alias(rule.matches_column)
         for rule in category_rules(rules)
     ]
     return drop_reasons.select("drop_reason", "category", *matches)
@@ -99,7 +101,7 @@ def match_reasons(drop_reasons: DataFrame, rules: Rules = STANDARD_RULES) -> Dat
 
 
 def reason_metrics(drop_reasons: DataFrame) -> DataFrame:
-    """The distinct pairs of ``drop_reason`` and a ``metric_order`` that a category puts it under."""
+    """One row for each ``drop_reason`` and ``metric_order`` that a category puts it under."""
     orders = [F.when(F.col(rule.matches_column) > 0, rule.order) for rule in category_rules()]
     return match_reasons(drop_reasons.where(F.col("drop_reason").isNotNull())).select(
         "drop_reason", F.explode(F.array_compact(F.array(*orders))).alias("metric_order")
@@ -113,7 +115,8 @@ def match_flows(flows: DataFrame, drop_reasons: DataFrame) -> DataFrame:
 
 def metric_list(rules: Rules = STANDARD_RULES) -> Column:
     """The numbers of the rules that apply to a row, as in ``3,4``, or empty text for none."""
-    return F.concat_ws(",", *(F.when(rule.applies(), str(rule.order)) for rule in rules))
+    numbers = (F.when(rule.applies(), str(rule.order)) for rule in rules)
+    return F.when(is_failed(), F.concat_ws(",", *numbers)).otherwise("")
 
 
 def metric_columns(rules: Rules = STANDARD_RULES) -> list[str]:

@@ -68,7 +68,9 @@ def running_totals(
     earlier_ranges = (
         Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )
-    offset = [F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(name) for name in amounts]
+    offset = [
+        F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(name) for name in amounts
+    ]
     offsets = (
         ranged.groupBy("_group", "_range")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))

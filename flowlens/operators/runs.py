@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def label_runs(rows: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
-    """Add ``run_start`` and ``run_end``: the first slot of the row's run and the one after its last.
+    """Add ``run_start`` and ``run_end``: the run's first slot and the one after its last.
 
     The input has at most one row per key and slot. A key's rows are thus bounded by the calendar,
     whatever its share of the traffic.

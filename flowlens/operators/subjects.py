@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 
 def aggregate_by_subject(
-    rows: DataFrame, kinds: Mapping[str, str], aggregates: Sequence[Column], keys: Sequence[str] = ()
+    rows: DataFrame,
+    kinds: Mapping[str, str],
+    aggregates: Sequence[Column],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Aggregate by the keys and, in turn, by each column that ``kinds`` maps a name to.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.flows import sums_of
 from flowlens.functions.times import DAY, MICROS_PER_SECOND, QUARTER_HOUR, floor_time, time_slot
+from flowlens.operators.joins import broadcast_if_small
 from flowlens.session import checkpoint
 
 WINDOW_KEY = ["start_epoch", "end_epoch"]
@@ -32,9 +33,8 @@ def join_windows(summaries: DataFrame, windows: DataFrame, time: str) -> DataFra
     first_day, last_day = summaries.agg(F.min(day), F.max(day)).first()
     first = F.greatest(F.floor(F.col("start_epoch") / DAY), F.lit(first_day or 0))
     last = F.least(F.floor(F.col("end_epoch") / DAY), F.lit(last_day or 0))
-    window_days = windows.withColumn(
-        "_day", F.explode(F.when(first <= last, F.sequence(first, last)))
-    )
+    days = F.when(first <= last, F.sequence(first, last))
+    window_days = broadcast_if_small(windows.withColumn("_day", F.explode(days)))
     holds = F.col(time).between(*map(F.timestamp_seconds, WINDOW_KEY))
     return summaries.withColumn("_day", day).join(window_days, "_day").where(holds).drop("_day")
 
@@ -55,7 +55,7 @@ def sum_all_keys_per_window(
         & (time < F.col("_until"))
     )
     piece_sums = (
-        rows.join(_pieces_after_cuts(windows), in_piece, "left")
+        rows.join(broadcast_if_small(checkpoint(_pieces_after_cuts(windows))), in_piece, "left")
         .groupBy(F.coalesce("_from", floor_time(time, DAY)).alias("_piece"), *keys)
         .agg(*sums_of(*amounts))
     )
@@ -118,8 +118,10 @@ def sum_own_key_per_window(
         .select(*moment, *(F.sum(name).over(so_far).alias(name) for name in amounts))
         .where(F.col("_phase").isin(_WINDOW_OPENS, _WINDOW_CLOSES))
     )
+    # Both sides grow with the windows, by more than Spark's estimate allows for.
     return (
-        edges.join(totals_at_edges, moment)
+        edges.hint("merge")
+        .join(totals_at_edges, moment)
         .groupBy(by)
         .agg(*(F.sum(F.col("_sign") * F.col(name)).alias(name) for name in amounts))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlens.arguments import require_positive
 from flowlens.functions.flows import flow_sums, has_traffic, sums_of
-from flowlens.operators.joins import fits_broadcast
+from flowlens.operators.joins import join_strategy
 from flowlens.session import cached, checkpoint
 from flowlens.sources.tables import Tables
 
@@ -34,10 +34,10 @@ def fit_blame_factors(flows: DataFrame, iterations: int = ITERATIONS) -> DataFra
     )
     with cached(checkpoint(pairs).repartition("customer_id")) as pairs:
         regions = checkpoint(pairs.groupBy("region_code").agg(*totals, F.lit(1.0).alias("factor")))
-        small = fits_broadcast(regions)
+        strategy = join_strategy(regions)
         for _ in range(iterations):
             factors = regions.select("region_code", F.col("factor").alias("region_factor"))
-            fitted = _fit_customers(pairs, F.broadcast(factors) if small else factors)
+            fitted = _fit_customers(pairs, factors.hint(strategy))
             expected = F.sum(F.col("total_flows") * F.col("customer_factor"))
             factor = _ratio(F.sum("failed_flows"), expected).alias("factor")
             regions = checkpoint(fitted.groupBy("region_code").agg(*totals, factor))
@@ -64,7 +64,9 @@ def _ratio(failed: Column, expected: Column) -> Column:
 
 def _as_subjects(factors: DataFrame, kind: str, column: str) -> DataFrame:
     subject = F.col(column).cast("string").alias("subject")
-    return factors.select(F.lit(kind).alias("kind"), subject, "total_flows", "failed_flows", "factor")
+    return factors.select(
+        F.lit(kind).alias("kind"), subject, "total_flows", "failed_flows", "factor"
+    )
 
 
 def failure_blame_factors(

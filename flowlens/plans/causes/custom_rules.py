@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.flows import is_failed, sums_of
 from flowlens.functions.times import flow_date
 from flowlens.operators.metrics import MetricRule, stack_metrics, sum_metrics, weigh_flows
-from flowlens.session import checkpoint, empty_frame
+from flowlens.session import checkpoint, small_frame
 from flowlens.sources.tables import Tables
 
 _RULES_PER_PAGE = 32
@@ -27,7 +27,7 @@ _COUNTS_SCHEMA = "rule_id BIGINT, flow_date DATE, flows_count BIGINT, percentage
 def break_down_by_rules(
     rules: DataFrame, flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame
 ) -> DataFrame:
-    """For each rule and day with flows: the flows that meet the rule, and their share of the day."""
+    """For each rule and day with flows: the flows that meet it, and their share of the day."""
     failed_modules = F.when(is_failed(), F.col("modules")).alias("modules")
     daily = checkpoint(
         flows.groupBy(flow_date(), "error", "drop_reason", "region_code", failed_modules).agg(
@@ -41,7 +41,7 @@ def break_down_by_rules(
             F.col("metric_order").alias("rule_id"), "flow_date", "flows_count", "percentage"
         )
 
-    no_counts = empty_frame(flows.sparkSession, _COUNTS_SCHEMA)
+    no_counts = small_frame(flows.sparkSession, _COUNTS_SCHEMA)
     counts = reduce(DataFrame.unionByName, map(count, _rule_pages(rules)), no_counts)
     return counts.join(rules, "rule_id").select(
         "rule_id", "flow_date", "rule_set", "metric", "flows_count", "percentage"

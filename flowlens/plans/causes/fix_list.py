@@ -1,22 +1,23 @@
 """What to repair first.
 
 Ranking customers, reasons and regions side by side would name the same failures several times. This
-is greedy maximum coverage instead: each pick is judged only by the failures that earlier picks left.
+is greedy maximum coverage instead: each pick is judged only by the failures that earlier ones left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.flows import has_failures, sums_of
 from flowlens.functions.text import is_filled
 from flowlens.operators.subjects import aggregate_by_subject
-from flowlens.session import cached, checkpoint
+from flowlens.session import checkpoint, small_frame
 from flowlens.sources.tables import Tables
 
 FIXES = 10
 
+_LEADING_CUSTOMERS = 50
 _KINDS = {"customer": "customer_id", "reason": "drop_reason", "region": "region_code"}
 _SCHEMA = "fix_rank INT, kind STRING, subject STRING, removed_flows BIGINT, remaining_flows BIGINT"
 
@@ -24,26 +25,47 @@ _SCHEMA = "fix_rank INT, kind STRING, subject STRING, removed_flows BIGINT, rema
 def pick_fixes(flows: DataFrame, limit: int = FIXES) -> DataFrame:
     """The repairs that remove most failed flows, in order, with what each leaves.
 
-    The flows are read once. Every pick is then one aggregate over their sums that yields one row.
+    The flows are read once. Picks are made from a small summary that names only the leading
+    customers; the full sums are consulted only when an unnamed customer could have done as well.
     """
-    failures = checkpoint(flows.where(has_failures()).groupBy(*_KINDS.values()).agg(*sums_of("flows")))
-    picks = []
-    with cached(failures) as remaining:
-        remaining_flows = remaining.agg(F.sum("flows")).first()[0]
-        for rank in range(1, limit + 1):
-            best = (
-                aggregate_by_subject(remaining, _KINDS, sums_of("flows"))
-                .where(is_filled("subject"))
-                .orderBy(F.desc("flows"), "kind", "subject")
-                .first()
-            )
-            if best is None:
-                break
-            remaining_flows -= best.flows
-            picks.append((rank, best.kind, best.subject, best.flows, remaining_flows))
-            repaired = F.col(_KINDS[best.kind]).cast("string").eqNullSafe(best.subject)
-            remaining = remaining.where(~repaired)
-    return flows.sparkSession.createDataFrame(picks, _SCHEMA)
+    failures = _sum_by_route(flows.where(has_failures()))
+    summary, unnamed_at_most = _name_leading_customers(failures)
+    remaining_flows = summary.agg(F.sum("flows")).first()[0]
+    unrepaired, picks = F.lit(True), []
+    for rank in range(1, limit + 1):
+        best = _best_candidate(summary.where(unrepaired))
+        if best is None or best.flows <= unnamed_at_most:
+            best = _best_candidate(failures.where(unrepaired))
+        if best is None:
+            break
+        remaining_flows -= best.flows
+        picks.append((rank, best.kind, best.subject, best.flows, remaining_flows))
+        unrepaired &= ~F.col(_KINDS[best.kind]).cast("string").eqNullSafe(best.subject)
+    return small_frame(flows.sparkSession, _SCHEMA, picks)
+
+
+def _sum_by_route(failures: DataFrame) -> DataFrame:
+    return checkpoint(failures.groupBy(*_KINDS.values()).agg(*sums_of("flows")))
+
+
+def _name_leading_customers(failures: DataFrame) -> tuple[DataFrame, int]:
+    """The sums with all other customers pooled under null, and the most that one of those has."""
+    totals = failures.groupBy("customer_id").agg(*sums_of("flows"))
+    leaders = totals.orderBy(F.desc("flows")).take(_LEADING_CUSTOMERS + 1)
+    runner_up = leaders.pop().flows if len(leaders) > _LEADING_CUSTOMERS else 0
+    named = F.when(
+        F.col("customer_id").isin([row.customer_id for row in leaders]), F.col("customer_id")
+    )
+    return _sum_by_route(failures.withColumn("customer_id", named)), runner_up
+
+
+def _best_candidate(failures: DataFrame) -> Row | None:
+    return (
+        aggregate_by_subject(failures, _KINDS, sums_of("flows"))
+        .where(is_filled("subject"))
+        .orderBy(F.desc("flows"), "kind", "subject")
+        .first()
+    )
 
 
 def failure_fix_list(spark: SparkSession, data_dir: str, *, limit: int = FIXES) -> DataFrame:

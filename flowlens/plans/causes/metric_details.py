@@ -121,7 +121,9 @@ def metric_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_metrics(tables.flows(), tables.drop_reasons())
 
 
-def metric_top_reasons(spark: SparkSession, data_dir: str, *, limit: int = TOP_REASONS) -> DataFrame:
+def metric_top_reasons(
+    spark: SparkSession, data_dir: str, *, limit: int = TOP_REASONS
+) -> DataFrame:
     """Drill down from each customer's category metrics to the reasons that contribute most."""
     tables = Tables(spark, data_dir)
     return find_top_reasons(tables.flows(), tables.drop_reasons(), limit)

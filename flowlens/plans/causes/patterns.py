@@ -45,7 +45,9 @@ def mine_patterns(flows: DataFrame, min_percent: float = MIN_PERCENT) -> DataFra
         found.append(_frequent(candidates, is_frequent))
 
     patterns = reduce(DataFrame.unionByName, found).select("pattern.*", "failed_flows")
-    requires_something = F.coalesce("drop_reason", "region_code").isNotNull() | (F.size("modules") > 0)
+    requires_something = F.coalesce(
+        "drop_reason", "region_code"
+    ).isNotNull() | (F.size("modules") > 0)
     return patterns.where(requires_something).select(
         "drop_reason",
         "region_code",
@@ -64,7 +66,9 @@ def _seed(failures: DataFrame, is_frequent: Column) -> DataFrame:
         .where(is_frequent)
         .agg(F.collect_list("name"))
     )
-    seeds = failures.withColumn("extensions", F.array_intersect("modules", frequent_modules.scalar()))
+    seeds = failures.withColumn(
+        "extensions", F.array_intersect("modules", frequent_modules.scalar())
+    )
     for name in ("drop_reason", "region_code"):
         seeds = seeds.withColumn(name, F.explode(F.array_distinct(F.array(F.lit(None), name))))
     return seeds.withColumn("pattern", _pattern(F.array().cast("array<string>")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.flows import failure_percentage, flow_sums, flows_if, is_failed
-from flowlens.functions.times import DAY, add_seconds, floor_time, flow_date
+from flowlens.functions.times import flow_date, is_loaded_within
 from flowlens.operators.joins import broadcast_if_small
 from flowlens.operators.ranking import rank_rows, running_totals, top_rows_per_group
 from flowlens.plans.report.ranking import TOP_CUSTOMERS
@@ -28,7 +28,9 @@ def track_daily_leaders(flows: DataFrame, limit: int = TOP_CUSTOMERS) -> DataFra
 
     key = ["flow_date", "customer_id"]
     day_before = daily.select(
-        F.date_add("flow_date", 1).alias("flow_date"), "customer_id", F.struct(*order).alias("place")
+        F.date_add("flow_date", 1).alias("flow_date"),
+        "customer_id",
+        F.struct(*order).alias("place"),
     )
     own_places = checkpoint(day_before.join(broadcast_if_small(leaders), key, "left_semi"))
     previous_ranks = (
@@ -58,7 +60,9 @@ def measure_concentration(flows: DataFrame) -> DataFrame:
         {"failure_rank": F.lit(1), "running_failed_flows": F.col("failed_flows")},
     )
     all_failed = ranked.agg(F.sum("failed_flows")).scalar()
-    return ranked.withColumn("running_percentage", F.col("running_failed_flows") * 100.0 / all_failed)
+    return ranked.withColumn(
+        "running_percentage", F.col("running_failed_flows") * 100.0 / all_failed
+    )
 
 
 def find_restatements(flows: DataFrame, delay_minutes: int = REPORT_DELAY_MINUTES) -> DataFrame:
@@ -66,8 +70,7 @@ def find_restatements(flows: DataFrame, delay_minutes: int = REPORT_DELAY_MINUTE
 
     A day's report is made ``delay_minutes`` after its end, from the rows loaded until then.
     """
-    deadline = add_seconds(floor_time("bucket_ts", DAY), DAY + delay_minutes * 60)
-    seen = F.col("loaded_ts") <= deadline
+    seen = is_loaded_within(delay_minutes * 60)
     figures = {
         "reported_flows": flows_if(seen),
         "reported_failed_flows": flows_if(seen & is_failed()),

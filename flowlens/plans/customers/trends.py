@@ -99,7 +99,9 @@ def roll_failure_rate(flows: DataFrame, hours: int = ROLLING_HOURS) -> DataFrame
         }
 
     buckets = flows.groupBy("customer_id", "bucket_ts").agg(*flow_sums())
-    rolled = with_trailing(buckets, ["customer_id"], F.unix_micros("bucket_ts"), span, trailing_sums)
+    rolled = with_trailing(
+        buckets, ["customer_id"], F.unix_micros("bucket_ts"), span, trailing_sums
+    )
     return rolled.withColumn("percentage", failure_percentage())
 
 
@@ -123,7 +125,8 @@ def find_spikes(flows: DataFrame, deviations: float = SPIKE_DEVIATIONS) -> DataF
     return with_trailing(
         hourly, ["customer_id"], time_slot("hour_ts", HOUR), _BASELINE_HOURS, baseline
     ).where(
-        (F.col("baseline_hours") >= _MIN_BASELINE_HOURS) & (F.col("percentage") > F.col("threshold"))
+        (F.col("baseline_hours") >= _MIN_BASELINE_HOURS)
+        & (F.col("percentage") > F.col("threshold"))
     )
 
 

@@ -1,11 +1,9 @@
-"""Jumps in the overall failure rate, and the few things that explain each.
+"""The few things that explain each jump in the overall failure rate.
 
-A jump is a run of hours whose rate is far above the median of the week before. The calm hours just
-before it say how many failures of each kind were to be expected, and what goes beyond that is its
-excess. A cause is a combination of at most one customer, region, module and reason. It is scored by
-how much better "failures grew faster here than elsewhere" fits than "they grew alike everywhere"
-(Kulldorff, "A Spatial Scan Statistic", 1997), which favours covering much of the excess and little
-else. The best cause is taken, its failures are removed, and the search is repeated.
+A cause is a combination of at most one customer, region, module and reason. It is scored by how
+much better "failures grew faster here than elsewhere" fits than "they grew alike everywhere"
+(Kulldorff, "A Spatial Scan Statistic", 1997), which favours covering much of a jump's excess and
+little else. The best cause is taken, its failures are removed, and the search is repeated.
 
 All jumps are searched side by side, so the number of passes does not grow with their number.
 """
@@ -15,133 +13,62 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.arguments import require_positive
-from flowlens.functions.flows import (
-    failure_percentage,
-    flow_sums,
-    flows_if,
-    has_failures,
-    has_traffic,
-    module_names,
-    sums_of,
-)
-from flowlens.functions.times import HOUR, slot_start, time_slot
+from flowlens.functions.flows import flows_if, has_failures, module_names, sums_of
+from flowlens.functions.times import HOUR, time_slot
 from flowlens.operators.joins import broadcast_if_small
 from flowlens.operators.lookups import with_region_code
 from flowlens.operators.ranking import top_rows_per_group
-from flowlens.operators.runs import label_runs
-from flowlens.operators.trailing import with_trailing
+from flowlens.operators.subjects import aggregate_by_subject
+from flowlens.plans.incidents.jumps import describe_jumps, find_jump_hours
 from flowlens.session import checkpoint
 from flowlens.sources.tables import Tables
 
 MAX_CAUSES = 3
 MIN_EXPLAINED_PERCENT = 10.0
 
-# An hour jumps if it exceeds the median of up to a week before it, which must have a day's worth of
-# hours, by three interquartile ranges and by at least five points.
-_HISTORY_HOURS = 168
-_MIN_HISTORY_HOURS = 24
-_SPREADS = 3.0
-_MIN_RISE_POINTS = 5.0
-
-# How far before a jump its calm hours are taken from.
-_CALM_HOURS = 24
-
 # A cause's failures must have grown this much faster than all that are still unexplained. Every
-# expectation is padded by a small share of the whole, as the calm hours may have missed rare routes.
+# expectation is padded by a small share of the whole, as calm hours may have missed rare routes.
 _MIN_CONTRAST = 1.5
 _EXPECTATION_PADDING = 0.01
 
 # Each condition costs a cause this share of its score, so the simpler of two similar causes wins.
 _CONDITION_COST = 0.02
 
+_JUMP = ["jump", "least_excess"]
 _DIMENSIONS = ["customer_id", "region_code", "drop_reason"]
 _CONDITIONS = [*_DIMENSIONS, "module_name"]
 
 
-def find_jump_hours(flows: DataFrame) -> DataFrame:
-    """The hours of each ``jump`` and the calm hours before it, as told by ``in_jump``.
-
-    ``jump.scale`` turns flows in the calm hours into those expected at the jump's traffic, and
-    ``jump.excess`` is the number of failed flows beyond the expected ones.
-    """
-
-    def history(window: WindowSpec) -> dict[str, Column]:
-        week = window.rangeBetween(-_HISTORY_HOURS, -1)
-        return {
-            "history_hours": F.count("*").over(week),
-            "quartiles": F.percentile(failure_percentage(), [0.25, 0.5, 0.75]).over(week),
-        }
-
-    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    threshold = median + F.greatest(_SPREADS * (upper - lower), F.lit(_MIN_RISE_POINTS))
-    jumps = (F.col("history_hours") >= _MIN_HISTORY_HOURS) & (failure_percentage() > threshold)
-    hourly = flows.where(has_traffic()).groupBy(_hour()).agg(*flow_sums())
-    hourly = checkpoint(
-        with_trailing(hourly, [], F.col("hour"), _HISTORY_HOURS, history).select(
-            "hour", "total_flows", "failed_flows", jumps.alias("in_jump")
-        )
-    )
-
-    in_jump = F.col("in_jump")
-    runs = label_runs(hourly.where(in_jump), ["in_jump"], "hour")
-    hours = (
-        runs.where(F.col("hour") == F.col("run_start"))
-        .select(
-            "run_start",
-            "run_end",
-            F.explode(F.sequence(F.col("run_start") - _CALM_HOURS, F.col("run_end") - 1)).alias("hour"),
-        )
-        .join(hourly, "hour")
-        .where(in_jump == (F.col("hour") >= F.col("run_start")))
-    )
-
-    def total(name: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(name)).otherwise(0)).over(Window.partitionBy("run_start"))
-
-    failed, traffic = total("failed_flows", in_jump), total("total_flows", in_jump)
-    calm_failed, calm_traffic = total("failed_flows", ~in_jump), total("total_flows", ~in_jump)
-    scale = F.coalesce(F.try_divide(traffic, calm_traffic), F.lit(0.0))
-    jump = F.struct(
-        slot_start("run_start", HOUR).alias("start_ts"),
-        slot_start("run_end", HOUR).alias("end_ts"),
-        failure_percentage(failed, traffic).alias("percentage"),
-        failure_percentage(calm_failed, calm_traffic).alias("baseline_percentage"),
-        scale.alias("scale"),
-        (failed - calm_failed * scale).alias("excess"),
-    )
-    return hours.select("hour", "in_jump", jump.alias("jump")).where(F.col("jump.excess") > 0)
-
-
 def search_root_causes(
     flows: DataFrame, max_causes: int = MAX_CAUSES, min_percent: float = MIN_EXPLAINED_PERCENT
 ) -> DataFrame:
     """Each jump's ranked causes, each explaining at least ``min_percent`` of its excess.
 
-    A null condition means "any". A jump that nothing explains has one row without a rank.
+    A null condition means "any", and a jump that nothing explains has one row without a rank. The
+    explained share can pass 100% where other failures fell at the same time.
     """
     require_positive(max_causes=max_causes, min_percent=min_percent)
     hours = checkpoint(find_jump_hours(flows))
-    least_excess = F.col("jump.excess") * min_percent / 100
-    cells = checkpoint(_failure_cells(flows, hours, least_excess))
+    jumps = describe_jumps(hours).withColumn("least_excess", F.col("excess") * min_percent / 100)
+    cells = _pool_minor_values(_failure_cells(flows, checkpoint(hours.join(jumps, "jump"))))
     causes = []
     for rank in range(1, max_causes + 1):
-        best = checkpoint(_best_causes(cells, least_excess))
+        best = checkpoint(_best_causes(cells))
         causes.append(best.withColumn("cause_rank", F.lit(rank)))
         if best.isEmpty():
             break
         cells = _left_unexplained(cells, best)
 
-    explained = (F.col("failed") - F.col("expected")) * 100 / F.col("jump.excess")
-    jumps = hours.select("jump").distinct()
+    explained = (F.col("failed") - F.col("expected")) * 100 / F.col("excess")
     return jumps.join(reduce(DataFrame.unionByName, causes), "jump", "left").select(
-        "jump.start_ts",
-        "jump.end_ts",
-        "jump.percentage",
-        "jump.baseline_percentage",
+        "start_ts",
+        "end_ts",
+        "percentage",
+        "baseline_percentage",
         "cause_rank",
         *_CONDITIONS,
         F.col("failed").alias("failed_flows"),
@@ -150,47 +77,53 @@ def search_root_causes(
     )
 
 
-def _hour() -> Column:
-    return time_slot("bucket_ts", HOUR).alias("hour")
-
-
-def _failure_cells(flows: DataFrame, hours: DataFrame, least_excess: Column) -> DataFrame:
-    """Each jump's ``failed`` and ``calm`` failed flows by customer, region, reason and modules.
-
-    Customers with too few failures to be a cause are pooled under a null id. That changes no result
-    and makes the cost of the search independent of the number of customers.
-    """
-    cells = checkpoint(
+def _failure_cells(flows: DataFrame, hours: DataFrame) -> DataFrame:
+    """Each jump's ``failed`` and ``expected`` flows by customer, region, reason and module list."""
+    return checkpoint(
         flows.where(has_failures())
-        .withColumn("hour", _hour())
-        .join(broadcast_if_small(hours), "hour")
-        .groupBy("jump", *_DIMENSIONS, "modules")
+        .withColumn("hour", time_slot("bucket_ts", HOUR))
+        .join(broadcast_if_small(hours.select(*_JUMP, "hour", "in_jump", "scale")), "hour")
+        .groupBy(*_JUMP, *_DIMENSIONS, "modules", "scale")
         .agg(
             F.sum(flows_if(F.col("in_jump"))).alias("failed"),
-            F.sum(flows_if(~F.col("in_jump"))).alias("calm"),
+            (F.sum(flows_if(~F.col("in_jump"))) * F.col("scale")).alias("expected"),
         )
     )
+
+
+def _pool_minor_values(cells: DataFrame) -> DataFrame:
+    """Merge under null the customers, regions and reasons with too few failures to be a cause.
+
+    This changes no result. Each value that stays holds a fixed share of its jump's failures, so
+    their number is bounded, and the search costs the same however many customers there are.
+    """
     notable = (
-        cells.groupBy("jump", "customer_id")
-        .agg(*sums_of("failed"))
-        .where(F.col("failed") >= least_excess)
-        .select("jump", "customer_id", F.col("customer_id").alias("notable_id"))
+        aggregate_by_subject(
+            cells.where(F.col("failed") > 0),
+            {name: name for name in _DIMENSIONS},
+            sums_of("failed"),
+            keys=_JUMP,
+        )
+        .where(F.col("failed") >= F.col("least_excess"))
+        .groupBy("jump")
+        .agg(F.collect_list(F.array("kind", "subject")).alias("notable"))
     )
-    return (
-        cells.join(notable, ["jump", "customer_id"], "left")
-        .withColumn("customer_id", F.col("notable_id"))
-        .groupBy("jump", *_DIMENSIONS, "modules")
-        .agg(*sums_of("failed", "calm"))
+
+    def if_notable(name: str) -> Column:
+        value = F.array(F.lit(name), F.col(name).cast("string"))
+        return F.when(F.array_contains("notable", value), F.col(name)).alias(name)
+
+    return checkpoint(
+        cells.join(broadcast_if_small(checkpoint(notable)), "jump", "left")
+        .groupBy(*_JUMP, *map(if_notable, _DIMENSIONS), "modules")
+        .agg(*sums_of("failed", "expected"))
         .withColumn("modules", module_names())
     )
 
 
-def _best_causes(cells: DataFrame, least_excess: Column) -> DataFrame:
+def _best_causes(cells: DataFrame) -> DataFrame:
     """The best-scoring cause of each jump that still has one."""
-    sums = [
-        F.sum("failed").alias("failed"),
-        (F.sum("calm") * F.col("jump.scale")).alias("expected"),
-    ]
+    sums = sums_of("failed", "expected")
     wholes = cells.groupBy("jump").agg(F.struct(*sums).alias("whole"))
     options = {name: F.array(name) for name in _DIMENSIONS} | {"module_name": F.col("modules")}
     for name, values in options.items():
@@ -205,9 +138,9 @@ def _best_causes(cells: DataFrame, least_excess: Column) -> DataFrame:
         outside * F.log(growth_outside / growth), F.lit(0.0)
     )
     candidates = (
-        cells.groupBy("jump", *_CONDITIONS)
+        cells.groupBy(*_JUMP, *_CONDITIONS)
         .agg(*sums)
-        .where(F.col("failed") - F.col("expected") >= least_excess)
+        .where(F.col("failed") - F.col("expected") >= F.col("least_excess"))
         .join(wholes, "jump")
         .where(growth_inside >= _MIN_CONTRAST * growth)
     )
@@ -228,7 +161,11 @@ def _left_unexplained(cells: DataFrame, causes: DataFrame) -> DataFrame:
 
 def label_causes(causes: DataFrame, drop_reasons: DataFrame, regions: DataFrame) -> DataFrame:
     """Add the ``region_name`` and the reason's ``category``; of several, the first by name."""
-    names = with_region_code(regions).groupBy("region_code").agg(F.min("region_name").alias("region_name"))
+    names = (
+        with_region_code(regions)
+        .groupBy("region_code")
+        .agg(F.min("region_name").alias("region_name"))
+    )
     categories = drop_reasons.groupBy("drop_reason").agg(F.min("category").alias("category"))
     return (
         causes.join(names, "region_code", "left")

@@ -54,4 +54,6 @@ def audit_lookup_keys(
 def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing and repeated lookup keys that leave flows unlabelled or multiply them."""
     tables = Tables(spark, data_dir)
-    return audit_lookup_keys(tables.flows(), tables.customers(), tables.drop_reasons(), tables.regions())
+    return audit_lookup_keys(
+        tables.flows(), tables.customers(), tables.drop_reasons(), tables.regions()
+    )

@@ -45,7 +45,9 @@ class ReportInputs:
     @classmethod
     def read(cls, tables: Tables, window: TimeWindow) -> ReportInputs:
         """The inputs for a window of the tables."""
-        return cls(tables.flows(window), tables.customers(), tables.drop_reasons(), tables.regions())
+        return cls(
+            tables.flows(window), tables.customers(), tables.drop_reasons(), tables.regions()
+        )
 
 
 def customer_figures(inputs: ReportInputs) -> DataFrame:
@@ -107,7 +109,9 @@ def build_reports(
     )
     entries = busiest.groupBy(*WINDOW_KEY).agg(_entries(causes))
     header = header_text("start_epoch", "end_epoch", "time_zone")
-    return requests.join(entries, WINDOW_KEY, "left").select(*requests.columns, _report_text(header))
+    return requests.join(entries, WINDOW_KEY, "left").select(
+        *requests.columns, _report_text(header)
+    )
 
 
 def _row_figures(inputs: ReportInputs) -> DataFrame:

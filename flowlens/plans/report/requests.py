@@ -88,7 +88,10 @@ def answer_breakdown_requests(
         everyone.alias("everyone"),
         F.explode(F.when(everyone, F.lit([0])).otherwise(listed_customer_ids())).alias("member"),
     )
-    own_timeline, common_timeline = (F.lit(False), "customer_id"), (F.lit(True), F.lit(0).cast("long"))
+    own_timeline, common_timeline = (F.lit(False), "customer_id"), (
+        F.lit(True),
+        F.lit(0).cast("long"),
+    )
     rows = weigh_flows(flows, drop_reasons, regions).select(
         F.stack(F.lit(2), *own_timeline, *common_timeline).alias("everyone", "member"),
         "bucket_ts",

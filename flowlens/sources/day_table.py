@@ -21,9 +21,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flowlens.session import empty_frame
+from flowlens.session import small_frame
 from flowlens.sources import files
 
+_MAX_PARTS = 32
+
 
 class DayTable:
     """Rows stored under the date that the ``day`` expression gives them.
@@ -33,11 +35,12 @@ class DayTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, day: Column) -> None:
-        self._spark, self._folder, self._day = spark, folder, day
-        self._schema = StructType.fromDDL(schema)
+        self._spark, self._folder, self._schema, self._day = spark, folder, schema, day
         self._commit: dict[str, Any] = {"version": 0, "days": {}, "progress": None}
         if commits := files.list_names(spark, f"{folder}/commits"):
-            self._commit = json.loads(files.read_small_text(spark, f"{folder}/commits/{commits[-1]}"))
+            self._commit = json.loads(
+                files.read_small_text(spark, f"{folder}/commits/{commits[-1]}")
+            )
 
     @property
     def progress(self) -> Any:
@@ -57,15 +60,20 @@ class DayTable:
         """The rows of the given days, or of all."""
         folders = self._commit["days"]
         wanted = folders if days is None else {day.isoformat() for day in days}
-        paths = [f"{self._folder}/{path}" for day in sorted(wanted) for path in folders.get(day, [])]
+        paths = [
+            f"{self._folder}/{path}" for day in sorted(wanted) for path in folders.get(day, [])
+        ]
         if not paths:
-            return empty_frame(self._spark, self._schema)
+            return small_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
-        """Add rows to their days."""
-        folders = dict(self._commit["days"])
-        for day, paths in self._write(rows).items():
+        """Add rows to their days. A day that has gathered many parts is merged on the way."""
+        folders = {
+            day: paths for day, paths in self._commit["days"].items() if len(paths) < _MAX_PARTS
+        }
+        fragmented = self.read(day for day in self.days if day.isoformat() not in folders)
+        for day, paths in self._write(fragmented.unionByName(rows)).items():
             folders[day] = folders.get(day, []) + paths
         self._save(folders, progress)
 
@@ -106,10 +114,11 @@ class DayTable:
         return [f"{self._folder}/{path}" for path in written if path not in in_use]
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write one change. Rebalancing merges a day's small parts and splits a day that is huge."""
+        """Write one change. Rebalancing merges a day's small parts and splits a huge day."""
         change = f"{self._commit['version'] + 1:012d}-{uuid.uuid4().hex}"
-        by_day = rows.to(self._schema).withColumn("day", self._day).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(f"{self._folder}/data/{change}")
+        dated = rows.to(StructType.fromDDL(self._schema)).withColumn("day", self._day)
+        writer = dated.hint("rebalance", "day").write.partitionBy("day")
+        writer.parquet(f"{self._folder}/data/{change}")
         return {day: [path] for day, path in self._day_folders(change).items()}
 
     def _day_folders(self, change: str) -> dict[str, str]:

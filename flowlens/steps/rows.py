@@ -94,7 +94,9 @@ def phrase_flags(
 
 def failed_flows_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many failed connections each flow row contributes."""
-    return Tables(spark, data_dir).flows().select(*_ROW, flows_if(is_failed()).alias("failed_flows"))
+    return (
+        Tables(spark, data_dir).flows().select(*_ROW, flows_if(is_failed()).alias("failed_flows"))
+    )
 
 
 def converted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,7 @@ def converted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_instants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the instants that each report request's epochs stand for; null where one is malformed."""
+    """Show the instants that each report request's epochs stand for, or null if malformed."""
     return (
         Tables(spark, data_dir)
         .read("report_requests")

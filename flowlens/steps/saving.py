@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.arguments import TimeWindow
+from flowlens.functions.comments import is_postable
 from flowlens.functions.times import MICROS_PER_SECOND
-from flowlens.jobs.comments import is_postable
 from flowlens.jobs.reports import save_report
 from flowlens.session import output_folder
 from flowlens.sources.outbox import Outbox

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.flows import failure_percentage
 from flowlens.operators.ranking import rank_rows
-from flowlens.plans.report.ranking import TOP_CUSTOMERS, busiest_first, keep_busiest, sum_by_customer
+from flowlens.plans.report.ranking import (
+    TOP_CUSTOMERS,
+    busiest_first,
+    keep_busiest,
+    sum_by_customer,
+)
 from flowlens.sources.tables import Tables
 
 CUSTOMER = ["customer_id", "customer_id_name"]
@@ -42,7 +47,9 @@ def customers_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_rows(totals, busiest_first(), "customer_rank").orderBy("customer_rank")
 
 
-def busiest_customers(spark: SparkSession, data_dir: str, *, limit: int = TOP_CUSTOMERS) -> DataFrame:
+def busiest_customers(
+    spark: SparkSession, data_dir: str, *, limit: int = TOP_CUSTOMERS
+) -> DataFrame:
     """Show the customers that make the cut for a report."""
     totals = overall_totals(Tables(spark, data_dir))
     return totals.orderBy(*busiest_first()).limit(limit).select(*CUSTOMER, "total_flows")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.arguments import DEFAULT_END, DEFAULT_START, Epoch, TimeWindow, parse_zone
 from flowlens.functions import text
+from flowlens.functions.comments import comment_json, comment_text
 from flowlens.functions.times import local_time_text
 from flowlens.plans.report.document import (
     ReportInputs,
@@ -97,10 +98,10 @@ def report_preview(
 def comment_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the comment text that each saved note becomes."""
     drafts = Tables(spark, data_dir).read("comment_drafts")
-    return drafts.select("draft_id", text.comment_text("content").alias("body"))
+    return drafts.select("draft_id", comment_text("content").alias("body"))
 
 
 def comment_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the JSON that each saved note with content is posted as."""
     bodies = comment_bodies(spark, data_dir).where(F.col("body").isNotNull())
-    return bodies.select("draft_id", text.comment_json("body").alias("payload"))
+    return bodies.select("draft_id", comment_json("body").alias("payload"))

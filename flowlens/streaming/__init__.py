@@ -6,7 +6,7 @@ store. State per customer or connection would grow there for ever, so it is kept
 day instead, of which a batch opens only the days that its rows fall on.
 
 Every job takes the same arguments. ``output_dir`` holds its tables and its progress, and running it
-again on that folder resumes it. ``files_per_batch`` limits the size of a batch. With an ``interval``
-such as ``"15 minutes"`` the job keeps running; without one it stops when it has caught up, and
-returns its result table.
+again on that folder resumes it. ``files_per_batch`` limits the size of a batch. With an
+``interval`` such as ``"15 minutes"`` the job keeps running; without one it stops when it has caught
+up, and returns its result table.
 """

@@ -12,8 +12,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.comments import is_accepted, is_postable
 from flowlens.functions.times import HOUR, add_seconds, utc_date
-from flowlens.jobs.comments import is_accepted, is_postable
 from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
@@ -82,7 +82,7 @@ def stream_comment_delivery(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Match drafted comments with their posting attempts, and flag those not accepted in an hour."""
+    """Match drafted comments with posting attempts, and flag those not accepted in an hour."""
     tables = Tables(spark, data_dir)
     folder = f"{output_folder(spark, output_dir, 'stream')}/comment_delivery"
     state = DeliveryTracker(spark, folder)

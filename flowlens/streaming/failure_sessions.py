@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.flows import is_failed
 from flowlens.functions.times import add_seconds, time_slot, utc_date
 from flowlens.jobs.rollup import is_attributable
+from flowlens.operators.joins import broadcast_if_small
 from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
@@ -62,22 +63,22 @@ def count_session_connections(sessions: DataFrame, failures: DataFrame) -> DataF
     slots = F.sequence(time_slot("first_ts", GAP_SECONDS), time_slot("last_ts", GAP_SECONDS))
     # Joining on a struct lets a null reason match itself.
     key = F.struct(*_KEY).alias("key")
+    session_slots = sessions.select(*_SESSION, key, F.explode(slots).alias("slot"))
     return (
-        sessions.select(*_SESSION, key, F.explode(slots).alias("slot"))
-        .join(
-            failures.select(key, time_slot("client_ts", GAP_SECONDS).alias("slot"), "conn_id"),
-            ["key", "slot"],
-        )
+        failures.select(key, time_slot("client_ts", GAP_SECONDS).alias("slot"), "conn_id")
+        .join(broadcast_if_small(session_slots), ["key", "slot"])
         .groupBy(*_SESSION)
         .agg(F.count_distinct("conn_id").alias("connection_count"))
     )
 
 
 class FailureSessions:
-    """The ``failures`` seen so far and their ``sessions``, which are stored under their last day."""
+    """The ``failures`` seen so far and their ``sessions``, each stored under its last day."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.failures = DayTable(spark, f"{folder}/failures", _FAILURES_SCHEMA, utc_date("client_ts"))
+        self.failures = DayTable(
+            spark, f"{folder}/failures", _FAILURES_SCHEMA, utc_date("client_ts")
+        )
         self.sessions = DayTable(spark, f"{folder}/sessions", _SESSIONS_SCHEMA, utc_date("last_ts"))
 
     def apply(self, failures: DataFrame, batch_id: int) -> None:
@@ -91,7 +92,9 @@ class FailureSessions:
         in_reach = [day for day in self.sessions.days if days[0] - day <= timedelta(days=1)]
         with cached(extend_sessions(self.sessions.read(in_reach), failures)) as sessions:
             changed, unchanged = sessions.where("changed"), sessions.where("NOT changed")
-            first, last = changed.agg(F.min(utc_date("first_ts")), F.max(utc_date("last_ts"))).first()
+            first, last = changed.agg(
+                F.min(utc_date("first_ts")), F.max(utc_date("last_ts"))
+            ).first()
             members = self.failures.read(day for day in self.failures.days if first <= day <= last)
             recounted = count_session_connections(changed, members)
             self.sessions.replace(unchanged.drop("changed").unionByName(recounted), in_reach)

@@ -30,9 +30,9 @@ class HourlyBreakdown:
 
     def apply(self, changed_hours: DataFrame, batch_id: int) -> None:
         """Store the current sums of the hours that a batch has changed."""
-        rows = stack_metrics(changed_hours, "hour_ts").drop("metric", "metric_rank")
-        with cached(rows):
-            self.metrics.upsert(rows, self.metrics.days_of(rows), ["hour_ts"], batch_id)
+        with cached(changed_hours):
+            rows = stack_metrics(changed_hours, "hour_ts").drop("metric", "metric_rank")
+            self.metrics.upsert(rows, self.metrics.days_of(changed_hours), ["hour_ts"], batch_id)
 
 
 def stream_hourly_breakdown(

@@ -6,6 +6,8 @@ among the stored connections of that one day is enough to know whether it is new
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +20,7 @@ from flowlens.jobs.rollup import (
     distinct_connections,
     is_attributable,
 )
+from flowlens.operators.joins import fits_broadcast
 from flowlens.operators.metrics import UNKNOWN
 from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
@@ -60,14 +63,20 @@ class LiveRollup:
         rejected = records.where(~is_attributable())
         rejected.write.mode("overwrite").parquet(f"{self._rejected}/batch={batch_id}")
         days = self.connections.days_of(records.where(is_attributable()))
-        known = self.connections.read(days)
-        with cached(distinct_connections(records).subtract(known)) as unseen:
+        with cached(self._unseen(records, days)) as unseen:
             if is_new_batch(self.counts, batch_id):
                 key = ["customer_id", "bucket_ts"]
                 combine = sums_of("total_flows", "failed_flows", "unknown_flows")
                 self.counts.accumulate(count_connections(unseen), days, key, combine, batch_id)
             self.connections.append(unseen)
 
+    def _unseen(self, records: DataFrame, days: list[date]) -> DataFrame:
+        """A small batch's ids filter the stored days as they are read, so that those stay put."""
+        known, ids = self.connections.read(days), records.select("conn_id")
+        if self.connections.days and fits_broadcast(ids):
+            known = known.join(F.broadcast(ids), "conn_id", "left_semi")
+        return distinct_connections(records).subtract(known)
+
 
 def stream_flow_record_rollup(
     spark: SparkSession,

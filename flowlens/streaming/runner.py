@@ -6,6 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flowlens.sources.day_table import DayTable
 
+# What customer totals need of a flow row. Spark cannot prune columns from inside a batch function,
+# so a stream selects them beforehand.
+TOTALS_COLUMNS = ["bucket_ts", "customer_id", "flows", "error"]
+
 
 def run_stream(writer: DataStreamWriter, progress_folder: str, interval: str | None) -> None:
     """Run a stream until it has caught up or, given an interval, until it is stopped."""

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.flows import failure_percentage, flow_sums, is_mostly_failing, sums_of
-from flowlens.functions.times import QUARTER_HOUR, floor_time, utc_date
-from flowlens.session import cached, output_folder
+from flowlens.functions.times import HOUR, QUARTER_HOUR, add_seconds, floor_time, utc_date
+from flowlens.session import output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
-from flowlens.streaming.runner import is_new_batch, run_stream
+from flowlens.streaming.runner import TOTALS_COLUMNS, is_new_batch, run_stream
 
 MIN_FLOWS = 100
 
@@ -25,15 +25,22 @@ _ALERTS_SCHEMA = (
 
 
 def find_failing_windows(quarters: DataFrame, min_flows: int = MIN_FLOWS) -> DataFrame:
-    """The hours, starting at any quarter, in which a customer has enough flows and most fail."""
+    """The hours, starting at any quarter, in which a customer has enough flows and most fail.
+
+    The quarter-hour sums are shuffled before each is copied into its four windows; Spark's own
+    sliding window would shuffle all four copies.
+    """
+    starts = [add_seconds("quarter_ts", -offset) for offset in range(0, HOUR, QUARTER_HOUR)]
     return (
-        quarters.groupBy("customer_id", F.window("quarter_ts", "1 hour", "15 minutes"))
+        quarters.repartition("customer_id")
+        .withColumn("window_start", F.explode(F.array(*starts)))
+        .groupBy("customer_id", "window_start")
         .agg(*sums_of("total_flows", "failed_flows"))
         .where((F.col("total_flows") >= min_flows) & is_mostly_failing())
         .select(
             "customer_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            "window_start",
+            add_seconds("window_start", HOUR).alias("window_end"),
             "total_flows",
             "failed_flows",
             failure_percentage().alias("percentage"),
@@ -42,7 +49,7 @@ def find_failing_windows(quarters: DataFrame, min_flows: int = MIN_FLOWS) -> Dat
 
 
 class SlidingAlerts:
-    """Customers' quarter-hour ``totals``, and the ``alerts`` that currently follow from them."""
+    """Each batch's quarter-hour ``totals`` per customer, and the ``alerts`` that they add up to."""
 
     def __init__(self, spark: SparkSession, folder: str, min_flows: int = MIN_FLOWS) -> None:
         self.totals = DayTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, utc_date("quarter_ts"))
@@ -51,12 +58,12 @@ class SlidingAlerts:
 
     def apply(self, flows: DataFrame, batch_id: int) -> None:
         """Add a batch of flow rows, then raise or withdraw the alerts of the days around it."""
-        quarter = floor_time("bucket_ts", QUARTER_HOUR).alias("quarter_ts")
-        with cached(flows.groupBy("customer_id", quarter).agg(*flow_sums())) as sums:
-            days = self.totals.days_of(sums)
-            if is_new_batch(self.totals, batch_id):
-                combine = sums_of("total_flows", "failed_flows")
-                self.totals.accumulate(sums, days, ["customer_id", "quarter_ts"], combine, batch_id)
+        rows = flows.withColumn("quarter_ts", floor_time("bucket_ts", QUARTER_HOUR))
+        days = self.totals.days_of(rows)
+        if is_new_batch(self.totals, batch_id):
+            self.totals.append(
+                rows.groupBy("customer_id", "quarter_ts").agg(*flow_sums()), batch_id
+            )
 
         # A window that holds a new row may start on the day before it, and end on the day after.
         alert_days = {*days, *(day - _ONE_DAY for day in days)}
@@ -77,6 +84,6 @@ def stream_sliding_failure_alerts(
     """Alert when at least half of a customer's flows fail within a sliding hour."""
     folder = f"{output_folder(spark, output_dir, 'stream')}/sliding_alerts"
     state = SlidingAlerts(spark, folder, min_flows)
-    flows = Tables(spark, data_dir).stream("flow_agg", files_per_batch)
+    flows = Tables(spark, data_dir).stream("flow_agg", files_per_batch).select(*TOTALS_COLUMNS)
     run_stream(flows.writeStream.foreachBatch(state.apply), f"{folder}/progress", interval)
     return state.alerts.read()

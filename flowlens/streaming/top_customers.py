@@ -13,7 +13,7 @@ from flowlens.plans.report.ranking import TOP_CUSTOMERS, busiest_first
 from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
-from flowlens.streaming.runner import is_new_batch, run_stream
+from flowlens.streaming.runner import TOTALS_COLUMNS, is_new_batch, run_stream
 
 _TOTALS_SCHEMA = "flow_date DATE, customer_id BIGINT, total_flows BIGINT, failed_flows BIGINT"
 _BOARD_SCHEMA = (
@@ -39,7 +39,9 @@ class DailyBoard:
                 combine = sums_of("total_flows", "failed_flows")
                 self.totals.accumulate(sums, days, ["flow_date", "customer_id"], combine, batch_id)
         named = name_customers(self.totals.read(days), self._customers)
-        leaders = top_rows_per_group(named, ["flow_date"], busiest_first(), self._limit, "customer_rank")
+        leaders = top_rows_per_group(
+            named, ["flow_date"], busiest_first(), self._limit, "customer_rank"
+        )
         self.board.replace(leaders.withColumn("percentage", failure_percentage()), days)
 
 
@@ -56,6 +58,6 @@ def stream_top_customers(
     tables = Tables(spark, data_dir)
     folder = f"{output_folder(spark, output_dir, 'stream')}/top_customers"
     state = DailyBoard(folder, tables.customers(), limit)
-    flows = tables.stream("flow_agg", files_per_batch)
+    flows = tables.stream("flow_agg", files_per_batch).select(*TOTALS_COLUMNS)
     run_stream(flows.writeStream.foreachBatch(state.apply), f"{folder}/progress", interval)
     return state.board.read()

@@ -1,8 +1,8 @@
 """Small input tables that hold every oddity the schemas allow. All content is made up for tests.
 
-Beyond nulls and repeats there are negative counts, times off the quarter hour and on every boundary,
-three calendar months, ties, texts whose order differs between code points and UTF-16, and a customer
-with a third of all rows.
+Beyond nulls and repeats there are negative counts, times off the quarter hour and on every
+boundary, three calendar months, ties, texts whose order differs between code points and UTF-16, and
+a customer with a third of all rows.
 """
 
 from __future__ import annotations
@@ -137,7 +137,13 @@ def _windows(random: Random, count: int) -> list[tuple[int, int]]:
 
     windows = [tuple(sorted((edge(), edge()))) for _ in range(count)]
     midnight = epoch(days=1)
-    return [*windows, windows[0], (midnight, midnight), (midnight + 1, midnight), (0, 9_999_999_999)]
+    return [
+        *windows,
+        windows[0],
+        (midnight, midnight),
+        (midnight + 1, midnight),
+        (0, 9_999_999_999),
+    ]
 
 
 def _report_requests(random: Random) -> Rows:
@@ -162,7 +168,18 @@ def _breakdown_requests(random: Random) -> Rows:
 
 
 def _exports(random: Random, flows: list[Flow]) -> Rows:
-    texts = ["", "\\N", "\\\\N", "NA", "007", '"q', "a\\tb\\n", "\\\\t\\\\\\n", "\\r\\x\\", "\\t/\\tn"]
+    texts = [
+        "",
+        "\\N",
+        "\\\\N",
+        "NA",
+        "007",
+        '"q',
+        "a\\tb\\n",
+        "\\\\t\\\\\\n",
+        "\\r\\x\\",
+        "\\t/\\tn",
+    ]
     # Fields corrupted on purpose, by position.
     corrupt = {
         0: ["2024-02-30 00:00:00", "2024-1-1 00:00:00", "2024-01-01 24:00:00", "2024-01-01", "\\N"],
@@ -173,7 +190,12 @@ def _exports(random: Random, flows: list[Flow]) -> Rows:
     lines = ["", "\r", "notice: export done"]
     for flow in random.choices(flows[:400] + [Flow(at(days=40), 77)] * 20, k=300):
         flag = random.choice(["true", "false", "\\N"])
-        fields = [f"{flow.bucket_ts:%Y-%m-%d %H:%M:%S}", str(flow.customer_id), str(flow.flows), flag]
+        fields = [
+            f"{flow.bucket_ts:%Y-%m-%d %H:%M:%S}",
+            str(flow.customer_id),
+            str(flow.flows),
+            flag,
+        ]
         fields += random.choices(texts, k=random.choice([3] * 20 + [2, 4]))
         if random.random() < 0.25:
             position = random.randrange(4)
@@ -191,14 +213,20 @@ def _records(random: Random) -> Rows:
         minutes, jitter = 5 * random.randrange(-30, 30), random.choice([0, 0, 0, 1, -1, 100_000])
         record = (
             random.randrange(60),
-            random.choice([at(days=random.randrange(1, 3), minutes=minutes, milliseconds=jitter)] * 30 + [None]),
+            random.choice(
+                [
+                    at(days=random.randrange(1, 3), minutes=minutes, milliseconds=jitter)
+                ] * 30 + [None]
+            ),
             random.choice([7] * 20 + [2] * 5 + [None]),
             random.choice([True] * 5 + [False, None]),
             random.choice(["", None, None, "SVC"]),
             random.choice(["proxy", None]),
             random.choice(["1", None]),
         )
-        records += [(*record, at(days=random.randrange(9))) for _ in range(random.choice([1, 1, 3]))]
+        records += [
+            (*record, at(days=random.randrange(9))) for _ in range(random.choice([1, 1, 3]))
+        ]
     return records
 
 

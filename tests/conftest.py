@@ -27,6 +27,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
         },

@@ -5,7 +5,14 @@ from tests.support import Flow, at, epoch
 HOUR = {"start": epoch(), "end": epoch(hours=1)}
 
 TABLES = {
-    "customers": [(1, "Acme"), (2, ""), (4, 'Quote "Co"'), (5, "Zeta"), (6, "Runner Up"), (7, "Idle")],
+    "customers": [
+        (1, "Acme"),
+        (2, ""),
+        (4, 'Quote "Co"'),
+        (5, "Zeta"),
+        (6, "Runner Up"),
+        (7, "Idle"),
+    ],
     "regions": [(1, "One", "North"), (2, "Two", "South")],
     "drop_reasons": [
         ("R3", "Customer Configuration Not Complete"),

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowlens.catalog import expected_sql
+from flowlens.session import small_frame
 from flowlens.sources.schemas import TABLE_SCHEMAS
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
@@ -56,8 +57,9 @@ def arrow_table(schema: StructType, rows: Iterable[Sequence[Any]]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
     """A DataFrame with the schema of the named input table, or with the given DDL."""
-    struct = TABLE_SCHEMAS.get(schema) or StructType.fromDDL(schema)
-    return spark.createDataFrame(arrow_table(struct, rows), struct)
+    return small_frame(
+        spark, TABLE_SCHEMAS[schema].toDDL() if schema in TABLE_SCHEMAS else schema, rows
+    )
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence[Any]]]) -> str:

@@ -30,11 +30,14 @@ def test_run_passes_options_on_and_saves_the_result(gateway, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "arguments", [[START, END], [START, "soon", "T-1"], [START, END, ""], [START, END, "T-1", "--zone", "IST"]]
+    "arguments",
+    [[START, END], [START, "soon", "T-1"], [START, END, ""], [START, END, "T-1", "--zone", "IST"]],
 )
 def test_bad_arguments_exit_with_status_two_and_write_nothing(gateway, tmp_path, arguments):
     with pytest.raises(SystemExit) as stop:
-        cli.main(["report", *arguments, "--data-dir", gateway, "--output-dir", str(tmp_path / "out")])
+        cli.main(
+            ["report", *arguments, "--data-dir", gateway, "--output-dir", str(tmp_path / "out")]
+        )
     assert stop.value.code == 2
     assert not (tmp_path / "out").exists()
 

@@ -29,7 +29,9 @@ def crowd(spark):
     """A bucket with far more failing customers than a sketch has room for."""
     constants = Flow(error=True)._asdict()
     columns = {name: F.lit(value) for name, value in constants.items()}
-    return spark.range(300_000).withColumns(columns | {"customer_id": F.col("id") * 7919}).drop("id")
+    return (
+        spark.range(300_000).withColumns(columns | {"customer_id": F.col("id") * 7919}).drop("id")
+    )
 
 
 def test_affected_customers(spark, data_dir):
@@ -64,13 +66,17 @@ def test_rate_quantiles(spark, data_dir):
 
 
 @pytest.mark.parametrize("counters", [2**16, 64])
-def test_heavy_failures_are_found_even_when_counters_collide(spark, data_dir, counters, monkeypatch):
+def test_heavy_failures_are_found_even_when_counters_collide(
+    spark, data_dir, counters, monkeypatch
+):
     monkeypatch.setattr(sketches, "_COUNTERS", counters)
     exact = """
         SELECT customer_id, drop_reason, sum(flows)::BIGINT AS weight
         FROM flow_agg WHERE error AND flows > 0 AND drop_reason IS NOT NULL
         GROUP BY customer_id, drop_reason QUALIFY weight * 1000 >= sum(weight) OVER ()"""
-    for estimate, weight in paired(sketches.approx_heavy_failures(spark, data_dir), data_dir, exact, 2):
+    for estimate, weight in paired(
+        sketches.approx_heavy_failures(spark, data_dir), data_dir, exact, 2
+    ):
         assert estimate == weight
 
 
@@ -78,7 +84,8 @@ def test_window_customers(spark, data_dir):
     exact = """
         SELECT request_id, count(DISTINCT customer_id), count(DISTINCT customer_id) FILTER (error)
         FROM report_requests LEFT JOIN (SELECT * FROM flow_agg WHERE flows > 0)
-            ON epoch(bucket_ts) BETWEEN try_cast(start_epoch AS DOUBLE) AND try_cast(end_epoch AS DOUBLE)
+            ON epoch(bucket_ts) BETWEEN try_cast(start_epoch AS DOUBLE)
+                AND try_cast(end_epoch AS DOUBLE)
         WHERE regexp_full_match(start_epoch || ' ' || end_epoch, '[0-9]{1,10} [0-9]{1,10}')
         GROUP BY request_id"""
     for estimate, counts in paired(approx_window_customers(spark, data_dir), data_dir, exact, 1):
@@ -86,7 +93,9 @@ def test_window_customers(spark, data_dir):
 
 
 def test_a_bucket_summary_stays_small_however_many_customers_it_has(crowd):
-    size, count = sketch_customers(crowd).select(F.length("active"), F.hll_sketch_estimate("active")).first()
+    size, count = (
+        sketch_customers(crowd).select(F.length("active"), F.hll_sketch_estimate("active")).first()
+    )
     assert size < 17_000 and count == about(300_000)
 
 

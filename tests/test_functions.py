@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flowlens.functions import flows, parsing, text, times
+from flowlens.functions import comments, flows, parsing, text, times
 from flowlens.sources.tsv import EXPORT_ESCAPES, FULL_ESCAPES
 from tests.support import at, frame, rows_of
 
@@ -37,14 +37,20 @@ def test_display_name_falls_back_to_the_id_without_trimming(spark):
 
 
 def test_comment_text_drops_only_trailing_line_feeds(spark):
-    cases = {"a\nb \n\n": "    a\nb ", "\n\n": "    ", "": "    ", "\na\r\n": "    \na\r", None: None}
-    assert_maps(spark, text.comment_text("x"), "STRING", cases)
+    cases = {
+        "a\nb \n\n": "    a\nb ",
+        "\n\n": "    ",
+        "": "    ",
+        "\na\r\n": "    \na\r",
+        None: None,
+    }
+    assert_maps(spark, comments.comment_text("x"), "STRING", cases)
 
 
 @FEW_EXAMPLES
 @given(st.lists(st.text(), min_size=20, max_size=40))
 def test_comment_json_is_one_line_that_decodes_to_the_text(spark, bodies):
-    payloads = evaluate(spark, text.comment_json("x"), "STRING", bodies)
+    payloads = evaluate(spark, comments.comment_json("x"), "STRING", bodies)
     assert [json.loads(payload) for payload in payloads] == [{"body": body} for body in bodies]
     assert not any("\n" in payload for payload in payloads)
 
@@ -90,7 +96,10 @@ def test_unescape_reads_from_left_to_right(spark, escapes, fields):
 
 
 def test_periods_are_floored_in_utc_also_before_1970(spark):
-    cases = {at(minutes=29.99): at(minutes=15), at(days=-20_000, seconds=-0.5): at(days=-20_000, minutes=-15)}
+    cases = {
+        at(minutes=29.99): at(minutes=15),
+        at(days=-20_000, seconds=-0.5): at(days=-20_000, minutes=-15),
+    }
     assert_maps(spark, times.floor_time("x", times.QUARTER_HOUR), "TIMESTAMP", cases)
 
 

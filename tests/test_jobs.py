@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from flowlens import Tables, TimeWindow
 from flowlens.jobs import corrections, daily_summary, exports, flow_store
 from flowlens.jobs.comments import comment_outbox, comment_outbox_resume
-from flowlens.jobs.request_batches import backfill_reports, drop_report_batch, failure_breakdown_requests
+from flowlens.jobs.request_batches import (
+    backfill_reports,
+    drop_report_batch,
+    failure_breakdown_requests,
+)
 from flowlens.jobs.rollup import flow_record_rollup
 from flowlens.plans.report.ranking import top_customers
 from flowlens.sources import files
@@ -87,7 +91,11 @@ def test_the_outbox_keeps_earlier_comments_and_takes_text_files(spark, tmp_path)
     (notes / "T-2.empty.txt").touch()
     for _ in range(2):
         outbox = comment_outbox(spark, data_dir, text_dir=str(notes), output_dir=str(tmp_path))
-    assert sorted(rows_of(outbox.select("ticket", "body"))) == [("T-1", "    first"), ("T-2", "    "), ("T-2", '    "é"\r\n\nlast')]
+    assert sorted(rows_of(outbox.select("ticket", "body"))) == [
+        ("T-1", "    first"),
+        ("T-2", "    "),
+        ("T-2", '    "é"\r\n\nlast'),
+    ]
 
 
 def test_resuming_twice_queues_no_draft_twice(spark, awkward_dir, tmp_path):
@@ -102,10 +110,14 @@ def test_export_files_are_split_into_a_table_and_a_quarantine(spark, empty_dir,
     # The second and third lines are corrupted on purpose.
     lines = ["2024-01-01 00:00:00\t7\t3\ttrue\t\t\\N\t007\r", "cut short", "then\t7\t3\ttrue\t\t\t"]
     (tmp_path / "text" / "export.tsv").write_bytes("\n".join(lines).encode())
-    exports.flow_export_ingest(spark, empty_dir, text_dir=str(tmp_path / "text"), output_dir=str(tmp_path))
+    exports.flow_export_ingest(
+        spark, empty_dir, text_dir=str(tmp_path / "text"), output_dir=str(tmp_path)
+    )
 
     folder = str(tmp_path / "ingested")
-    assert rows_of(exports.read_ingested_flows(spark, folder).drop("line_id")) == [("export.tsv", at(), 7, 3, True, "", None, "007")]
+    assert rows_of(exports.read_ingested_flows(spark, folder).drop("line_id")) == [
+        ("export.tsv", at(), 7, 3, True, "", None, "007")
+    ]
     assert sorted(rows_of(exports.read_quarantine(spark, folder).drop("line_id"))) == [
         ("export.tsv", lines[1], "bad_shape"),
         ("export.tsv", lines[2], "bad_value"),
@@ -151,7 +163,11 @@ def three_days(spark, tmp_path):
 def test_a_reload_touches_only_its_day(spark, three_days):
     others = data_files(three_days) - data_files(three_days / "flow_date=2024-01-02")
     offered = frame(spark, "flow_agg", [Flow(at(days=day), customer_id=9) for day in range(3)])
-    for flows, customers in [(offered, [0, 2, 9]), (offered.limit(0), [0, 2]), (offered, [0, 2, 9])]:
+    for flows, customers in [
+        (offered, [0, 2, 9]),
+        (offered.limit(0), [0, 2]),
+        (offered, [0, 2, 9]),
+    ]:
         flow_store.reload_day(flows, str(three_days), date(2024, 1, 2))
         rows = flow_store.read_stored_flows(spark, str(three_days)).collect()
         assert sorted(row.customer_id for row in rows) == customers
@@ -168,13 +184,17 @@ def test_a_window_opens_only_its_own_days(spark, three_days, tmp_path):
 
 
 def test_input_that_lacks_a_column_is_not_stored(spark, tmp_path):
-    frame(spark, "flow_agg", [Flow()]).drop("error").write.parquet(str(tmp_path / "flow_agg.parquet"))
+    frame(spark, "flow_agg", [Flow()]).drop("error").write.parquet(
+        str(tmp_path / "flow_agg.parquet")
+    )
     with pytest.raises(MissingColumnError, match="error"):
         flow_store.flow_store_by_day(spark, str(tmp_path), output_dir=str(tmp_path))
     assert not (tmp_path / "flows_by_day").exists()
 
 
-def test_a_rollup_replaces_its_output_and_keeps_the_rejects(spark, awkward_dir, awkward_rows, tmp_path):
+def test_a_rollup_replaces_its_output_and_keeps_the_rejects(
+    spark, awkward_dir, awkward_rows, tmp_path
+):
     for _ in range(2):
         result = flow_record_rollup(spark, awkward_dir, output_dir=str(tmp_path))
     assert_matches_sql(result, awkward_dir, "flow_record_rollup")
@@ -183,9 +203,13 @@ def test_a_rollup_replaces_its_output_and_keeps_the_rejects(spark, awkward_dir,
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
-def test_the_summary_resumes_without_applying_a_load_twice(spark, awkward_dir, awkward_rows, tmp_path, after_commit):
+def test_the_summary_resumes_without_applying_a_load_twice(
+    spark, awkward_dir, awkward_rows, tmp_path, after_commit
+):
     def run(**options):
-        return daily_summary.daily_summary_upsert(spark, awkward_dir, output_dir=str(tmp_path), **options)
+        return daily_summary.daily_summary_upsert(
+            spark, awkward_dir, output_dir=str(tmp_path), **options
+        )
 
     def summary():
         return daily_summary.open_summary(spark, str(tmp_path / "daily_summary"))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from flowlens import Tables
 from flowlens.arguments import DEFAULT_CUTOFF, ArgumentError
+from flowlens.catalog import expected_sql
 from flowlens.functions.times import instant
 from flowlens.models.failure_probability import failure_probability_model, predict_failures
 from flowlens.models.failure_profiles import SHARES, customer_failure_profiles
 from flowlens.models.reason_families import drop_reason_category_suggestions, suggest_categories
 from flowlens.models.unknown_causes import suggest_causes, unknown_cause_classifier
 from flowlens.models.volume_forecast import forecast_volume, region_volume_forecast
-from flowlens.catalog import expected_sql
 from flowlens.operators.metrics import category_rules
 from tests.support import Flow, assert_same_rows, at, epoch, frame, rows_of, run_sql
 
@@ -44,7 +44,8 @@ def test_every_later_route_gets_a_probability(spark, data_dir):
 
 def test_probabilities_beat_the_overall_failure_share(spark, sample_dir):
     loss_ratio = """
-        SELECT sum(failed_flows * ln(probability) + (total_flows - failed_flows) * ln(1 - probability))
+        SELECT sum(failed_flows * ln(probability)
+                + (total_flows - failed_flows) * ln(1 - probability))
             / sum(failed_flows * ln(overall) + (total_flows - failed_flows) * ln(1 - overall))
         FROM result, (
             SELECT sum(if(error, flows, 0)) / sum(flows) AS overall
@@ -55,7 +56,12 @@ def test_probabilities_beat_the_overall_failure_share(spark, sample_dir):
 def test_later_outcomes_do_not_move_the_probabilities(spark, awkward_dir):
     flows = Tables(spark, awkward_dir).flows()
     variants = flows, change_later_rows(flows, "error", True)
-    assert_same_rows(*(predict_failures(rows, DEFAULT_CUTOFF).drop("failed_flows").toArrow() for rows in variants))
+    assert_same_rows(
+        *(
+            predict_failures(rows, DEFAULT_CUTOFF).drop("failed_flows").toArrow()
+            for rows in variants
+        )
+    )
 
 
 def test_every_unknown_or_test_route_gets_a_cause(spark, data_dir):
@@ -83,7 +89,9 @@ def test_suggested_causes_beat_the_commonest_cause(spark, sample_dir):
 
 def test_test_rows_do_not_move_the_suggested_causes(spark):
     reasons = frame(spark, "drop_reasons", [("O", "Origin Issues"), ("P", "Valid Policy Drops")])
-    flows = [Flow(at(), error=True, drop_reason="O")] * 3 + [Flow(at(days=1), error=True, drop_reason="P")] * 50
+    flows = [Flow(at(), error=True, drop_reason="O")] * 3 + [
+        Flow(at(days=1), error=True, drop_reason="P")
+    ] * 50
     result = suggest_causes(frame(spark, "flow_agg", flows), reasons, cutoff=epoch(days=1))
     assert rows_of(result.select("test_rows", "predicted_metric")) == [(50, 6)]
 
@@ -92,9 +100,12 @@ def test_profiles_come_with_exact_shares(spark, data_dir):
     def counts(rule):
         if rule.category_text is None:
             return "drop_reason = ''"
-        return f"drop_reason IN (SELECT drop_reason FROM drop_reasons WHERE category ILIKE '%{rule.category_text}%')"
+        matching = f"category ILIKE '%{rule.category_text}%'"
+        return f"drop_reason IN (SELECT drop_reason FROM drop_reasons WHERE {matching})"
 
-    shares = [f"sum(if({counts(rule)}, flows, 0)) / sum(flows) AS {name}" for name, rule in SHARES.items()]
+    shares = [
+        f"sum(if({counts(rule)}, flows, 0)) / sum(flows) AS {name}" for name, rule in SHARES.items()
+    ]
     expected = f"""
         SELECT customer_id, {", ".join(shares)}
         FROM flow_agg WHERE error AND flows > 0 GROUP BY customer_id"""
@@ -109,7 +120,9 @@ def test_profiles_are_tight_clusters(spark, sample_dir):
     means = np.array([points[profiles == profile].mean(axis=0) for profile in range(6)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == profiles).mean() >= 0.95
-    assert ((points - means[profiles]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+    assert ((points - means[profiles]) ** 2).sum() <= (
+        (points - points.mean(axis=0)) ** 2
+    ).sum() / 2
 
 
 KNOWN_VOLUMES = """
@@ -154,7 +167,8 @@ def test_a_forecast_starts_on_the_hour(spark, empty_dir):
 def test_every_uncategorised_reason_gets_one_suggestion(spark, data_dir):
     expected = """
         SELECT drop_reason, sum(flows)::BIGINT AS failed_flows
-        FROM flow_agg ANTI JOIN (SELECT * FROM drop_reasons WHERE trim(category) <> '') USING (drop_reason)
+        FROM flow_agg
+        ANTI JOIN (SELECT * FROM drop_reasons WHERE trim(category) <> '') USING (drop_reason)
         WHERE error AND flows > 0 AND drop_reason <> '' GROUP BY ALL"""
     result = drop_reason_category_suggestions(spark, data_dir).toArrow()
     assert_same_rows(result.select(["drop_reason", "failed_flows"]), run_sql(data_dir, expected))
@@ -168,17 +182,34 @@ def test_categories_hidden_from_the_lookup_are_recovered(spark, sample_dir):
     hidden = {reason for reason, _ in listed[::3]}
     rest = tables.drop_reasons().where(~F.col("drop_reason").isin(hidden))
     suggestions = suggest_categories(tables.flows(), rest).where(F.col("drop_reason").isin(hidden))
-    right = [row in listed for row in rows_of(suggestions.select("drop_reason", "suggested_category"))]
+    right = [
+        row in listed for row in rows_of(suggestions.select("drop_reason", "suggested_category"))
+    ]
     assert len(right) >= 10 and np.mean(right) >= 0.8
 
 
 def test_families_follow_wording_and_behaviour(spark):
     behaviour = {"CERT_EXPIRED": "auth", "CERT_MISSING": "auth", "cert-expired ": "dns"}
-    behaviour |= {"CERT_REVOKED": "auth", "DISK_FULL 17": "cache", "disk slow": "cache", "DISK_LOST": "dns"}
-    flows = [Flow(error=True, drop_reason=reason, modules=f"proxy,{module}") for reason, module in behaviour.items()]
-    lookup = [("CERT_EXPIRED", "Certificates"), ("CERT_MISSING", "Certificates"), ("DISK_LOST", " ")]
-    result = suggest_categories(frame(spark, "flow_agg", flows * 100), frame(spark, "drop_reasons", lookup))
-    assert sorted(rows_of(result.select("drop_reason", "suggested_category", "is_new_category"))) == [
+    behaviour |= {
+        "CERT_REVOKED": "auth",
+        "DISK_FULL 17": "cache",
+        "disk slow": "cache",
+        "DISK_LOST": "dns",
+    }
+    flows = [
+        Flow(error=True, drop_reason=reason, modules=f"proxy,{module}")
+        for reason, module in behaviour.items()
+    ]
+    lookup = [
+        ("CERT_EXPIRED", "Certificates"),
+        ("CERT_MISSING", "Certificates"),
+        ("DISK_LOST", " "),
+    ]
+    result = suggest_categories(
+        frame(spark, "flow_agg", flows * 100), frame(spark, "drop_reasons", lookup)
+    )
+    proposals = result.select("drop_reason", "suggested_category", "is_new_category")
+    assert sorted(rows_of(proposals)) == [
         ("CERT_REVOKED", "Certificates", False),
         ("DISK_FULL 17", "New: disk / in cache", True),
         ("DISK_LOST", "New: disk / in dns", True),

@@ -24,7 +24,9 @@ MANY_PARTITIONS = {
 @pytest.mark.parametrize("group", [[], ["team"]])
 def test_running_totals_carry_over_between_ranges(spark, group):
     random = Random(1)
-    rows = [(random.choice(["a", "a", "b", None]), key, random.choice([1, 1, 5])) for key in range(400)]
+    rows = [
+        (random.choice(["a", "a", "b", None]), key, random.choice([1, 1, 5])) for key in range(400)
+    ]
     places, sums, expected = Counter(), Counter(), set()
     for team, key, size in sorted(rows, key=lambda row: (-row[2], row[1])):
         owner = team if group else None
@@ -51,20 +53,34 @@ def test_best_by_skips_nulls_and_gives_ties_to_the_least(spark):
 
 def test_runs_break_at_missing_slots_and_between_keys(spark):
     table = frame(spark, "key INT, slot BIGINT", [(1, -1), (1, 0), (1, 2), (2, 3)])
-    assert sorted(rows_of(label_runs(table, ["key"], "slot"))) == [(1, -1, -1, 1), (1, 0, -1, 1), (1, 2, 2, 3), (2, 3, 3, 4)]
+    assert sorted(rows_of(label_runs(table, ["key"], "slot"))) == [
+        (1, -1, -1, 1),
+        (1, 0, -1, 1),
+        (1, 2, 2, 3),
+        (2, 3, 3, 4),
+    ]
 
 
 def test_subjects_of_different_kinds_stay_apart(spark):
     table = frame(spark, "a INT, b STRING", [(1, "1"), (1, None), (None, None)])
     counts = aggregate_by_subject(table, {"A": "a", "B": "b"}, [F.count("*").alias("n")])
-    assert set(rows_of(counts.select("kind", "subject", "n"))) == {("A", "1", 2), ("A", None, 1), ("B", "1", 1), ("B", None, 2)}
+    assert set(rows_of(counts.select("kind", "subject", "n"))) == {
+        ("A", "1", 2),
+        ("A", None, 1),
+        ("B", "1", 1),
+        ("B", None, 2),
+    }
 
 
 def test_trailing_frames_reach_across_stretches(spark):
     positions = Random(2).sample(range(-100, 100), 150)
     table = frame(spark, "position BIGINT", [(position,) for position in positions])
     result = with_trailing(
-        table, [], F.col("position"), 3, lambda window: {"n": F.count("*").over(window.rangeBetween(-3, 0))}
+        table,
+        [],
+        F.col("position"),
+        3,
+        lambda window: {"n": F.count("*").over(window.rangeBetween(-3, 0))},
     )
     expected = [(own, sum(own - 3 <= other <= own for other in positions)) for own in positions]
     assert sorted(rows_of(result)) == sorted(expected)
@@ -83,7 +99,9 @@ def test_components_match_a_graph_search(spark, shape):
     }[shape]
     groups = components_of({node for link in links for node in link}, links)
     expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
-    assert sorted(rows_of(connected_components(frame(spark, "a INT, b INT", links)))) == sorted(expected)
+    assert sorted(
+        rows_of(connected_components(frame(spark, "a INT, b INT", links)))
+    ) == sorted(expected)
 
 
 @pytest.fixture(scope="module")
@@ -117,7 +135,11 @@ def test_window_sums_for_own_keys(spark, overlapping):
     asked = list(enumerate((*window, key) for window in windows for key in (0, 1, 2)))
     result = sum_own_key_per_window(
         frame(spark, "bucket_ts TIMESTAMP, key INT, amount BIGINT", rows),
-        frame(spark, "id INT, start_epoch BIGINT, end_epoch BIGINT, key INT", [(number, *ask) for number, ask in asked]),
+        frame(
+            spark,
+            "id INT, start_epoch BIGINT, end_epoch BIGINT, key INT",
+            [(number, *ask) for number, ask in asked],
+        ),
         ["key"],
         ["amount"],
         by="id",

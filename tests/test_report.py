@@ -102,7 +102,9 @@ def test_a_repeated_customer_multiplies_the_ranking_but_not_the_causes(spark, ga
 
 
 def test_an_id_with_two_names_takes_two_places(spark, gateway):
-    causes = top_customer_causes(spark, gateway(customers=[(1, "Acme EU")]), **HOUR, limit=2, causes=1)
+    causes = top_customer_causes(
+        spark, gateway(customers=[(1, "Acme EU")]), **HOUR, limit=2, causes=1
+    )
     assert sorted(rows_of(causes)) == [
         (1, 1, 1, "Acme", "Customer Configuration Issues", 200, "200:20%"),
         (2, 1, 1, "Acme EU", "Customer Configuration Issues", 200, "200:20%"),
@@ -112,7 +114,10 @@ def test_an_id_with_two_names_takes_two_places(spark, gateway):
 def test_unattributed_traffic_is_an_ordinary_customer_in_a_report(spark, gateway):
     data_dir = gateway(flow_agg=[Flow(customer_id=-1, flows=5000, error=True, drop_reason="R5")])
     causes = top_customer_causes(spark, data_dir, **HOUR, limit=1, causes=2)
-    assert sorted(rows_of(causes.select("customer_id", "value"))) == [(-1, "0:0%"), (-1, "5000:100%")]
+    assert sorted(rows_of(causes.select("customer_id", "value"))) == [
+        (-1, "0:0%"),
+        (-1, "5000:100%"),
+    ]
 
 
 def test_splitting_rows_changes_no_breakdown(spark, gateway, tmp_path):
@@ -130,7 +135,10 @@ def test_the_rule_list_can_be_replaced(spark, gateway):
     tables = Tables(spark, gateway())
     rules = [MetricRule(1, "TLS", modules_text="TLSD"), MetricRule(2, "R7", reason_equals="R7")]
     result = break_down(tables.flows(), tables.drop_reasons(), tables.regions(), rules=rules)
-    assert rows_of(result.select("metric_rank", "metric", "flows_count")) == [(1, "R7", 10049), (2, "TLS", 800)]
+    assert rows_of(result.select("metric_rank", "metric", "flows_count")) == [
+        (1, "R7", 10049),
+        (2, "TLS", 800),
+    ]
 
 
 def test_sections_replace_the_previous_ones(spark, gateway, tmp_path):
@@ -142,11 +150,16 @@ def test_sections_replace_the_previous_ones(spark, gateway, tmp_path):
 
 def test_each_run_appends_its_comment_to_the_outbox(spark, gateway, tmp_path):
     for ticket in ("T-1", "T-2"):
-        drop_report_to_ticket(spark, gateway(), **HOUR, ticket=ticket, zone=None, output_dir=str(tmp_path))
+        drop_report_to_ticket(
+            spark, gateway(), **HOUR, ticket=ticket, zone=None, output_dir=str(tmp_path)
+        )
     files = (tmp_path / "outbox").glob("part-*")
     entries = [json.loads(line) for path in files for line in path.read_text().splitlines()]
     comment = {"body": "    " + REPORT.rstrip("\n")}
-    assert {entry["ticket"]: json.loads(entry["payload"]) for entry in entries} == {"T-1": comment, "T-2": comment}
+    assert {entry["ticket"]: json.loads(entry["payload"]) for entry in entries} == {
+        "T-1": comment,
+        "T-2": comment,
+    }
 
 
 def test_a_failed_run_raises_and_leaves_no_comment(spark, tmp_path):

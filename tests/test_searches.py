@@ -8,14 +8,24 @@ from random import Random
 import pytest
 
 from flowlens import Tables
-from flowlens.plans.causes import custom_rules
+from flowlens.plans.causes import custom_rules, fix_list
 from flowlens.plans.causes.blame import failure_blame_factors
 from flowlens.plans.causes.fix_list import failure_fix_list, pick_fixes
 from flowlens.plans.causes.patterns import mine_patterns
+from flowlens.plans.customers.shifts import attribute_rate_shift
 from flowlens.plans.incidents.clusters import cluster_incidents, incident_clusters
 from flowlens.plans.incidents.root_causes import search_root_causes, spike_root_cause_search
 from flowlens.plans.regions.correlation import correlate_regions
-from tests.support import Flow, assert_matches_sql, at, components_of, frame, read_flows, rows_of
+from tests.support import (
+    Flow,
+    assert_matches_sql,
+    at,
+    components_of,
+    epoch,
+    frame,
+    read_flows,
+    rows_of,
+)
 
 
 def test_blame_factors_match_brute_force(spark, data_dir):
@@ -33,16 +43,28 @@ def test_blame_factors_match_brute_force(spark, data_dir):
         expected = Counter()
         for pair, flows in totals.items():
             expected[pair[side]] += flows * factor[pair[1 - side]]
-        factor.update({key: failed[key] / value if value else 0.0 for key, value in expected.items()})
+        factor.update(
+            {key: failed[key] / value if value else 0.0 for key, value in expected.items()}
+        )
 
     assert sorted(rows_of(failure_blame_factors(spark, data_dir))) == [
-        (*key, total[key], failed[key], pytest.approx(factor[key], rel=1e-9)) for key in sorted(total)
+        (*key, total[key], failed[key], pytest.approx(factor[key], rel=1e-9))
+        for key in sorted(total)
     ]
 
 
-def test_fix_list_matches_brute_force(spark, data_dir):
+@pytest.mark.parametrize("leading_customers", [50, 1])
+def test_fix_list_matches_brute_force(spark, data_dir, leading_customers, monkeypatch):
+    monkeypatch.setattr(fix_list, "_LEADING_CUSTOMERS", leading_customers)
     remaining = [
-        ({("customer", str(row.customer_id)), ("reason", row.drop_reason), ("region", row.region_code)}, row.flows)
+        (
+            {
+                ("customer", str(row.customer_id)),
+                ("reason", row.drop_reason),
+                ("region", row.region_code),
+            },
+            row.flows,
+        )
         for row in read_flows(data_dir)
         if row.error and row.flows > 0
     ]
@@ -54,14 +76,21 @@ def test_fix_list_matches_brute_force(spark, data_dir):
         if not gains:
             break
         best = max(sorted(gains), key=gains.get)
-        remaining = [(candidates, flows) for candidates, flows in remaining if best not in candidates]
+        remaining = [
+            (candidates, flows) for candidates, flows in remaining if best not in candidates
+        ]
         expected.append((rank, *best, gains[best], sum(flows for _, flows in remaining)))
     assert sorted(rows_of(failure_fix_list(spark, data_dir))) == expected
 
 
 def test_fix_list_breaks_ties_by_text_and_stops_when_nothing_is_left(spark):
-    flows = [Flow(customer_id=customer, flows=5, error=True, region_code=None) for customer in (9, 10)]
-    assert sorted(rows_of(pick_fixes(frame(spark, "flow_agg", flows)))) == [(1, "customer", "10", 5, 5), (2, "customer", "9", 5, 0)]
+    flows = [
+        Flow(customer_id=customer, flows=5, error=True, region_code=None) for customer in (9, 10)
+    ]
+    assert sorted(rows_of(pick_fixes(frame(spark, "flow_agg", flows)))) == [
+        (1, "customer", "10", 5, 5),
+        (2, "customer", "9", 5, 0),
+    ]
 
 
 def expected_incidents(flows):
@@ -85,7 +114,9 @@ def expected_incidents(flows):
 
 
 def test_incidents_match_brute_force(spark, data_dir):
-    assert sorted(rows_of(incident_clusters(spark, data_dir))) == expected_incidents(read_flows(data_dir))
+    assert sorted(
+        rows_of(incident_clusters(spark, data_dir))
+    ) == expected_incidents(read_flows(data_dir))
 
 
 def test_a_long_chain_of_hand_overs_is_one_incident(spark):
@@ -105,19 +136,34 @@ def test_correlations_do_not_depend_on_the_tiling(spark, sample_dir):
 
 def test_a_rate_that_is_constant_over_the_shared_hours_has_no_correlation(spark):
     def hour_rows(region, hour, failed):
-        return [Flow(at(hours=hour), 1, flows, error, region_code=region) for flows, error in ((failed, True), (10 - failed, False))]
+        return [
+            Flow(at(hours=hour), 1, flows, error, region_code=region)
+            for flows, error in ((failed, True), (10 - failed, False))
+        ]
 
     flows = hour_rows("steady", 99, 7)
     for hour in range(30):
-        for region, failed in {"a": hour % 3, "b": hour % 3 + 1, "steady": 1, "steady too": 1}.items():
+        for region, failed in {
+            "a": hour % 3,
+            "b": hour % 3 + 1,
+            "steady": 1,
+            "steady too": 1,
+        }.items():
             flows += hour_rows(region, hour, failed)
-    assert rows_of(correlate_regions(frame(spark, "flow_agg", flows))) == [("a", "b", 30, pytest.approx(1.0))]
+    assert rows_of(correlate_regions(frame(spark, "flow_agg", flows))) == [
+        ("a", "b", 30, pytest.approx(1.0))
+    ]
 
 
 def test_a_rare_row_with_thousands_of_modules_adds_no_patterns(spark):
     long_list = ",".join(f"m{number}" for number in range(3_000))
-    flows = [Flow(at(), 1, 999, True, None, "m1", None), Flow(at(), 1, 1, True, None, long_list, None)]
-    assert rows_of(mine_patterns(frame(spark, "flow_agg", flows))) == [(None, None, "m1", 1_000, 100.0)]
+    flows = [
+        Flow(at(), 1, 999, True, None, "m1", None),
+        Flow(at(), 1, 1, True, None, long_list, None),
+    ]
+    assert rows_of(mine_patterns(frame(spark, "flow_agg", flows))) == [
+        (None, None, "m1", 1_000, 100.0)
+    ]
 
 
 def test_rules_beyond_one_page_are_all_applied(spark, awkward_dir, monkeypatch):
@@ -126,6 +172,19 @@ def test_rules_beyond_one_page_are_all_applied(spark, awkward_dir, monkeypatch):
     assert_matches_sql(result, awkward_dir, "custom_rule_breakdown")
 
 
+def test_customers_effects_add_up_to_the_change_in_the_overall_rate(spark):
+    def period(day, customer, failed, passed):
+        return [Flow(at(days=day), customer, failed, True), Flow(at(days=day), customer, passed)]
+
+    earlier = period(0, 1, 10, 90) + period(0, 2, 50, 50) + period(0, 3, 0, 100)
+    later = period(1, 1, 20, 80) + period(1, 2, 100, 100) + period(1, 4, 80, 20)
+    result = attribute_rate_shift(
+        frame(spark, "flow_agg", earlier + later), epoch(days=1)
+    ).collect()
+    assert sum(row.rate_effect + row.mix_effect for row in result) == pytest.approx(50 - 20)
+    assert [row.customer_id for row in result if row.rate_effect] == [1]
+
+
 def traffic_with_faults(faults):
     """Four days of steady traffic. ``faults`` gives the reason with which a route fails, if any."""
     random, flows = Random(4), []
@@ -134,7 +193,10 @@ def traffic_with_faults(faults):
         fault = faults(hour, *route)
         failed = 90 if fault else random.randrange(1, 4)
         row = Flow(at(hours=hour), customer, 100 - failed, modules=modules, region_code=region)
-        flows += [row, row._replace(flows=failed, error=True, drop_reason=fault or random.choice("ABC"))]
+        flows += [
+            row,
+            row._replace(flows=failed, error=True, drop_reason=fault or random.choice("ABC")),
+        ]
     return flows
 
 
@@ -150,7 +212,15 @@ def test_planted_faults_are_found_with_their_simplest_description(spark):
         return None
 
     causes = search_root_causes(frame(spark, "flow_agg", traffic_with_faults(faults)))
-    columns = ["start_ts", "end_ts", "cause_rank", "customer_id", "region_code", "module_name", "drop_reason"]
+    columns = [
+        "start_ts",
+        "end_ts",
+        "cause_rank",
+        "customer_id",
+        "region_code",
+        "module_name",
+        "drop_reason",
+    ]
     assert sorted(rows_of(causes.select(columns))) == [
         (at(hours=30), at(hours=33), 1, None, "2", None, None),
         (at(hours=60), at(hours=61), 1, None, "1", "tlsd", None),
@@ -167,7 +237,9 @@ def test_a_jump_that_hits_everything_alike_is_reported_without_a_cause(spark):
 
 
 def test_steady_traffic_has_no_jumps(spark):
-    assert search_root_causes(frame(spark, "flow_agg", traffic_with_faults(lambda *_: None))).isEmpty()
+    assert search_root_causes(
+        frame(spark, "flow_agg", traffic_with_faults(lambda *_: None))
+    ).isEmpty()
 
 
 def test_causes_count_each_failure_of_their_jump_at_most_once(spark, data_dir):
@@ -175,14 +247,24 @@ def test_causes_count_each_failure_of_their_jump_at_most_once(spark, data_dir):
     causes = spike_root_cause_search(spark, data_dir).where("cause_rank IS NOT NULL")
     for cause in causes.orderBy("cause_rank").toArrow().to_pylist():
         covered = [is_covered(row, cause) for row in failures]
-        assert cause["failed_flows"] == sum(row.flows for row, hit in zip(failures, covered, strict=True) if hit)
-        assert cause["explained_percentage"] >= 10 and cause["percentage"] > cause["baseline_percentage"]
+        assert cause["failed_flows"] == sum(
+            row.flows for row, hit in zip(failures, covered, strict=True) if hit
+        )
+        assert cause[
+            "explained_percentage"
+        ] >= 10 and cause["percentage"] > cause["baseline_percentage"]
         failures = [row for row, hit in zip(failures, covered, strict=True) if not hit]
 
 
 def is_covered(row, cause):
     return (
         cause["start_ts"] <= row.bucket_ts < cause["end_ts"]
-        and all(cause[name] in (None, getattr(row, name)) for name in ("customer_id", "region_code", "drop_reason"))
-        and cause["module_name"] in (None, *(name.strip(" ") for name in (row.modules or "").lower().split(",")))
+        and all(
+            cause[name] in (None, getattr(row, name))
+            for name in ("customer_id", "region_code", "drop_reason")
+        )
+        and cause["module_name"] in (
+            None,
+            *(name.strip(" ") for name in (row.modules or "").lower().split(",")),
+        )
     )

@@ -12,7 +12,7 @@ from flowlens import Tables, TimeWindow, session
 from flowlens.arguments import DEFAULT_END, DEFAULT_START
 from flowlens.functions.flows import sums_of
 from flowlens.jobs.database_import import import_flows
-from flowlens.sources import files
+from flowlens.sources import day_table, files
 from flowlens.sources.database import DatabaseTable, read_flow_window
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.schemas import FLOW_ROW
@@ -25,7 +25,9 @@ WINDOW = TimeWindow(DEFAULT_START, DEFAULT_END)
 
 def test_tab_separated_files_return_what_was_written(spark, tmp_path):
     texts = [None, "", " ", "NA", "007", "\\N", '"', "a\tb\nc\r", "\\t\\\\n\\", " \U0001f600"]
-    rows = [(at(seconds=1), -1, 0, flag, text, text, text) for text in texts for flag in (True, None)]
+    rows = [
+        (at(seconds=1), -1, 0, flag, text, text, text) for text in texts for flag in (True, None)
+    ]
     table = frame(spark, FLOW_ROW.toDDL(), rows)
     write_tsv(table.limit(1), str(tmp_path))
     write_tsv(table, str(tmp_path))
@@ -99,10 +101,24 @@ def test_day_table_changes_rows_by_key(counts):
     reopen().append(rows((MONDAY, "b", 5)))
     reopen().accumulate(rows((MONDAY, "a", 10), (MONDAY, "c", 3)), [MONDAY], key, sums_of("amount"))
     reopen().upsert(rows((MONDAY, "b", 7)), [MONDAY], key)
-    assert sorted(rows_of(reopen().read([MONDAY]))) == [(MONDAY, "a", 11), (MONDAY, "b", 7), (MONDAY, "c", 3)]
+    assert sorted(rows_of(reopen().read([MONDAY]))) == [
+        (MONDAY, "a", 11),
+        (MONDAY, "b", 7),
+        (MONDAY, "c", 3),
+    ]
     assert rows_of(reopen().read([TUESDAY])) == [(TUESDAY, "a", 2)]
 
 
+def test_day_table_merges_a_day_that_has_many_parts(counts, monkeypatch):
+    reopen, rows = counts
+    monkeypatch.setattr(day_table, "_MAX_PARTS", 3)
+    for name in "bcd":
+        reopen().append(rows((MONDAY, name, 1)))
+    monday = reopen().read([MONDAY])
+    assert sorted(row.name for row in monday.collect()) == ["a", "b", "c", "d"]
+    assert len(monday.inputFiles()) == 1
+
+
 def test_day_table_empties_a_replaced_day_and_names_what_is_unused(counts):
     reopen, rows = counts
     earlier_reader = reopen().read()
@@ -129,7 +145,9 @@ def test_day_table_refuses_a_second_writer(counts):
 
 
 def test_default_outputs_lie_in_the_shared_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}), settings(spark, {session.CHECKPOINT_SETTING: str(tmp_path)}):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}), settings(
+        spark, {session.CHECKPOINT_SETTING: str(tmp_path)}
+    ):
         first, second = (session.output_folder(spark, None, "job") for _ in range(2))
     assert first.startswith(str(tmp_path)) and first != second
 

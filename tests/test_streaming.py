@@ -50,7 +50,9 @@ def feed(tmp_path, awkward_rows):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stops_around_every_commit_lose_and_repeat_nothing(spark, name, feed, awkward_rows, awkward_dir, tmp_path):
+def test_stops_around_every_commit_lose_and_repeat_nothing(
+    spark, name, feed, awkward_rows, awkward_dir, tmp_path
+):
     tables, commits = JOBS[name]
     batches = {table: deliveries(awkward_rows[table], 4) for table in tables}
 
@@ -81,9 +83,13 @@ def test_stops_around_every_commit_lose_and_repeat_nothing(spark, name, feed, aw
         assert rejected.num_rows == sum(None in row[1:3] for row in awkward_rows["flow_records"])
 
 
-def test_every_export_line_is_stored_once_after_a_failed_batch(spark, feed, awkward_rows, awkward_dir, tmp_path):
+def test_every_export_line_is_stored_once_after_a_failed_batch(
+    spark, feed, awkward_rows, awkward_dir, tmp_path
+):
     def run():
-        return QUERIES["stream_export_ingest"](spark, str(feed), output_dir=str(tmp_path), files_per_batch=2)
+        return QUERIES["stream_export_ingest"](
+            spark, str(feed), output_dir=str(tmp_path), files_per_batch=2
+        )
 
     for lines in deliveries(awkward_rows["flow_exports"], 4):
         deliver(feed, "flow_exports", lines)
@@ -97,19 +103,25 @@ def test_every_export_line_is_stored_once_after_a_failed_batch(spark, feed, awkw
 
     folder = str(tmp_path / "export_ingest" / "ingested")
     good, bad = rows_of(read_ingested_flows(spark, folder)), rows_of(read_quarantine(spark, folder))
-    assert sorted(row[0] for row in good + bad) == sorted(row[0] for row in awkward_rows["flow_exports"])
+    assert sorted(row[0] for row in good + bad) == sorted(
+        row[0] for row in awkward_rows["flow_exports"]
+    )
     assert {row[:3] for row in bad} < set(awkward_rows["flow_exports"])
 
 
 def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, feed, tmp_path):
     def wait_for(total_flows):
         deadline = time.monotonic() + 120
-        while HourlyBreakdown(spark, str(tmp_path / "hourly_breakdown")).metrics.read().where(f"total_flows = {total_flows}").isEmpty():
+        while HourlyBreakdown(spark, str(tmp_path / "hourly_breakdown")).metrics.read().where(
+            f"total_flows = {total_flows}"
+        ).isEmpty():
             assert time.monotonic() < deadline
             time.sleep(0.3)
 
     options = {"output_dir": str(tmp_path), "interval": "1 second"}
-    job = threading.Thread(target=QUERIES["stream_hourly_breakdown"], args=(spark, str(feed)), kwargs=options)
+    job = threading.Thread(
+        target=QUERIES["stream_hourly_breakdown"], args=(spark, str(feed)), kwargs=options
+    )
     deliver(feed, "flow_agg", [Flow(flows=3, drop_reason=None)])
     job.start()
     try:
@@ -149,7 +161,10 @@ def test_an_alert_stays_open_over_days_until_a_late_quarter_splits_it(spark, tmp
 
 def test_a_late_failure_joins_two_sessions_across_midnight(spark, tmp_path):
     def apply(batch_id, ids_by_minute):
-        records = [(conn_id, at(minutes=minute), 1, True, None, None, None, at()) for minute, conn_id in ids_by_minute.items()]
+        records = [
+            (conn_id, at(minutes=minute), 1, True, None, None, None, at())
+            for minute, conn_id in ids_by_minute.items()
+        ]
         state = FailureSessions(spark, str(tmp_path))
         state.apply(failed_connections(frame(spark, "flow_records", records)), batch_id)
         return sorted(rows_of(state.sessions.read().drop("customer_id", "drop_reason")))
@@ -162,7 +177,9 @@ def test_a_late_failure_joins_two_sessions_across_midnight(spark, tmp_path):
 def test_a_draft_and_its_attempt_meet_in_either_order_across_midnight(spark, tmp_path, draft_first):
     arrivals = [([(1, "T-1", at(minutes=-30), "note")], []), ([], [(9, 1, at(minutes=30), 201)])]
     for batch_id, (drafts, attempts) in enumerate(arrivals if draft_first else arrivals[::-1]):
-        events = delivery_events(frame(spark, "comment_drafts", drafts), frame(spark, "post_attempts", attempts))
+        events = delivery_events(
+            frame(spark, "comment_drafts", drafts), frame(spark, "post_attempts", attempts)
+        )
         state = DeliveryTracker(spark, str(tmp_path))
         state.apply(events, batch_id)
     assert rows_of(state.status.read()) == [(1, "T-1", at(minutes=-30), at(minutes=30), False)]
