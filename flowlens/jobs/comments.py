@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.comments import is_accepted, is_postable
 from flowlens.session import checkpoint, output_folder
 from flowlens.sources.outbox import Outbox
-from flowlens.sources.tables import Tables
+from flowlens.sources.tables import Tables, append_new_rows
 from flowlens.sources.text_files import read_draft_files
 
 
@@ -55,8 +55,8 @@ def comment_outbox(
     if text_dir:
         drafts = read_draft_files(spark, text_dir)
     else:
-        drafts = Tables(spark, data_dir).read("comment_drafts")
-    drafts.where(~is_postable()).write.mode("overwrite").parquet(f"{folder}/rejected_drafts")
+        drafts = Tables(spark, data_dir).read("comment_drafts").drop("saved_ts")
+    append_new_rows(drafts.where(~is_postable()), f"{folder}/rejected_drafts")
     outbox = Outbox(spark, f"{folder}/outbox", origin="draft")
     queue_drafts(drafts.where(is_postable()), outbox)
     return outbox.read().withColumnRenamed("origin_id", "draft_id")

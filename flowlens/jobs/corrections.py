@@ -17,7 +17,7 @@ from flowlens.operators.joins import broadcast_if_small
 from flowlens.session import checkpoint, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.schemas import FLOW_ROW, TABLE_SCHEMAS
-from flowlens.sources.tables import Tables
+from flowlens.sources.tables import Tables, append_new_rows
 from flowlens.sources.tsv import OK
 
 _BUCKET = ["customer_id", "bucket_ts"]
@@ -49,14 +49,14 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def merge_exports(store: DayTable, flows: DataFrame, lines: DataFrame, quarantine: str) -> None:
-    """Merge export lines into the store in one commit, and write the bad ones to the quarantine.
+    """Merge export lines into the store in one commit, and add the bad ones to the quarantine.
 
     An empty store is filled from ``flows`` in the same write. After that, only the days that the
     exports mention are read and rewritten.
     """
     parsed = checkpoint(parse_exports(lines))
     bad_lines = parsed.where(F.col("status") != OK).select("line_id", "file_name", "line", "status")
-    bad_lines.write.mode("overwrite").parquet(quarantine)
+    append_new_rows(bad_lines, quarantine)
     corrections = parsed.where(F.col("status") == OK).select(
         *FLOW_ROW.names, F.col("file_name").alias("source_file")
     )

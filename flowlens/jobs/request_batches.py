@@ -16,7 +16,7 @@ from flowlens.plans.report.requests import (
 )
 from flowlens.session import checkpoint, output_folder
 from flowlens.sources.outbox import Outbox
-from flowlens.sources.tables import Tables
+from flowlens.sources.tables import Tables, append_new_rows
 from flowlens.sources.text_files import read_request_reports, write_request_reports
 
 
@@ -44,7 +44,7 @@ def backfill_reports(tables: Tables, requests: DataFrame, folder: str) -> DataFr
 
 
 def _set_aside_invalid(checked: DataFrame, folder: str) -> None:
-    checked.where(F.col("status") != OK).write.mode("overwrite").parquet(folder)
+    append_new_rows(checked.where(F.col("status") != OK), folder)
 
 
 def drop_report_batch(

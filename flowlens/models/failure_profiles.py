@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,8 @@ from flowlens.sources.tables import Tables
 
 PROFILES = 6
 
+_STARTS = 4
+
 SHARES = {
     "config_share": metrics.CUSTOMER_CONFIG,
     "known_share": metrics.KNOWN,
@@ -35,12 +40,21 @@ def cause_shares(flows: DataFrame, drop_reasons: DataFrame) -> DataFrame:
 
 
 def assign_profiles(shares: DataFrame, profiles: int = PROFILES, seed: int = 0) -> DataFrame:
-    """Add each customer's ``profile``: its k-means cluster by the unscaled shares."""
+    """Add each customer's ``profile``: its k-means cluster by the unscaled shares.
+
+    A single start often settles for a poor split, so several run at once and the tightest wins.
+    """
     points = checkpoint(shares).withColumn("features", array_to_vector(F.array(*SHARES)))
     if points.isEmpty():
         return points.select(*shares.columns, F.lit(0).alias("profile"))
-    model = KMeans(k=profiles, seed=seed, predictionCol="profile").fit(points)
-    return model.transform(points).drop("features")
+
+    @inheritable_thread_target(shares.sparkSession)
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=profiles, seed=seed + start, predictionCol="profile").fit(points)
+
+    with ThreadPoolExecutor(_STARTS) as pool:
+        best = min(pool.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def customer_failure_profiles(

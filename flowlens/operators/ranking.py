@@ -37,7 +37,8 @@ def top_rows_per_group(
 ) -> DataFrame:
     """The first rows of each group, numbered from 1.
 
-    Spark applies the limit in every task before the shuffle, so a huge group stays harmless.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so that even a huge group
+    arrives as a few rows per task.
     """
     require_positive(limit=limit)
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

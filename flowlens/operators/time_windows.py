@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.flows import sums_of
 from flowlens.functions.times import DAY, MICROS_PER_SECOND, QUARTER_HOUR, floor_time, time_slot
-from flowlens.operators.joins import broadcast_if_small
+from flowlens.operators.joins import broadcast_if_small, fits_broadcast
 from flowlens.session import checkpoint
 
 WINDOW_KEY = ["start_epoch", "end_epoch"]
@@ -99,7 +99,7 @@ def sum_own_key_per_window(
     )
 
     on_the_second = F.unix_micros("bucket_ts") % MICROS_PER_SECOND == 0
-    events = rows.select(
+    events = _within_reach(rows, windows, keys).select(
         *keys,
         F.unix_seconds("bucket_ts").alias("_second"),
         F.when(on_the_second, _ON_THE_SECOND).otherwise(_PAST_THE_SECOND).alias("_phase"),
@@ -125,3 +125,14 @@ def sum_own_key_per_window(
         .groupBy(by)
         .agg(*(F.sum(F.col("_sign") * F.col(name)).alias(name) for name in amounts))
     )
+
+
+def _within_reach(rows: DataFrame, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Skip the rows before a key's first window or after its last, if that needs no shuffle."""
+    reach = windows.groupBy(*keys).agg(
+        F.min("start_epoch").alias("_first"), F.max("end_epoch").alias("_last")
+    )
+    if not fits_broadcast(reach):
+        return rows
+    in_reach = F.unix_seconds("bucket_ts").between(F.col("_first"), F.col("_last"))
+    return rows.join(F.broadcast(reach), list(keys)).where(in_reach).drop("_first", "_last")

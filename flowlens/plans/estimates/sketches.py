@@ -1,4 +1,4 @@
-"""Distinct counts, quantiles and heavy hitters in memory that does not grow with the data."""
+"""Distinct counts, quantiles and heavy hitters without holding all values of a group."""
 
 from __future__ import annotations
 

@@ -38,9 +38,8 @@ class DayTable:
         self._spark, self._folder, self._schema, self._day = spark, folder, schema, day
         self._commit: dict[str, Any] = {"version": 0, "days": {}, "progress": None}
         if commits := files.list_names(spark, f"{folder}/commits"):
-            self._commit = json.loads(
-                files.read_small_text(spark, f"{folder}/commits/{commits[-1]}")
-            )
+            latest = files.read_small_text(spark, f"{folder}/commits/{commits[-1]}")
+            self._commit = json.loads(latest)
 
     @property
     def progress(self) -> Any:
@@ -60,18 +59,15 @@ class DayTable:
         """The rows of the given days, or of all."""
         folders = self._commit["days"]
         wanted = folders if days is None else {day.isoformat() for day in days}
-        paths = [
-            f"{self._folder}/{path}" for day in sorted(wanted) for path in folders.get(day, [])
-        ]
+        paths = sorted(f"{self._folder}/{path}" for day in wanted for path in folders.get(day, []))
         if not paths:
             return small_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
         """Add rows to their days. A day that has gathered many parts is merged on the way."""
-        folders = {
-            day: paths for day, paths in self._commit["days"].items() if len(paths) < _MAX_PARTS
-        }
+        stored = self._commit["days"]
+        folders = {day: paths for day, paths in stored.items() if len(paths) < _MAX_PARTS}
         fragmented = self.read(day for day in self.days if day.isoformat() not in folders)
         for day, paths in self._write(fragmented.unionByName(rows)).items():
             folders[day] = folders.get(day, []) + paths
@@ -106,7 +102,7 @@ class DayTable:
         """The day folders of superseded or abandoned changes.
 
         The table never deletes them, as a reader may still be at work. A retention job can remove
-        them once they are older than its longest query and its longest change.
+        those that have stayed on this list for longer than any query or change takes.
         """
         in_use = {path for paths in self._commit["days"].values() for path in paths}
         changes = files.list_names(self._spark, f"{self._folder}/data")

@@ -12,6 +12,12 @@ from flowlens.operators.filters import filter_time_range
 from flowlens.sources import files
 from flowlens.sources.schemas import TABLE_SCHEMAS
 
+# A stream takes a long backlog in batches, so that a stop loses little work.
+_FILES_PER_BATCH = 10_000
+
+# A file copied in with an old modification time is late data too, which Spark would skip.
+_ANY_FILE_AGE = "36500d"
+
 
 class MissingColumnError(ValueError):
     """An input lacks a declared column."""
@@ -58,11 +64,9 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in its folder."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        # A file copied in with an old modification time is late data too, and must not be skipped.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(
+            maxFilesPerTrigger=files_per_batch or _FILES_PER_BATCH, maxFileAge=_ANY_FILE_AGE
+        )
         path = self.path(name)
         if files.is_file(self.spark, path):
             # Streams take a folder or a pattern; the braces make a pattern of a single name.
@@ -84,6 +88,14 @@ def save_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def append_new_rows(rows: DataFrame, folder: str) -> None:
+    """Add to a Parquet folder the rows that it does not hold yet, so a rerun adds nothing twice."""
+    spark = rows.sparkSession
+    if files.exists(spark, folder):
+        rows = rows.subtract(spark.read.schema(rows.schema).parquet(folder))
+    rows.write.mode("append").parquet(folder)
+
+
 def require_columns(rows: DataFrame, table: str) -> None:
     """Refuse rows that lack a column declared for the table."""
     missing = [name for name in TABLE_SCHEMAS[table].names if name not in rows.columns]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.comments import is_accepted, is_postable
-from flowlens.functions.times import HOUR, add_seconds, utc_date
+from flowlens.functions.times import HOUR, add_seconds, time_slot, utc_date
 from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
@@ -37,11 +37,16 @@ def delivery_events(drafts: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def match_acceptances(drafts: DataFrame, acceptances: DataFrame) -> DataFrame:
-    """One status per draft: its first acceptance between saving and the deadline, if any."""
-    attempted = F.col("attempted_ts")
+    """One status per draft: its first acceptance between saving and the deadline, if any.
+
+    The join is on the time slot too, which spreads out a draft that is posted over and over.
+    """
+    attempted, saved_slot = F.col("attempted_ts"), time_slot("saved_ts", DEADLINE_SECONDS)
     timely = attempted.between(F.col("saved_ts"), add_seconds("saved_ts", DEADLINE_SECONDS))
+    by_slot = acceptances.withColumn("slot", time_slot(attempted, DEADLINE_SECONDS))
     return (
-        drafts.join(acceptances, "draft_id", "left")
+        drafts.withColumn("slot", F.explode(F.array(saved_slot, saved_slot + 1)))
+        .join(by_slot, ["draft_id", "slot"], "left")
         .groupBy(*_DRAFT)
         .agg(F.min(F.when(timely, attempted)).alias("accepted_ts"))
         .withColumn("overdue", F.col("accepted_ts").isNull())

@@ -27,4 +27,9 @@ def is_new_batch(table: DayTable, batch_id: int) -> bool:
     After a stop, Spark offers the last batch again under the same id. A step that adds to a table
     must then be skipped; one that recomputes its result can simply be repeated.
     """
-    return table.progress is None or table.progress < batch_id
+    if table.progress is not None and batch_id < table.progress:
+        raise RuntimeError(
+            f"batch {batch_id} was offered to a table that holds batch {table.progress};"
+            " the stream's progress folder no longer belongs to its tables"
+        )
+    return batch_id != table.progress

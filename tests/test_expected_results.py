@@ -1,5 +1,7 @@
 """Every query that has an SQL file returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flowlens.catalog import find_queries, sql_files
@@ -8,6 +10,23 @@ from tests.support import assert_matches_sql
 QUERIES = find_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts the selected comparisons a few at a time, as small queries leave most cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in selected:
+        name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+        started[name, tables] = pool.submit(compare, name, request.getfixturevalue(f"{tables}_dir"))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_files().keys()))
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

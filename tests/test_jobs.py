@@ -143,6 +143,8 @@ def test_corrections_merge_alike_in_any_order_twice_or_after_a_stop(spark, awkwa
     corrections.flow_correction_merge(spark, awkward_dir, output_dir=str(tmp_path / "at once"))
     at_once = corrections.open_corrected_flows(spark, str(tmp_path / "at once" / "corrected_flows"))
     assert_same_rows(piecemeal, at_once.read().toArrow())
+    quarantines = tmp_path / "rejected", tmp_path / "at once" / "rejected_corrections"
+    assert_same_rows(*map(pq.read_table, quarantines))
 
 
 def test_the_store_holds_every_row_unchanged_after_a_reload(spark, awkward_dir, tmp_path):

@@ -142,6 +142,13 @@ def test_late_successes_withdraw_alerts_also_of_the_day_before(spark, tmp_path):
     assert rows_of(state.alerts.read()) == [(1, at(hours=-1), at(), 100, 100, 100.0)]
 
 
+def test_a_stream_that_lost_its_progress_is_refused(spark, tmp_path):
+    state, flows = SlidingAlerts(spark, str(tmp_path)), frame(spark, "flow_agg", [Flow()])
+    state.apply(flows, 5)
+    with pytest.raises(RuntimeError, match="progress folder"):
+        state.apply(flows, 0)
+
+
 def test_an_alert_stays_open_over_days_until_a_late_quarter_splits_it(spark, tmp_path):
     def apply(batch_id, rates_by_day):
         flows = [
