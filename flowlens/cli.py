@@ -12,9 +12,10 @@ from pathlib import Path
 from flowlens.arguments import ArgumentError, TimeWindow, parse_zone
 from flowlens.catalog import Query, find_queries
 from flowlens.jobs.database_import import import_flows
-from flowlens.jobs.reports import drop_report_to_ticket
+from flowlens.jobs.reports import report_to_ticket
 from flowlens.session import build_session
 from flowlens.sources.database import DEFAULT_READERS, DatabaseTable
+from flowlens.sources.tables import Tables
 from flowlens.sources.text_files import read_reports
 
 _OPTION_TYPES = {"int": int, "int | None": int, "float": float}
@@ -85,17 +86,9 @@ def _options(query: Query) -> list[inspect.Parameter]:
 
 def _report(arguments: argparse.Namespace) -> None:
     window, zone = TimeWindow.parse(arguments.start, arguments.end), parse_zone(arguments.zone)
-    spark = build_session()
-    drop_report_to_ticket(
-        spark,
-        arguments.data_dir,
-        start=window.start,
-        end=window.end,
-        ticket=arguments.ticket,
-        zone=zone,
-        output_dir=arguments.output_dir,
-    )
-    print(read_reports(spark, f"{arguments.output_dir}/report").first().report, end="")
+    tables, folder = Tables(build_session(), arguments.data_dir), arguments.output_dir
+    report_to_ticket(tables, window.start, window.end, arguments.ticket, zone, folder)
+    print(read_reports(tables.spark, f"{folder}/report").first().report, end="")
 
 
 def _import(arguments: argparse.Namespace) -> None:
@@ -107,12 +100,14 @@ def _import(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for package, queries in groupby(
-        find_queries().values(), lambda q: q.__module__.rpartition(".")[0]
-    ):
-        print(package)
-        for query in queries:
-            print(f"  {query.__name__:34}{inspect.getdoc(query).splitlines()[0]}")
+    def package(query: Query) -> str:
+        return query.__module__.rpartition(".")[0]
+
+    lines = []
+    for name, queries in groupby(find_queries().values(), package):
+        lines.append(name)
+        lines += (f"  {query.__name__:34}{query.__doc__.splitlines()[0]}" for query in queries)
+    print("\n".join(lines))
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -140,9 +140,11 @@ def weigh_flows(
             amount = regional_flows * F.coalesce(rule.matches_column, F.lit(0))
         return F.when(rule.fits_flow(), amount).otherwise(0).alias(rule.flows_column)
 
+    # Only a repeated region changes a weight. If there is none, Spark drops the join as it runs.
+    repeated_regions = known_regions(regions).where(F.col("region_rows") > 1)
     return (
         flows.join(match_reasons(drop_reasons, rules), "drop_reason", "left")
-        .join(known_regions(regions), "region_code", "left")
+        .join(repeated_regions, "region_code", "left")
         .select(*flows.columns, joined_flows.alias("joined_flows"), *map(counted, rules))
     )
 

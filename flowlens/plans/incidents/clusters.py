@@ -25,9 +25,8 @@ _KINDS = {"customer": "customer_id", "region": "region_code"}
 def cluster_incidents(flows: DataFrame) -> DataFrame:
     """One row per bad hour, with the first member and the size of its incident.
 
-    A subject's consecutive bad hours are merged into one node beforehand, which leaves the
-    component search a small graph with short paths. A node is named after its first hour, so the
-    least node of a component is the incident's first member.
+    A subject's consecutive bad hours are merged into one node beforehand. A node is named after its
+    first hour, so the least node of a component is the incident's first member.
     """
     rows = flows.withColumn("hour", time_slot("bucket_ts", HOUR))
     bad = aggregate_by_subject(rows, _KINDS, flow_sums(), keys=["hour"]).where(
@@ -38,21 +37,37 @@ def cluster_incidents(flows: DataFrame) -> DataFrame:
             "kind", "subject", "hour", F.struct("run_start", "kind", "subject").alias("node")
         )
     )
-    members = bad_hours.join(connected_components(_links(rows, bad_hours)), "node", "left").select(
-        "kind", "subject", "hour", F.coalesce("root", "node").alias("incident")
+    members = checkpoint(_with_components(bad_hours, checkpoint(_links(rows, bad_hours))))
+    incidents = members.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("incident_size")
     )
-    sizes = members.groupBy("incident").agg(F.count("*").alias("incident_size"))
-    return members.join(sizes, "incident").select(
+    return members.join(incidents, "component").select(
         "kind",
         "subject",
         slot_start("hour", HOUR).alias("hour_ts"),
-        slot_start("incident.run_start", HOUR).alias("incident_ts"),
-        F.col("incident.kind").alias("incident_kind"),
-        F.col("incident.subject").alias("incident_subject"),
+        slot_start("first.run_start", HOUR).alias("incident_ts"),
+        F.col("first.kind").alias("incident_kind"),
+        F.col("first.subject").alias("incident_subject"),
         "incident_size",
     )
 
 
+def _with_components(bad_hours: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``component``, a value that exactly the connected nodes share.
+
+    Each customer node is folded into one of its region nodes, which inherits its other links. The
+    iterative search then sees regions only, however many customers there are.
+    """
+    anchors = links.groupBy("customer_node").agg(F.min("region_node").alias("anchor"))
+    roots = connected_components(links.join(anchors, "customer_node").drop("customer_node"))
+    return (
+        bad_hours.join(anchors.toDF("node", "anchor"), "node", "left")
+        .withColumn("anchor", F.coalesce("anchor", "node"))
+        .join(roots.toDF("anchor", "root"), "anchor", "left")
+        .select(*bad_hours.columns, F.coalesce("root", "anchor").alias("component"))
+    )
+
+
 def _links(rows: DataFrame, bad_hours: DataFrame) -> DataFrame:
     """The pairs of a customer's and a region's node that share a failure."""
 

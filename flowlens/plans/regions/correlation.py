@@ -64,20 +64,22 @@ def _tile_correlator(
         return np.where(shared, above_least - above_least.sum(axis=0) / shared.sum(axis=0), 0)
 
     def correlate(tiles: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
-        matrix = rows.pivot(index="hour", columns="region_code", values="rate")
-        left, right = (sorted(set(rows.region_code[rows.tile == tile])) for tile in tiles)
+        names, columns = np.unique(rows.region_code, return_inverse=True)
+        matrix = rows.assign(column=columns).pivot(index="hour", columns="column", values="rate")
+        left, right = (np.unique(columns[rows.tile == tile]) for tile in tiles)
         others = matrix[right].to_numpy()
         pairs = []
-        for region in left:
-            own = matrix[[region]].to_numpy()
+        for column in left:
+            own = matrix[[column]].to_numpy()
             shared = ~np.isnan(own) & ~np.isnan(others)
             with np.errstate(invalid="ignore"):
                 x, y = centred(own, shared), centred(others, shared)
                 pearson = (x * y).sum(axis=0) / np.sqrt((x * x).sum(axis=0) * (y * y).sum(axis=0))
             hours = shared.sum(axis=0)
             for index in np.flatnonzero((hours >= min_hours) & (pearson >= min_correlation)):
-                if tiles[0] != tiles[1] or region < right[index]:
-                    pairs.append((*sorted((region, right[index])), hours[index], pearson[index]))
+                if tiles[0] != tiles[1] or column < right[index]:
+                    regions = sorted(names[[column, right[index]]])
+                    pairs.append((*regions, hours[index], pearson[index]))
         return pd.DataFrame(pairs, columns=["region_a", "region_b", "shared_hours", "correlation"])
 
     return correlate
