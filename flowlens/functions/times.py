@@ -61,6 +61,11 @@ def flow_date() -> Column:
     return utc_date("bucket_ts").alias("flow_date")
 
 
+def is_off_bucket() -> Column:
+    """Whether a flow row's time is not exactly on a quarter hour, as it should be."""
+    return F.unix_micros("bucket_ts") % (QUARTER_HOUR * MICROS_PER_SECOND) != 0
+
+
 def is_loaded_within(seconds: int) -> Column:
     """Whether a flow row had arrived when its day had been over for that long."""
     return F.col("loaded_ts") <= add_seconds(floor_time("bucket_ts", DAY), DAY + seconds)

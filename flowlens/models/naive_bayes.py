@@ -37,13 +37,10 @@ class NaiveBayes:
     def fit(cls, rows: DataFrame, classes: Mapping[str, Column]) -> NaiveBayes:
         """Learn from flow rows, given how much weight each row lends to each named class."""
         weights = [F.sum(weight).alias(name) for name, weight in classes.items()]
-        value = F.when(
-            F.col("kind") == "modules", _module_set("subject")
-        ).otherwise(F.col("subject"))
+        kinds, subject = {name: name for name in FEATURES}, F.col("subject")
+        value = F.when(F.col("kind") == "modules", _module_set(subject)).otherwise(subject)
         counts = checkpoint(
-            aggregate_by_subject(
-                rows, {name: name for name in FEATURES}, [F.count("*").alias("rows"), *weights]
-            )
+            aggregate_by_subject(rows, kinds, [F.count("*").alias("rows"), *weights])
             .groupBy(F.col("kind").alias("feature"), value.alias("value"))
             .agg(*sums_of("rows", *classes))
         )
@@ -69,9 +66,8 @@ class NaiveBayes:
             lifts = self.evidence.where(F.col("feature") == feature).select(
                 "value", F.col("lift").alias(f"{feature}_lift")
             )
-            joined = joined.withColumn("value", value).join(
-                broadcast_if_small(lifts), "value", "left"
-            )
+            joined = joined.withColumn("value", value)
+            joined = joined.join(broadcast_if_small(lifts), "value", "left")
 
         def odds(name: str) -> Column:
             lifts = (F.coalesce(F.col(f"{feature}_lift")[name], F.lit(0.0)) for feature in FEATURES)

@@ -31,42 +31,53 @@ def forecast_volume(
     if past_the_hour:
         raise ArgumentError(f"a forecast must start on the hour, got {cutoff}")
     hour = F.col("hour")
+    weight = F.when(F.col("is_history"), F.pow(0.5, (first_hour - hour) / _HALF_LIFE_HOURS))
+
+    def past_mean(*season: Column) -> Column:
+        alike = Window.partitionBy("region_id", *season)
+        weighted = F.sum(weight * F.col("actual_flows")).over(alike)
+        return F.try_divide(weighted, F.sum(weight).over(alike))
+
+    hour_mean = F.coalesce(past_mean(F.pmod(hour, 24)), past_mean())
+    weekday_mean = past_mean(F.pmod(_day(), 7))
+    weekday_factor = F.coalesce(F.try_divide(weekday_mean, past_mean()), F.lit(1.0))
+    return (
+        _timeline(flows, regions, first_hour, first_hour + hours - 1)
+        .withColumn("forecast_flows", F.greatest(hour_mean * weekday_factor, F.lit(0.0)))
+        .where(hour >= first_hour)
+        .withColumn("hour_ts", slot_start(hour, HOUR))
+        .select("region_id", "hour_ts", "actual_flows", "forecast_flows")
+    )
+
+
+def _timeline(flows: DataFrame, regions: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
+    """Each region's flows in every hour from its first row to the end of the forecast.
+
+    Only hours marked ``is_history`` are learnt from: those before the forecast, on days when any
+    region reported. A day without a single row is a gap in the feed and not a day without traffic.
+    """
     volumes = checkpoint(
         flows.groupBy("region_code", time_slot("bucket_ts", HOUR).alias("hour"))
         .agg(F.sum("flows").alias("actual_flows"))
         .join(known_regions(regions), "region_code")
         .select("region_id", "hour", "actual_flows")
     )
-    timeline = (
-        volumes.where(hour < first_hour)
-        .groupBy("region_id")
-        .agg(F.sequence(F.min(hour), F.lit(first_hour + hours - 1)).alias("hours"))
+    is_past = F.col("hour") < first_hour
+    past = volumes.where(is_past)
+    reported_days = past.groupBy(_day().alias("day")).agg(F.lit(True).alias("reported"))
+    return (
+        past.groupBy("region_id")
+        .agg(F.sequence(F.min("hour"), F.lit(last_hour)).alias("hours"))
         .select("region_id", F.explode("hours").alias("hour"))
         .join(volumes, ["region_id", "hour"], "left")
         .fillna(0, ["actual_flows"])
+        .join(reported_days, _day() == F.col("day"), "left")
+        .withColumn("is_history", is_past & F.col("reported"))
     )
 
-    # Hours from the cutoff on have no weight, which keeps them out of every mean.
-    weight = F.when(hour < first_hour, F.pow(0.5, (first_hour - hour) / _HALF_LIFE_HOURS))
-
-    def past_mean(*season: Column) -> Column:
-        alike = Window.partitionBy("region_id", *season)
-        return F.try_divide(
-            F.sum(weight * F.col("actual_flows")).over(alike), F.sum(weight).over(alike)
-        )
 
-    weekday_factor = F.try_divide(past_mean(F.pmod(F.floor(hour / 24), 7)), F.col("level"))
-    forecast = F.coalesce(past_mean(F.pmod(hour, 24)), "level") * F.coalesce(
-        weekday_factor, F.lit(1.0)
-    )
-    return (
-        timeline.withColumn("level", past_mean())
-        .withColumn("forecast_flows", F.greatest(forecast, F.lit(0.0)))
-        .where(hour >= first_hour)
-        .select(
-            "region_id", slot_start(hour, HOUR).alias("hour_ts"), "actual_flows", "forecast_flows"
-        )
-    )
+def _day() -> Column:
+    return F.floor(F.col("hour") / 24)
 
 
 def region_volume_forecast(

@@ -87,9 +87,10 @@ def find_mitm_suspects(flows: DataFrame, min_percent: int = SUSPECT_PERCENT) ->
     That is what a device that intercepts TLS looks like from the gateway.
     """
     suspect = POTENTIAL_MITM.fits_flow()
-    by_region = flows.groupBy(
-        "customer_id", flow_date(), F.when(suspect, F.col("region_code")).alias("suspect_region")
-    ).agg(F.sum(flows_if(suspect)).alias("suspect_flows"), F.sum("flows").alias("total_flows"))
+    suspect_region = F.when(suspect, F.col("region_code")).alias("suspect_region")
+    by_region = flows.groupBy("customer_id", flow_date(), suspect_region).agg(
+        F.sum(flows_if(suspect)).alias("suspect_flows"), F.sum("flows").alias("total_flows")
+    )
     top_region = best_by("suspect_region", "suspect_flows")
     total = F.col("total_flows")
     return (

@@ -45,10 +45,8 @@ def mine_patterns(flows: DataFrame, min_percent: float = MIN_PERCENT) -> DataFra
         found.append(_frequent(candidates, is_frequent))
 
     patterns = reduce(DataFrame.unionByName, found).select("pattern.*", "failed_flows")
-    requires_something = F.coalesce(
-        "drop_reason", "region_code"
-    ).isNotNull() | (F.size("modules") > 0)
-    return patterns.where(requires_something).select(
+    first_requirement = F.coalesce("drop_reason", "region_code", F.get("modules", 0))
+    return patterns.where(first_requirement.isNotNull()).select(
         "drop_reason",
         "region_code",
         F.array_join("modules", ",").alias("module_names"),

@@ -9,16 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowlens.arguments import require_positive
 from flowlens.functions.flows import failure_percentage, flow_sums, flows_if
-from flowlens.functions.times import HOUR, MICROS_PER_SECOND, floor_time, flow_date, time_slot
+from flowlens.functions.times import HOUR, floor_time, flow_date, time_slot
 from flowlens.operators.metrics import KNOWN, UNKNOWN, match_flows
 from flowlens.operators.trailing import with_trailing
 from flowlens.session import checkpoint
 from flowlens.sources.tables import Tables
 
 BUDGET_PERCENT = 1.0
-ROLLING_HOURS = 24
 
 # A spike lies this many deviations above the mean of the week before it. A week needs a day's worth
 # of hours to count, and a deviation below one point is taken as one, so that a customer that never
@@ -84,27 +82,6 @@ def track_error_budget(
     ).withColumn("over_budget", spent > allowed)
 
 
-def roll_failure_rate(flows: DataFrame, hours: int = ROLLING_HOURS) -> DataFrame:
-    """At each of a customer's buckets, its totals over the hours up to it, both ends included."""
-    require_positive(hours=hours)
-    span = hours * HOUR * MICROS_PER_SECOND
-
-    def trailing_sums(window: WindowSpec) -> dict[str, Column]:
-        # A sliding frame is summed anew for every row; two growing ones are each summed once.
-        until_now = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        too_old = window.rangeBetween(Window.unboundedPreceding, -span - 1)
-        return {
-            name: F.sum(name).over(until_now) - F.coalesce(F.sum(name).over(too_old), F.lit(0))
-            for name in ("total_flows", "failed_flows")
-        }
-
-    buckets = flows.groupBy("customer_id", "bucket_ts").agg(*flow_sums())
-    rolled = with_trailing(
-        buckets, ["customer_id"], F.unix_micros("bucket_ts"), span, trailing_sums
-    )
-    return rolled.withColumn("percentage", failure_percentage())
-
-
 def find_spikes(flows: DataFrame, deviations: float = SPIKE_DEVIATIONS) -> DataFrame:
     """The hours in which a customer's failure rate exceeds the threshold set by its last week."""
 
@@ -122,11 +99,11 @@ def find_spikes(flows: DataFrame, deviations: float = SPIKE_DEVIATIONS) -> DataF
         .where(F.col("total_flows") > 0)
         .withColumn("percentage", failure_percentage())
     )
-    return with_trailing(
-        hourly, ["customer_id"], time_slot("hour_ts", HOUR), _BASELINE_HOURS, baseline
-    ).where(
-        (F.col("baseline_hours") >= _MIN_BASELINE_HOURS)
-        & (F.col("percentage") > F.col("threshold"))
+    hour = time_slot("hour_ts", HOUR)
+    return (
+        with_trailing(hourly, ["customer_id"], hour, _BASELINE_HOURS, baseline)
+        .where(F.col("baseline_hours") >= _MIN_BASELINE_HOURS)
+        .where(F.col("percentage") > F.col("threshold"))
     )
 
 
@@ -143,13 +120,6 @@ def error_budget_burn(
     return track_error_budget(tables.flows(), tables.drop_reasons(), budget_percent)
 
 
-def rolling_failure_rate(
-    spark: SparkSession, data_dir: str, *, hours: int = ROLLING_HOURS
-) -> DataFrame:
-    """Give each customer's failure rate over the trailing day at every bucket where it has rows."""
-    return roll_failure_rate(Tables(spark, data_dir).flows(), hours)
-
-
 def failure_spikes(
     spark: SparkSession, data_dir: str, *, deviations: float = SPIKE_DEVIATIONS
 ) -> DataFrame:

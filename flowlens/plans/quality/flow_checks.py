@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.flows import has_traffic, is_failed
 from flowlens.functions.parsing import matches_whole
 from flowlens.functions.text import is_filled
-from flowlens.functions.times import QUARTER_HOUR, floor_time, flow_date
+from flowlens.functions.times import flow_date, is_off_bucket
 from flowlens.sources.schemas import FLOW_ROW
 from flowlens.sources.tables import Tables
 
@@ -20,7 +20,7 @@ def count_faults(flows: DataFrame) -> DataFrame:
     faults = {
         "null_error": F.col("error").isNull(),
         "no_flows": ~has_traffic(),
-        "off_bucket": F.col("bucket_ts") != floor_time("bucket_ts", QUARTER_HOUR),
+        "off_bucket": is_off_bucket(),
         "failed_null_reason": is_failed() & F.col("drop_reason").isNull(),
         "reason_without_error": ~F.col("error") & is_filled("drop_reason"),
         "no_modules": ~is_filled("modules"),

@@ -90,6 +90,8 @@ def customer_breakdowns(
 ) -> DataFrame:
     """Compute and rank the standard metrics for every customer of a time window."""
     window, tables = TimeWindow.parse(start, end), Tables(spark, data_dir)
-    return break_down(
-        tables.flows(window), tables.drop_reasons(), tables.regions(), "customer_id"
-    ).select("customer_id", "metric_order", "flows_count", "percentage", "metric_rank")
+    flows = tables.flows(window)
+    breakdowns = break_down(flows, tables.drop_reasons(), tables.regions(), "customer_id")
+    return breakdowns.select(
+        "customer_id", "metric_order", "flows_count", "percentage", "metric_rank"
+    )

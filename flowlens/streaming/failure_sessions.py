@@ -92,9 +92,8 @@ class FailureSessions:
         in_reach = [day for day in self.sessions.days if days[0] - day <= timedelta(days=1)]
         with cached(extend_sessions(self.sessions.read(in_reach), failures)) as sessions:
             changed, unchanged = sessions.where("changed"), sessions.where("NOT changed")
-            first, last = changed.agg(
-                F.min(utc_date("first_ts")), F.max(utc_date("last_ts"))
-            ).first()
+            span = changed.agg(F.min(utc_date("first_ts")), F.max(utc_date("last_ts")))
+            first, last = span.first()
             members = self.failures.read(day for day in self.failures.days if first <= day <= last)
             recounted = count_session_connections(changed, members)
             self.sessions.replace(unchanged.drop("changed").unionByName(recounted), in_reach)

@@ -1,4 +1,4 @@
-"""The iterative analyses against brute force, and the root-cause search on planted faults."""
+"""Analyses beyond their SQL: against brute force, on planted faults and on their other paths."""
 
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -12,6 +12,7 @@ from flowlens.plans.causes import custom_rules, fix_list
 from flowlens.plans.causes.blame import failure_blame_factors
 from flowlens.plans.causes.fix_list import failure_fix_list, pick_fixes
 from flowlens.plans.causes.patterns import mine_patterns
+from flowlens.plans.customers import rolling
 from flowlens.plans.customers.shifts import attribute_rate_shift
 from flowlens.plans.incidents.clusters import cluster_incidents, incident_clusters
 from flowlens.plans.incidents.root_causes import search_root_causes, spike_root_cause_search
@@ -25,6 +26,7 @@ from tests.support import (
     frame,
     read_flows,
     rows_of,
+    settings,
 )
 
 
@@ -172,15 +174,21 @@ def test_rules_beyond_one_page_are_all_applied(spark, awkward_dir, monkeypatch):
     assert_matches_sql(result, awkward_dir, "custom_rule_breakdown")
 
 
+def test_rolling_sums_are_the_same_when_made_range_by_range(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(rolling, "_MAX_OFF_BUCKET_ROWS", 0)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = rolling.rolling_failure_rate(spark, awkward_dir)
+        assert_matches_sql(result, awkward_dir, "rolling_failure_rate")
+
+
 def test_customers_effects_add_up_to_the_change_in_the_overall_rate(spark):
     def period(day, customer, failed, passed):
         return [Flow(at(days=day), customer, failed, True), Flow(at(days=day), customer, passed)]
 
     earlier = period(0, 1, 10, 90) + period(0, 2, 50, 50) + period(0, 3, 0, 100)
     later = period(1, 1, 20, 80) + period(1, 2, 100, 100) + period(1, 4, 80, 20)
-    result = attribute_rate_shift(
-        frame(spark, "flow_agg", earlier + later), epoch(days=1)
-    ).collect()
+    flows = frame(spark, "flow_agg", earlier + later)
+    result = attribute_rate_shift(flows, epoch(days=1)).collect()
     assert sum(row.rate_effect + row.mix_effect for row in result) == pytest.approx(50 - 20)
     assert [row.customer_id for row in result if row.rate_effect] == [1]
 
@@ -237,9 +245,8 @@ def test_a_jump_that_hits_everything_alike_is_reported_without_a_cause(spark):
 
 
 def test_steady_traffic_has_no_jumps(spark):
-    assert search_root_causes(
-        frame(spark, "flow_agg", traffic_with_faults(lambda *_: None))
-    ).isEmpty()
+    flows = frame(spark, "flow_agg", traffic_with_faults(lambda *_: None))
+    assert search_root_causes(flows).isEmpty()
 
 
 def test_causes_count_each_failure_of_their_jump_at_most_once(spark, data_dir):

@@ -120,9 +120,8 @@ def test_profiles_are_tight_clusters(spark, sample_dir):
     means = np.array([points[profiles == profile].mean(axis=0) for profile in range(6)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == profiles).mean() >= 0.95
-    assert ((points - means[profiles]) ** 2).sum() <= (
-        (points - points.mean(axis=0)) ** 2
-    ).sum() / 2
+    overall_spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[profiles]) ** 2).sum() <= overall_spread / 2
 
 
 KNOWN_VOLUMES = """
@@ -159,6 +158,13 @@ def test_the_forecast_week_does_not_move_the_forecast(spark, awkward_dir):
     assert_same_rows(*(forecast.drop("actual_flows").toArrow() for forecast in forecasts))
 
 
+def test_a_stray_old_row_does_not_dilute_the_forecast(spark):
+    flows = [Flow(at(hours=hour), flows=100) for hour in range(168)] + [Flow(at(days=-900))]
+    regions = frame(spark, "regions", [(1, "One", "North")])
+    result = forecast_volume(frame(spark, "flow_agg", flows), regions, epoch(days=7))
+    assert [row.forecast_flows for row in result.collect()] == pytest.approx([100] * 168)
+
+
 def test_a_forecast_starts_on_the_hour(spark, empty_dir):
     with pytest.raises(ArgumentError):
         region_volume_forecast(spark, empty_dir, cutoff=epoch(minutes=15))

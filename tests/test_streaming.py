@@ -110,11 +110,13 @@ def test_every_export_line_is_stored_once_after_a_failed_batch(
 
 
 def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, feed, tmp_path):
+    def stored_totals():
+        state = HourlyBreakdown(spark, str(tmp_path / "hourly_breakdown"))
+        return {row.total_flows for row in state.metrics.read().collect()}
+
     def wait_for(total_flows):
         deadline = time.monotonic() + 120
-        while HourlyBreakdown(spark, str(tmp_path / "hourly_breakdown")).metrics.read().where(
-            f"total_flows = {total_flows}"
-        ).isEmpty():
+        while stored_totals() != {total_flows}:
             assert time.monotonic() < deadline
             time.sleep(0.3)
 
