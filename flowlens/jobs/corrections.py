@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.flows import flow_sums
-from flowlens.functions.times import utc_date
+from flowlens.functions.times import flow_date, utc_date
 from flowlens.jobs.exports import parse_exports
 from flowlens.operators.joins import broadcast_if_small
 from flowlens.session import checkpoint, output_folder
@@ -30,29 +30,28 @@ def open_corrected_flows(spark: SparkSession, folder: str) -> DayTable:
 
 
 def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Replace or insert each bucket for which the corrections hold the latest ``source_file``."""
-    corrected_before = rows.where(F.col("source_file").isNotNull())
-    mentions = corrections.select(*_BUCKET, F.col("source_file").alias("offered")).unionByName(
-        corrected_before.select(*_BUCKET, F.col("source_file").alias("stored")),
-        allowMissingColumns=True,
-    )
-    latest = (
-        mentions.groupBy(*_BUCKET)
-        .agg(F.max("offered").alias("source_file"), F.max("stored").alias("stored"))
-        .where(F.col("source_file") >= F.coalesce("stored", "source_file"))
-        .drop("stored")
+    """Of both inputs, keep each bucket's rows from its latest ``source_file``, if it has any.
+
+    A file that is offered again takes the place of its stored rows.
+    """
+    both = rows.withColumn("offered", F.lit(False)).unionByName(
+        corrections.withColumn("offered", F.lit(True)), allowMissingColumns=True
     )
-    winners = broadcast_if_small(checkpoint(latest))
-    return rows.join(winners, _BUCKET, "left_anti").unionByName(
-        corrections.join(winners, [*_BUCKET, "source_file"], "left_semi"), allowMissingColumns=True
+    exported = F.col("source_file").isNotNull()
+    version = F.when(exported, F.struct("source_file", "offered"))
+    latest = checkpoint(both.where(exported).groupBy(*_BUCKET).agg(F.max(version).alias("latest")))
+    return (
+        both.join(broadcast_if_small(latest), _BUCKET, "left")
+        .where(version.eqNullSafe(F.col("latest")))
+        .drop("offered", "latest")
     )
 
 
 def merge_exports(store: DayTable, flows: DataFrame, lines: DataFrame, quarantine: str) -> None:
     """Merge export lines into the store in one commit, and add the bad ones to the quarantine.
 
-    An empty store is filled from ``flows`` in the same write. After that, only the days that the
-    exports mention are read and rewritten.
+    The same commit copies the flows that were loaded after the last ones copied, which on the first
+    run is all of them. Only the days with new flows or corrections are read and rewritten.
     """
     parsed = checkpoint(parse_exports(lines))
     bad_lines = parsed.where(F.col("status") != OK).select("line_id", "file_name", "line", "status")
@@ -60,11 +59,14 @@ def merge_exports(store: DayTable, flows: DataFrame, lines: DataFrame, quarantin
     corrections = parsed.where(F.col("status") == OK).select(
         *FLOW_ROW.names, F.col("file_name").alias("source_file")
     )
-    if store.days:
-        rows = store.read(store.days_of(corrections))
-    else:
-        rows = flows.withColumn("source_file", F.lit(None).cast("string"))
-    store.replace(apply_corrections(rows, corrections))
+
+    if store.progress is not None:
+        flows = flows.where(F.col("loaded_ts") > F.timestamp_micros(F.lit(store.progress)))
+    last_loads = dict(flows.groupBy(flow_date()).agg(F.max(F.unix_micros("loaded_ts"))).collect())
+    days = {*last_loads, *store.days_of(corrections)}
+    rows = store.read(days).unionByName(flows, allowMissingColumns=True)
+    copied_until = max(last_loads.values(), default=store.progress)
+    store.replace(apply_corrections(rows, corrections), days, progress=copied_until)
 
 
 def flow_correction_merge(

@@ -49,9 +49,8 @@ def attribute_rate_shift(flows: DataFrame, cutoff: int) -> DataFrame:
     overall_before = percentage_or_null(
         F.lit(overall.earlier_failed_flows), F.lit(overall.earlier_flows)
     )
-    mean_share, share_gained = (
-        share("earlier") + share("later")
-    ) / 2, share("later") - share("earlier")
+    mean_share = (share("earlier") + share("later")) / 2
+    share_gained = share("later") - share("earlier")
     return customers.withColumns(
         {
             "rate_effect": mean_share * (rate_after - rate_before),

@@ -73,11 +73,13 @@ class DayTable:
             folders[day] = folders.get(day, []) + paths
         self._save(folders, progress)
 
-    def replace(self, rows: DataFrame, days: Iterable[date] = (), progress: Any = None) -> None:
-        """Make the rows the whole content of their days. Listed days without rows become empty."""
-        emptied = {day.isoformat() for day in days}
-        kept = {day: paths for day, paths in self._commit["days"].items() if day not in emptied}
-        self._save(kept | self._write(rows), progress)
+    def replace(self, rows: DataFrame, days: Iterable[date], progress: Any = None) -> None:
+        """Put the rows in place of what ``days`` hold. They may also open new days."""
+        replaced, written = {day.isoformat() for day in days}, self._write(rows)
+        kept = {day: paths for day, paths in self._commit["days"].items() if day not in replaced}
+        if clashes := sorted(written.keys() & kept.keys()):
+            raise ValueError(f"rows would displace other stored days: {', '.join(clashes)}")
+        self._save(kept | written, progress)
 
     def upsert(
         self, rows: DataFrame, days: Sequence[date], keys: Sequence[str], progress: Any = None

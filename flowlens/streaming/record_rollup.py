@@ -71,7 +71,7 @@ class LiveRollup:
             self.connections.append(unseen)
 
     def _unseen(self, records: DataFrame, days: list[date]) -> DataFrame:
-        """A small batch's ids filter the stored days as they are read, so that those stay put."""
+        """A small batch's ids filter the stored days as they are read, sparing their shuffle."""
         known, ids = self.connections.read(days), records.select("conn_id")
         if self.connections.days and fits_broadcast(ids):
             known = known.join(F.broadcast(ids), "conn_id", "left_semi")

@@ -61,9 +61,8 @@ class SlidingAlerts:
         rows = flows.withColumn("quarter_ts", floor_time("bucket_ts", QUARTER_HOUR))
         days = self.totals.days_of(rows)
         if is_new_batch(self.totals, batch_id):
-            self.totals.append(
-                rows.groupBy("customer_id", "quarter_ts").agg(*flow_sums()), batch_id
-            )
+            sums = rows.groupBy("customer_id", "quarter_ts").agg(*flow_sums())
+            self.totals.append(sums, batch_id)
 
         # A window that holds a new row may start on the day before it, and end on the day after.
         alert_days = {*days, *(day - _ONE_DAY for day in days)}

@@ -147,6 +147,20 @@ def test_corrections_merge_alike_in_any_order_twice_or_after_a_stop(spark, awkwa
     assert_same_rows(*map(pq.read_table, quarantines))
 
 
+def test_later_flows_join_the_corrected_copy_unless_their_bucket_is_corrected(spark, tmp_path):
+    def merge(flows, lines):
+        store = corrections.open_corrected_flows(spark, str(tmp_path / "store"))
+        tables = frame(spark, "flow_agg", flows), frame(spark, "flow_exports", lines)
+        corrections.merge_exports(store, *tables, str(tmp_path / "rejected"))
+        return sorted(rows_of(store.read().select("customer_id", "flows")))
+
+    flows = [Flow(customer_id=1), Flow(customer_id=2)]
+    assert merge(flows, [(0, "a.tsv", "2024-01-01 00:00:00\t1\t5\ttrue\t\t\t")]) == [(1, 5), (2, 1)]
+    flows += [row._replace(flows=7, loaded_ts=at(days=1)) for row in flows]
+    for _ in range(2):
+        assert merge(flows, []) == [(1, 5), (2, 1), (2, 7)]
+
+
 def test_the_store_holds_every_row_unchanged_after_a_reload(spark, awkward_dir, tmp_path):
     flow_store.flow_store_by_day(spark, awkward_dir, output_dir=str(tmp_path))
     rows = flow_store.read_stored_flows(spark, str(tmp_path / "flows_by_day")).drop("flow_date")

@@ -19,9 +19,11 @@ TWO_PASSES = {
     "approx_heavy_failures",
     "failure_episodes",
     "failure_probability_model",
+    "flow_correction_merge",
     "flow_store_by_day",
     "incident_clusters",
     "regional_outages",
+    "rolling_failure_rate",
     "sampled_flow_totals",
     "spike_root_cause_search",
     "unknown_cause_classifier",
@@ -40,13 +42,14 @@ def flow_scans(plans):
 
 @pytest.fixture
 def plans_of(spark, awkward_dir, monkeypatch):
-    """Gives the plans of everything that a query checkpoints, writes or returns, as one text."""
+    """Gives the plans of everything that a query computes, writes or returns, as one text."""
     frame_type, plans = type(spark.range(0)), []
 
     def recording(method):
         return lambda rows: plans.append(plan_of(rows)) or method(rows)
 
-    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    for action in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(frame_type, action, recording(getattr(frame_type, action)))
     monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
 
     def run(name, **options):

@@ -131,11 +131,18 @@ def test_day_table_empties_a_replaced_day_and_names_what_is_unused(counts):
 def test_day_table_shows_nothing_of_a_stopped_change(counts):
     reopen, rows = counts
     with stopping_at(files, "create_small_text"):
-        reopen().replace(rows((MONDAY, "a", 9)), progress="changed")
+        reopen().replace(rows((MONDAY, "a", 9)), [MONDAY], progress="changed")
     assert reopen().progress == "filled"
     assert sorted(rows_of(reopen().read())) == [(MONDAY, "a", 1), (TUESDAY, "a", 2)]
 
 
+def test_day_table_never_displaces_a_day_that_was_not_named(counts):
+    reopen, rows = counts
+    with pytest.raises(ValueError, match="2024-01-02"):
+        reopen().upsert(rows((TUESDAY, "b", 1)), [MONDAY], ["on", "name"])
+    assert reopen().read().count() == 2
+
+
 def test_day_table_refuses_a_second_writer(counts):
     reopen, rows = counts
     first, second = reopen(), reopen()
