@@ -27,12 +27,13 @@ def fit_blame_factors(flows: DataFrame, iterations: int = ITERATIONS) -> DataFra
     """
     require_positive(iterations=iterations)
     totals = sums_of("total_flows", "failed_flows")
-    pairs = (
+    sums = checkpoint(
         flows.where(has_traffic() & F.col("region_code").isNotNull())
         .groupBy("customer_id", "region_code")
         .agg(*flow_sums())
     )
-    with cached(checkpoint(pairs).repartition("customer_id")) as pairs:
+    # Spark does not fit a cache's partitions to its size, so take the number it chose for the sums.
+    with cached(sums.repartition(max(sums.rdd.getNumPartitions(), 1), "customer_id")) as pairs:
         regions = checkpoint(pairs.groupBy("region_code").agg(*totals, F.lit(1.0).alias("factor")))
         strategy = join_strategy(regions)
         for _ in range(iterations):

@@ -9,7 +9,7 @@ from flowlens.operators.metrics import stack_metrics, sum_metrics, weigh_flows
 from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
-from flowlens.streaming.runner import run_stream
+from flowlens.streaming.runner import run_small_aggregate
 
 _SCHEMA = (
     "hour_ts TIMESTAMP, metric_order INT, flows_count BIGINT, total_flows BIGINT, percentage DOUBLE"
@@ -49,6 +49,5 @@ def stream_hourly_breakdown(
     state = HourlyBreakdown(spark, folder)
     flows = tables.stream("flow_agg", files_per_batch)
     hours = sum_metrics_by_hour(flows, tables.drop_reasons(), tables.regions())
-    writer = hours.writeStream.outputMode("update").foreachBatch(state.apply)
-    run_stream(writer, f"{folder}/progress", interval)
+    run_small_aggregate(hours, state.apply, f"{folder}/progress", interval)
     return state.metrics.read()

@@ -16,7 +16,7 @@ from flowlens.functions.times import QUARTER_HOUR, floor_time, midnight, utc_dat
 from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
-from flowlens.streaming.runner import run_stream
+from flowlens.streaming.runner import run_small_aggregate
 
 OPEN_PERCENT = 50
 CLOSE_PERCENT = 20
@@ -108,6 +108,5 @@ def stream_region_alert_states(
     folder = f"{output_folder(spark, output_dir, 'stream')}/region_alerts"
     state = RegionAlerts(spark, folder)
     quarters = sum_region_quarters(Tables(spark, data_dir).stream("flow_agg", files_per_batch))
-    writer = quarters.writeStream.outputMode("update").foreachBatch(state.apply)
-    run_stream(writer, f"{folder}/progress", interval)
+    run_small_aggregate(quarters, state.apply, f"{folder}/progress", interval)
     return state.alerts.read()

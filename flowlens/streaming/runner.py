@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter
+from collections.abc import Callable
+from threading import Lock
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowlens.sources.day_table import DayTable
 
@@ -10,11 +14,45 @@ from flowlens.sources.day_table import DayTable
 # so a stream selects them beforehand.
 TOTALS_COLUMNS = ["bucket_ts", "customer_id", "flows", "error"]
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS = 8
+_setting_lock = Lock()
+
 
 def run_stream(writer: DataStreamWriter, progress_folder: str, interval: str | None) -> None:
     """Run a stream until it has caught up or, given an interval, until it is stopped."""
+    _finish(_start(writer, progress_folder, interval))
+
+
+def run_small_aggregate(
+    sums: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    progress_folder: str,
+    interval: str | None,
+) -> None:
+    """Run a streaming aggregate with few keys, passing each batch's changed rows to ``apply``.
+
+    Spark gives a stream one state store per shuffle partition that the session has when it starts,
+    and commits them all in every batch. A cluster's thousands would dwarf so little state.
+    """
+    settings = sums.sparkSession.conf
+    writer = sums.writeStream.outputMode("update").foreachBatch(apply)
+    with _setting_lock:
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, min(int(usual), _STATE_PARTITIONS))
+        try:
+            query = _start(writer, progress_folder, interval)
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)
+    _finish(query)
+
+
+def _start(writer: DataStreamWriter, progress_folder: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+    return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+
+
+def _finish(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

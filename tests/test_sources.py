@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens import Tables, TimeWindow, session
+from flowlens import Tables, TimeWindow, cli, session
 from flowlens.arguments import DEFAULT_END, DEFAULT_START
 from flowlens.functions.flows import sums_of
 from flowlens.jobs.database_import import import_flows
@@ -75,6 +75,21 @@ def test_a_failed_read_raises_and_keeps_the_previous_import(spark, database, tmp
     assert spark.read.parquet(str(tmp_path / "imported_flows")).count() == imported
 
 
+def test_the_import_command_passes_on_its_options_file(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    options = tmp_path / "options.json"
+    command = ["import", database.url, database.table, str(WINDOW.start), str(WINDOW.end)]
+    command += ["--options-file", str(options), "--output-dir", str(tmp_path)]
+
+    options.write_text('{"sessionInitStatement": "SET SCHEMA nowhere"}')
+    with pytest.raises(Exception, match="NOWHERE"):
+        cli.main(command)
+    options.write_text("{}")
+    cli.main(command)
+    imported = spark.read.parquet(str(tmp_path / "imported_flows"))
+    assert imported.count() == read_flow_window(spark, database, WINDOW).count() > 0
+
+
 def test_a_login_is_not_shown():
     # The password is made up for the test.
     assert "made-up" not in repr(DatabaseTable("jdbc:x", "flows", {"password": "made-up"}))

@@ -15,7 +15,16 @@ from flowlens.streaming.failure_sessions import FailureSessions, failed_connecti
 from flowlens.streaming.hourly_breakdown import HourlyBreakdown
 from flowlens.streaming.region_alerts import RegionAlerts, sum_region_quarters
 from flowlens.streaming.sliding_alerts import SlidingAlerts
-from tests.support import Flow, assert_matches_sql, at, deliver, frame, rows_of, stopping_at
+from tests.support import (
+    Flow,
+    assert_matches_sql,
+    at,
+    deliver,
+    frame,
+    rows_of,
+    settings,
+    stopping_at,
+)
 
 QUERIES = find_queries()
 LOOKUPS = ["customers", "drop_reasons", "regions"]
@@ -136,6 +145,13 @@ def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, fe
         job.join()
 
 
+def test_small_state_is_not_spread_over_all_shuffle_partitions(spark, awkward_dir, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        QUERIES["stream_hourly_breakdown"](spark, awkward_dir, output_dir=str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("hourly_breakdown/progress/state/0/[0-9]*"))) == 8
+
+
 def test_late_successes_withdraw_alerts_also_of_the_day_before(spark, tmp_path):
     state = SlidingAlerts(spark, str(tmp_path))
     state.apply(frame(spark, "flow_agg", [Flow(at(minutes=-15), flows=100, error=True)]), 0)
