@@ -6,8 +6,9 @@ import importlib
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,21 +16,28 @@ import flowlens
 
 Query = Callable[..., DataFrame]
 
+_QUERY_PACKAGES = ("jobs", "models", "plans", "steps", "streaming")
 _USES = re.compile(r"^-- Uses: (.+)$", re.MULTILINE)
 
 
 def find_queries() -> dict[str, Query]:
-    """Every public function of ``(spark, data_dir)``, by name."""
+    """Every public function of ``(spark, data_dir)`` over the gateway's tables, by name."""
     queries = {}
-    for info in pkgutil.walk_packages(flowlens.__path__, "flowlens."):
-        module = importlib.import_module(info.name)
+    for module in _query_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            own = function.__module__ == info.name and not name.startswith("_")
+            own = function.__module__ == module.__name__ and not name.startswith("_")
             if own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                 queries[name] = function
     return queries
 
 
+def _query_modules() -> Iterator[ModuleType]:
+    for name in _QUERY_PACKAGES:
+        package = importlib.import_module(f"flowlens.{name}")
+        for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(info.name)
+
+
 def sql_files() -> dict[str, Path]:
     """The package's ``.sql`` files by name. Most lie beside the query of the same name."""
     return {path.stem: path for path in Path(flowlens.__file__).parent.rglob("*.sql")}
