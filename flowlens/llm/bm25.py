@@ -7,17 +7,24 @@ are ranges of entry numbers, alike in all lists, as in Dimopoulos, Nepomnyachiy
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.llm.batches import ranges
+
 _K1, _B = 1.2, 0.75
-_BLOCK_ENTRIES = 8
+_BLOCK_ENTRIES = 32
 # Sums of the same weights in another order may differ by this much.
 _ROUNDING = 1e-9
 
+# A query, an entry and their score.
+Hit = tuple[int, int, float]
+
 
 def weighted_postings(entries: DataFrame) -> DataFrame:
     """One row per ``entry`` and distinct ``term`` of its ``words``, with the term's ``weight``.
@@ -39,85 +46,89 @@ def weighted_postings(entries: DataFrame) -> DataFrame:
 class BlockMaxIndex:
     """Postings of entries numbered from 0, searched for many queries side by side.
 
-    Postings are numbered in entry order, and a cursor is one integer: its query above its posting.
-    Sorting those integers puts every query's lists in the order that WAND needs.
+    A block is a term's postings within one span of entry numbers, and cursors move from block to
+    block. Blocks are numbered in span order, and a cursor is one integer: its query above its
+    block. Sorting those integers puts every query's lists in the order that WAND needs.
     """
 
     def __init__(self, entries: np.ndarray, terms: pa.Array, weights: np.ndarray) -> None:
         self.vocabulary = pc.unique(terms)
-        order = np.argsort(entries, kind="stable")
-        self._entry, self._weight = entries[order].astype(np.int64), weights[order]
-        self._term = self.term_ids(terms)[order]
-        self._block = self._entry // _BLOCK_ENTRIES
-        self._exhausted = len(order)
+        spans, offsets = np.divmod(entries.astype(np.int64), _BLOCK_ENTRIES)
+        keys = spans << 32 | self.term_ids(terms)
+        order = np.argsort(keys, kind="stable")
+        self._offsets, self._weights = offsets[order], weights[order]
+        blocks, self._size = np.unique(keys, return_counts=True)
+        self._start = np.cumsum(self._size) - self._size
+        self._span, self._term = _halves(blocks)
+        self._exhausted = len(blocks)
+
+        self._block_max = np.maximum.reduceat(self._weights, self._start)
+        term_max = np.zeros(len(self.vocabulary))
+        np.maximum.at(term_max, self._term, self._block_max)
+        self._list_max = term_max[self._term]
 
         by_term = np.argsort(self._term, kind="stable")
-        keys = self._term << 32 | self._entry
-        self._list_keys = np.append(keys[by_term], np.iinfo(np.int64).max)
-        self._list_postings = np.append(by_term, self._exhausted)
+        list_keys = self._term[by_term] << 32 | self._span[by_term]
+        self._list_keys = np.append(list_keys, np.iinfo(np.int64).max)
+        self._list_blocks = np.append(by_term, self._exhausted)
         self._first = self._seek(np.arange(len(self.vocabulary)), 0)
-        self._next = self._seek(self._term, self._entry + 1)
-        self._next_block = self._seek(self._term, (self._block + 1) * _BLOCK_ENTRIES)
-        self._list_max = _group_maxima(self._term, self._weight)
-        self._block_max = _group_maxima(self._term << 32 | self._block, self._weight)
+        self._next = self._seek(self._term, self._span + 1)
 
     def term_ids(self, words: pa.Array) -> np.ndarray:
         """Each word's number in the vocabulary, or -1."""
         return pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
 
-    def search(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
-    ) -> list[tuple[int, int, float]]:
-        """Every (query, entry, score) that reaches the threshold, for (query, term id) pairs."""
-        hits: list[tuple[int, int, float]] = []
+    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list[Hit]:
+        """Every hit that reaches the threshold, for queries given as (query, term id) pairs."""
+        hits: list[Hit] = []
+        threshold -= _ROUNDING
         cursors = np.sort(queries << 32 | self._first[terms])
         cursors = cursors[np.diff(cursors, prepend=-1) != 0]
-        queries, postings = cursors >> 32, cursors & 0xFFFFFFFF
-        threshold -= _ROUNDING
-        while len(queries):
-            queries, postings, pivots = self._move_to_pivots(queries, postings, threshold)
-            in_block = self._block[postings] == pivots // _BLOCK_ENTRIES
-            bounds = np.bincount(queries, self._block_max[postings] * in_block)
-            promising = bounds[queries] >= threshold
-
-            at = np.flatnonzero(promising & (self._entry[postings] == pivots))
-            scores = np.bincount(queries[at], self._weight[postings[at]])
-            found = np.flatnonzero(scores >= threshold)
-            entries = pivots[np.searchsorted(queries, found)]
-            hits += zip(found.tolist(), entries.tolist(), scores[found].tolist(), strict=True)
-
-            postings[at] = self._next[postings[at]]
-            hopeless = np.flatnonzero(in_block & ~promising)
-            postings[hopeless] = self._next_block[postings[hopeless]]
-            cursors = np.sort((queries << 32 | postings)[postings != self._exhausted])
-            queries, postings = cursors >> 32, cursors & 0xFFFFFFFF
+        while len(cursors):
+            queries, blocks, at_pivot = self._move_to_pivots(*_halves(cursors), threshold)
+            leading, own = queries[at_pivot], blocks[at_pivot]
+            promising = np.bincount(leading, self._block_max[own])[leading] >= threshold
+            hits += self._score(leading[promising], own[promising], threshold)
+            blocks[at_pivot] = self._next[own]
+            cursors = np.sort((queries << 32 | blocks)[blocks != self._exhausted])
         return hits
 
     def _move_to_pivots(
-        self, queries: np.ndarray, postings: np.ndarray, threshold: float
+        self, queries: np.ndarray, blocks: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Skip to each query's pivot: the first entry for which the lists' maxima could suffice."""
+        """Skip to each query's pivot, the first span in which the lists' maxima could suffice.
+
+        Returns the cursors and which of them are there. Without a pivot, a query's are exhausted.
+        """
         firsts = np.flatnonzero(np.append(True, queries[1:] != queries[:-1]))
         ends = np.append(firsts[1:], len(queries))
-        sums = np.append(0, np.cumsum(self._list_max[postings]))
-        enough = np.searchsorted(sums, sums[firsts] + threshold) - 1
-        pivots = np.where(enough < ends, self._entry[postings.take(enough, mode="clip")], -1)
-        pivots = np.repeat(pivots, ends - firsts)
-        behind = np.flatnonzero(self._entry[postings] < pivots)
-        postings[behind] = self._seek(self._term[postings[behind]], pivots[behind])
-        alive = np.flatnonzero((pivots >= 0) & (postings != self._exhausted))
-        return queries[alive], postings[alive], pivots[alive]
-
-    def _seek(self, terms: np.ndarray, entries: np.ndarray | int) -> np.ndarray:
-        """Each term's first posting at or after an entry."""
-        places = np.searchsorted(self._list_keys, terms << 32 | entries)
+        maxima, spans = self._list_max[blocks], self._span[blocks]
+        sums = np.cumsum(maxima)
+        enough = np.searchsorted(sums, sums[firsts] - maxima[firsts] + threshold)
+        pivots = np.where(enough < ends, spans.take(enough, mode="clip"), -1).repeat(ends - firsts)
+        behind = np.flatnonzero(spans < pivots)
+        blocks[behind] = self._seek(self._term[blocks[behind]], pivots[behind])
+        moved = behind[blocks[behind] != self._exhausted]
+        spans[moved] = self._span[blocks[moved]]
+        blocks[pivots < 0] = self._exhausted
+        return queries, blocks, np.flatnonzero(spans == pivots)
+
+    def _score(self, queries: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[Hit]:
+        """Read the blocks' postings and sum them by query and entry. A query's are of one span."""
+        owners, postings = ranges(self._start[blocks], self._size[blocks])
+        cells = (queries * _BLOCK_ENTRIES)[owners] + self._offsets[postings]
+        scores = np.bincount(cells, self._weights[postings])
+        reached = np.flatnonzero(scores >= threshold)
+        found, offsets = np.divmod(reached, _BLOCK_ENTRIES)
+        entries = self._span[blocks[np.searchsorted(queries, found)]] * _BLOCK_ENTRIES + offsets
+        return zip(found.tolist(), entries.tolist(), scores[reached].tolist(), strict=True)
+
+    def _seek(self, terms: np.ndarray, spans: np.ndarray | int) -> np.ndarray:
+        """Each term's first block at or after a span."""
+        places = np.searchsorted(self._list_keys, terms << 32 | spans)
         in_list = self._list_keys[places] >> 32 == terms
-        return np.where(in_list, self._list_postings[places], self._exhausted)
+        return np.where(in_list, self._list_blocks[places], self._exhausted)
 
 
-def _group_maxima(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each value, the greatest of its group."""
-    distinct, places = np.unique(groups, return_inverse=True)
-    maxima = np.zeros(len(distinct))
-    np.maximum.at(maxima, places, values)
-    return maxima[places]
+def _halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF
