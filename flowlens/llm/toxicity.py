@@ -136,5 +136,5 @@ def _calibrate(outputs: DataFrame) -> IsotonicRegressionModel:
     points = outputs.select("label", "probability").union(
         anchors.select("label", array_to_vector(F.col("probability")))
     )
-    isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="toxicity")
-    return isotonic.fit(points)
+    isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1)
+    return isotonic.setPredictionCol("toxicity").fit(points)
