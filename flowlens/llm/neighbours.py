@@ -25,7 +25,7 @@ from flowlens.llm.batches import share
 from flowlens.llm.kd_tree import KdTree, squared_norms
 
 _FEWEST_SHARDS = 8
-_VERIFIED_PER_STEP = 1024
+_FIRST_STEP, _LARGEST_STEP = 16, 1024
 # Equal vectors can be projected a few last bits apart, and must still be found at distance zero.
 _ROUNDING = 1e-24
 
@@ -155,10 +155,12 @@ class _Search:
 
 
 def _in_steps(runs: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut runs into steps that start small, while the stopping radius still shrinks fast."""
+    size = _FIRST_STEP
     for rows, projected in runs:
-        for first in range(0, len(rows), _VERIFIED_PER_STEP):
-            step = slice(first, first + _VERIFIED_PER_STEP)
-            yield rows[step], projected[step]
+        while len(rows):
+            yield rows[:size], projected[:size]
+            rows, projected, size = rows[size:], projected[size:], min(2 * size, _LARGEST_STEP)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
