@@ -54,8 +54,11 @@ class RandomnessModel:
     def log_likelihood_ratio(self, token: Column) -> Column:
         """How much likelier the token is as a random string than as an identifier, in nats."""
         listed = ",".join(f"{ratio:.2f}" for ratio in self.log_ratios)
-        table = F.split(F.lit(listed), ",").cast("array<double>")
-        return F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + table[pair])
+
+        def summed(table: Column) -> Column:
+            return F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + table[pair])
+
+        return let(F.split(F.lit(listed), ",").cast("array<double>"), summed)
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -91,13 +94,16 @@ def labelled_tokens(docs: DataFrame, max_documents: int = 300) -> DataFrame:
 
 def _identifier(phrase: Column) -> Column:
     number = F.pmod(F.hash(phrase), F.lit(10_000)).cast("string")
+    rulers = F.lit([symbol * length for symbol in _CLASSES[-1] for length in (2, 8)])
     styles = F.array(
+        F.replace(phrase, F.lit(" "), _choose(rulers, F.hash(phrase))),
         F.translate(phrase, " ", ""),
         F.translate(phrase, " ", "_"),
         F.translate(phrase, " ", "-"),
         F.translate(F.initcap(phrase), " ", ""),
         F.translate(F.upper(phrase), " ", "_"),
         F.concat(F.translate(F.initcap(phrase), " ", ""), number),
+        F.replace(F.initcap(phrase), F.lit(" "), F.left(number, F.lit(2))),
         F.translate(F.concat_ws(" ", number, phrase), " ", "/"),
         F.translate(F.concat_ws(" ", phrase, number, F.reverse(number)), " ", "-"),
     )
