@@ -45,9 +45,11 @@ def near_duplicate_groups(
     give no rows.
     """
     members = _members(docs, shingle_words, max_distance, bucket_limit)
-    names = checkpoint(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    named = members.join(broadcast_if_small(names), "root")
-    return named.select("doc_id", "fingerprint", "component_id")
+    groups = members.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
+    names = checkpoint(groups.where(F.col("size") > 1).drop("size"))
+    return members.join(broadcast_if_small(names), "root", "left").select(
+        "doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id")
+    )
 
 
 def drop_near_duplicates(
@@ -59,11 +61,12 @@ def drop_near_duplicates(
     ids. Of rows that agree in both, any one stays.
     """
     members = _members(docs, shingle_words, max_distance, bucket_limit)
-    distinct = checkpoint(members.groupBy("root", "identity").count())
-    keepers = checkpoint(distinct.groupBy("root").agg(F.min("identity").alias("keeper")))
+    groups = members.groupBy("root").agg(F.min("identity").alias("keeper"), F.count("*").alias("n"))
+    keepers = checkpoint(groups.where(F.col("n") > 1).drop("n"))
     contested = checkpoint(
-        distinct.join(broadcast_if_small(keepers), "root")
-        .withColumn("stays", F.col("identity") == F.col("keeper"))
+        members.join(broadcast_if_small(keepers), "root")
+        .groupBy("identity", (F.col("identity") == F.col("keeper")).alias("stays"))
+        .count()
         .where(~F.col("stays") | (F.col("count") > 1))
         .select("identity", "stays")
     )
@@ -111,41 +114,42 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
     """Links between distinct ``fingerprint`` values that connect all pairs within the distance."""
     if not 0 <= max_distance <= _GREATEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_GREATEST_DISTANCE}")
-    spark = fingerprints.sparkSession
 
     @F.arrow_udf("array<struct<a:long,b:long>>")
     def span(buckets: pa.Array) -> pa.Array:
         forests = [_span(np.sort(bucket.values.to_numpy()), max_distance) for bucket in buckets]
         return pa.array(forests, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
 
-    links = small_frame(spark, "a long, b long")
-    crowded, masks = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0]
-    while masks:
-        families = {mask: covering_masks(max_distance, mask) for mask in masks}
-        entries = _shared_buckets(crowded, families)
-        few_free_bits = BITS - F.bit_count("mask") <= max_distance
-        fits = (F.col("size") <= bucket_limit) | few_free_bits
-        buckets = entries.where(fits).groupBy("mask", "key")
+    links = small_frame(fingerprints.sparkSession, "a long, b long")
+    first_masks = F.lit(covering_masks(max_distance)).cast("array<long>")
+    entries = fingerprints.withColumn("mask", F.explode(first_masks))
+    fits = (F.col("size") <= bucket_limit) | (BITS - F.bit_count("mask") <= max_distance)
+    while True:
+        shared = _shared_buckets(entries)
+        buckets = shared.where(fits).groupBy("mask", "key")
         members = buckets.agg(F.collect_list("fingerprint").alias("members"))
         links = links.union(members.select(F.inline(span("members"))))
-        crowded = entries.where(~fits).select("fingerprint", "mask")
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-    return links
-
-
-def _shared_buckets(crowded: DataFrame, families: dict[int, list[int]]) -> DataFrame:
-    """Hash fingerprints under their mask's family, and keep those that are not alone."""
-    finer = small_frame(crowded.sparkSession, "mask long, family array<long>", families.items())
-    entries = (
-        crowded.join(broadcast_if_small(finer), "mask")
-        .select("fingerprint", F.explode("family").alias("mask"))
-        .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    )
-    if len(families) > 1:
-        entries = entries.distinct()
-    sizes = entries.groupBy("mask", "key").agg(F.count("*").alias("size"))
+        if (entries := _refined(shared.where(~fits), max_distance)) is None:
+            return links
+
+
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone under their mask, with their bucket's ``key`` and ``size``."""
+    keyed = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    sizes = keyed.groupBy("mask", "key").agg(F.count("*").alias("size"))
     shared = checkpoint(sizes.where(F.col("size") > 1))
-    return checkpoint(entries.join(broadcast_if_small(shared), ["mask", "key"]))
+    return checkpoint(keyed.join(broadcast_if_small(shared), ["mask", "key"]))
+
+
+def _refined(crowded: DataFrame, max_distance: int) -> DataFrame | None:
+    """The entries under the families that cover their masks' free bits, if there are any."""
+    masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
+    if not masks:
+        return None
+    families = [(mask, covering_masks(max_distance, mask)) for mask in masks]
+    finer = small_frame(crowded.sparkSession, "mask long, family array<long>", families)
+    joined = crowded.join(broadcast_if_small(finer), "mask")
+    return joined.select("fingerprint", F.explode("family").alias("mask")).distinct()
 
 
 def _span(members: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
