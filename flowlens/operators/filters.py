@@ -1,8 +1,8 @@
-"""Row filters that reach the file scan."""
+"""Row filters and projections that reach the file scan."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,14 @@ from flowlens.arguments import TimeWindow, parse_customer_ids
 from flowlens.functions.times import instant, utc_date
 
 
+def project_columns(
+    rows: DataFrame, names: Mapping[str, str], labels: Mapping[str, str]
+) -> DataFrame:
+    """Constant labels, followed by just the columns in ``names`` under their new names."""
+    constants = [F.lit(text).alias(name) for name, text in labels.items()]
+    return rows.select(*constants, *(F.col(old).alias(new) for old, new in names.items()))
+
+
 def filter_time_range(flows: DataFrame, window: TimeWindow) -> DataFrame:
     """Keep the rows whose bucket lies in the window, both ends included.
 

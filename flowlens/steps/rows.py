@@ -7,15 +7,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.arguments import DEFAULT_END, DEFAULT_START, EVERYONE, Epoch, TimeWindow
+from flowlens.arguments import DEFAULT_END, DEFAULT_START, Epoch, TimeWindow
 from flowlens.functions.flows import contains_ignoring_case, flows_if, is_failed, is_unknown_reason
 from flowlens.functions.parsing import to_epoch, to_integer
+from flowlens.operators.filters import filter_customers, project_columns
 from flowlens.operators.lookups import join_customers, join_drop_reasons, join_regions
 from flowlens.operators.metrics import ORIGIN, POTENTIAL_MITM
-from flowlens.plans.report.requests import OK, check_breakdown_requests, listed_customer_ids
 from flowlens.sources.tables import Tables
 
 _ROW = ["bucket_ts", "customer_id", "flows"]
+_PLAIN_NAMES = {
+    "flows": "connections",
+    "error": "failed",
+    "modules": "modules",
+    "drop_reason": "reason",
+    "region_code": "region",
+}
 
 
 def all_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +45,9 @@ def lookup_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, entries).toDF("lookup_name", "key_value", "label")
 
 
-def breakdown_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show only the columns that a pooled breakdown reads."""
-    flows = Tables(spark, data_dir).flows()
-    return flows.select("flows", "error", "modules", "drop_reason", "region_code")
+def breakdown_columns(spark: SparkSession, data_dir: str, *, label: str = "flow_agg") -> DataFrame:
+    """Show the columns that a pooled breakdown reads, renamed for hand-over and labelled."""
+    return project_columns(Tables(spark, data_dir).flows(), _PLAIN_NAMES, {"label": label})
 
 
 def window_flows(
@@ -51,16 +57,11 @@ def window_flows(
     return Tables(spark, data_dir).flows(TimeWindow.parse(start, end))
 
 
-def requested_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the flow rows of every customer that a valid support request lists."""
-    tables = Tables(spark, data_dir)
-    listed = (
-        check_breakdown_requests(tables.read("breakdown_requests"))
-        .where((F.col("status") == OK) & (F.col("customer_ids") != EVERYONE))
-        .select(F.explode(listed_customer_ids()).alias("customer_id"))
-        .distinct()
-    )
-    return tables.flows().join(listed, "customer_id", "left_semi")
+def listed_customer_flows(
+    spark: SparkSession, data_dir: str, *, customers: str | None = "4217,-1"
+) -> DataFrame:
+    """Show the flow rows of a comma-separated list of customers, or everyone's for a lone -1."""
+    return filter_customers(Tables(spark, data_dir).flows(), customers)
 
 
 def failure_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.operators import metrics
 from flowlens.plans.report.breakdown import break_down
 from flowlens.plans.report.document import TOP_CAUSES
+from flowlens.session import checkpoint
 from flowlens.sources.tables import Tables
 from flowlens.steps.totals import CUSTOMER, busiest_customer_ranks
 
@@ -52,8 +53,10 @@ def leading_metrics(spark: SparkSession, data_dir: str, *, causes: int = TOP_CAU
 
 def busiest_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all metrics of the busiest customers, each with the customer's rank and name."""
-    breakdowns = overall_breakdown(Tables(spark, data_dir), "customer_id")
-    busiest = F.broadcast(busiest_customer_ranks(spark, data_dir))
+    tables, busiest = Tables(spark, data_dir), busiest_customer_ranks(spark, data_dir)
+    busiest = F.broadcast(checkpoint(busiest))
+    theirs = tables.flows().join(busiest, "customer_id", "left_semi")
+    breakdowns = break_down(theirs, tables.drop_reasons(), tables.regions(), "customer_id")
     return breakdowns.join(busiest, "customer_id").select("customer_rank", *CUSTOMER, *_METRIC)
 
 
