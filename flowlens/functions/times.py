@@ -7,7 +7,8 @@ hours have consecutive slots, which makes runs and gaps a matter of subtraction.
 from __future__ import annotations
 
 import zoneinfo
-from datetime import UTC, date, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
 from functools import cache
 
 from pyspark.sql import Column
@@ -20,6 +21,8 @@ HOUR = 3_600
 DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
+_FIRST_DAY = date(1970, 1, 1)
+
 
 def time_slot(time: ColumnOrName, seconds: int) -> Column:
     """The number of the period of that length which holds the instant."""
@@ -56,6 +59,30 @@ def midnight(day: date) -> Column:
     return F.lit(datetime(day.year, day.month, day.day, tzinfo=UTC))
 
 
+def day_start(day: ColumnOrName) -> Column:
+    """The instant at which the UTC calendar date in a column begins."""
+    return slot_start(F.unix_date(day).cast("long"), DAY)
+
+
+def day_number(day: date) -> int:
+    """The slot of a calendar date."""
+    return (day - _FIRST_DAY).days
+
+
+def day_date(number: int) -> date:
+    """The calendar date of a slot that is a day long."""
+    return _FIRST_DAY + timedelta(days=number)
+
+
+def is_in_slots(time: ColumnOrName, slots: Iterable[int], seconds: int) -> Column:
+    """Whether an instant lies in one of the slots. Their overall span reaches the file scan."""
+    slots = sorted(slots)
+    if not slots:
+        return F.lit(False)
+    time, first, end = as_column(time), slots[0] * seconds, (slots[-1] + 1) * seconds
+    return (time >= instant(first)) & (time < instant(end)) & time_slot(time, seconds).isin(slots)
+
+
 def flow_date() -> Column:
     """The day that a flow row belongs to: that of its bucket, however late it was loaded."""
     return utc_date("bucket_ts").alias("flow_date")
@@ -93,6 +120,12 @@ def local_time_text(epoch: ColumnOrName, zone: ColumnOrName) -> Column:
     return F.convert_timezone(F.lit("UTC"), _java_zone(zone), utc_clock).cast("string")
 
 
+def utc_time_text(time: ColumnOrName) -> Column:
+    """An instant as ``YYYY-MM-DD HH:MM:SS`` in UTC, with its fraction of a second if it has one."""
+    origin = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), origin).cast("string")
+
+
 def _java_zone(zone: ColumnOrName) -> Column:
     """Java leaves out one IANA alias; use the zone that it stands for."""
     return F.when(as_column(zone) == "ROC", "Asia/Taipei").otherwise(as_column(zone))

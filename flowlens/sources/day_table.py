@@ -1,104 +1,117 @@
-"""A Parquet table whose days can be changed all at once or not at all.
+"""A Parquet table whose days, or hours, can be changed all at once or not at all.
 
 Overwriting partitions in place can stop half-way, and a rerun would then add a load twice. Here a
 change is an ordinary Spark write to a new folder, followed by one small commit file that says which
-folders hold each day and how far the job has come. Until that file exists nothing has changed::
+folders hold each slot of time and how far the job has come. Until it exists nothing has changed::
 
-    data/<change>/day=2024-01-15/part-....parquet
+    data/<change>/day=19737/part-....parquet
     commits/000000000007.json
 
+Files are by day even where slots are hours, so that a backfill does not write thousands of them.
+Replacing an hour leaves its old rows in their file, where they are no longer read.
+
 A table has one writer at a time; readers never wait for it.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterable, Sequence
-from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowlens.functions import ColumnOrName
+from flowlens.functions.times import DAY, time_slot
 from flowlens.session import small_frame
 from flowlens.sources import files
+from flowlens.sources.journal import Journal
 
 _MAX_PARTS = 32
 
 
+def is_day_table(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds such a table."""
+    return files.exists(spark, f"{folder}/commits")
+
+
 class DayTable:
-    """Rows stored under the date that the ``day`` expression gives them.
+    """Rows stored under the slot of their ``time``: the number of its UTC day or hour.
 
-    A change reads and rewrites only the days that it touches. Each takes a ``progress``, any JSON
+    A change reads and rewrites only the slots that it touches. Each takes a ``progress``, any JSON
     value, which is committed together with the rows and tells a restarted job where to go on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, day: Column) -> None:
-        self._spark, self._folder, self._schema, self._day = spark, folder, schema, day
-        self._commit: dict[str, Any] = {"version": 0, "days": {}, "progress": None}
-        if commits := files.list_names(spark, f"{folder}/commits"):
-            latest = files.read_small_text(spark, f"{folder}/commits/{commits[-1]}")
-            self._commit = json.loads(latest)
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, time: ColumnOrName, seconds: int = DAY
+    ) -> None:
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._slot, self._slots_per_day = time_slot(time, seconds), DAY // seconds
+        self._commits = Journal(spark, f"{folder}/commits")
 
     @property
     def progress(self) -> Any:
         """What the last change recorded, or None."""
-        return self._commit["progress"]
+        return self._commits.state.get("progress")
 
     @property
-    def days(self) -> list[date]:
-        """The days that have rows, in order."""
-        return sorted(map(date.fromisoformat, self._commit["days"]))
-
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The days that the given rows fall on, in order."""
-        return sorted(day for (day,) in rows.select(self._day).distinct().collect())
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of the given days, or of all."""
-        folders = self._commit["days"]
-        wanted = folders if days is None else {day.isoformat() for day in days}
-        paths = sorted(f"{self._folder}/{path}" for day in wanted for path in folders.get(day, []))
-        if not paths:
+    def slots(self) -> list[int]:
+        """The slots that have rows, in order."""
+        return sorted(self._changes())
+
+    def slots_of(self, rows: DataFrame) -> list[int]:
+        """The slots that the given rows fall in, in order."""
+        return sorted(slot for (slot,) in rows.select(self._slot).distinct().collect())
+
+    def read(self, slots: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given slots, or of all."""
+        stored = self._changes()
+        wanted = stored if slots is None else stored.keys() & slots
+        parts = [(change, slot) for slot in wanted for change in stored[slot]]
+        if not parts:
             return small_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        paths = sorted({self._path(*part) for part in parts})
+        numbers = ", ".join(str(_first_part(change) + slot) for change, slot in parts)
+        rows = self._spark.read.schema(f"{self._schema}, part BIGINT").parquet(*paths)
+        return rows.where(f"part IN ({numbers})").drop("part")
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
-        """Add rows to their days. A day that has gathered many parts is merged on the way."""
-        stored = self._commit["days"]
-        folders = {day: paths for day, paths in stored.items() if len(paths) < _MAX_PARTS}
-        fragmented = self.read(day for day in self.days if day.isoformat() not in folders)
-        for day, paths in self._write(fragmented.unionByName(rows)).items():
-            folders[day] = folders.get(day, []) + paths
-        self._save(folders, progress)
-
-    def replace(self, rows: DataFrame, days: Iterable[date], progress: Any = None) -> None:
-        """Put the rows in place of what ``days`` hold. They may also open new days."""
-        replaced, written = {day.isoformat() for day in days}, self._write(rows)
-        kept = {day: paths for day, paths in self._commit["days"].items() if day not in replaced}
+        """Add rows to their slots. A slot that has gathered many parts is merged on the way."""
+        stored = self._changes()
+        kept = {slot: changes for slot, changes in stored.items() if len(changes) < _MAX_PARTS}
+        fragmented = self.read(stored.keys() - kept.keys())
+        for slot, changes in self._write(fragmented.unionByName(rows)).items():
+            kept[slot] = kept.get(slot, []) + changes
+        self._commit(kept, progress)
+
+    def replace(self, rows: DataFrame, slots: Iterable[int], progress: Any = None) -> None:
+        """Put the rows in place of what ``slots`` hold. They may also open new slots."""
+        replaced, written = set(slots), self._write(rows)
+        kept = {slot: changes for slot, changes in self._changes().items() if slot not in replaced}
         if clashes := sorted(written.keys() & kept.keys()):
-            raise ValueError(f"rows would displace other stored days: {', '.join(clashes)}")
-        self._save(kept | written, progress)
+            raise ValueError(f"rows would displace other stored slots: {clashes}")
+        self._commit(kept | written, progress)
 
     def upsert(
-        self, rows: DataFrame, days: Sequence[date], keys: Sequence[str], progress: Any = None
+        self, rows: DataFrame, slots: Sequence[int], keys: Sequence[str], progress: Any = None
     ) -> None:
-        """Insert rows that fall on ``days``, in place of any stored ones with the same keys."""
-        others = self.read(days).join(rows, list(keys), "left_anti")
-        self.replace(others.unionByName(rows), days, progress)
+        """Insert rows that fall in ``slots``, in place of any stored ones with the same keys."""
+        others = self.read(slots).join(rows, list(keys), "left_anti")
+        self.replace(others.unionByName(rows), slots, progress)
 
     def accumulate(
         self,
         rows: DataFrame,
-        days: Sequence[date],
+        slots: Sequence[int],
         keys: Sequence[str],
         combine: Sequence[Column],
         progress: Any = None,
     ) -> None:
-        """Fold rows that fall on ``days`` into the stored ones with the same keys, if any."""
-        both = self.read(days).unionByName(rows)
-        self.replace(both.groupBy(*keys).agg(*combine), days, progress)
+        """Fold rows that fall in ``slots`` into the stored ones with the same keys, if any."""
+        both = self.read(slots).unionByName(rows)
+        self.replace(both.groupBy(*keys).agg(*combine), slots, progress)
 
     def unused_folders(self) -> list[str]:
         """The day folders of superseded or abandoned changes.
@@ -106,25 +119,45 @@ class DayTable:
         The table never deletes them, as a reader may still be at work. A retention job can remove
         those that have stayed on this list for longer than any query or change takes.
         """
-        in_use = {path for paths in self._commit["days"].values() for path in paths}
-        changes = files.list_names(self._spark, f"{self._folder}/data")
-        written = (path for change in changes for path in self._day_folders(change).values())
-        return [f"{self._folder}/{path}" for path in written if path not in in_use]
-
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        stored = self._changes()
+        in_use = {self._path(change, slot) for slot in stored for change in stored[slot]}
+        written = (
+            self._path(change, day * self._slots_per_day)
+            for change in files.list_names(self._spark, f"{self._folder}/data")
+            for day in self._written_days(change)
+        )
+        return [path for path in written if path not in in_use]
+
+    def _write(self, rows: DataFrame) -> dict[int, list[str]]:
         """Write one change. Rebalancing merges a day's small parts and splits a huge day."""
-        change = f"{self._commit['version'] + 1:012d}-{uuid.uuid4().hex}"
-        dated = rows.to(StructType.fromDDL(self._schema)).withColumn("day", self._day)
-        writer = dated.hint("rebalance", "day").write.partitionBy("day")
-        writer.parquet(f"{self._folder}/data/{change}")
-        return {day: [path] for day, path in self._day_folders(change).items()}
-
-    def _day_folders(self, change: str) -> dict[str, str]:
+        change = f"{self._commits.version + 1:012d}-{uuid.uuid4().hex}"
+        folder, first_part = f"{self._folder}/data/{change}", _first_part(change)
+        placed = rows.to(StructType.fromDDL(self._schema)).withColumns(
+            {"part": self._slot + first_part, "day": F.floor(self._slot / self._slots_per_day)}
+        )
+        in_order = placed.hint("rebalance", "day").sortWithinPartitions("day", "part")
+        in_order.write.partitionBy("day").parquet(folder)
+        slots = self._written_days(change)
+        if self._slots_per_day > 1:
+            parts = self._spark.read.schema("part BIGINT").parquet(folder).select("part").distinct()
+            slots = [part - first_part for (part,) in parts.collect()]
+        return {slot: [change] for slot in slots}
+
+    def _written_days(self, change: str) -> list[int]:
         names = files.list_names(self._spark, f"{self._folder}/data/{change}")
-        return {name.removeprefix("day="): f"data/{change}/{name}" for name in names}
+        return [int(name.removeprefix("day=")) for name in names]
+
+    def _path(self, change: str, slot: int) -> str:
+        return f"{self._folder}/data/{change}/day={slot // self._slots_per_day}"
+
+    def _changes(self) -> dict[int, list[str]]:
+        """For each slot, the changes whose rows make it up."""
+        return dict(self._commits.state.get("slots", []))
+
+    def _commit(self, changes: dict[int, list[str]], progress: Any) -> None:
+        self._commits.save({"slots": sorted(changes.items()), "progress": progress})
+
 
-    def _save(self, folders: dict[str, list[str]], progress: Any) -> None:
-        commit = {"version": self._commit["version"] + 1, "days": folders, "progress": progress}
-        path = f"{self._folder}/commits/{commit['version']:012d}.json"
-        files.create_small_text(self._spark, path, json.dumps(commit, sort_keys=True))
-        self._commit = commit
+def _first_part(change: str) -> int:
+    """Rows carry this number plus their slot, by which a reader skips what is superseded."""
+    return int(change.partition("-")[0]) << 32

@@ -3,7 +3,7 @@
 Rows may be days late and must still count, so no job sets a watermark, which would drop them. State
 that is small whatever the traffic (per hour, or per region and quarter hour) stays in Spark's state
 store. State per customer or connection would grow there for ever, so it is kept in tables stored by
-day instead, of which a batch opens only the days that its rows fall on.
+time instead, of which a batch reads and rewrites only the hours or days that its rows fall in.
 
 Every job takes the same arguments. ``output_dir`` holds its tables and its progress, and running it
 again on that folder resumes it. ``files_per_batch`` limits the size of a batch. With an

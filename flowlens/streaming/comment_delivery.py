@@ -7,13 +7,11 @@ against stored tables, where every draft has a status at once and either side ma
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.comments import is_accepted, is_postable
-from flowlens.functions.times import HOUR, add_seconds, time_slot, utc_date
+from flowlens.functions.times import HOUR, add_seconds, time_slot
 from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
@@ -21,7 +19,6 @@ from flowlens.streaming.runner import is_new_batch, run_stream
 
 DEADLINE_SECONDS = HOUR
 
-_ONE_DAY = timedelta(days=1)
 _DRAFT = ["draft_id", "ticket", "saved_ts"]
 _ACCEPTANCES_SCHEMA = "draft_id BIGINT, attempted_ts TIMESTAMP"
 _STATUS_SCHEMA = (
@@ -58,25 +55,25 @@ class DeliveryTracker:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.acceptances = DayTable(
-            spark, f"{folder}/acceptances", _ACCEPTANCES_SCHEMA, utc_date("attempted_ts")
+            spark, f"{folder}/acceptances", _ACCEPTANCES_SCHEMA, "attempted_ts", HOUR
         )
-        self.status = DayTable(spark, f"{folder}/status", _STATUS_SCHEMA, utc_date("saved_ts"))
+        self.status = DayTable(spark, f"{folder}/status", _STATUS_SCHEMA, "saved_ts", HOUR)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        """Add a batch of ``delivery_events`` and match the drafts of the days around it again."""
+        """Add a batch of ``delivery_events`` and match the drafts of the hours around it again."""
         with cached(events):
             drafts = events.select(*_DRAFT).dropna()
             acceptances = events.select("draft_id", "attempted_ts").dropna().distinct()
             if is_new_batch(self.acceptances, batch_id):
                 self.acceptances.append(acceptances, batch_id)
 
-            # The deadline is under a day, so a match is on the draft's own day or on the next.
-            accepted_on = self.acceptances.days_of(acceptances)
-            days = {*self.status.days_of(drafts), *accepted_on}
-            days |= {day - _ONE_DAY for day in accepted_on}
-            all_drafts = self.status.read(days).select(*_DRAFT).unionByName(drafts)
-            candidates = self.acceptances.read({*days, *(day + _ONE_DAY for day in days)})
-            self.status.replace(match_acceptances(all_drafts, candidates), days)
+            # The deadline is an hour, so a match is in the draft's own hour or in the next.
+            accepted_in = self.acceptances.slots_of(acceptances)
+            hours = {hour + shift for hour in accepted_in for shift in (-1, 0)}
+            hours.update(self.status.slots_of(drafts))
+            all_drafts = self.status.read(hours).select(*_DRAFT).unionByName(drafts)
+            candidates = self.acceptances.read(hour + shift for hour in hours for shift in (0, 1))
+            self.status.replace(match_acceptances(all_drafts, candidates), hours)
 
 
 def stream_comment_delivery(

@@ -7,13 +7,12 @@ always share a session. Only spans are sorted, and connections are counted in pa
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions import ColumnOrName
 from flowlens.functions.flows import is_failed
-from flowlens.functions.times import add_seconds, time_slot, utc_date
+from flowlens.functions.times import HOUR, add_seconds, time_slot
 from flowlens.jobs.rollup import is_attributable
 from flowlens.operators.joins import broadcast_if_small
 from flowlens.session import cached, output_folder
@@ -72,31 +71,48 @@ def count_session_connections(sessions: DataFrame, failures: DataFrame) -> DataF
     )
 
 
+def sessions_near(sessions: DataFrame, failures: DataFrame) -> DataFrame:
+    """The sessions that could take one of the failures: they share its key and reach its hour."""
+    key = F.struct(*_KEY).alias("key")
+    touched = failures.select(key, time_slot("client_ts", HOUR).alias("hour")).distinct()
+    reach = _each_hour(add_seconds("first_ts", -GAP_SECONDS), add_seconds("last_ts", GAP_SECONDS))
+    near = sessions.select("*", key, reach).join(broadcast_if_small(touched), ["key", "hour"])
+    return near.select(*sessions.columns).distinct()
+
+
+def _each_hour(first: ColumnOrName, last: ColumnOrName) -> Column:
+    return F.explode(F.sequence(time_slot(first, HOUR), time_slot(last, HOUR))).alias("hour")
+
+
 class FailureSessions:
-    """The ``failures`` seen so far and their ``sessions``, each stored under its last day."""
+    """The ``failures`` seen so far and their ``sessions``, each stored under its last hour."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.failures = DayTable(
-            spark, f"{folder}/failures", _FAILURES_SCHEMA, utc_date("client_ts")
-        )
-        self.sessions = DayTable(spark, f"{folder}/sessions", _SESSIONS_SCHEMA, utc_date("last_ts"))
+        self.failures = DayTable(spark, f"{folder}/failures", _FAILURES_SCHEMA, "client_ts", HOUR)
+        self.sessions = DayTable(spark, f"{folder}/sessions", _SESSIONS_SCHEMA, "last_ts", HOUR)
 
     def apply(self, failures: DataFrame, batch_id: int) -> None:
         """Add a batch of ``failed_connections`` and replace the sessions that it changes."""
-        days = self.failures.days_of(failures)
-        if not days:
-            return
-        if is_new_batch(self.failures, batch_id):
-            self.failures.append(failures, batch_id)
-
-        in_reach = [day for day in self.sessions.days if days[0] - day <= timedelta(days=1)]
-        with cached(extend_sessions(self.sessions.read(in_reach), failures)) as sessions:
-            changed, unchanged = sessions.where("changed"), sessions.where("NOT changed")
-            span = changed.agg(F.min(utc_date("first_ts")), F.max(utc_date("last_ts")))
-            first, last = span.first()
-            members = self.failures.read(day for day in self.failures.days if first <= day <= last)
-            recounted = count_session_connections(changed, members)
-            self.sessions.replace(unchanged.drop("changed").unionByName(recounted), in_reach)
+        with cached(failures):
+            hours = self.failures.slots_of(failures)
+            if not hours:
+                return
+            if is_new_batch(self.failures, batch_id):
+                self.failures.append(failures, batch_id)
+            later = self.sessions.read(hour for hour in self.sessions.slots if hour >= hours[0] - 1)
+            near = sessions_near(later, failures)
+            with cached(near), cached(extend_sessions(near, failures)) as extended:
+                self._replace(near, extended)
+
+    def _replace(self, old: DataFrame, extended: DataFrame) -> None:
+        """Rewrite only the hours in which the old sessions ended or the new ones do."""
+        changed, unchanged = extended.where("changed"), extended.where("NOT changed")
+        spanned = changed.select(_each_hour("first_ts", "last_ts")).distinct().collect()
+        recounted = count_session_connections(changed, self.failures.read(h for (h,) in spanned))
+        hours = self.sessions.slots_of(old.select("last_ts").union(extended.select("last_ts")))
+        others = self.sessions.read(hours).subtract(old)
+        rows = others.unionByName(unchanged.drop("changed")).unionByName(recounted)
+        self.sessions.replace(rows, hours)
 
 
 def stream_failure_sessions(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.functions.times import HOUR, floor_time, utc_date
+from flowlens.functions.times import HOUR, floor_time
 from flowlens.operators.metrics import stack_metrics, sum_metrics, weigh_flows
 from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
@@ -26,13 +26,13 @@ class HourlyBreakdown:
     """The stored ``metrics`` of every hour that has rows."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.metrics = DayTable(spark, f"{folder}/metrics", _SCHEMA, utc_date("hour_ts"))
+        self.metrics = DayTable(spark, f"{folder}/metrics", _SCHEMA, "hour_ts")
 
     def apply(self, changed_hours: DataFrame, batch_id: int) -> None:
         """Store the current sums of the hours that a batch has changed."""
         with cached(changed_hours):
             rows = stack_metrics(changed_hours, "hour_ts").drop("metric", "metric_rank")
-            self.metrics.upsert(rows, self.metrics.days_of(changed_hours), ["hour_ts"], batch_id)
+            self.metrics.upsert(rows, self.metrics.slots_of(changed_hours), ["hour_ts"], batch_id)
 
 
 def stream_hourly_breakdown(

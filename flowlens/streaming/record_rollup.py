@@ -1,19 +1,17 @@
 """Quarter-hour customer counts from the live feed of single connections.
 
 A record may be delivered again at any later time. Its copy has the same ``client_ts``, so looking
-among the stored connections of that one day is enough to know whether it is new.
+among the stored connections of that one hour is enough to know whether it is new.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlens.functions.flows import is_failed, sums_of
-from flowlens.functions.times import utc_date
+from flowlens.functions.times import HOUR
 from flowlens.jobs.rollup import (
     CONNECTION_COLUMNS,
     connection_bucket,
@@ -49,9 +47,9 @@ class LiveRollup:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.connections = DayTable(
-            spark, f"{folder}/connections", _CONNECTION.toDDL(), utc_date("client_ts")
+            spark, f"{folder}/connections", _CONNECTION.toDDL(), "client_ts", HOUR
         )
-        self.counts = DayTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, utc_date("bucket_ts"))
+        self.counts = DayTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, "bucket_ts", HOUR)
         self._rejected = f"{folder}/rejected_records"
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
@@ -60,20 +58,21 @@ class LiveRollup:
         They are remembered only after they are counted, so a batch that is replayed after a stop
         still finds them new if they have yet to be counted.
         """
-        rejected = records.where(~is_attributable())
-        rejected.write.mode("overwrite").parquet(f"{self._rejected}/batch={batch_id}")
-        days = self.connections.days_of(records.where(is_attributable()))
-        with cached(self._unseen(records, days)) as unseen:
-            if is_new_batch(self.counts, batch_id):
-                key = ["customer_id", "bucket_ts"]
-                combine = sums_of("total_flows", "failed_flows", "unknown_flows")
-                self.counts.accumulate(count_connections(unseen), days, key, combine, batch_id)
-            self.connections.append(unseen)
-
-    def _unseen(self, records: DataFrame, days: list[date]) -> DataFrame:
-        """A small batch's ids filter the stored days as they are read, sparing their shuffle."""
-        known, ids = self.connections.read(days), records.select("conn_id")
-        if self.connections.days and fits_broadcast(ids):
+        with cached(records):
+            rejected = records.where(~is_attributable())
+            rejected.write.mode("overwrite").parquet(f"{self._rejected}/batch={batch_id}")
+            hours = self.connections.slots_of(records.where(is_attributable()))
+            with cached(self._unseen(records, hours)) as unseen:
+                if is_new_batch(self.counts, batch_id):
+                    key = ["customer_id", "bucket_ts"]
+                    combine = sums_of("total_flows", "failed_flows", "unknown_flows")
+                    self.counts.accumulate(count_connections(unseen), hours, key, combine, batch_id)
+                self.connections.append(unseen)
+
+    def _unseen(self, records: DataFrame, hours: list[int]) -> DataFrame:
+        """A small batch's ids filter the stored hours as they are read, sparing their shuffle."""
+        known, ids = self.connections.read(hours), records.select("conn_id")
+        if self.connections.slots and fits_broadcast(ids):
             known = known.join(F.broadcast(ids), "conn_id", "left_semi")
         return distinct_connections(records).subtract(known)
 

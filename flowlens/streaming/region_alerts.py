@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.flows import failure_percentage, flow_sums
-from flowlens.functions.times import QUARTER_HOUR, floor_time, midnight, utc_date
+from flowlens.functions.times import DAY, QUARTER_HOUR, day_number, floor_time, instant, time_slot
 from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
@@ -67,31 +67,33 @@ class RegionAlerts:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        closing_day = F.coalesce(utc_date("closed_ts"), F.lit(date.max))
-        self.totals = DayTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, utc_date("quarter_ts"))
-        self.alerts = DayTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, closing_day)
+        closing_time = F.coalesce("closed_ts", instant(day_number(date.max) * DAY))
+        self.totals = DayTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, "quarter_ts")
+        self.alerts = DayTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, closing_time)
 
     def apply(self, changed_quarters: DataFrame, batch_id: int) -> None:
         """Store the current totals of the quarter hours that a batch has changed, and replay."""
         with cached(changed_quarters):
-            days = self.totals.days_of(changed_quarters)
+            days = self.totals.slots_of(changed_quarters)
             self.totals.upsert(changed_quarters, days, ["region_code", "quarter_ts"], batch_id)
         if days:
             self._replay_from(days[0])
 
-    def _replay_from(self, first_day: date) -> None:
+    def _replay_from(self, first_day: int) -> None:
         """Replay each region from that day, or from the opening of the alert it was in by then."""
-        stale_days = [day for day in self.alerts.days if day >= first_day]
+        stale_days = [day for day in self.alerts.slots if day >= first_day]
+        start = instant(first_day * DAY)
         carried_over = (
             self.alerts.read(stale_days)
-            .where(F.col("opened_ts") < midnight(first_day))
+            .where(F.col("opened_ts") < start)
             .select("region_code", F.col("opened_ts").alias("replay_ts"))
         )
-        earliest_day = carried_over.agg(F.min(utc_date("replay_ts"))).first()[0] or first_day
+        earliest = F.coalesce(F.min("replay_ts"), start)
+        earliest_day = carried_over.agg(time_slot(earliest, DAY)).first()[0]
         quarters = (
-            self.totals.read(day for day in self.totals.days if day >= earliest_day)
+            self.totals.read(day for day in self.totals.slots if day >= earliest_day)
             .join(carried_over, "region_code", "left")
-            .where(F.col("quarter_ts") >= F.coalesce("replay_ts", midnight(first_day)))
+            .where(F.col("quarter_ts") >= F.coalesce("replay_ts", start))
         )
         self.alerts.replace(replay_alerts(quarters), stale_days)
 

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.flows import failure_percentage, flow_sums, is_mostly_failing, sums_of
-from flowlens.functions.times import HOUR, QUARTER_HOUR, add_seconds, floor_time, utc_date
-from flowlens.session import output_folder
+from flowlens.functions.times import HOUR, QUARTER_HOUR, add_seconds, floor_time, is_in_slots
+from flowlens.operators.joins import broadcast_if_small
+from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
 from flowlens.streaming.runner import TOTALS_COLUMNS, is_new_batch, run_stream
 
 MIN_FLOWS = 100
 
-_ONE_DAY = timedelta(days=1)
 _TOTALS_SCHEMA = "customer_id BIGINT, quarter_ts TIMESTAMP, total_flows BIGINT, failed_flows BIGINT"
 _ALERTS_SCHEMA = (
     "customer_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP,"
@@ -49,26 +47,33 @@ def find_failing_windows(quarters: DataFrame, min_flows: int = MIN_FLOWS) -> Dat
 
 
 class SlidingAlerts:
-    """Each batch's quarter-hour ``totals`` per customer, and the ``alerts`` that they add up to."""
+    """Customers' quarter-hour ``totals`` and the ``alerts`` that they add up to, both by hour."""
 
     def __init__(self, spark: SparkSession, folder: str, min_flows: int = MIN_FLOWS) -> None:
-        self.totals = DayTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, utc_date("quarter_ts"))
-        self.alerts = DayTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, utc_date("window_start"))
+        self.totals = DayTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, "quarter_ts", HOUR)
+        self.alerts = DayTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, "window_start", HOUR)
         self._min_flows = min_flows
 
     def apply(self, flows: DataFrame, batch_id: int) -> None:
-        """Add a batch of flow rows, then raise or withdraw the alerts of the days around it."""
+        """Add a batch of flow rows, then raise or withdraw its customers' alerts around them."""
+        key = ["customer_id", "quarter_ts"]
         rows = flows.withColumn("quarter_ts", floor_time("bucket_ts", QUARTER_HOUR))
-        days = self.totals.days_of(rows)
-        if is_new_batch(self.totals, batch_id):
-            sums = rows.groupBy("customer_id", "quarter_ts").agg(*flow_sums())
-            self.totals.append(sums, batch_id)
-
-        # A window that holds a new row may start on the day before it, and end on the day after.
-        alert_days = {*days, *(day - _ONE_DAY for day in days)}
-        quarters = self.totals.read({*alert_days, *(day + _ONE_DAY for day in days)})
-        alerts = find_failing_windows(quarters, self._min_flows)
-        self.alerts.replace(alerts.where(utc_date("window_start").isin(alert_days)), alert_days)
+        with cached(rows.groupBy(*key).agg(*flow_sums())) as sums:
+            hours = self.totals.slots_of(sums)
+            if is_new_batch(self.totals, batch_id):
+                combine = sums_of("total_flows", "failed_flows")
+                self.totals.accumulate(sums, hours, key, combine, batch_id)
+            self._review(broadcast_if_small(sums.select("customer_id").distinct()), hours)
+
+    def _review(self, customers: DataFrame, hours: list[int]) -> None:
+        """A window that holds a new row may start in the hour before it and end in the next."""
+        alert_hours = {hour + shift for hour in hours for shift in (-1, 0)}
+        quarters = self.totals.read(hour + shift for hour in hours for shift in (-1, 0, 1))
+        theirs = quarters.join(customers, "customer_id", "left_semi")
+        alerts = find_failing_windows(theirs, self._min_flows)
+        renewed = alerts.where(is_in_slots("window_start", alert_hours, HOUR))
+        others = self.alerts.read(alert_hours).join(customers, "customer_id", "left_anti")
+        self.alerts.replace(others.unionByName(renewed), alert_hours)
 
 
 def stream_sliding_failure_alerts(

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowlens.functions.flows import failure_percentage, flow_sums, sums_of
-from flowlens.functions.times import flow_date
+from flowlens.functions.times import day_start, flow_date
 from flowlens.operators.lookups import name_customers
 from flowlens.operators.ranking import top_rows_per_group
 from flowlens.plans.report.ranking import TOP_CUSTOMERS, busiest_first
@@ -27,14 +26,14 @@ class DailyBoard:
 
     def __init__(self, folder: str, customers: DataFrame, limit: int = TOP_CUSTOMERS) -> None:
         spark = customers.sparkSession
-        self.totals = DayTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, F.col("flow_date"))
-        self.board = DayTable(spark, f"{folder}/board", _BOARD_SCHEMA, F.col("flow_date"))
+        self.totals = DayTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, day_start("flow_date"))
+        self.board = DayTable(spark, f"{folder}/board", _BOARD_SCHEMA, day_start("flow_date"))
         self._customers, self._limit = customers, limit
 
     def apply(self, flows: DataFrame, batch_id: int) -> None:
         """Add a batch of flow rows and rank the days that it touches again."""
         with cached(flows.groupBy(flow_date(), "customer_id").agg(*flow_sums())) as sums:
-            days = self.totals.days_of(sums)
+            days = self.totals.slots_of(sums)
             if is_new_batch(self.totals, batch_id):
                 combine = sums_of("total_flows", "failed_flows")
                 self.totals.accumulate(sums, days, ["flow_date", "customer_id"], combine, batch_id)

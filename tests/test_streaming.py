@@ -2,6 +2,7 @@
 
 import threading
 import time
+from datetime import UTC, datetime
 from random import Random
 
 import pyarrow.parquet as pq
@@ -19,11 +20,13 @@ from tests.support import (
     Flow,
     assert_matches_sql,
     at,
+    data_files,
     deliver,
     frame,
     rows_of,
     settings,
     stopping_at,
+    write_tables,
 )
 
 QUERIES = find_queries()
@@ -92,6 +95,49 @@ def test_stops_around_every_commit_lose_and_repeat_nothing(
         assert rejected.num_rows == sum(None in row[1:3] for row in awkward_rows["flow_records"])
 
 
+def tables_at(times):
+    """A failure, a note, its acceptance and one for an unknown note at each of the times."""
+    numbered = [(int(time.timestamp()), time) for time in times]
+    clock = [(n, time.replace(tzinfo=None).isoformat(" ")) for n, time in numbered]
+    return {
+        "flow_agg": [Flow(time, flows=100, error=True) for time in times],
+        "flow_records": [(n, time, 1, True, "", "", "1", at()) for n, time in numbered],
+        "flow_exports": [(n, "a.tsv", f"{text}\t1\t5\ttrue\t\t\t") for n, text in clock],
+        "comment_drafts": [(n, "T-1", time, "note") for n, time in numbered],
+        "post_attempts": [(n + k, n + k, time, 200) for n, time in numbered for k in (0, 1)],
+    }
+
+
+@pytest.mark.parametrize("name", [*JOBS, "stream_export_ingest"])
+def test_rows_at_both_ends_of_the_calendar_pass_through(spark, tmp_path, name):
+    times = [datetime(1, 1, 1, tzinfo=UTC), at(), datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC)]
+    data_dir = write_tables(tmp_path, tables_at(times))
+    result = QUERIES[name](spark, data_dir)
+    assert not result.isEmpty()
+    assert_matches_sql(result, data_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_flow_record_rollup", "stream_sliding_failure_alerts", "stream_failure_sessions"],
+)
+def test_a_late_row_leaves_the_rest_of_its_day_unwritten(spark, feed, tmp_path, name):
+    ((table,), _), output, seen = JOBS[name], tmp_path / "out", []
+
+    def rows_written_for(times):
+        seen.extend(times)
+        deliver(feed, table, tables_at(times)[table])
+        before = data_files(output)
+        result = QUERIES[name](spark, str(feed), output_dir=str(output))
+        assert_matches_sql(result, write_tables(tmp_path / "all", tables_at(seen)), name)
+        return sum(pq.read_metadata(path).num_rows for path in data_files(output) - before)
+
+    assert rows_written_for([at(hours=hour) for hour in range(24)]) >= 48
+    for hour in (20, 11, 3):
+        # At most the totals of its own hour, and the alerts of that hour and the one before.
+        assert rows_written_for([at(hours=hour, minutes=2)]) <= 1 + 8
+
+
 def test_every_export_line_is_stored_once_after_a_failed_batch(
     spark, feed, awkward_rows, awkward_dir, tmp_path
 ):
