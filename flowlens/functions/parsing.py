@@ -12,6 +12,7 @@ from flowlens.functions import ColumnOrName, as_column
 EPOCH_PATTERN = "[0-9]{1,10}"
 INTEGER_PATTERN = "-?[0-9]+"
 TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_FRACTION = r"(\.[0-9]{1,6})?"
 
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
@@ -29,10 +30,10 @@ def to_integer(text: ColumnOrName) -> Column:
     return F.when(matches_whole(text, INTEGER_PATTERN), as_column(text).try_cast("long"))
 
 
-def to_utc_time(text: ColumnOrName) -> Column:
-    """A real UTC time written ``YYYY-MM-DD HH:MM:SS``."""
+def to_utc_time(text: ColumnOrName, fractions: bool = False) -> Column:
+    """A real UTC time written ``YYYY-MM-DD HH:MM:SS``, with up to six decimals if allowed."""
     instant = F.concat(text, F.lit("Z")).try_cast("timestamp_ltz")
-    return F.when(matches_whole(text, TIME_PATTERN), instant)
+    return F.when(matches_whole(text, TIME_PATTERN + (_FRACTION if fractions else "")), instant)
 
 
 def to_flag(text: ColumnOrName) -> Column:

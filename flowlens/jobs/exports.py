@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from flowlens.session import output_folder
 from flowlens.sources.schemas import FLOW_ROW
 from flowlens.sources.tables import Tables
-from flowlens.sources.tsv import EXPORT_ESCAPES, OK, parse_lines, read_lines
+from flowlens.sources.tsv import EXPORTS, OK, parse_lines, read_lines
 
 FLOWS, QUARANTINE = "flows", "quarantine"
 
 
 def parse_exports(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the flow columns to export lines, which may be a stream."""
-    return parse_lines(lines, FLOW_ROW, ("bucket_ts", "customer_id", "flows"), EXPORT_ESCAPES)
+    return parse_lines(lines, FLOW_ROW, ("bucket_ts", "customer_id", "flows"), EXPORTS)
 
 
 def route_exports(lines: DataFrame) -> DataFrame:

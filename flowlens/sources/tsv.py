@@ -8,6 +8,7 @@ failure metrics depend on, so lines are read as text and cut here.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -16,17 +17,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from flowlens.functions.parsing import escape, to_flag, to_integer, to_utc_time, unescape
-from flowlens.functions.times import local_time_text
+from flowlens.functions.times import utc_time_text
 
 OK, BAD_SHAPE, BAD_VALUE = "ok", "bad_shape", "bad_value"
 
 NULL_FIELD = "\\N"
 
-# The letter after a backslash, and the character that it stands for.
-EXPORT_ESCAPES = {"t": "\t", "n": "\n"}
-FULL_ESCAPES = {"t": "\t", "n": "\n", "r": "\r"}
+_TYPES = ("string", "bigint", "boolean", "timestamp")
 
-_PARSERS = {"bigint": to_integer, "boolean": to_flag, "timestamp": to_utc_time}
+
+@dataclass(frozen=True)
+class Dialect:
+    """What each letter after a backslash stands for, and whether times may have decimals."""
+
+    escapes: Mapping[str, str]
+    fractions: bool
+
+
+EXPORTS = Dialect({"t": "\t", "n": "\n"}, fractions=False)
+LOSSLESS = Dialect({"t": "\t", "n": "\n", "r": "\r"}, fractions=True)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +52,7 @@ def parse_lines(
     lines: DataFrame,
     schema: StructType,
     required: Collection[str] = (),
-    escapes: Mapping[str, str] = FULL_ESCAPES,
+    dialect: Dialect = LOSSLESS,
 ) -> DataFrame:
     """Add a ``status`` and the schema's columns, taken by position from each ``line``.
 
@@ -57,8 +66,10 @@ def parse_lines(
     def value(position: int, field: StructField) -> Column:
         kind = _supported_type(field)
         if kind == "string":
-            return unescape(text(position), escapes)
-        return _PARSERS[kind](text(position))
+            return unescape(text(position), dialect.escapes)
+        if kind == "timestamp":
+            return to_utc_time(text(position), dialect.fractions)
+        return to_flag(text(position)) if kind == "boolean" else to_integer(text(position))
 
     def fits(position: int, field: StructField) -> Column:
         parsed = F.col(field.name).isNotNull()
@@ -84,14 +95,14 @@ def read_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def write_tsv(rows: DataFrame, folder: str) -> None:
-    """Write one line per row, replacing the folder's content. Times are cut to whole seconds."""
+    """Write one line per row, replacing the folder's content. Every value can be read back."""
 
     def text(field: StructField) -> Column:
         kind = _supported_type(field)
         if kind == "string":
-            return escape(field.name, FULL_ESCAPES)
+            return escape(field.name, LOSSLESS.escapes)
         if kind == "timestamp":
-            return local_time_text(F.unix_seconds(field.name), F.lit("UTC"))
+            return utc_time_text(field.name)
         return F.col(field.name).cast("string")
 
     fields = [F.coalesce(text(field), F.lit(NULL_FIELD)) for field in rows.schema]
@@ -100,6 +111,6 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
 
 def _supported_type(field: StructField) -> str:
     kind = field.dataType.simpleString()
-    if kind != "string" and kind not in _PARSERS:
+    if kind not in _TYPES:
         raise TypeError(f"column {field.name} has type {kind}, which has no tab-separated form")
     return kind

@@ -6,11 +6,11 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowlens import Tables, TimeWindow, cli, session
 from flowlens.arguments import DEFAULT_END, DEFAULT_START
 from flowlens.functions.flows import sums_of
+from flowlens.functions.times import HOUR, day_number, day_start
 from flowlens.jobs.database_import import import_flows
 from flowlens.sources import day_table, files
 from flowlens.sources.database import DatabaseTable, read_flow_window
@@ -20,14 +20,14 @@ from flowlens.sources.tsv import read_lines, read_tsv, write_tsv
 from tests.support import assert_same_rows, at, frame, rows_of, settings, stopping_at
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
+ON_MONDAY, ON_TUESDAY = [day_number(MONDAY)], [day_number(TUESDAY)]
 WINDOW = TimeWindow(DEFAULT_START, DEFAULT_END)
 
 
 def test_tab_separated_files_return_what_was_written(spark, tmp_path):
     texts = [None, "", " ", "NA", "007", "\\N", '"', "a\tb\nc\r", "\\t\\\\n\\", " \U0001f600"]
-    rows = [
-        (at(seconds=1), -1, 0, flag, text, text, text) for text in texts for flag in (True, None)
-    ]
+    times = {at(seconds=1): True, at(seconds=1.5): None, at(days=-30_000, microseconds=1): False}
+    rows = [(time, -1, 0, times[time], text, text, text) for text in texts for time in times]
     table = frame(spark, FLOW_ROW.toDDL(), rows)
     write_tsv(table.limit(1), str(tmp_path))
     write_tsv(table, str(tmp_path))
@@ -101,7 +101,7 @@ def counts(spark, tmp_path):
     schema = "on DATE, name STRING, amount BIGINT"
 
     def reopen():
-        return DayTable(spark, str(tmp_path), schema, F.col("on"))
+        return DayTable(spark, str(tmp_path), schema, day_start("on"))
 
     def rows(*values):
         return frame(spark, schema, values)
@@ -114,14 +114,15 @@ def test_day_table_changes_rows_by_key(counts):
     reopen, rows = counts
     key = ["on", "name"]
     reopen().append(rows((MONDAY, "b", 5)))
-    reopen().accumulate(rows((MONDAY, "a", 10), (MONDAY, "c", 3)), [MONDAY], key, sums_of("amount"))
-    reopen().upsert(rows((MONDAY, "b", 7)), [MONDAY], key)
-    assert sorted(rows_of(reopen().read([MONDAY]))) == [
+    additions = rows((MONDAY, "a", 10), (MONDAY, "c", 3))
+    reopen().accumulate(additions, ON_MONDAY, key, sums_of("amount"))
+    reopen().upsert(rows((MONDAY, "b", 7)), ON_MONDAY, key)
+    assert sorted(rows_of(reopen().read(ON_MONDAY))) == [
         (MONDAY, "a", 11),
         (MONDAY, "b", 7),
         (MONDAY, "c", 3),
     ]
-    assert rows_of(reopen().read([TUESDAY])) == [(TUESDAY, "a", 2)]
+    assert rows_of(reopen().read(ON_TUESDAY)) == [(TUESDAY, "a", 2)]
 
 
 def test_day_table_merges_a_day_that_has_many_parts(counts, monkeypatch):
@@ -129,7 +130,7 @@ def test_day_table_merges_a_day_that_has_many_parts(counts, monkeypatch):
     monkeypatch.setattr(day_table, "_MAX_PARTS", 3)
     for name in "bcd":
         reopen().append(rows((MONDAY, name, 1)))
-    monday = reopen().read([MONDAY])
+    monday = reopen().read(ON_MONDAY)
     assert sorted(row.name for row in monday.collect()) == ["a", "b", "c", "d"]
     assert len(monday.inputFiles()) == 1
 
@@ -137,27 +138,35 @@ def test_day_table_merges_a_day_that_has_many_parts(counts, monkeypatch):
 def test_day_table_empties_a_replaced_day_and_names_what_is_unused(counts):
     reopen, rows = counts
     earlier_reader = reopen().read()
-    reopen().replace(rows(), [MONDAY])
-    assert reopen().days == [TUESDAY]
-    assert [Path(folder).name for folder in reopen().unused_folders()] == ["day=2024-01-01"]
+    reopen().replace(rows(), ON_MONDAY)
+    assert reopen().slots == ON_TUESDAY
+    assert [Path(folder).name for folder in reopen().unused_folders()] == ["day=19723"]
     assert earlier_reader.count() == 2
 
 
 def test_day_table_shows_nothing_of_a_stopped_change(counts):
     reopen, rows = counts
     with stopping_at(files, "create_small_text"):
-        reopen().replace(rows((MONDAY, "a", 9)), [MONDAY], progress="changed")
+        reopen().replace(rows((MONDAY, "a", 9)), ON_MONDAY, progress="changed")
     assert reopen().progress == "filled"
     assert sorted(rows_of(reopen().read())) == [(MONDAY, "a", 1), (TUESDAY, "a", 2)]
 
 
 def test_day_table_never_displaces_a_day_that_was_not_named(counts):
     reopen, rows = counts
-    with pytest.raises(ValueError, match="2024-01-02"):
-        reopen().upsert(rows((TUESDAY, "b", 1)), [MONDAY], ["on", "name"])
+    with pytest.raises(ValueError, match="19724"):
+        reopen().upsert(rows((TUESDAY, "b", 1)), ON_MONDAY, ["on", "name"])
     assert reopen().read().count() == 2
 
 
+def test_an_hour_is_replaced_or_emptied_without_its_neighbours(spark, tmp_path):
+    schema = "time TIMESTAMP, amount BIGINT"
+    table = DayTable(spark, str(tmp_path), schema, "time", HOUR)
+    table.append(frame(spark, schema, [(at(hours=hour), 1) for hour in range(3)]))
+    table.replace(frame(spark, schema, [(at(hours=1), 5)]), table.slots[1:])
+    assert sorted(rows_of(table.read())) == [(at(), 1), (at(hours=1), 5)]
+
+
 def test_day_table_refuses_a_second_writer(counts):
     reopen, rows = counts
     first, second = reopen(), reopen()
