@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from flowlens.functions.parsing import EPOCH_PATTERN, INTEGER_PATTERN
-from flowlens.functions.times import zone_names
+from flowlens.functions.times import DAY, zone_names
 
 Epoch = int | str
 
@@ -38,6 +38,10 @@ class TimeWindow:
         """Build a window from integers or from text as it was typed."""
         return cls(parse_epoch(start), parse_epoch(end))
 
+    def touches_day(self, number: int) -> bool:
+        """Whether the UTC day with that number since the epoch lies between the window's ends."""
+        return self.start // DAY <= number <= self.end // DAY
+
 
 def parse_epoch(value: Epoch) -> int:
     """Accept whole epoch seconds only; dates, fractions and milliseconds are refused."""
@@ -72,6 +76,13 @@ def parse_customer_ids(customers: str | Iterable[int] | None) -> list[int] | Non
     return sorted(ids)
 
 
+def parse_ticket(ticket: str | None) -> str:
+    """Accept any ticket that is not empty."""
+    if not ticket:
+        raise ArgumentError("a ticket is required")
+    return ticket
+
+
 def parse_zone(zone: str | None) -> str:
     """Accept an exactly spelled IANA zone name; None means UTC."""
     if zone is None:

@@ -10,6 +10,8 @@ from flowlens.session import output_folder
 from flowlens.sources.schemas import FLOW_ROW, TABLE_SCHEMAS
 from flowlens.sources.tables import Tables, save_table
 
+ROLLED_UP_FLOWS = "rolled_up_flows"
+
 # What makes a connection. Ids are reused, so the id alone does not tell a redelivery.
 CONNECTION_COLUMNS = [name for name in TABLE_SCHEMAS["flow_records"].names if name != "received_ts"]
 
@@ -51,4 +53,4 @@ def flow_record_rollup(
     records = Tables(spark, data_dir).read("flow_records")
     folder = output_folder(spark, output_dir, "rollup")
     save_table(records.where(~is_attributable()), f"{folder}/rejected_records")
-    return save_table(roll_up(records), f"{folder}/rolled_up_flows")
+    return save_table(roll_up(records), f"{folder}/{ROLLED_UP_FLOWS}")

@@ -53,6 +53,27 @@ def create_small_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of a table's first file, or None if it has none. This starts no Spark job."""
+    if is_file(spark, path):
+        parquet = spark._jvm.org.apache.parquet.hadoop
+        settings = spark._jsc.hadoopConfiguration()
+        source = parquet.util.HadoopInputFile.fromPath(_locate(spark, path)[1], settings)
+        reader = parquet.ParquetFileReader.open(source)
+        try:
+            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+        finally:
+            reader.close()
+    within = (parquet_columns(spark, f"{path}/{name}") for name in list_names(spark, path))
+    return next(filter(None, within), None)
+
+
+def delete_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a working folder that the caller has just made under a name of its own."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

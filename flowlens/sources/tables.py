@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowlens.arguments import TimeWindow
 from flowlens.operators.filters import filter_time_range
 from flowlens.sources import files
+from flowlens.sources.day_table import DayTable, is_day_table
 from flowlens.sources.schemas import TABLE_SCHEMAS
 
 # A stream takes a long backlog in batches, so that a stop loses little work.
@@ -19,36 +22,53 @@ _FILES_PER_BATCH = 10_000
 _ANY_FILE_AGE = "36500d"
 
 
+# Not every source has these, and reports do without. A query that uses an absent one fails.
+_OPTIONAL_COLUMNS = {"flow_agg": {"loaded_ts"}, "regions": {"region_name", "geo"}}
+
+
 class MissingColumnError(ValueError):
     """An input lacks a declared column."""
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads ``<folder>/<table>.parquet``, which may be one file or a folder of files."""
+    """Reads ``<folder>/<table>.parquet``, which may be one file or a folder of files.
+
+    ``flow_table`` names a folder to take the flows from instead: the output of any loading job.
+    A table that lacks a column is refused, since Spark would fill it with nulls.
+    """
 
     spark: SparkSession
     folder: str
+    flow_table: str | None = None
 
     def path(self, name: str) -> str:
         """Where a table lies."""
+        if name == "flow_agg" and self.flow_table:
+            return self.flow_table
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """A whole table with its declared columns."""
-        return self._scan(name).select(*TABLE_SCHEMAS[name].names)
+        return self.flows() if name == "flow_agg" else _declared(self._scan(name), name)
 
     def read_with_row_address(self, name: str) -> DataFrame:
         """A table plus ``row_address``, the file and position that tell repeated rows apart."""
         address = F.struct("_metadata.file_name", "_metadata.row_index").alias("row_address")
-        return self._scan(name).select(*TABLE_SCHEMAS[name].names, address)
+        return _declared(self._scan(name), name, address)
 
     def flows(self, window: TimeWindow | None = None) -> DataFrame:
         """The flow rows, all or of one window. Of a table stored by day, only its days are read."""
-        if window is None:
-            return self.read("flow_agg")
-        in_window = filter_time_range(self._scan("flow_agg"), window)
-        return in_window.select(*TABLE_SCHEMAS["flow_agg"].names)
+        path = self.path("flow_agg")
+        if is_day_table(self.spark, path):
+            table = DayTable(self.spark, path, TABLE_SCHEMAS["flow_agg"].toDDL(), "bucket_ts")
+            rows = table.read(day for day in table.slots if not window or window.touches_day(day))
+        else:
+            rows = self._scan("flow_agg")
+        if "table" in rows.columns:
+            # Ingested exports keep their quarantine beside the flows.
+            rows = rows.where(F.col("table") == "flows")
+        return _declared(filter_time_range(rows, window) if window else rows, "flow_agg")
 
     def customers(self) -> DataFrame:
         """The account name of each customer id."""
@@ -64,22 +84,23 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in its folder."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(
+        path = self.path(name)
+        reader = self.spark.readStream.schema(self._schema(name)).options(
             maxFilesPerTrigger=files_per_batch or _FILES_PER_BATCH, maxFileAge=_ANY_FILE_AGE
         )
-        path = self.path(name)
         if files.is_file(self.spark, path):
             # Streams take a folder or a pattern; the braces make a pattern of a single name.
-            path = f"{self.folder}/{{{name}.parquet}}"
-        return reader.parquet(path).select(*TABLE_SCHEMAS[name].names)
-
-    def require_columns(self, *names: str) -> None:
-        """Refuse tables that lack a declared column, which Spark would fill with nulls."""
-        for name in names:
-            require_columns(self.spark.read.parquet(self.path(name)), name)
+            folder, _, file_name = path.rpartition("/")
+            path = f"{folder}/{{{file_name}}}"
+        return _declared(reader.parquet(path), name)
 
     def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
+
+    def _schema(self, name: str) -> StructType:
+        """The declared columns that the table has. One without files yet is taken to have all."""
+        stored = files.parquet_columns(self.spark, self.path(name))
+        return TABLE_SCHEMAS[name] if stored is None else declared_schema(stored, name)
 
 
 def save_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -96,8 +117,22 @@ def append_new_rows(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").parquet(folder)
 
 
-def require_columns(rows: DataFrame, table: str) -> None:
-    """Refuse rows that lack a column declared for the table."""
-    missing = [name for name in TABLE_SCHEMAS[table].names if name not in rows.columns]
+def declared_schema(columns: Iterable[str], table: str) -> StructType:
+    """The table's declared columns among those given, which must include all but optional ones."""
+    present = {name.lower() for name in columns}
+    absent_optional = _OPTIONAL_COLUMNS.get(table, set()) - present
+    require_columns(present | absent_optional, table)
+    return StructType([field for field in TABLE_SCHEMAS[table] if field.name in present])
+
+
+def require_columns(columns: Collection[str], table: str) -> None:
+    """Refuse columns that lack any of those declared for the table."""
+    missing = [name for name in TABLE_SCHEMAS[table].names if name not in columns]
     if missing:
         raise MissingColumnError(f"{table} lacks the columns {', '.join(missing)}")
+
+
+def _declared(rows: DataFrame, table: str, *more: Column) -> DataFrame:
+    """Leave out the columns that a table's folder names add."""
+    declared = [name for name in TABLE_SCHEMAS[table].names if name in rows.columns]
+    return rows.select(*declared, *more)
