@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.flows import flow_sums
-from flowlens.functions.times import flow_date, utc_date
+from flowlens.functions.times import DAY, is_in_slots, time_slot
 from flowlens.jobs.exports import parse_exports
+from flowlens.operators.checksums import changed_keys, checksums
 from flowlens.operators.joins import broadcast_if_small
 from flowlens.session import checkpoint, output_folder
 from flowlens.sources.day_table import DayTable
@@ -26,7 +27,7 @@ _BUCKET = ["customer_id", "bucket_ts"]
 def open_corrected_flows(spark: SparkSession, folder: str) -> DayTable:
     """The stored copy. Corrected rows have a ``source_file``, and the others a ``loaded_ts``."""
     schema = f"{TABLE_SCHEMAS['flow_agg'].toDDL()}, source_file STRING"
-    return DayTable(spark, folder, schema, utc_date("bucket_ts"))
+    return DayTable(spark, folder, schema, "bucket_ts")
 
 
 def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -50,8 +51,8 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
 def merge_exports(store: DayTable, flows: DataFrame, lines: DataFrame, quarantine: str) -> None:
     """Merge export lines into the store in one commit, and add the bad ones to the quarantine.
 
-    The same commit copies the flows that were loaded after the last ones copied, which on the first
-    run is all of them. Only the days with new flows or corrections are read and rewritten.
+    The same commit copies each day of the flows whose checksum is not that of its last copy, so the
+    flows must hold whole days. Only those days and the corrected ones are rewritten.
     """
     parsed = checkpoint(parse_exports(lines))
     bad_lines = parsed.where(F.col("status") != OK).select("line_id", "file_name", "line", "status")
@@ -60,13 +61,21 @@ def merge_exports(store: DayTable, flows: DataFrame, lines: DataFrame, quarantin
         *FLOW_ROW.names, F.col("file_name").alias("source_file")
     )
 
-    if store.progress is not None:
-        flows = flows.where(F.col("loaded_ts") > F.timestamp_micros(F.lit(store.progress)))
-    last_loads = dict(flows.groupBy(flow_date()).agg(F.max(F.unix_micros("loaded_ts"))).collect())
-    days = {*last_loads, *store.days_of(corrections)}
-    rows = store.read(days).unionByName(flows, allowMissingColumns=True)
-    copied_until = max(last_loads.values(), default=store.progress)
-    store.replace(apply_corrections(rows, corrections), days, progress=copied_until)
+    copied, offered = store.progress or {}, checksums(flows, time_slot("bucket_ts", DAY))
+    stale = set(map(int, changed_keys(offered, copied)))
+    days = stale.union(store.slots_of(corrections))
+    kept = store.read(days - stale).union(store.read(stale).where("source_file IS NOT NULL"))
+    fresh = flows.where(is_in_slots("bucket_ts", stale, DAY))
+    rows = kept.unionByName(fresh, allowMissingColumns=True)
+    store.replace(apply_corrections(rows, corrections), days, progress=copied | offered)
+
+
+def correct_flows(tables: Tables, folder: str) -> str:
+    """Bring the folder's corrected copy up to date, and return its path for use as a flow table."""
+    path = f"{folder}/corrected_flows"
+    store, lines = open_corrected_flows(tables.spark, path), tables.read("flow_exports")
+    merge_exports(store, tables.flows(), lines, f"{folder}/rejected_corrections")
+    return path
 
 
 def flow_correction_merge(
@@ -78,10 +87,7 @@ def flow_correction_merge(
     customer and bucket, with the file that each came from.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "corrections")
-    store = open_corrected_flows(spark, f"{folder}/corrected_flows")
-    merge_exports(
-        store, tables.flows(), tables.read("flow_exports"), f"{folder}/rejected_corrections"
-    )
+    store = open_corrected_flows(spark, correct_flows(tables, folder))
     return (
         store.read()
         .groupBy(*_BUCKET, "source_file")

@@ -1,20 +1,30 @@
 """Daily customer totals, kept up to date as loads arrive.
 
 A load is the flow rows that arrived on one UTC date. Its late rows belong to earlier days, so it
-both inserts and updates. The list of applied loads is committed together with the rows, which is
-what keeps a load from ever counting twice.
+both inserts and updates. A checksum of what each load brought to each day is committed together
+with the totals. That keeps a load from counting twice, and shows when one has grown since.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.arguments import parse_date, require_positive
 from flowlens.functions.flows import flow_sums, sums_of
-from flowlens.functions.times import flow_date, midnight, utc_date
+from flowlens.functions.times import (
+    DAY,
+    day_date,
+    day_start,
+    flow_date,
+    is_in_slots,
+    midnight,
+    time_slot,
+)
+from flowlens.operators.checksums import changed_keys, checksums
 from flowlens.session import checkpoint, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
@@ -22,20 +32,24 @@ from flowlens.sources.tables import Tables
 LOADS_PER_COMMIT = 14
 
 _KEY = ["customer_id", "flow_date"]
+_SUMMED_COLUMNS = ["bucket_ts", "customer_id", "flows", "error", "loaded_ts"]
 _SCHEMA = (
     "customer_id BIGINT, flow_date DATE, total_flows BIGINT, failed_flows BIGINT,"
     " load_count BIGINT, last_loaded_ts TIMESTAMP"
 )
 
+# Checksums under "<load>/<day>", both as day numbers.
+Shares = dict[str, str]
+
 
 def open_summary(spark: SparkSession, folder: str) -> DayTable:
     """The stored summary table."""
-    return DayTable(spark, folder, _SCHEMA, F.col("flow_date"))
+    return DayTable(spark, folder, _SCHEMA, day_start("flow_date"))
 
 
 def applied_loads(summary: DayTable) -> list[date]:
     """The dates of the loads that the summary holds, in order."""
-    return sorted(map(date.fromisoformat, summary.progress or []))
+    return sorted(map(day_date, _loads(summary.progress or {})))
 
 
 def apply_loads(
@@ -43,39 +57,64 @@ def apply_loads(
 ) -> list[date]:
     """Apply the loads among the flows that are new to the summary, oldest first, and list them.
 
-    Each load must be complete. However many are waiting, the flows are read once; a backlog is then
-    committed several loads at a time, so that a day is not rewritten for every one of them.
+    A backlog is committed several loads at a time, so that a day is not rewritten for every one. If
+    an applied load has changed, its days are first summed anew; the flows must then hold all loads
+    of those days.
     """
     require_positive(loads_per_commit=loads_per_commit)
-    changes = checkpoint(
-        flows.where(_not_loaded_on(applied_loads(summary)))
-        .groupBy(utc_date("loaded_ts").alias("load_date"), "customer_id", flow_date())
-        .agg(*flow_sums(), F.lit(1).alias("load_count"), F.max("loaded_ts").alias("last_loaded_ts"))
-    )
-    days_by_load = dict(changes.groupBy("load_date").agg(F.collect_set("flow_date")).collect())
-    waiting = sorted(days_by_load)
-    combine = [
-        *sums_of("total_flows", "failed_flows", "load_count"),
-        F.max("last_loaded_ts").alias("last_loaded_ts"),
-    ]
+    share = F.concat_ws("/", time_slot("loaded_ts", DAY), time_slot("bucket_ts", DAY))
+    offered = checksums(flows.select(*_SUMMED_COLUMNS), share)
+    _restate_changed_days(summary, flows, offered)
+
+    waiting = sorted(_loads(offered) - _loads(summary.progress or {}))
+    sums = checkpoint(_sums_by_load(flows, waiting))
     for first in range(0, len(waiting), loads_per_commit):
         loads = waiting[first : first + loads_per_commit]
-        rows = changes.where(F.col("load_date").between(loads[0], loads[-1])).drop("load_date")
-        days = sorted({day for load in loads for day in days_by_load[load]})
-        progress = [load.isoformat() for load in applied_loads(summary) + loads]
-        summary.accumulate(rows, days, _KEY, combine, progress)
-    return waiting
+        rows = sums.where(F.col("load").between(loads[0], loads[-1])).drop("load")
+        shares = _of_loads(offered, loads)
+        progress = (summary.progress or {}) | shares
+        summary.accumulate(rows, sorted(_days(shares)), _KEY, _combined(), progress)
+    return [day_date(load) for load in waiting]
+
+
+def _restate_changed_days(summary: DayTable, flows: DataFrame, offered: Shares) -> None:
+    applied = summary.progress or {}
+    again = _of_loads(offered, _loads(applied))
+    before = _of_loads(applied, _loads(offered))
+    days = _days(changed_keys(again, before) + changed_keys(before, again))
+    if not days:
+        return
+    others = {share: applied[share] for share in applied.keys() - before.keys()}
+    if days & _days(others):
+        raise ValueError("an applied load has changed; offer it with all other loads of its days")
+    sums = _sums_by_load(flows.where(is_in_slots("bucket_ts", days, DAY)), _loads(again))
+    summary.replace(sums.groupBy(*_KEY).agg(*_combined()), days, others | again)
+
+
+def _sums_by_load(flows: DataFrame, loads: Iterable[int]) -> DataFrame:
+    return (
+        flows.where(is_in_slots("loaded_ts", loads, DAY))
+        .groupBy(time_slot("loaded_ts", DAY).alias("load"), "customer_id", flow_date())
+        .agg(*flow_sums(), F.lit(1).alias("load_count"), F.max("loaded_ts").alias("last_loaded_ts"))
+    )
+
+
+def _combined() -> list[Column]:
+    latest = F.max("last_loaded_ts").alias("last_loaded_ts")
+    return [*sums_of("total_flows", "failed_flows", "load_count"), latest]
+
+
+def _loads(shares: Iterable[str]) -> set[int]:
+    return {int(share.partition("/")[0]) for share in shares}
+
+
+def _days(shares: Iterable[str]) -> set[int]:
+    return {int(share.partition("/")[2]) for share in shares}
 
 
-def _not_loaded_on(loads: list[date]) -> Column:
-    """Excludes loads by one time range per run of dates, which lets the scan skip their files."""
-    one_day, known = timedelta(days=1), set(loads)
-    starts = [load for load in loads if load - one_day not in known]
-    ends = [load + one_day for load in loads if load + one_day not in known]
-    test = F.lit(True)
-    for start, end in zip(starts, ends, strict=True):
-        test &= (F.col("loaded_ts") < midnight(start)) | (F.col("loaded_ts") >= midnight(end))
-    return test
+def _of_loads(shares: Shares, loads: Iterable[int]) -> Shares:
+    wanted = set(loads)
+    return {share: checksum for share, checksum in shares.items() if _loads([share]) <= wanted}
 
 
 def daily_summary_upsert(
@@ -88,8 +127,8 @@ def daily_summary_upsert(
 ) -> DataFrame:
     """Keep a table of daily customer totals up to date as late rows change earlier days.
 
-    The table is ``daily_summary/``. While a load is still arriving, pass its date as ``before`` to
-    leave it for the next run.
+    The table is ``daily_summary/``. A load that is still arriving counts as far as it has come, and
+    the next run sums its days anew. Passing its date as ``before`` leaves it out and saves that.
     """
     flows = Tables(spark, data_dir).flows()
     if before:

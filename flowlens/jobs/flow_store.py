@@ -1,63 +1,147 @@
-"""The flow table stored as plain Parquet with one folder per UTC day.
+"""The flow table stored as plain Parquet with one folder per UTC day, and its compaction.
 
 ``Tables`` recognises the layout, so a report on such a table opens only the days of its window.
+
+Overwriting a day is not atomic, so a journal in the store records a day only once it is complete,
+with the checksum of the input that it was made from. A stopped run then repeats just the rest.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import uuid
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.arguments import TimeWindow, parse_date
-from flowlens.functions.flows import flow_sums
-from flowlens.functions.times import flow_date, midnight
+from flowlens.functions.flows import contains_ignoring_case, flow_sums, sums_of
+from flowlens.functions.times import DAY, day_number, floor_time, flow_date, is_in_slots
+from flowlens.operators.checksums import changed_keys, checksums
 from flowlens.operators.filters import filter_time_range
+from flowlens.operators.metrics import POTENTIAL_MITM
 from flowlens.session import output_folder
 from flowlens.sources import files
+from flowlens.sources.journal import Journal
 from flowlens.sources.schemas import TABLE_SCHEMAS
 from flowlens.sources.tables import Tables, require_columns
 
 _FLOW_SCHEMA = TABLE_SCHEMAS["flow_agg"]
+_DONE = "done"
 
 
-def store_flows(flows: DataFrame, folder: str) -> None:
-    """Make the rows the store's whole content, each under the day of its bucket."""
-    _write_days(flows, folder, overwrite_mode="static")
+class FlowStore:
+    """The store in a folder. It has one writer at a time.
 
+    The journal's ``loaded`` maps each day to its input's checksum. Its ``compacted`` maps a day to
+    "done" or, while the day is being swapped, to the subfolder that holds its compacted rows.
+    """
 
-def reload_day(flows: DataFrame, folder: str, day: date) -> None:
-    """Replace one stored day with that day's rows among ``flows``; other days are not touched."""
-    require_columns(flows, "flow_agg")
-    time = F.col("bucket_ts")
-    rows = flows.where((time >= midnight(day)) & (time < midnight(day + timedelta(days=1))))
-    if rows.isEmpty():
-        # A dynamic overwrite replaces only the days that it has rows for.
-        rows.write.mode("overwrite").parquet(f"{folder}/flow_date={day}")
-    else:
-        _write_days(rows, folder, overwrite_mode="dynamic")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self.folder = spark, folder
+        self._journal = Journal(spark, f"{folder}/_journal")
+        self._loaded: dict[str, str] = self._journal.state.get("loaded", {})
+        self._compacted: dict[str, str] = self._journal.state.get("compacted", {})
+
+    def read(self, window: TimeWindow | None = None) -> DataFrame:
+        """The rows with their ``flow_date``: all, or those of a window from its days alone."""
+        reader = self._spark.read.schema(f"{_FLOW_SCHEMA.toDDL()}, flow_date DATE")
+        stored = reader.parquet(self.folder)
+        return stored if window is None else filter_time_range(stored, window)
+
+    def load(self, flows: DataFrame) -> list[date]:
+        """Store, and list, each day whose rows among ``flows`` are new or have changed.
+
+        The input must hold whole days. Stored days that it lacks altogether are kept.
+        """
+        require_columns(flows.columns, "flow_agg")
+        offered = checksums(flows.select(*_FLOW_SCHEMA.names), flow_date())
+        days = changed_keys(offered, self._loaded)
+        self._store(flows, days, offered)
+        return [date.fromisoformat(day) for day in days]
+
+    def reload_day(self, flows: DataFrame, day: date) -> None:
+        """Replace one stored day with its rows among ``flows``, even if there are none."""
+        require_columns(flows.columns, "flow_agg")
+        rows = _of_days(flows, [day.isoformat()])
+        offered = checksums(rows, flow_date())
+        self._store(rows, [day.isoformat()], offered)
+        if not offered:
+            # A dynamic overwrite replaces only the days that it has rows for.
+            rows.write.mode("overwrite").parquet(f"{self.folder}/flow_date={day}")
+
+    def compact(self, cutoff: date) -> None:
+        """Replace the days before the cutoff with their ``compact_flows``.
+
+        The compacted rows are first written aside and journalled. A run that is stopped while it
+        swaps them in is finished by the next, even if the original rows are gone by then.
+        """
+        for staged in sorted(set(self._compacted.values()) - {_DONE}):
+            self._swap_in(staged)
+        names = files.list_names(self._spark, self.folder)
+        stored = {name.removeprefix("flow_date=") for name in names}
+        days = [day for day in stored - self._compacted.keys() if day < cutoff.isoformat()]
+        if not days:
+            return
+        staged = f"_compacted-{uuid.uuid4().hex}"
+        old_rows = self.read().where(F.col("flow_date").cast("string").isin(days))
+        compact_flows(old_rows).write.parquet(f"{self.folder}/{staged}")
+        self._compacted |= dict.fromkeys(days, staged)
+        self._save()
+        self._swap_in(staged)
+        files.delete_own_folder(self._spark, f"{self.folder}/{staged}")
+
+    def _swap_in(self, staged: str) -> None:
+        days = [day for day, place in self._compacted.items() if place == staged]
+        rows = self._spark.read.schema(_FLOW_SCHEMA).parquet(f"{self.folder}/{staged}")
+        self._overwrite_days(_of_days(rows, days))
+        self._compacted |= dict.fromkeys(days, _DONE)
+        self._save()
+
+    def _store(self, flows: DataFrame, days: list[str], offered: dict[str, str]) -> None:
+        for day in days:
+            self._loaded.pop(day, None)
+            self._compacted.pop(day, None)
+        self._save()
+        if days:
+            self._overwrite_days(_of_days(flows, days))
+            self._loaded |= offered
+            self._save()
+
+    def _overwrite_days(self, rows: DataFrame) -> None:
+        """Rebalancing gathers a day's late rows into its files and splits a day that is huge."""
+        writer = rows.select("*", flow_date()).hint("rebalance", "flow_date").write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder, mode="overwrite", partitionBy="flow_date")
+
+    def _save(self) -> None:
+        self._journal.save({"loaded": self._loaded, "compacted": self._compacted})
+
+
+def compact_flows(flows: DataFrame) -> DataFrame:
+    """Sum rows to whole days, keeping of the modules only the one that a metric looks for."""
+    module = POTENTIAL_MITM.modules_text
+    modules = F.when(contains_ignoring_case("modules", module), module).otherwise("")
+    return (
+        flows.withColumns({"bucket_ts": floor_time("bucket_ts", DAY), "modules": modules})
+        .groupBy("bucket_ts", "customer_id", "error", "drop_reason", "modules", "region_code")
+        .agg(*sums_of("flows"), F.max("loaded_ts").alias("loaded_ts"))
+        .select(*_FLOW_SCHEMA.names)
+    )
 
 
-def read_stored_flows(
-    spark: SparkSession, folder: str, window: TimeWindow | None = None
-) -> DataFrame:
-    """The stored rows with their ``flow_date``: all, or those of a window from its days alone."""
-    stored = spark.read.schema(f"{_FLOW_SCHEMA.toDDL()}, flow_date DATE").parquet(folder)
-    return stored if window is None else filter_time_range(stored, window)
-
-
-def _write_days(flows: DataFrame, folder: str, overwrite_mode: str) -> None:
-    """Rebalancing gathers a day's late rows into its files and splits a day that is huge."""
-    require_columns(flows, "flow_agg")
-    (
-        flows.select(*_FLOW_SCHEMA.names, flow_date())
-        .hint("rebalance", "flow_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", overwrite_mode)
-        .partitionBy("flow_date")
-        .parquet(folder)
-    )
+def _of_days(flows: DataFrame, days: Collection[str]) -> DataFrame:
+    numbers = [day_number(date.fromisoformat(day)) for day in days]
+    return flows.where(is_in_slots("bucket_ts", numbers, DAY)).select(*_FLOW_SCHEMA.names)
+
+
+def _loaded_store(flows: DataFrame, output_dir: str | None, load: bool = True) -> FlowStore:
+    spark = flows.sparkSession
+    store = FlowStore(spark, f"{output_folder(spark, output_dir, 'store')}/flows_by_day")
+    if load:
+        store.load(flows)
+    return store
 
 
 def flow_store_by_day(
@@ -65,22 +149,21 @@ def flow_store_by_day(
     data_dir: str,
     *,
     reload: str | None = "2024-01-15",
+    reload_only: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the flow table by day, reload one day as a rerun would, and summarise each day.
 
-    The store is ``flows_by_day/``. If it has been filled before, only the reload is done.
+    The store is ``flows_by_day/``. Every run stores the days that are new or have changed, unless
+    ``reload_only`` limits it to the reloaded day.
     """
     day = parse_date(reload) if reload else None
-    tables = Tables(spark, data_dir)
-    tables.require_columns("flow_agg")
-    folder = f"{output_folder(spark, output_dir, 'store')}/flows_by_day"
-    if not files.exists(spark, f"{folder}/_SUCCESS"):
-        store_flows(tables.flows(), folder)
+    flows = Tables(spark, data_dir).flows()
+    store = _loaded_store(flows, output_dir, load=not reload_only)
     if day:
-        reload_day(tables.flows(), folder, day)
+        store.reload_day(flows, day)
     return (
-        read_stored_flows(spark, folder)
+        store.read()
         .groupBy("flow_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -90,3 +173,17 @@ def flow_store_by_day(
             F.max("bucket_ts").alias("last_bucket_ts"),
         )
     )
+
+
+def flow_history_compaction(
+    spark: SparkSession, data_dir: str, *, cutoff: str = "2024-01-24", output_dir: str | None = None
+) -> DataFrame:
+    """Shrink the stored days before a cutoff to the detail that whole-day reports need.
+
+    The store is ``flows_by_day/``, which is first brought up to date. Every customer's daily totals
+    and metrics stay as they were, and later days are not touched. Returns the stored rows.
+    """
+    first_recent_day = parse_date(cutoff)
+    store = _loaded_store(Tables(spark, data_dir).flows(), output_dir)
+    store.compact(first_recent_day)
+    return store.read().drop("flow_date")

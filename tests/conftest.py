@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from flowlens import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import data_root, write_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -40,7 +38,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir(request: pytest.FixtureRequest) -> str:
     """Realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample")))
+    return str(data_root() / request.config.getoption("--sample"))
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -84,6 +85,24 @@ def rows_of(result: DataFrame) -> list[tuple[Any, ...]]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
 
 
+def queued(folder: Path) -> list[dict[str, Any]]:
+    """An outbox's entries, read without Spark."""
+    lines = (line for path in folder.glob("part-*") for line in path.read_bytes().splitlines())
+    return [json.loads(line) for line in lines]
+
+
+def data_files(folder: Path) -> set[Path]:
+    """All files that Spark has written under a folder."""
+    return set(folder.rglob("part-*"))
+
+
+def data_root() -> Path:
+    """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def run_sql(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
     """Run DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -25,28 +25,20 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    data_files,
     epoch,
     frame,
+    queued,
     rows_of,
     stopping_at,
     write_tables,
 )
 
 
-def queued(folder):
-    """An outbox's entries, read without Spark."""
-    lines = (line for path in folder.glob("part-*") for line in path.read_bytes().splitlines())
-    return [json.loads(line) for line in lines]
-
-
 def stored(folder):
     return pq.read_table(folder).to_pylist()
 
 
-def data_files(folder):
-    return set(folder.rglob("part-*"))
-
-
 def test_a_stopped_backfill_finishes_the_rest_and_repeats_no_comment(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     backfill_reports(tables, tables.read("report_requests").where("request_id < 2"), str(tmp_path))
@@ -163,7 +155,7 @@ def test_later_flows_join_the_corrected_copy_unless_their_bucket_is_corrected(sp
 
 def test_the_store_holds_every_row_unchanged_after_a_reload(spark, awkward_dir, tmp_path):
     flow_store.flow_store_by_day(spark, awkward_dir, output_dir=str(tmp_path))
-    rows = flow_store.read_stored_flows(spark, str(tmp_path / "flows_by_day")).drop("flow_date")
+    rows = flow_store.FlowStore(spark, str(tmp_path / "flows_by_day")).read().drop("flow_date")
     assert_same_rows(rows.toArrow(), Tables(spark, awkward_dir).flows().toArrow())
 
 
@@ -172,7 +164,7 @@ def three_days(spark, tmp_path):
     """A store with one row on each of three days, placed as a data folder's flow table."""
     folder = tmp_path / "flow_agg.parquet"
     flows = [Flow(at(days=day), customer_id=day) for day in range(3)]
-    flow_store.store_flows(frame(spark, "flow_agg", flows), str(folder))
+    flow_store.FlowStore(spark, str(folder)).load(frame(spark, "flow_agg", flows))
     return folder
 
 
@@ -184,18 +176,33 @@ def test_a_reload_touches_only_its_day(spark, three_days):
         (offered.limit(0), [0, 2]),
         (offered, [0, 2, 9]),
     ]:
-        flow_store.reload_day(flows, str(three_days), date(2024, 1, 2))
-        rows = flow_store.read_stored_flows(spark, str(three_days)).collect()
+        store = flow_store.FlowStore(spark, str(three_days))
+        store.reload_day(flows, date(2024, 1, 2))
+        rows = store.read().collect()
         assert sorted(row.customer_id for row in rows) == customers
         assert others < data_files(three_days)
 
 
+def test_a_load_rewrites_only_changed_days_and_keeps_absent_ones(spark, three_days):
+    others = data_files(three_days) - data_files(three_days / "flow_date=2024-01-03")
+    offered = frame(spark, "flow_agg", [Flow(at(days=1), 1), Flow(at(days=2), 2, modules=None)])
+    assert flow_store.FlowStore(spark, str(three_days)).load(offered) == [date(2024, 1, 3)]
+    assert flow_store.FlowStore(spark, str(three_days)).load(offered) == []
+    assert others < data_files(three_days)
+
+
+def test_reloading_alone_is_an_option(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"flow_agg": [Flow(), Flow(at(days=1))]})
+    result = flow_store.flow_store_by_day(spark, data_dir, reload="2024-01-02", reload_only=True)
+    assert [row.flow_date for row in result.collect()] == [date(2024, 1, 2)]
+
+
 def test_a_window_opens_only_its_own_days(spark, three_days, tmp_path):
     for path in data_files(three_days) - data_files(three_days / "flow_date=2024-01-02"):
         path.write_bytes(b"damaged on purpose, so that opening it fails")
     frame(spark, "customers", []).write.parquet(str(tmp_path / "customers.parquet"))
     start, end = epoch(days=1), epoch(days=2) - 1
-    assert flow_store.read_stored_flows(spark, str(three_days), TimeWindow(start, end)).count() == 1
+    assert flow_store.FlowStore(spark, str(three_days)).read(TimeWindow(start, end)).count() == 1
     assert top_customers(spark, str(tmp_path), start=start, end=end).first().customer_id == 1
 
 
@@ -248,3 +255,12 @@ def test_a_load_that_was_missed_is_applied_later(spark, tmp_path):
     daily_summary.apply_loads(summary, frame(spark, "flow_agg", flows[::2]))
     assert daily_summary.apply_loads(summary, frame(spark, "flow_agg", flows)) == [date(2024, 1, 2)]
     assert rows_of(summary.read()) == [(1, date(2024, 1, 1), 111, 0, 3, at(days=2))]
+
+
+def test_a_grown_load_is_refused_without_the_other_loads_of_its_day(spark, tmp_path):
+    flows = [Flow(loaded_ts=at(days=day)) for day in (0, 1, 1)]
+    summary = daily_summary.open_summary(spark, str(tmp_path))
+    daily_summary.apply_loads(summary, frame(spark, "flow_agg", flows[:2]))
+    assert daily_summary.apply_loads(summary, frame(spark, "flow_agg", flows[1:2])) == []
+    with pytest.raises(ValueError, match="has changed"):
+        daily_summary.apply_loads(summary, frame(spark, "flow_agg", flows[1:]))
