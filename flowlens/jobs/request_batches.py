@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.arguments import TimeWindow
+from flowlens.operators.time_windows import span_of
 from flowlens.plans.report.document import ReportInputs, build_reports
 from flowlens.plans.report.requests import (
     OK,
@@ -26,23 +26,24 @@ def backfill_reports(tables: Tables, requests: DataFrame, folder: str) -> DataFr
     The outbox is the record of what is done. It is written last, from the saved files, so a run
     that was stopped anywhere can simply be started again.
     """
-    checked = check_report_requests(requests)
-    _set_aside_invalid(checked, f"{folder}/rejected_report_requests")
-    accepted = accepted_report_requests(checked)
+    accepted = valid_report_requests(requests, folder)
     outbox = Outbox(tables.spark, f"{folder}/outbox", origin="report_request")
     pending = checkpoint(outbox.not_yet_queued(accepted, "request_id"))
 
-    start, end = pending.agg(F.min("start_epoch"), F.max("end_epoch")).first()
-    any_pending = start is not None
-    if any_pending:
-        inputs = ReportInputs.read(tables, TimeWindow(start, end))
-        write_request_reports(build_reports(inputs, pending), f"{folder}/reports")
+    inputs = ReportInputs.read(tables, span_of(pending))
+    write_request_reports(build_reports(inputs, pending), f"{folder}/reports")
     saved = read_request_reports(tables.spark, f"{folder}/reports")
-    if any_pending:
-        outbox.append(pending.join(saved, "request_id"), content="report", origin_id="request_id")
+    outbox.append(pending.join(saved, "request_id"), content="report", origin_id="request_id")
     return accepted.join(saved, "request_id").select("request_id", "ticket", "report")
 
 
+def valid_report_requests(requests: DataFrame, folder: str) -> DataFrame:
+    """The requests that can be answered. The others go to ``rejected_report_requests/``."""
+    checked = check_report_requests(requests)
+    _set_aside_invalid(checked, f"{folder}/rejected_report_requests")
+    return accepted_report_requests(checked)
+
+
 def _set_aside_invalid(checked: DataFrame, folder: str) -> None:
     append_new_rows(checked.where(F.col("status") != OK), folder)
 
@@ -66,8 +67,8 @@ def failure_breakdown_requests(
     Invalid requests go to ``rejected_breakdown_requests/`` with the reason.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "breakdowns")
-    checked = check_breakdown_requests(tables.read("breakdown_requests"))
-    _set_aside_invalid(checked, f"{folder}/rejected_breakdown_requests")
-    return answer_breakdown_requests(
-        checked, tables.flows(), tables.drop_reasons(), tables.regions()
-    )
+    checked = checkpoint(check_breakdown_requests(tables.read("breakdown_requests")))
+    _set_aside_invalid(checked.drop("listed_ids"), f"{folder}/rejected_breakdown_requests")
+    accepted = checked.where(F.col("status") == OK)
+    flows = tables.flows(span_of(accepted))
+    return answer_breakdown_requests(accepted, flows, tables.drop_reasons(), tables.regions())

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.arguments import TimeWindow
 from flowlens.functions.flows import sums_of
 from flowlens.functions.times import DAY, MICROS_PER_SECOND, QUARTER_HOUR, floor_time, time_slot
 from flowlens.operators.joins import broadcast_if_small, fits_broadcast
@@ -18,11 +19,22 @@ from flowlens.session import checkpoint
 
 WINDOW_KEY = ["start_epoch", "end_epoch"]
 
+# About 290,000 years, just short of where timestamps overflow.
+_LAST_EPOCH = 9_200_000_000_000
+
 # The order of events within one second. A window holds the rows exactly on its last second, but
 # not those a fraction later.
 _WINDOW_OPENS, _ON_THE_SECOND, _WINDOW_CLOSES, _PAST_THE_SECOND = range(4)
 
 
+def span_of(windows: DataFrame) -> TimeWindow:
+    """The least window that holds all others, cut to the range of timestamps."""
+    start, end = windows.agg(F.min("start_epoch"), F.max("end_epoch")).first()
+    if start is None:
+        return TimeWindow(0, -1)
+    return TimeWindow(*(max(-_LAST_EPOCH, min(epoch, _LAST_EPOCH)) for epoch in (start, end)))
+
+
 def join_windows(summaries: DataFrame, windows: DataFrame, time: str) -> DataFrame:
     """Pair summary rows with every window that holds their time, by joining on the day.
 
@@ -87,8 +99,8 @@ def sum_own_key_per_window(
     """Sum the amounts over each window's own key, pooling the windows that share a ``by`` value.
 
     A window's sum is the key's running total where it closes, less that where it opens. The work
-    is thus two lookups per window, however long it is and however many ask for the same key. A
-    key's timeline has one row per moment, so the clock bounds it and not the key's traffic.
+    is thus two lookups per window, however long it is and however many ask for the same key. Totals
+    run within a day, over one row per moment, and are raised by the sum of the key's earlier days.
     """
     moment = [*keys, "_second", "_phase"]
     forward = (F.col("start_epoch") <= F.col("end_epoch")).cast("int")
@@ -106,27 +118,40 @@ def sum_own_key_per_window(
         *amounts,
     )
     readings = edges.select(*moment, *(F.lit(0).alias(name) for name in amounts))
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy("_second", "_phase")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals_at_edges = (
-        events.unionByName(readings)
-        .groupBy(*moment)
-        .agg(*sums_of(*amounts))
-        .select(*moment, *(F.sum(name).over(so_far).alias(name) for name in amounts))
-        .where(F.col("_phase").isin(_WINDOW_OPENS, _WINDOW_CLOSES))
-    )
+    timeline = events.unionByName(readings).groupBy(*moment).agg(*sums_of(*amounts))
     # Both sides grow with the windows, by more than Spark's estimate allows for.
     return (
         edges.hint("merge")
-        .join(totals_at_edges, moment)
+        .join(_totals_at_edges(timeline, keys, amounts), moment)
         .groupBy(by)
         .agg(*(F.sum(F.col("_sign") * F.col(name)).alias(name) for name in amounts))
     )
 
 
+def _totals_at_edges(timeline: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Each key's running totals at the moments where a window opens or closes."""
+    key_day = [*keys, "_day"]
+    in_day = Window.partitionBy(*key_day).orderBy("_second", "_phase")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_edge = F.col("_phase").isin(_WINDOW_OPENS, _WINDOW_CLOSES)
+    daily = checkpoint(
+        timeline.withColumn("_day", F.expr(f"_second div {DAY}"))
+        .withColumns(
+            {name: F.sum(name).over(so_far) for name in amounts}
+            | {"_ends_day": F.lead("_phase").over(in_day).isNull()}
+        )
+        .where(is_edge | F.col("_ends_day"))
+    )
+
+    def carried(name: str) -> Column:
+        days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(name).over(days), F.lit(0)).alias(f"_earlier_{name}")
+
+    offsets = daily.where("_ends_day").select(*key_day, *map(carried, amounts))
+    totals = [(F.col(f"_earlier_{name}") + F.col(name)).alias(name) for name in amounts]
+    return daily.where(is_edge).join(offsets, key_day).select(*keys, "_second", "_phase", *totals)
+
+
 def _within_reach(rows: DataFrame, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Skip the rows before a key's first window or after its last, if that needs no shuffle."""
     reach = windows.groupBy(*keys).agg(

@@ -1,58 +1,95 @@
 """Daily breakdowns by users' own rules.
 
-Rules are configuration: they become expressions of the plan, just as the standard ones do, and
-flow rows are never paired with them. A long list is taken a page at a time, which keeps each
-aggregate small enough for Spark to compile.
+Rules stay a table, so the plan is the same for any number of them. Each has an anchor: its exact
+reason, or the first characters of a text that it looks for. Every distinct kind of failure lists
+the anchors that it holds, an equality join on those finds the candidates, and all tests are then
+made.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.flows import is_failed, sums_of
+from flowlens.functions.flows import is_failed, share_percentage, sums_of
 from flowlens.functions.times import flow_date
-from flowlens.operators.metrics import MetricRule, stack_metrics, sum_metrics, weigh_flows
-from flowlens.session import checkpoint, small_frame
+from flowlens.operators.lookups import join_drop_reasons, join_regions
+from flowlens.session import checkpoint
 from flowlens.sources.tables import Tables
 
-_RULES_PER_PAGE = 32
-_COUNTS_SCHEMA = "rule_id BIGINT, flow_date DATE, flows_count BIGINT, percentage DOUBLE"
+_ANCHOR_LENGTH = 3
+# The anchor of the rules that have no other. Every failure holds it.
+_ANY = "any"
+_SEARCHED = {"category": "category_text", "modules": "modules_text"}
 
 
 def break_down_by_rules(
     rules: DataFrame, flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame
 ) -> DataFrame:
     """For each rule and day with flows: the flows that meet it, and their share of the day."""
-    failed_modules = F.when(is_failed(), F.col("modules")).alias("modules")
-    daily = checkpoint(
-        flows.groupBy(flow_date(), "error", "drop_reason", "region_code", failed_modules).agg(
-            *sums_of("flows")
-        )
+    daily = checkpoint(_daily_failures(flows, drop_reasons, regions))
+    counts = (
+        daily.join(_matching_rules(daily.select("failure").dropna().distinct(), rules), "failure")
+        .groupBy("rule_id", "flow_date")
+        .agg(F.sum("flows").alias("flows_count"))
+    )
+    totals = daily.groupBy("flow_date").agg(F.sum("flows").alias("joined_flows"))
+    calendar = totals.agg(F.collect_list(F.struct("flow_date", "joined_flows"))).scalar()
+    share = share_percentage("flows_count", "joined_flows").alias("percentage")
+    return (
+        rules.withColumn("days", calendar)
+        .select("rule_id", "rule_set", "metric", F.inline("days"))
+        .join(counts, ["rule_id", "flow_date"], "left")
+        .fillna(0, ["flows_count"])
+        .select("rule_id", "flow_date", "rule_set", "metric", "flows_count", share)
     )
 
-    def count(page: list[MetricRule]) -> DataFrame:
-        sums = sum_metrics(weigh_flows(daily, drop_reasons, regions, page), "flow_date", rules=page)
-        return stack_metrics(sums, "flow_date", rules=page).select(
-            F.col("metric_order").alias("rule_id"), "flow_date", "flows_count", "percentage"
-        )
 
-    no_counts = small_frame(flows.sparkSession, _COUNTS_SCHEMA)
-    counts = reduce(DataFrame.unionByName, map(count, _rule_pages(rules)), no_counts)
-    return counts.join(rules, "rule_id").select(
-        "rule_id", "flow_date", "rule_set", "metric", "flows_count", "percentage"
+def _daily_failures(flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame) -> DataFrame:
+    """The joined flows per day and kind of ``failure``, which is null for those that passed."""
+    failed_modules = F.when(is_failed(), F.col("modules")).alias("modules")
+    keys = flow_date(), "error", "drop_reason", "region_code", failed_modules
+    sums = flows.groupBy(*keys).agg(*sums_of("flows"))
+    failure = F.when(is_failed(), F.struct("drop_reason", *_SEARCHED)).alias("failure")
+    joined = join_regions(join_drop_reasons(sums, drop_reasons), regions)
+    return joined.groupBy("flow_date", failure).agg(*sums_of("flows"))
+
+
+def _matching_rules(failures: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``failure`` with the ``rule_id`` of every rule that it meets."""
+    reason = F.col("reason_equals")
+    passes = reason.isNull() | (reason == F.col("failure.drop_reason"))
+    for column, text in _SEARCHED.items():
+        passes &= F.col(text).isNull() | F.lower(f"failure.{column}").contains(F.lower(text))
+    return (
+        failures.withColumn("anchor", F.explode(_held_anchors()))
+        .join(rules.withColumn("anchor", _rule_anchor()), "anchor")
+        .where(passes)
+        .select("failure", "rule_id")
     )
 
 
-def _rule_pages(rules: DataFrame) -> Iterator[list[MetricRule]]:
-    rows = rules.select("rule_id", "metric", "category_text", "reason_equals", "modules_text")
-    remaining = (MetricRule(*row) for row in rows.toLocalIterator())
-    while page := list(islice(remaining, _RULES_PER_PAGE)):
-        yield page
+def _rule_anchor() -> Column:
+    beginnings = (_anchor(column, F.get(_snippets(text), 0)) for column, text in _SEARCHED.items())
+    return F.coalesce(_anchor("reason", F.col("reason_equals")), *beginnings, F.lit(_ANY))
+
+
+def _held_anchors() -> Column:
+    def within(column: str) -> Column:
+        anchors = F.transform(_snippets(f"failure.{column}"), lambda part: _anchor(column, part))
+        return F.coalesce(F.array_distinct(anchors), F.array())
+
+    whole = F.array(F.lit(_ANY), _anchor("reason", F.col("failure.drop_reason")))
+    return F.concat(whole, *map(within, _SEARCHED))
+
+
+def _anchor(kind: str, text: Column) -> Column:
+    return F.concat(F.lit(f"{kind}:"), text)
+
+
+def _snippets(column: str) -> Column:
+    """Every run of the anchors' length in a lower-cased text."""
+    return F.regexp_extract_all(F.lower(column), F.lit(f"(?s)(?=(.{{{_ANCHOR_LENGTH}}}))."))
 
 
 def custom_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

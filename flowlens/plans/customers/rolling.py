@@ -7,33 +7,24 @@ from pyspark.sql import functions as F
 
 from flowlens.arguments import require_positive
 from flowlens.functions.flows import failure_percentage, flow_sums
-from flowlens.functions.times import HOUR, MICROS_PER_SECOND, add_seconds, is_off_bucket
-from flowlens.operators.ranking import running_totals
+from flowlens.functions.times import HOUR, MICROS_PER_SECOND
 from flowlens.operators.trailing import with_trailing
 from flowlens.sources.tables import Tables
 
 ROLLING_HOURS = 24
 
 _SUMS = ["total_flows", "failed_flows"]
-_MAX_OFF_BUCKET_ROWS = 100_000
 
 
 def roll_failure_rate(flows: DataFrame, hours: int = ROLLING_HOURS) -> DataFrame:
     """At each of a customer's buckets, its totals over the hours up to it, both ends included.
 
-    While times keep to the quarter hour, a customer has few buckets a day and a window function
-    will do. If many do not, one customer may have any number, and they are summed range by range.
+    Rows are summed per bucket first, and a customer's history is cut into stretches for separate
+    tasks. Spark sums a sliding frame anew for every row, so two growing frames are subtracted.
     """
     require_positive(hours=hours)
     buckets = flows.groupBy("customer_id", "bucket_ts").agg(*flow_sums())
-    crowded = flows.where(is_off_bucket()).count() > _MAX_OFF_BUCKET_ROWS
-    roll = _roll_by_ranges if crowded else _roll_by_window
-    return roll(buckets, hours * HOUR).withColumn("percentage", failure_percentage())
-
-
-def _roll_by_window(buckets: DataFrame, seconds: int) -> DataFrame:
-    """A sliding frame is summed anew for every row, so take the difference of two growing ones."""
-    span = seconds * MICROS_PER_SECOND
+    time, span = F.unix_micros("bucket_ts"), hours * HOUR * MICROS_PER_SECOND
 
     def trailing_sums(window: WindowSpec) -> dict[str, Column]:
         until_now = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -43,24 +34,8 @@ def _roll_by_window(buckets: DataFrame, seconds: int) -> DataFrame:
             for name in _SUMS
         }
 
-    return with_trailing(buckets, ["customer_id"], F.unix_micros("bucket_ts"), span, trailing_sums)
-
-
-def _roll_by_ranges(buckets: DataFrame, seconds: int) -> DataFrame:
-    """A running total that each bucket enters at its time, and leaves once the span has passed."""
-    entering = buckets.withColumn("leaves", F.lit(False))
-    leaving = buckets.withColumns(
-        {"bucket_ts": add_seconds("bucket_ts", seconds), "leaves": F.lit(True)}
-        | {name: -F.col(name) for name in _SUMS}
-    )
-    totals = running_totals(
-        entering.unionByName(leaving),
-        ["bucket_ts", "leaves"],
-        {f"rolling_{name}": F.col(name) for name in _SUMS},
-        group=["customer_id"],
-    )
-    rolled = [F.col(f"rolling_{name}").alias(name) for name in _SUMS]
-    return totals.where(~F.col("leaves")).select("customer_id", "bucket_ts", *rolled)
+    rolled = with_trailing(buckets, ["customer_id"], time, span, trailing_sums)
+    return rolled.withColumn("percentage", failure_percentage())
 
 
 def rolling_failure_rate(

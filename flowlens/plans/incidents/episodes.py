@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.flows import flow_sums, is_failed, is_mostly_failing, sums_of
 from flowlens.functions.times import QUARTER_HOUR, slot_start, time_slot
+from flowlens.operators.joins import broadcast_if_small
 from flowlens.operators.ranking import best_by
 from flowlens.operators.runs import label_runs
 from flowlens.session import checkpoint
@@ -28,9 +29,7 @@ def find_episodes(flows: DataFrame, min_buckets: int = MIN_BUCKETS) -> DataFrame
     )
     main_reasons = (
         rows.where(is_failed() & F.col("drop_reason").isNotNull())
-        .groupBy(*customer_quarter, "drop_reason")
-        .agg(*sums_of("flows"))
-        .join(quarters, customer_quarter)
+        .join(broadcast_if_small(quarters.select("quarter", *episode)), customer_quarter)
         .groupBy(*episode, "drop_reason")
         .agg(*sums_of("flows"))
         .groupBy(*episode)

@@ -1,18 +1,13 @@
 """Regions whose hourly failure rates move together.
 
-Joining the regions of each hour with each other would shuffle a row per pair and hour. Instead the
-regions are dealt into small tiles, and each task correlates two tiles as matrices and emits only
-the pairs that qualify. A task holds two tiles' hourly rates, however many regions there are.
+Flows are first summed to one rate per region and hour. The hours are spread over the tasks, and
+each task folds its hours' pairs into running moments, so only one row per pair and task is
+shuffled.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.flows import flow_sums
@@ -22,16 +17,10 @@ from flowlens.sources.tables import Tables
 
 MIN_SHARED_HOURS = 24
 MIN_CORRELATION = 0.2
-REGIONS_PER_TILE = 128
-
-_SCHEMA = "region_a STRING, region_b STRING, shared_hours BIGINT, correlation DOUBLE"
 
 
 def correlate_regions(
-    flows: DataFrame,
-    min_hours: int = MIN_SHARED_HOURS,
-    min_correlation: float = MIN_CORRELATION,
-    regions_per_tile: int = REGIONS_PER_TILE,
+    flows: DataFrame, min_hours: int = MIN_SHARED_HOURS, min_correlation: float = MIN_CORRELATION
 ) -> DataFrame:
     """The pairs of regions whose rates correlate over the hours in which both had traffic."""
     rates = checkpoint(
@@ -39,52 +28,26 @@ def correlate_regions(
         .groupBy("region_code", time_slot("bucket_ts", HOUR).alias("hour"))
         .agg(*flow_sums())
         .where(F.col("total_flows") > 0)
-        .withColumn("rated_hours", F.count("*").over(Window.partitionBy("region_code")))
-        .where(F.col("rated_hours") >= min_hours)
         .select("region_code", "hour", (F.col("failed_flows") / F.col("total_flows")).alias("rate"))
     )
-    regions = rates.select("region_code").distinct().count()
-    tiles = max(1, math.ceil(regions / regions_per_tile))
+    eligible = rates.groupBy("region_code").count().where(F.col("count") >= min_hours)
+    tasks = flows.sparkSession.sparkContext.defaultParallelism
+    by_hour = rates.join(eligible, "region_code", "left_semi").repartition(tasks, "hour")
+    first, second = (by_hour.toDF(f"region_{side}", "hour", f"rate_{side}") for side in "ab")
+
+    # Rounding can leave a constant rate a tiny deviation, so its extremes are compared instead.
+    both_vary = (F.min("rate_a") < F.max("rate_a")) & (F.min("rate_b") < F.max("rate_b"))
+    spread = F.stddev_samp("rate_a") * F.stddev_samp("rate_b")
+    pearson = F.when(both_vary, F.try_divide(F.covar_samp("rate_a", "rate_b"), spread))
     return (
-        rates.withColumn("tile", F.pmod(F.xxhash64("region_code"), F.lit(tiles)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .groupBy(F.least("tile", "partner"), F.greatest("tile", "partner"))
-        .applyInPandas(_tile_correlator(min_hours, min_correlation), _SCHEMA)
+        first.join(second, "hour")
+        .where(F.col("region_a") < F.col("region_b"))
+        .groupBy("region_a", "region_b")
+        .agg(F.count("*").alias("shared_hours"), pearson.alias("correlation"))
+        .where((F.col("shared_hours") >= min_hours) & (F.col("correlation") >= min_correlation))
     )
 
 
-def _tile_correlator(
-    min_hours: int, min_correlation: float
-) -> Callable[[tuple[int, int], pd.DataFrame], pd.DataFrame]:
-    """The task's function. As a closure it is sent whole, so workers need not have this package."""
-
-    def centred(rates: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        """Deviations from each column's mean over its shared hours; all zero if it is constant."""
-        above_least = np.where(shared, rates - np.where(shared, rates, np.inf).min(axis=0), 0)
-        return np.where(shared, above_least - above_least.sum(axis=0) / shared.sum(axis=0), 0)
-
-    def correlate(tiles: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
-        names, columns = np.unique(rows.region_code, return_inverse=True)
-        matrix = rows.assign(column=columns).pivot(index="hour", columns="column", values="rate")
-        left, right = (np.unique(columns[rows.tile == tile]) for tile in tiles)
-        others = matrix[right].to_numpy()
-        pairs = []
-        for column in left:
-            own = matrix[[column]].to_numpy()
-            shared = ~np.isnan(own) & ~np.isnan(others)
-            with np.errstate(invalid="ignore"):
-                x, y = centred(own, shared), centred(others, shared)
-                pearson = (x * y).sum(axis=0) / np.sqrt((x * x).sum(axis=0) * (y * y).sum(axis=0))
-            hours = shared.sum(axis=0)
-            for index in np.flatnonzero((hours >= min_hours) & (pearson >= min_correlation)):
-                if tiles[0] != tiles[1] or column < right[index]:
-                    regions = sorted(names[[column, right[index]]])
-                    pairs.append((*regions, hours[index], pearson[index]))
-        return pd.DataFrame(pairs, columns=["region_a", "region_b", "shared_hours", "correlation"])
-
-    return correlate
-
-
 def co_failing_regions(
     spark: SparkSession,
     data_dir: str,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.arguments import EVERYONE
+from flowlens.functions.flows import sums_of
 from flowlens.functions.parsing import to_epoch, to_integer
 from flowlens.functions.text import is_filled
 from flowlens.functions.times import is_zone_name, local_time_text
@@ -57,45 +58,40 @@ def describe_report_requests(requests: DataFrame) -> DataFrame:
 
 
 def check_breakdown_requests(requests: DataFrame) -> DataFrame:
-    """Add ``status``: missing_epoch, bad_customer_list or ok."""
-    garbled = F.exists(listed_customer_ids(), lambda customer_id: customer_id.isNull())
+    """Add the distinct ``listed_ids``, and ``status``: missing_epoch, bad_customer_list or ok."""
+    entries = F.split("customer_ids", ",")
+    ids = F.array_distinct(F.transform(entries, lambda entry: to_integer(F.trim(entry))))
     status = (
         F.when(F.col("start_epoch").isNull() | F.col("end_epoch").isNull(), "missing_epoch")
-        .when(garbled, "bad_customer_list")
+        .when(F.exists("listed_ids", lambda entry: entry.isNull()), "bad_customer_list")
         .otherwise(OK)
     )
-    return requests.withColumn("status", status)
-
-
-def listed_customer_ids() -> Column:
-    """The distinct ids in a request's ``customer_ids``, with null for an entry that is no id."""
-    entries = F.split("customer_ids", ",")
-    return F.array_distinct(F.transform(entries, lambda entry: to_integer(F.trim(entry))))
+    return requests.withColumn("listed_ids", ids).withColumn("status", status)
 
 
 def answer_breakdown_requests(
-    checked: DataFrame, flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame
+    accepted: DataFrame, flows: DataFrame, drop_reasons: DataFrame, regions: DataFrame
 ) -> DataFrame:
-    """The standard metrics for each request that is ok, pooled over its window and customers.
+    """The standard metrics for checked requests that are ok, pooled over window and customers.
 
-    "Everyone" has a timeline of its own beside those of the customers, so a request for everyone
+    "Everyone" has a timeline of its own, made from the customers' sums, so a request for everyone
     is as cheap as a request for one.
     """
     everyone = F.coalesce(F.col("customer_ids") == EVERYONE, F.lit(True))
-    members = checked.where(F.col("status") == OK).select(
+    members = accepted.select(
         "request_id",
         *WINDOW_KEY,
         everyone.alias("everyone"),
-        F.explode(F.when(everyone, F.lit([0])).otherwise(listed_customer_ids())).alias("member"),
-    )
-    own_timeline, common_timeline = (F.lit(False), "customer_id"), (
-        F.lit(True),
-        F.lit(0).cast("long"),
+        F.explode(F.when(everyone, F.lit([0])).otherwise(F.col("listed_ids"))).alias("member"),
     )
-    rows = weigh_flows(flows, drop_reasons, regions).select(
-        F.stack(F.lit(2), *own_timeline, *common_timeline).alias("everyone", "member"),
-        "bucket_ts",
-        *metric_columns(),
+    own_timeline = F.lit(False), F.col("customer_id")
+    common_timeline = F.lit(True), F.lit(0).cast("long")
+    timelines = F.stack(F.lit(2), *own_timeline, *common_timeline).alias("everyone", "member")
+    rows = (
+        weigh_flows(flows, drop_reasons, regions)
+        .groupBy("customer_id", "bucket_ts")
+        .agg(*sums_of(*metric_columns()))
+        .select(timelines, "bucket_ts", *metric_columns())
     )
     sums = sum_own_key_per_window(
         rows, members, ["everyone", "member"], metric_columns(), by="request_id"

@@ -7,12 +7,10 @@ from random import Random
 
 import pytest
 
-from flowlens import Tables
 from flowlens.plans.causes import custom_rules, fix_list
 from flowlens.plans.causes.blame import failure_blame_factors
 from flowlens.plans.causes.fix_list import failure_fix_list, pick_fixes
 from flowlens.plans.causes.patterns import mine_patterns
-from flowlens.plans.customers import rolling
 from flowlens.plans.customers.shifts import attribute_rate_shift
 from flowlens.plans.incidents.clusters import cluster_incidents, incident_clusters
 from flowlens.plans.incidents.root_causes import search_root_causes, spike_root_cause_search
@@ -26,7 +24,7 @@ from tests.support import (
     frame,
     read_flows,
     rows_of,
-    settings,
+    write_tables,
 )
 
 
@@ -131,11 +129,6 @@ def test_a_long_chain_of_hand_overs_is_one_incident(spark):
     assert {row[-1] for row in result} == {120}
 
 
-def test_correlations_do_not_depend_on_the_tiling(spark, sample_dir):
-    result = correlate_regions(Tables(spark, sample_dir).flows(), regions_per_tile=7)
-    assert_matches_sql(result, sample_dir, "co_failing_regions")
-
-
 def test_a_rate_that_is_constant_over_the_shared_hours_has_no_correlation(spark):
     def hour_rows(region, hour, failed):
         return [
@@ -168,17 +161,13 @@ def test_a_rare_row_with_thousands_of_modules_adds_no_patterns(spark):
     ]
 
 
-def test_rules_beyond_one_page_are_all_applied(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(custom_rules, "_RULES_PER_PAGE", 3)
-    result = custom_rules.custom_rule_breakdown(spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, "custom_rule_breakdown")
-
-
-def test_rolling_sums_are_the_same_when_made_range_by_range(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(rolling, "_MAX_OFF_BUCKET_ROWS", 0)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = rolling.rolling_failure_rate(spark, awkward_dir)
-        assert_matches_sql(result, awkward_dir, "rolling_failure_rate")
+def test_rules_with_texts_of_every_length_are_all_applied(spark, awkward_rows, tmp_path):
+    categories, modules = [None, "", "e", "ET", "etp", "P ISSUES"], [None, "", "l", "LSD", "tlsd"]
+    tests = product(categories, [None, ""], modules)
+    rules = [(number, "all", "m", *texts) for number, texts in enumerate(tests)]
+    data_dir = write_tables(tmp_path, awkward_rows | {"metric_rules": rules})
+    result = custom_rules.custom_rule_breakdown(spark, data_dir)
+    assert_matches_sql(result, data_dir, "custom_rule_breakdown")
 
 
 def test_customers_effects_add_up_to_the_change_in_the_overall_rate(spark):

@@ -6,9 +6,11 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from flowlens import Tables
 from flowlens.catalog import find_queries
 from flowlens.operators import joins
-from tests.support import assert_matches_sql, settings
+from flowlens.plans.causes.custom_rules import break_down_by_rules
+from tests.support import assert_matches_sql, frame, settings
 
 QUERIES = find_queries()
 MAIN_QUERIES = [name for name, query in QUERIES.items() if ".steps." not in query.__module__]
@@ -17,17 +19,19 @@ MAIN_QUERIES = [name for name, query in QUERIES.items() if ".steps." not in quer
 # costs less than keeping what the first one saw.
 TWO_PASSES = {
     "approx_heavy_failures",
+    "daily_summary_upsert",
     "failure_episodes",
     "failure_probability_model",
     "flow_correction_merge",
-    "flow_store_by_day",
+    "flow_history_compaction",
     "incident_clusters",
     "regional_outages",
-    "rolling_failure_rate",
     "sampled_flow_totals",
     "spike_root_cause_search",
     "unknown_cause_classifier",
 }
+# These run two such jobs in a row: a load and a reload, or a merge and a comparison.
+FOUR_PASSES = {"corrected_report_reissue", "flow_store_by_day"}
 
 
 def plan_of(rows):
@@ -65,12 +69,19 @@ def test_plans_have_no_step_that_cannot_scale(plans_of, name):
     plans = plans_of(name)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plans)
     assert not re.search(r"Window \[.*\n(.*Sort \[.*\n)?.*Exchange SinglePartition", plans)
-    assert bool(re.search("EvalPython|InPandas|InArrow", plans)) == (name == "co_failing_regions")
-    assert len(flow_scans(plans)) <= (2 if name in TWO_PASSES else 1)
+    assert not re.search("EvalPython|InPandas|InArrow", plans)
+    assert len(flow_scans(plans)) <= (4 if name in FOUR_PASSES else 2 if name in TWO_PASSES else 1)
 
 
 @pytest.mark.parametrize(
-    "name", ["top_customers", "failure_breakdown", "drop_report", "drop_report_batch"]
+    "name",
+    [
+        "top_customers",
+        "failure_breakdown",
+        "drop_report",
+        "drop_report_batch",
+        "failure_breakdown_requests",
+    ],
 )
 def test_reports_scan_the_flows_once_with_their_window_pushed_down(plans_of, name):
     (scan,) = flow_scans(plans_of(name))
@@ -84,6 +95,26 @@ def test_the_ranking_reads_four_columns_and_never_sorts_all_customers(plans_of):
     assert "TakeOrderedAndProject" in plans and "rangepartitioning" not in plans
 
 
+def test_requests_sum_flows_before_copying_them_and_run_totals_by_day(plans_of):
+    plans = plans_of("failure_breakdown_requests")
+    assert re.search(r"Generate stack\(2, false, customer_id.*\n.*HashAggregate", plans)
+    running_totals = re.findall(r"windowspecdefinition\(([^)]*_second)", plans)
+    assert running_totals and all("_day" in columns for columns in running_totals)
+
+
+def test_the_plan_is_the_same_for_few_and_for_thousands_of_rules(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+
+    def steps(count):
+        rules = [(number, "set", "m", f"text {number}", None, None) for number in range(count)]
+        inputs = tables.flows(), tables.drop_reasons(), tables.regions()
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plan = plan_of(break_down_by_rules(frame(spark, "metric_rules", rules), *inputs))
+        return re.findall(r"[+:]- (\w+)", plan)
+
+    assert steps(16) == steps(5_000)
+
+
 def test_a_customer_list_reaches_the_scan(plans_of):
     (scan,) = flow_scans(plans_of("failure_breakdown", customers="3,7"))
     assert "In(customer_id, [3,7])" in scan
