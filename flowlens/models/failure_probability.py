@@ -15,15 +15,19 @@ from flowlens.sources.tables import Tables
 _LEAST_CHANCE = 1e-4
 
 
+def fit_failure_model(flows: DataFrame, cutoff: int) -> NaiveBayes:
+    """Tune and fit the model of failing and passing on the connections before the cutoff."""
+    outcomes = {"failed": flows_if(is_failed()), "passed": flows_if(~is_failed())}
+    return NaiveBayes.fit(flows.where(has_traffic()), outcomes, cutoff)
+
+
 def predict_failures(flows: DataFrame, cutoff: int) -> DataFrame:
     """Per customer, region and module list from the cutoff on: flows, failures and ``probability``.
 
     The probability is learnt from the connections before the cutoff alone.
     """
     rows, is_past = flows.where(has_traffic()), F.col("bucket_ts") < instant(cutoff)
-    model = NaiveBayes.fit(
-        rows.where(is_past), {"failed": flows_if(is_failed()), "passed": flows_if(~is_failed())}
-    )
+    model = fit_failure_model(flows, cutoff)
     later = rows.where(~is_past).groupBy(*FEATURES).agg(*flow_sums())
     chance = F.least(F.greatest("chances.failed", F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
     return model.predict(later).select(*later.columns, chance.alias("probability"))

@@ -6,41 +6,66 @@ table with one row per feature value: fitting is a single aggregate, and predict
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions import ColumnOrName
 from flowlens.functions.flows import module_names, sums_of
+from flowlens.functions.times import DAY, instant
 from flowlens.operators.joins import broadcast_if_small
 from flowlens.operators.subjects import aggregate_by_subject
 from flowlens.session import checkpoint
 
 FEATURES = ["customer_id", "region_code", "modules"]
 
-# Each value's class shares are pulled towards the overall ones as if by this many average rows, so
-# that a value seen once or twice says little.
-PRIOR_ROWS = 10
+# Each value's class shares are pulled towards the overall ones as if by some number of average
+# rows, so that a value seen once or twice says little. These numbers are tried.
+PRIOR_ROW_OPTIONS = tuple(4.0**power for power in range(-1, 6))
+VALIDATION_DAYS = 7
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The classes' overall shares, and per feature value the log of how much it raises each."""
+    """The classes' overall shares, and per feature value the weight that it lent to each."""
 
     priors: Mapping[str, float]
     evidence: DataFrame
+    row_weight: float
+    prior_rows: float = 1.0
 
     @classmethod
-    def fit(cls, rows: DataFrame, classes: Mapping[str, Column]) -> NaiveBayes:
-        """Learn from flow rows, given how much weight each row lends to each named class."""
+    def fit(cls, rows: DataFrame, classes: Mapping[str, Column], cutoff: int) -> NaiveBayes:
+        """Learn from the flow rows before the cutoff, given the weight that each lends each class.
+
+        The smoothing is the option with the least log loss over the last week before the cutoff,
+        under a model of the time before that. Rows from the cutoff on are never read.
+        """
+        validates = F.col("bucket_ts") >= instant(cutoff - VALIDATION_DAYS * DAY)
         weights = [F.sum(weight).alias(name) for name, weight in classes.items()]
+        cases = checkpoint(
+            rows.where(F.col("bucket_ts") < instant(cutoff))
+            .groupBy(*FEATURES, validates.alias("validates"))
+            .agg(F.count("*").alias("rows"), *weights)
+        )
+        trial = cls._count(cases.where("NOT validates"), list(classes))
+        prior_rows = trial._best_prior_rows(cases.where("validates"))
+        return replace(cls._count(cases, list(classes)), prior_rows=prior_rows)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``chances``, a struct of each class's probability. Unseen values have no say."""
+        return self._with_chances(rows, F.lit(self.prior_rows)).select(*rows.columns, "chances")
+
+    @classmethod
+    def _count(cls, cases: DataFrame, classes: Sequence[str]) -> NaiveBayes:
         kinds, subject = {name: name for name in FEATURES}, F.col("subject")
         value = F.when(F.col("kind") == "modules", _module_set(subject)).otherwise(subject)
         counts = checkpoint(
-            aggregate_by_subject(rows, kinds, [F.count("*").alias("rows"), *weights])
+            aggregate_by_subject(cases, kinds, sums_of("rows", *classes))
             .groupBy(F.col("kind").alias("feature"), value.alias("value"))
             .agg(*sums_of("rows", *classes))
         )
@@ -50,33 +75,40 @@ class NaiveBayes:
         # One unit is added to every class, so that none is ever impossible.
         total = sum(overall[name] + 1 for name in classes)
         priors = {name: (overall[name] + 1) / total for name in classes}
-        pull = PRIOR_ROWS * total / max(overall["rows"], 1)
-        seen = sum(F.col(name) for name in classes)
-        lifts = [
-            F.log((F.col(name) + pull * prior) / (seen + pull) / prior).alias(name)
-            for name, prior in priors.items()
-        ]
-        return cls(priors, counts.select("feature", "value", F.struct(*lifts).alias("lift")))
+        evidence = counts.select("feature", "value", F.struct(*classes).alias("seen"))
+        return cls(priors, evidence, total / max(overall["rows"], 1))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``chances``, a struct of each class's probability. Unseen values have no say."""
-        joined = rows
+    def _best_prior_rows(self, cases: DataFrame) -> float:
+        """Ties go to the weakest smoothing."""
+        loss = -sum(F.col(name) * F.log(F.col("chances")[name]) for name in self.priors)
+        scored = self._with_chances(cases, F.explode(F.lit(list(PRIOR_ROW_OPTIONS))))
+        losses = dict(scored.groupBy("prior_rows").agg(F.sum(loss).cast("float")).collect())
+        return min(PRIOR_ROW_OPTIONS, key=lambda option: losses.get(option, 0))
+
+    def _with_chances(self, rows: DataFrame, prior_rows: Column) -> DataFrame:
         for feature in FEATURES:
             value = _module_set(feature) if feature == "modules" else F.col(feature).cast("string")
-            lifts = self.evidence.where(F.col("feature") == feature).select(
-                "value", F.col("lift").alias(f"{feature}_lift")
-            )
-            joined = joined.withColumn("value", value)
-            joined = joined.join(broadcast_if_small(lifts), "value", "left")
+            own = self.evidence.where(F.col("feature") == feature)
+            seen = broadcast_if_small(own.select("value", F.col("seen").alias(f"{feature}_seen")))
+            rows = rows.withColumn("value", value).join(seen, "value", "left")
+        pull = F.col("prior_rows") * self.row_weight
+
+        def lift(seen: Column, name: str) -> Column:
+            all_classes = sum(seen[other] for other in self.priors)
+            smoothed = (seen[name] / self.priors[name] + pull) / (all_classes + pull)
+            return F.coalesce(smoothed, F.lit(1.0))
 
         def odds(name: str) -> Column:
-            lifts = (F.coalesce(F.col(f"{feature}_lift")[name], F.lit(0.0)) for feature in FEATURES)
-            return F.exp(sum(lifts) + math.log(self.priors[name])).alias(name)
+            lifts = (lift(F.col(f"{feature}_seen"), name) for feature in FEATURES)
+            return (reduce(mul, lifts) * self.priors[name]).alias(name)
 
-        scored = joined.withColumn("odds", F.struct(*map(odds, self.priors)))
         all_odds = sum(F.col("odds")[name] for name in self.priors)
         chances = [(F.col("odds")[name] / all_odds).alias(name) for name in self.priors]
-        return scored.select(*rows.columns, F.struct(*chances).alias("chances"))
+        return (
+            rows.withColumn("prior_rows", prior_rows)
+            .withColumn("odds", F.struct(*map(odds, self.priors)))
+            .withColumn("chances", F.struct(*chances))
+        )
 
 
 def _module_set(modules: ColumnOrName) -> Column:

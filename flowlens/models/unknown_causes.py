@@ -23,6 +23,13 @@ def label_failures(flows: DataFrame, drop_reasons: DataFrame) -> DataFrame:
     return flows.where(is_failed()).join(labels, "drop_reason", "left")
 
 
+def fit_cause_model(failures: DataFrame, cutoff: int) -> NaiveBayes:
+    """Tune and fit the model of causes on the ``label_failures`` before the cutoff."""
+    label = F.col("label")
+    causes = {rule.flows_column: (label == rule.order).cast("int") for rule in category_rules()}
+    return NaiveBayes.fit(failures.where(label.isNotNull()), causes, cutoff)
+
+
 def suggest_causes(flows: DataFrame, drop_reasons: DataFrame, cutoff: int) -> DataFrame:
     """The likeliest metric for each customer, module list and region that needs or tests one.
 
@@ -31,11 +38,7 @@ def suggest_causes(flows: DataFrame, drop_reasons: DataFrame, cutoff: int) -> Da
     """
     failures = label_failures(flows, drop_reasons)
     labelled, is_past = F.col("label").isNotNull(), F.col("bucket_ts") < instant(cutoff)
-    rules = category_rules()
-    model = NaiveBayes.fit(
-        failures.where(labelled & is_past),
-        {rule.flows_column: (F.col("label") == rule.order).cast("int") for rule in rules},
-    )
+    rules, model = category_rules(), fit_cause_model(failures, cutoff)
     is_test = labelled & ~is_past
     cases = (
         failures.where(is_test | is_unknown_reason())

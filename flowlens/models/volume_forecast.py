@@ -1,12 +1,15 @@
 """Expected traffic per region and hour, as a baseline for spotting traffic that has gone missing.
 
-The forecast is the region's mean for that hour of the day, times how that weekday compares with its
-average day. Every day of history informs the daily shape, so one odd hour weighs far less than it
-would if last week were simply repeated.
+A forecast is a seasonal mean of the region's past, in which older hours may count for less. Which
+seasons to use, and how fast to forget, is decided by a backtest on the last week before the cutoff.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import product, starmap
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +19,55 @@ from flowlens.operators.lookups import known_regions
 from flowlens.session import checkpoint
 from flowlens.sources.tables import Tables
 
-HORIZON_HOURS = 168
+WEEK_HOURS = 168
+HORIZON_HOURS = WEEK_HOURS
+
+FORMS = ("hour of day", "hour of week", "hour of day times weekday")
+HALF_LIFE_WEEKS = (math.inf, 4.0, 2.0, 1.0)
+
+
+class Method(NamedTuple):
+    """One of the ``FORMS``, and the weeks in which a past hour's weight halves."""
+
+    form: str
+    half_life_weeks: float
+
+    def forecast(self, first_hour: int) -> Column:
+        """The forecast for each row of a timeline."""
+        age = (first_hour - F.col("hour")) / (self.half_life_weeks * WEEK_HOURS)
+        weight = F.when(F.col("is_history"), F.pow(0.5, age))
 
-# Older traffic counts for less: a past hour's weight halves with each of these spans.
-_HALF_LIFE_HOURS = 4 * 168
+        def past_mean(*season: str) -> Column:
+            alike = Window.partitionBy("region_id", *season)
+            weighted = F.sum(weight * F.col("actual_flows")).over(alike)
+            return F.try_divide(weighted, F.sum(weight).over(alike))
+
+        expected = F.coalesce(past_mean("hour_of_day"), past_mean())
+        if self.form == "hour of week":
+            expected = F.coalesce(past_mean("hour_of_day", "weekday"), expected)
+        elif self.form == "hour of day times weekday":
+            expected *= F.coalesce(F.try_divide(past_mean("weekday"), past_mean()), F.lit(1.0))
+        return F.greatest(expected, F.lit(0.0))
+
+
+def hourly_volumes(flows: DataFrame, regions: DataFrame) -> DataFrame:
+    """The ``actual_flows`` of each known region in each ``hour`` in which it has rows."""
+    return checkpoint(
+        flows.groupBy("region_code", time_slot("bucket_ts", HOUR).alias("hour"))
+        .agg(F.sum("flows").alias("actual_flows"))
+        .join(known_regions(regions), "region_code")
+        .select("region_id", "hour", "actual_flows")
+    )
+
+
+def choose_method(volumes: DataFrame, first_hour: int) -> Method:
+    """The method with the least squared error in the week before that hour; ties to the first."""
+    methods, start = list(starmap(Method, product(FORMS, HALF_LIFE_WEEKS))), first_hour - WEEK_HOURS
+    misses = [(method.forecast(start) - F.col("actual_flows")) ** 2 for method in methods]
+    backtest = _timeline(volumes, start, first_hour - 1).withColumn("misses", F.array(*misses))
+    sums = [F.sum(F.col("misses")[at]).cast("float") for at in range(len(methods))]
+    errors = backtest.where(F.col("hour") >= start).agg(*sums).first()
+    return methods[min(range(len(methods)), key=lambda at: errors[at] or 0)]
 
 
 def forecast_volume(
@@ -30,38 +78,22 @@ def forecast_volume(
     first_hour, past_the_hour = divmod(cutoff, HOUR)
     if past_the_hour:
         raise ArgumentError(f"a forecast must start on the hour, got {cutoff}")
-    hour = F.col("hour")
-    weight = F.when(F.col("is_history"), F.pow(0.5, (first_hour - hour) / _HALF_LIFE_HOURS))
-
-    def past_mean(*season: Column) -> Column:
-        alike = Window.partitionBy("region_id", *season)
-        weighted = F.sum(weight * F.col("actual_flows")).over(alike)
-        return F.try_divide(weighted, F.sum(weight).over(alike))
-
-    hour_mean = F.coalesce(past_mean(F.pmod(hour, 24)), past_mean())
-    weekday_mean = past_mean(F.pmod(_day(), 7))
-    weekday_factor = F.coalesce(F.try_divide(weekday_mean, past_mean()), F.lit(1.0))
+    volumes = hourly_volumes(flows, regions)
     return (
-        _timeline(flows, regions, first_hour, first_hour + hours - 1)
-        .withColumn("forecast_flows", F.greatest(hour_mean * weekday_factor, F.lit(0.0)))
-        .where(hour >= first_hour)
-        .withColumn("hour_ts", slot_start(hour, HOUR))
+        _timeline(volumes, first_hour, first_hour + hours - 1)
+        .withColumn("forecast_flows", choose_method(volumes, first_hour).forecast(first_hour))
+        .where(F.col("hour") >= first_hour)
+        .withColumn("hour_ts", slot_start("hour", HOUR))
         .select("region_id", "hour_ts", "actual_flows", "forecast_flows")
     )
 
 
-def _timeline(flows: DataFrame, regions: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
+def _timeline(volumes: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
     """Each region's flows in every hour from its first row to the end of the forecast.
 
     Only hours marked ``is_history`` are learnt from: those before the forecast, on days when any
     region reported. A day without a single row is a gap in the feed and not a day without traffic.
     """
-    volumes = checkpoint(
-        flows.groupBy("region_code", time_slot("bucket_ts", HOUR).alias("hour"))
-        .agg(F.sum("flows").alias("actual_flows"))
-        .join(known_regions(regions), "region_code")
-        .select("region_id", "hour", "actual_flows")
-    )
     is_past = F.col("hour") < first_hour
     past = volumes.where(is_past)
     reported_days = past.groupBy(_day().alias("day")).agg(F.lit(True).alias("reported"))
@@ -73,6 +105,7 @@ def _timeline(flows: DataFrame, regions: DataFrame, first_hour: int, last_hour:
         .fillna(0, ["actual_flows"])
         .join(reported_days, _day() == F.col("day"), "left")
         .withColumn("is_history", is_past & F.col("reported"))
+        .withColumns({"hour_of_day": F.pmod("hour", 24), "weekday": F.pmod(_day(), 7)})
     )
 
 

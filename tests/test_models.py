@@ -8,11 +8,25 @@ from flowlens import Tables
 from flowlens.arguments import DEFAULT_CUTOFF, ArgumentError
 from flowlens.catalog import expected_sql
 from flowlens.functions.times import instant
-from flowlens.models.failure_probability import failure_probability_model, predict_failures
+from flowlens.models.failure_probability import (
+    failure_probability_model,
+    fit_failure_model,
+    predict_failures,
+)
 from flowlens.models.failure_profiles import SHARES, customer_failure_profiles
 from flowlens.models.reason_families import drop_reason_category_suggestions, suggest_categories
-from flowlens.models.unknown_causes import suggest_causes, unknown_cause_classifier
-from flowlens.models.volume_forecast import forecast_volume, region_volume_forecast
+from flowlens.models.unknown_causes import (
+    fit_cause_model,
+    label_failures,
+    suggest_causes,
+    unknown_cause_classifier,
+)
+from flowlens.models.volume_forecast import (
+    choose_method,
+    forecast_volume,
+    hourly_volumes,
+    region_volume_forecast,
+)
 from flowlens.operators.metrics import category_rules
 from tests.support import Flow, assert_same_rows, at, epoch, frame, rows_of, run_sql
 
@@ -158,6 +172,38 @@ def test_the_forecast_week_does_not_move_the_forecast(spark, awkward_dir):
     assert_same_rows(*(forecast.drop("actual_flows").toArrow() for forecast in forecasts))
 
 
+def test_later_rows_do_not_move_any_choice_of_settings(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+
+    def choices(flows):
+        failures = label_failures(flows, tables.drop_reasons())
+        return (
+            fit_failure_model(flows, DEFAULT_CUTOFF).prior_rows,
+            fit_cause_model(failures, DEFAULT_CUTOFF).prior_rows,
+            choose_method(hourly_volumes(flows, tables.regions()), DEFAULT_CUTOFF // 3_600),
+        )
+
+    changed = change_later_rows(change_later_rows(tables.flows(), "error", True), "flows", 10**6)
+    assert choices(change_later_rows(changed, "customer_id", 4217)) == choices(tables.flows())
+
+
+def test_smoothing_is_weak_where_customers_stay_alike_and_strong_where_they_swap(spark):
+    def chosen(swap):
+        earlier = [Flow(at(), customer, error=customer % 2 == 0) for customer in range(20)]
+        last_week = [row._replace(bucket_ts=at(days=8), error=row.error != swap) for row in earlier]
+        flows = frame(spark, "flow_agg", earlier + last_week)
+        return fit_failure_model(flows, epoch(days=10)).prior_rows
+
+    assert chosen(swap=False) < 1 < 100 < chosen(swap=True)
+
+
+def test_the_backtest_finds_a_peak_in_one_hour_of_the_week(spark):
+    flows = [Flow(at(hours=hour), flows=900 if hour % 168 == 30 else 100) for hour in range(504)]
+    regions = frame(spark, "regions", [(1, "One", "North")])
+    volumes = hourly_volumes(frame(spark, "flow_agg", flows), regions)
+    assert choose_method(volumes, epoch(hours=504) // 3_600).form == "hour of week"
+
+
 def test_a_stray_old_row_does_not_dilute_the_forecast(spark):
     flows = [Flow(at(hours=hour), flows=100) for hour in range(168)] + [Flow(at(days=-900))]
     regions = frame(spark, "regions", [(1, "One", "North")])
