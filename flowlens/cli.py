@@ -9,15 +9,22 @@ from collections.abc import Sequence
 from itertools import groupby
 from pathlib import Path
 
-from flowlens.arguments import ArgumentError, TimeWindow, parse_zone
+from flowlens.arguments import ArgumentError, TimeWindow, parse_ticket, parse_zone
 from flowlens.catalog import Query, find_queries
-from flowlens.jobs.database_import import import_flows
+from flowlens.jobs.database_import import (
+    LOOKUPS,
+    Database,
+    import_flows,
+    import_lookups,
+    report_from_database,
+)
 from flowlens.jobs.reports import report_to_ticket
 from flowlens.session import build_session
-from flowlens.sources.database import DEFAULT_READERS, DatabaseTable
+from flowlens.sources.database import DEFAULT_READERS
 from flowlens.sources.tables import Tables
 from flowlens.sources.text_files import read_reports
 
+_DATABASE_TABLES = ("flow_agg", *LOOKUPS)
 _OPTION_TYPES = {"int": int, "int | None": int, "float": float}
 
 
@@ -36,26 +43,31 @@ def _build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     report = commands.add_parser("report", help="save the on-call report and queue it for a ticket")
-    report.add_argument("start", help="start of the window in epoch seconds, included")
-    report.add_argument("end", help="end of the window in epoch seconds, included")
-    report.add_argument("ticket", help="the ticket to comment on")
-    report.add_argument("--zone", help="IANA time zone of the report's header (default: UTC)")
+    _add_report_arguments(report)
     report.add_argument("--data-dir", required=True, help="folder of the input tables")
-    report.add_argument("--output-dir", required=True, help="folder for the report and the outbox")
+    report.add_argument("--flow-table", help="a loading job's output to take the flows from")
     report.set_defaults(command=_report)
 
     load = commands.add_parser("import", help="copy a window of flow rows out of a SQL database")
-    load.add_argument("url", help="JDBC address")
-    load.add_argument("table", help="table that holds the flow rows")
-    load.add_argument("start", help="start of the window in epoch seconds, included")
-    load.add_argument("end", help="end of the window in epoch seconds, included")
-    load.add_argument("--readers", type=int, default=DEFAULT_READERS, help="parallel connections")
-    load.add_argument(
-        "--options-file", type=Path, help="JSON file of JDBC options, such as a login"
-    )
-    load.add_argument("--output-dir", required=True, help="folder for the imported table")
+    _add_database_arguments(load, tables=())
+    load.add_argument("flow_agg", metavar="table", help="table that holds the flow rows")
+    _add_window_arguments(load)
     load.set_defaults(command=_import)
 
+    lookups = commands.add_parser("import-lookups", help="copy the lookups out of a SQL database")
+    _add_database_arguments(lookups, tables=LOOKUPS)
+    lookups.set_defaults(command=_import_lookups)
+
+    both = commands.add_parser("database-report", help="import from a SQL database, then report")
+    _add_database_arguments(both, tables=_DATABASE_TABLES)
+    _add_report_arguments(both)
+    both.set_defaults(command=_database_report)
+
+    for command in (load, both):
+        command.add_argument("--readers", type=int, default=DEFAULT_READERS, help="connections")
+    for command in (report, load, lookups, both):
+        command.add_argument("--output-dir", required=True, help="folder for all that is written")
+
     commands.add_parser("list", help="list the queries and jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a query or job by name")
@@ -65,17 +77,37 @@ def _build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_window_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("start", help="start of the window in epoch seconds, included")
+    parser.add_argument("end", help="end of the window in epoch seconds, included")
+
+
+def _add_report_arguments(parser: argparse.ArgumentParser) -> None:
+    _add_window_arguments(parser)
+    parser.add_argument("ticket", help="the ticket to comment on")
+    parser.add_argument("--zone", help="IANA time zone of the report's header (default: UTC)")
+
+
+def _add_database_arguments(parser: argparse.ArgumentParser, tables: Sequence[str]) -> None:
+    parser.add_argument("url", help="JDBC address")
+    parser.add_argument("--options-file", type=Path, help="JSON file of JDBC options and the login")
+    for name in tables:
+        option = f"--{name.replace('_', '-')}-table"
+        parser.add_argument(option, dest=name, default=name, help="default: %(default)s")
+
+
 def _add_query_options(parser: argparse.ArgumentParser, query: Query) -> None:
     parser.add_argument("--data-dir", required=True, help="folder of the input tables")
     parser.add_argument("--save-to", help="write the whole result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print unless it is saved")
     for option in _options(query):
-        parser.add_argument(
-            "--" + option.name.replace("_", "-"),
-            type=_OPTION_TYPES.get(option.annotation, str),
-            default=option.default,
-            help="default: %(default)s",
-        )
+        name = "--" + option.name.replace("_", "-")
+        if option.annotation == "bool":
+            parser.add_argument(name, action="store_true")
+        else:
+            kind = _OPTION_TYPES.get(option.annotation, str)
+            default = {"default": option.default, "help": "default: %(default)s"}
+            parser.add_argument(name, type=kind, **default)
     parser.set_defaults(command=_run, query=query)
 
 
@@ -85,20 +117,46 @@ def _options(query: Query) -> list[inspect.Parameter]:
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    window, zone = TimeWindow.parse(arguments.start, arguments.end), parse_zone(arguments.zone)
-    tables, folder = Tables(build_session(), arguments.data_dir), arguments.output_dir
-    report_to_ticket(tables, window.start, window.end, arguments.ticket, zone, folder)
-    print(read_reports(tables.spark, f"{folder}/report").first().report, end="")
+    run = _report_run(arguments)
+    tables = Tables(build_session(), arguments.data_dir, arguments.flow_table)
+    report_to_ticket(tables, *run, arguments.output_dir)
+    _print_report(arguments.output_dir)
+
+
+def _database_report(arguments: argparse.Namespace) -> None:
+    run, database = _report_run(arguments), _database(arguments)
+    report_from_database(build_session(), database, *run, arguments.readers, arguments.output_dir)
+    _print_report(arguments.output_dir)
 
 
 def _import(arguments: argparse.Namespace) -> None:
     window = TimeWindow.parse(arguments.start, arguments.end)
-    options = json.loads(arguments.options_file.read_text()) if arguments.options_file else {}
-    source = DatabaseTable(arguments.url, arguments.table, options)
+    source = _database(arguments).table("flow_agg")
     rows = import_flows(build_session(), source, window, arguments.readers, arguments.output_dir)
     print(f"imported {rows.count()} rows")
 
 
+def _import_lookups(arguments: argparse.Namespace) -> None:
+    folder = import_lookups(build_session(), _database(arguments), arguments.output_dir)
+    print(f"imported the lookups into {folder}")
+
+
+def _report_run(arguments: argparse.Namespace) -> tuple[int, int, str, str]:
+    """Start, end, ticket and zone, checked before a session is started."""
+    window = TimeWindow.parse(arguments.start, arguments.end)
+    return window.start, window.end, parse_ticket(arguments.ticket), parse_zone(arguments.zone)
+
+
+def _print_report(folder: str) -> None:
+    print(read_reports(build_session(), f"{folder}/report").first().report, end="")
+
+
+def _database(arguments: argparse.Namespace) -> Database:
+    options = json.loads(arguments.options_file.read_text()) if arguments.options_file else {}
+    names = {name: getattr(arguments, name, name) for name in _DATABASE_TABLES}
+    return Database(arguments.url, names, options)
+
+
 def _list(_: argparse.Namespace) -> None:
     def package(query: Query) -> str:
         return query.__module__.rpartition(".")[0]
