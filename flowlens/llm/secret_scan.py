@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.columns import let, running, whole_text
-from flowlens.llm.markov import RandomnessModel
+from flowlens.llm.markov import ALPHABET, RandomnessModel
 
 # The kinds that patterns find, in the order that spans with one start are listed in.
 PATTERN_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
 REDACTION = "[REDACTED]"
 
-# A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
+# A value assigned to a telling name, a cloud access key id, and a long hexadecimal string. The
+# look-ahead only spares trying each name at every position.
 _ASSIGN = (
-    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    r"(?i)(?=[psta])"
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
 _SHORTEST_ASSIGNED_VALUE = 8
 _ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -57,7 +59,7 @@ def find_secrets(
         return model.log_likelihood_ratio(token) >= needed
 
     def all_spans(text: Column) -> Column:
-        key_run = f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"
+        key_run = f"[{ALPHABET}]{{{min_length},}}={{0,2}}"
         return F.concat(
             _spans(text, "assign", _ASSIGN, has_long_value),
             _spans(text, "access", _ACCESS),
