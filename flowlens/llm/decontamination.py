@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from flowlens.llm.batches import map_texts, ranges, share
-from flowlens.llm.bm25 import BlockMaxIndex, weighted_postings
+from flowlens.llm.bm25 import BlockMaxIndex, Hit, weighted_postings
 from flowlens.llm.columns import packed_row
 from flowlens.llm.words import split_words
 from flowlens.session import checkpoint
 
 _ENTRY_WORDS = 32
+_PASSAGES_PER_SEARCH = 1024
 # A question runs to the last question mark or answer label that a word follows.
 _QUESTION = r"(?is)^.*(?:\?|\banswer\s*:)(?=[^\p{L}\p{N}?]*[\p{L}\p{N}])"
 
@@ -160,13 +162,8 @@ class _Matcher:
         words = split_words(texts)
         terms, offsets = self._index.term_ids(words.values), words.offsets.to_numpy()
         owners, starts, ends = _passages(offsets.astype(np.int64))
-        known = np.flatnonzero(terms >= 0)
-        first_known = np.searchsorted(known, starts)
-        passages, places = ranges(first_known, np.searchsorted(known, ends) - first_known)
-        hits = self._index.search(passages, terms[known][places], self._rule.min_score)
-
         retrieved = defaultdict(list)
-        for passage, entry, score in hits:
+        for passage, entry, score in self._retrieve(terms, starts, ends):
             retrieved[owners[passage], self._item_of_entry[entry]].append((score, starts[passage]))
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (row, item), found in retrieved.items():
@@ -175,6 +172,17 @@ class _Matcher:
                 leaks[row].append((round(max(found)[0], 6), *overlaps, self._item_ids[item]))
         return pa.array(leaks, _LEAKS)
 
+    def _retrieve(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[Hit]:
+        """Search with all passages, a bounded number at a time even for a very long text."""
+        known = np.flatnonzero(terms >= 0)
+        firsts = np.searchsorted(known, starts)
+        counts = np.searchsorted(known, ends) - firsts
+        for first in range(0, len(starts), _PASSAGES_PER_SEARCH):
+            group = slice(first, first + _PASSAGES_PER_SEARCH)
+            passages, places = ranges(firsts[group], counts[group])
+            hits = self._index.search(passages, terms[known[places]], self._rule.min_score)
+            yield from ((first + passage, entry, score) for passage, entry, score in hits)
+
     def _verify(self, item: int, text: np.ndarray, passage_starts: set[int]) -> list[float] | None:
         """The overlaps of question and answer, if they amount to a leak."""
         rule, cut = self._rule, self._question_words[item]

@@ -30,6 +30,8 @@ _LONGEST_NGRAM = 3
 _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
+# A very long text is counted in steps, which bounds the arrays of its n-grams.
+_POINTS_PER_STEP = 1 << 20
 _SHARDS = 8
 _CALIBRATION_SHARE = 0.1
 
@@ -117,13 +119,25 @@ def _ngram_counts(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.nda
     """Row, feature and count of the n-grams of each text's words, parted by single spaces."""
     points, lengths = code_points(surround(pc.binary_join(split_words(texts), " "), " ", " "))
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, lengths)
+    starts = range(0, max(len(points), 1), _POINTS_PER_STEP)
+    steps = [np.unique(_ngram_keys(points[at:], rows[at:]), return_counts=True) for at in starts]
+    keys, counts = map(np.concatenate, zip(*steps, strict=True))
+    if len(steps) > 1:
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, counts)
+    return *np.divmod(keys.astype(np.int64), _FEATURES), counts
+
+
+def _ngram_keys(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Row and feature, in one number, of the n-grams that begin within the next step."""
+    points, rows = (array[: _POINTS_PER_STEP + _LONGEST_NGRAM] for array in (points, rows))
     hashes, keys = np.zeros(len(points) + 1, np.uint32), []
     for shift in range(_LONGEST_NGRAM):
         hashes = (hashes[:-1] ^ points[shift:]) * _HASH_FACTOR
-        in_one_text = rows[: len(hashes)] == rows[shift:]
-        keys.append((rows[shift:] | hashes >> (32 - _FEATURE_BITS))[in_one_text])
-    distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return *np.divmod(distinct.astype(np.int64), _FEATURES), counts
+        counted = rows[: len(hashes)] == rows[shift:]
+        counted[_POINTS_PER_STEP:] = False
+        keys.append((rows[shift:] | hashes >> (32 - _FEATURE_BITS))[counted])
+    return np.concatenate(keys)
 
 
 def _tf_idf(texts: pa.StringArray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,8 +3,10 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from flowlens.llm import language_id
 from flowlens.llm.ftrl import Ftrl, fit_temperature, softmax
 from flowlens.llm.language_id import identify_languages, train_language_model
 from tests.llm.support import SYLLABLES, documents, prose, with_clutter
@@ -51,6 +53,13 @@ def test_models_of_no_language_and_of_one(spark, rows, expected):
     assert rows_of(identify_languages(documents(spark, ["b"]), model)) == [(0, "b", *expected)]
 
 
+def test_counting_in_steps_changes_nothing(model, monkeypatch):
+    texts = pa.array([text for _, text, _ in labelled(4, SYLLABLES)] + ["", "a"])
+    at_once = model.logits(texts)
+    monkeypatch.setattr(language_id, "_POINTS_PER_STEP", 7)
+    np.testing.assert_array_equal(model.logits(texts), at_once)
+
+
 def test_too_many_labels_are_refused(spark):
     with pytest.raises(ValueError, match="more than 3"):
         train_language_model(frame(spark, SCHEMA, labelled(0, SYLLABLES)), max_languages=3)
