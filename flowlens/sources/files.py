@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -53,8 +54,10 @@ def create_small_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """The columns of a table's first file, or None if it has none. This starts no Spark job."""
+def parquet_columns(
+    spark: SparkSession, path: str, may_open: Callable[[str], bool]
+) -> list[str] | None:
+    """The columns of a table's first file that may be opened, or None. No Spark job is started."""
     if is_file(spark, path):
         parquet = spark._jvm.org.apache.parquet.hadoop
         settings = spark._jsc.hadoopConfiguration()
@@ -64,7 +67,8 @@ def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
             return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
         finally:
             reader.close()
-    within = (parquet_columns(spark, f"{path}/{name}") for name in list_names(spark, path))
+    names = filter(may_open, list_names(spark, path))
+    within = (parquet_columns(spark, f"{path}/{name}", may_open) for name in names)
     return next(filter(None, within), None)
 
 

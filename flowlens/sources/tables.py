@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowlens.arguments import TimeWindow
+from flowlens.arguments import TimeWindow, parse_date
+from flowlens.functions.times import day_number
 from flowlens.operators.filters import filter_time_range
 from flowlens.sources import files
 from flowlens.sources.day_table import DayTable, is_day_table
@@ -64,7 +65,7 @@ class Tables:
             table = DayTable(self.spark, path, TABLE_SCHEMAS["flow_agg"].toDDL(), "bucket_ts")
             rows = table.read(day for day in table.slots if not window or window.touches_day(day))
         else:
-            rows = self._scan("flow_agg")
+            rows = self._scan("flow_agg", window)
         if "table" in rows.columns:
             # Ingested exports keep their quarantine beside the flows.
             rows = rows.where(F.col("table") == "flows")
@@ -94,12 +95,17 @@ class Tables:
             path = f"{folder}/{{{file_name}}}"
         return _declared(reader.parquet(path), name)
 
-    def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
+    def _scan(self, name: str, window: TimeWindow | None = None) -> DataFrame:
+        return self.spark.read.schema(self._schema(name, window)).parquet(self.path(name))
 
-    def _schema(self, name: str) -> StructType:
+    def _schema(self, name: str, window: TimeWindow | None = None) -> StructType:
         """The declared columns that the table has. One without files yet is taken to have all."""
-        stored = files.parquet_columns(self.spark, self.path(name))
+
+        def may_open(entry: str) -> bool:
+            _, is_day, day = entry.partition("flow_date=")
+            return not (window and is_day) or window.touches_day(day_number(parse_date(day)))
+
+        stored = files.parquet_columns(self.spark, self.path(name), may_open)
         return TABLE_SCHEMAS[name] if stored is None else declared_schema(stored, name)
 
 
