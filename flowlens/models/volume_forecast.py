@@ -23,7 +23,7 @@ WEEK_HOURS = 168
 HORIZON_HOURS = WEEK_HOURS
 
 FORMS = ("hour of day", "hour of week", "hour of day times weekday")
-HALF_LIFE_WEEKS = (math.inf, 4.0, 2.0, 1.0)
+HALF_LIFE_WEEKS = (1.0, 2.0, 4.0, math.inf)
 
 
 class Method(NamedTuple):
