@@ -71,10 +71,10 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the items that ``text`` leaks, best first, with their score and overlaps.
 
-    ``benchmark`` has an integer ``item_id`` and either ``question`` and ``answer``, or ``text``. A
-    text is parted after its last question mark or "Answer:", or else into halves. Case, punctuation
-    and spacing are ignored. A benchmark above ``words_per_index`` is indexed in parts of about that
-    size, each of which costs a pass over the documents; the result is the same.
+    ``benchmark`` has an integer ``item_id`` and a ``text`` or else a ``question`` and an
+    ``answer``. A text is parted after its last question mark or "Answer:", or else into halves.
+    Case, punctuation and spacing are ignored. A benchmark above ``words_per_index`` is indexed in
+    parts of about that size, each of which costs a pass over the documents; the result is the same.
 
     Null and empty texts leak nothing, and a text of any length is searched whole. Null parts of an
     item are empty, and a repeated item counts once. Every row of ``docs`` is kept, repeats too,
@@ -105,10 +105,10 @@ def drop_contaminated(
 
 def _items(benchmark: DataFrame) -> DataFrame:
     """Each distinct ``item`` with its ``words``, of which ``question_words`` are the question."""
-    if {"question", "answer"} <= set(benchmark.columns):
-        texts = benchmark.withColumn("text", F.concat_ws(" ", "question", "answer"))
-    else:
+    if "text" in benchmark.columns:
         texts = benchmark.withColumn("question", F.regexp_extract("text", _QUESTION, 0))
+    else:
+        texts = benchmark.withColumn("text", F.concat_ws(" ", "question", "answer"))
     split = texts.select(
         F.col("item_id").cast("long").alias("item_id"),
         map_texts(split_words, "array<string>").alias("words"),

@@ -43,9 +43,10 @@ def find_secrets(
     """Add ``secrets``: the spans of ``text`` that hold one, ordered by start and then by kind.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0, and its
-    ``byte_start`` in UTF-8. Spans of one kind never overlap; those of different kinds may. The kind
-    is ``random`` for a run of ``min_length`` key characters or more whose log-likelihood ratio
-    under the model reaches both minimums.
+    ``byte_start`` in UTF-8. An ``assign`` span runs from the name to the end of the value. Spans of
+    one kind never overlap; those of different kinds may. The kind is ``random`` for a run of
+    ``min_length`` key characters or more whose log-likelihood ratio under the model reaches both
+    minimums.
 
     A null or empty text has no spans, and a text of any length is scanned whole. Every row is kept,
     repeats too, with all its columns; one named ``secrets`` is replaced. No rows give no rows.

@@ -80,7 +80,7 @@ def test_odd_items_and_texts(spark):
     rows = [(1, ITEMS[5]), (1, ITEMS[5]), (2, None), (3, ""), (4, "ta"), (None, ITEMS[6])]
     texts = [None, "", "ta", f"{prose(Random(99), 300_000)} {ITEMS[5]}", ITEMS[6]]
     items = frame(spark, "item_id long, text string", rows)
-    items = with_clutter(items, ["words", "item", "question"])
+    items = with_clutter(items, ["words", "item", "question", "answer"])
     assert leaked(documents(spark, texts), items) == [[], [], [], [1], [None]]
 
 
