@@ -3,6 +3,8 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the
 ``labels`` and ``benchmark`` tables. A stage's result is written as Parquet and read by the next, so
 a lost executor costs at most the tasks of the stage that is running.
+
+Every stage reads texts of any length whole, passes extra columns on and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -22,22 +24,31 @@ from flowlens.session import output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from those of the documents that have a label, and drop all that score as toxic."""
+    """Learn from those of the documents that have a label, and drop all that score as toxic.
+
+    A null text is scored as empty, and repeated rows share their fate. Without labels all stay.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, toxicity_training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and blank texts are copies of each other. A repeated row stays once; a null id ranks last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak a benchmark item."""
+    """Drop the documents that leak a benchmark item. Null and empty texts, and repeats, stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the secrets in each text and count its characters anew. All documents stay."""
+    """Replace the secrets in each text and count its characters anew. All documents stay.
+
+    Rows without a secret, such as those with a null or empty text, are not changed in any column.
+    """
     model = train_randomness_model(labelled_tokens(docs))
     rows = redact_secrets(find_secrets(docs.select(packed_row(), "text"), model))
     length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -46,7 +57,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources by repeating and leaving out documents, and shuffle the result."""
+    """Even out the sources by repeating and leaving out documents, and shuffle the result.
+
+    A null source counts as one, and repeated rows each get their copies. The four columns that
+    ``mix_sources`` adds replace any of the same names.
+    """
     return mix_sources(docs, tempered_weights(docs, MIXING_TEMPERATURE))
 
 
