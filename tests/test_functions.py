@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flowlens.functions import comments, flows, parsing, text, times
-from flowlens.sources.tsv import EXPORT_ESCAPES, FULL_ESCAPES
+from flowlens.sources.tsv import EXPORTS, LOSSLESS
 from tests.support import at, frame, rows_of
 
 FEW_EXAMPLES = settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -84,7 +84,7 @@ def test_times_must_be_real_and_fully_written(spark):
     assert_maps(spark, parsing.to_utc_time("x"), "STRING", cases)
 
 
-@pytest.mark.parametrize("escapes", [EXPORT_ESCAPES, FULL_ESCAPES])
+@pytest.mark.parametrize("escapes", [EXPORTS.escapes, LOSSLESS.escapes])
 @FEW_EXAMPLES
 @given(fields=st.lists(st.text("\\\\\\tnr/é", max_size=10), min_size=50, max_size=100))
 def test_unescape_reads_from_left_to_right(spark, escapes, fields):
