@@ -33,6 +33,8 @@ def _joined(slots: list[Pattern]) -> str:
 
 def _article_slots(region: Pattern) -> list[Pattern]:
     """Descend while one container outweighs the prose beside it, and keep headlines on the way."""
+    if _is_furniture(region):
+        return []
     parts = [part for part in region.parts if part.on_page and not _is_furniture(part)]
     containers = [part for part in parts if not _is_prose(part)]
     if not containers or tag_of(region.label) == "article":
@@ -40,13 +42,27 @@ def _article_slots(region: Pattern) -> list[Pattern]:
     named = [part for part in containers if _holds_article(part)]
     candidates = named or containers
     best = max(candidates, key=_weight) if len(candidates) > 1 else candidates[0]
-    headlines = [part for part in parts if tag_of(part.label) == "h1"]
     if not named and _weight(best) <= sum(_weight(part) for part in parts if _is_prose(part)):
         return _content_slots(region)
-    if not named and any(_weight(part) for part in headlines) and _has_paragraphs(parts):
+    if not named and _headline_slots(region) and _has_paragraphs(parts):
         return _content_slots(region)
-    titles = [slot for part in headlines for slot in part.parts if not slot.is_template_text()]
-    return titles + _article_slots(best)
+    inner = [slot for section in _sections_like(best, parts) for slot in _article_slots(section)]
+    return _headline_slots(region) + inner
+
+
+def _sections_like(best: Pattern, parts: list[Pattern]) -> list[Pattern]:
+    """The best container and its namesakes, where adverts or pictures interrupt an article."""
+    if best.label == GROUP:
+        best = max(best.parts, key=lambda part: (_holds_article(part), _weight(part)))
+    if best.label != "section" and "." not in best.label:
+        return [best]
+    members = (part.parts if part.label == GROUP else [part] for part in parts)
+    return [member for group in members for member in group if member.label == best.label]
+
+
+def _headline_slots(region: Pattern) -> list[Pattern]:
+    headlines = (part for part in region.parts if tag_of(part.label) == "h1")
+    return [slot for part in headlines for slot in part.parts if not slot.is_template_text()]
 
 
 def _content_slots(region: Pattern, in_prose: bool = False) -> list[Pattern]:
@@ -58,6 +74,8 @@ def _content_slots(region: Pattern, in_prose: bool = False) -> list[Pattern]:
     for part in region.parts:
         if part.label == SLOT:
             slots += [part] if in_prose or not part.is_template_text() else []
+        elif tag_of(part.label) == "header" and tag_of(region.label) == "article":
+            slots += _headline_slots(part)
         elif part.on_page and not _is_furniture(part) and not _is_menu(part):
             slots += _content_slots(part, in_prose or part.label in _PROSE or part.label == "table")
     return slots
@@ -81,7 +99,8 @@ def _weight(pattern: Pattern) -> float:
 def _is_prose(pattern: Pattern) -> bool:
     if pattern.label == GROUP:
         return any(map(_is_prose, pattern.parts))
-    return tag_of(pattern.label) in _PROSE
+    is_paragraphs = pattern.repeated and [part.label for part in pattern.parts] == [SLOT]
+    return is_paragraphs or tag_of(pattern.label) in _PROSE
 
 
 def _holds_article(pattern: Pattern) -> bool:

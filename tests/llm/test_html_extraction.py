@@ -26,6 +26,9 @@ LAYOUTS = {
     "meaningless": """<div class="k">{menu}</div><div class="x">{legal}</div><div class="y">
         <h1>{title}</h1>{body}<div class="z">Tell your friends</div>
         <div class="v">{menu}</div></div><div class="w">{replies}</div>""",
+    "sections": """<div>{menu}</div><div><h1>{title}</h1>{sections}</div><div>{legal}</div>""",
+    "divisions": """<div>{menu}</div><div><h2>{title}</h2>{divisions}</div><div>{legal}</div>""",
+    "byline": "<article><header><h1>{title}</h1><p>{noise}</p></header>{body}</article>",
     "bare": "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div><p>{legal}</p></div>",
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}
         <tr><td>{legal}</table></form>""",
@@ -42,6 +45,8 @@ def site(layout, pages=12):
         page = LAYOUTS[layout].format(
             title=title,
             body="".join(f"<p>{block}</p>" for block in blocks),
+            sections="<aside>Buy</aside>".join(f"<section><p>{b}</section>" for b in blocks),
+            divisions="".join(f"<div>{block}</div>" for block in blocks),
             menu=f"<ul>{''.join(links)}</ul>",
             replies="".join(reply(prose(random, 1), prose(random, 60)) for _ in range(number % 4)),
             noise=prose(random, 300),
