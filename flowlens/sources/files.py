@@ -58,15 +58,11 @@ def parquet_columns(
     spark: SparkSession, path: str, may_open: Callable[[str], bool]
 ) -> list[str] | None:
     """The columns of a table's first file that may be opened, or None. No Spark job is started."""
-    if is_file(spark, path):
-        parquet = spark._jvm.org.apache.parquet.hadoop
-        settings = spark._jsc.hadoopConfiguration()
-        source = parquet.util.HadoopInputFile.fromPath(_locate(spark, path)[1], settings)
-        reader = parquet.ParquetFileReader.open(source)
-        try:
-            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
-        finally:
-            reader.close()
+    system, location = _locate(spark, path)
+    if system.isFile(location):
+        reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(system.getConf(), location).getFileMetaData().getSchema()
+        return [schema.getFieldName(at) for at in range(schema.getFieldCount())]
     names = filter(may_open, list_names(spark, path))
     within = (parquet_columns(spark, f"{path}/{name}", may_open) for name in names)
     return next(filter(None, within), None)
@@ -79,5 +75,5 @@ def delete_own_folder(spark: SparkSession, folder: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
