@@ -51,20 +51,30 @@ _FURNITURE_WORDS = frozenset(
     replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+# Classes like "has-sidebar" and "tag-social" say what an element has or is about, not what it is.
+_MODIFIER_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*", re.IGNORECASE)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+# Inline elements that are furniture if their attributes say so, and those that always are.
+_INLINE = frozenset("a b cite em font i ins small span strong sup time".split())
+_INLINE_FURNITURE = frozenset("audio canvas datalist label object video".split())
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|role|style)\b", re.IGNORECASE)
 
 
 def tokenize(page: str) -> Iterator[tuple[str, str, int]]:
     """Yield (OPEN, label, 0), (CLOSE, "", 0) and (TEXT, text, characters inside links).
 
-    Inline markup vanishes, as do comments and the content of scripts, styles and the like. Text is
-    decoded, with single spaces. Missing end tags are supplied and stray ones only end the text.
+    Inline markup vanishes, as do comments and the content of scripts, styles and inline furniture.
+    Text is decoded, with single spaces. Missing end tags are supplied and stray ones only end the
+    text.
     """
     open_tags: list[str] = []
     runs: list[str] = []
     place = linked = 0
     in_link = False
+    aside = _InlineFurniture()
     for match in _MARKUP.finditer(page):
-        if match.start() > place:
+        if match.start() > place and not aside.unclosed:
             runs.append(_decode(page[place : match.start()]))
             linked += len(runs[-1].strip()) if in_link else 0
         place = match.end()
@@ -73,6 +83,7 @@ def tokenize(page: str) -> Iterator[tuple[str, str, int]]:
         if tag == "a":
             in_link = not closes and "href" in attributes.lower()
         if tag not in _BLOCKS and tag not in _BREAKS:
+            aside.follow(tag, bool(closes), attributes, open_tags)
             continue
         if runs:
             yield from _text_token(runs, linked)
@@ -83,14 +94,16 @@ def tokenize(page: str) -> Iterator[tuple[str, str, int]]:
                 yield CLOSE, "", 0
                 if open_tags.pop() == tag:
                     break
+            aside.end_with_block(open_tags)
         elif not closes and tag in _BLOCKS:
             while open_tags and open_tags[-1] in _ENDS.get(tag, ("p",)):
                 open_tags.pop()
                 yield CLOSE, "", 0
+            aside.end_with_block(open_tags)
             if len(open_tags) < _DEEPEST:
                 open_tags.append(tag)
                 yield OPEN, _label(tag, attributes), 0
-    yield from _text_token([*runs, _decode(page[place:])], linked)
+    yield from _text_token([*runs, "" if aside.unclosed else _decode(page[place:])], linked)
     yield from [(CLOSE, "", 0)] * len(open_tags)
 
 
@@ -99,6 +112,37 @@ def tag_of(label: str) -> str:
     return label.rstrip(ARTICLE + FURNITURE + LIKELY_FURNITURE).partition(".")[0]
 
 
+class _InlineFurniture:
+    """Follows an inline advert, label or hidden element, whose text is left out, to its end."""
+
+    def __init__(self) -> None:
+        self.unclosed, self._tag, self._depth = 0, "", 0
+
+    def follow(self, tag: str | None, closes: bool, attributes: str, blocks: list[str]) -> None:
+        """Take note of an inline tag inside the open ``blocks``."""
+        if self.unclosed:
+            if tag == self._tag:
+                self.unclosed += -1 if closes else 1
+        elif not closes and _is_inline_furniture(tag, attributes, blocks):
+            self.unclosed, self._tag, self._depth = 1, tag, len(blocks)
+
+    def end_with_block(self, blocks: list[str]) -> None:
+        """An element whose end tag is missing ends with the block around it."""
+        if len(blocks) < self._depth:
+            self.unclosed = 0
+
+
+def _is_inline_furniture(tag: str | None, attributes: str, blocks: list[str]) -> bool:
+    """Names are not believed of highlighted code, nor of the links in a paragraph."""
+    if not tag or attributes.endswith("/"):
+        return False
+    if tag not in _INLINE or not _TELLING_ATTRIBUTE.search(attributes):
+        return tag in _INLINE_FURNITURE
+    is_prose = "pre" in blocks or (tag == "a" and "p" in blocks)
+    roles = FURNITURE if is_prose else (FURNITURE, LIKELY_FURNITURE)
+    return _label(tag, attributes).endswith(roles)
+
+
 def _decode(text: str) -> str:
     if "&#" in text:
         # Eight digits are already beyond Unicode, and Python refuses to read thousands.
@@ -115,9 +159,10 @@ def _label(tag: str, attributes: str) -> str:
     """The tag, its first class or its id without digits, and its role: ``div.sidebar~``."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+    names = _MODIFIER_CLASS.sub("", names)
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)} if names else set()
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if tag in _FURNITURE_TAGS or hidden:
+    hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    if tag in _FURNITURE_TAGS or hidden or _HIDING_STYLE.search(values.get("style", "")):
         role = FURNITURE
     elif tag == "form" or not words.isdisjoint(_FURNITURE_WORDS):
         role = LIKELY_FURNITURE

@@ -7,14 +7,22 @@ Where elements name themselves, as articles, menus or comments, those names coun
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from flowlens.llm.html_tokens import ARTICLE, FURNITURE, LIKELY_FURNITURE, tag_of
-from flowlens.llm.wrappers import GROUP, SLOT, Pattern
+from flowlens.llm.wrappers import GROUP, PAGE, SLOT, Pattern
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote dl figure ol p pre ul".split()) | {SLOT}
 _MENU_LINK_SHARE = 0.75
 # Lists of records beside an article are mostly comments or teasers, however much text they hold.
 _RECORD_DISCOUNT = 0.1
+# Text under the headline counts this many times against text beside it.
+_HEADLINE_BONUS = 5
+# A reply begins with its author's name: a small share of it, and not a heading or a paragraph.
+_NAME_SHARE = 0.25
+_NO_NAMES = _PROSE - {SLOT}
+_REPLY_SHARE = 0.75
 
 
 def main_text(page: Pattern) -> str:
@@ -28,7 +36,8 @@ def unnamed_text(page: Pattern) -> str:
 
 
 def _joined(slots: list[Pattern]) -> str:
-    return " ".join([text for _, text in sorted(block for slot in slots for block in slot.blocks)])
+    blocks = {block for slot in slots for block in slot.blocks}
+    return " ".join([text for _, text in sorted(blocks)])
 
 
 def _article_slots(region: Pattern) -> list[Pattern]:
@@ -39,15 +48,32 @@ def _article_slots(region: Pattern) -> list[Pattern]:
     containers = [part for part in parts if not _is_prose(part)]
     if not containers or tag_of(region.label) == "article":
         return _content_slots(region)
-    named = [part for part in containers if _holds_article(part)]
-    candidates = named or containers
-    best = max(candidates, key=_weight) if len(candidates) > 1 else candidates[0]
-    if not named and _weight(best) <= sum(_weight(part) for part in parts if _is_prose(part)):
-        return _content_slots(region)
-    if not named and _headline_slots(region) and _has_paragraphs(parts):
-        return _content_slots(region)
-    inner = [slot for section in _sections_like(best, parts) for slot in _article_slots(section)]
-    return _headline_slots(region) + inner
+    best, headline = _best_container(containers), _headline_slots(region)
+    is_named = _holds_article(best)
+    if headline or not is_named:
+        prose_weight = sum(_weight(part) for part in parts if _is_prose(part))
+        if _weight(best) <= prose_weight or (headline and not is_named and _has_paragraphs(parts)):
+            return _content_slots(region)
+    sections = _sections_like(best, parts)
+    if not headline and region.label != PAGE and not _opens_with_heading(best):
+        before = takewhile(lambda part: part is not best and part is not sections[0], region.parts)
+        headline = [slot for part in before for slot in _headline_slots(part) if slot.varies()]
+    return headline + [slot for section in sections for slot in _article_slots(section)]
+
+
+def _best_container(containers: list[Pattern]) -> Pattern:
+    """The heaviest one. Where some are named as articles, only a headline competes with them."""
+    if any(map(_holds_article, containers)):
+        containers = [part for part in containers if _holds_article(part) or _headlines(part)]
+    if len(containers) == 1:
+        return containers[0]
+
+    def promise(container: Pattern) -> float:
+        headlines = _headlines(container)
+        body = _weight(container) - sum(map(_weight, headlines))
+        return body * (_HEADLINE_BONUS if headlines else 1)
+
+    return max(containers, key=promise)
 
 
 def _sections_like(best: Pattern, parts: list[Pattern]) -> list[Pattern]:
@@ -60,27 +86,73 @@ def _sections_like(best: Pattern, parts: list[Pattern]) -> list[Pattern]:
     return [member for group in members for member in group if member.label == best.label]
 
 
+def _is_headline(pattern: Pattern) -> bool:
+    """Whether this is a first-level heading other than the site's name, which never changes."""
+    return tag_of(pattern.label) == "h1" and not all(p.is_template_text() for p in pattern.parts)
+
+
+def _headlines(region: Pattern) -> list[Pattern]:
+    """The headlines, at any depth outside furniture, that are known to change between pages."""
+    if _is_furniture(region):
+        return []
+    if _is_headline(region):
+        return [region] if any(slot.varies() for slot in region.parts) else []
+    return [headline for part in region.parts for headline in _headlines(part)]
+
+
 def _headline_slots(region: Pattern) -> list[Pattern]:
-    headlines = (part for part in region.parts if tag_of(part.label) == "h1")
-    return [slot for part in headlines for slot in part.parts if not slot.is_template_text()]
+    headlines = (part for part in region.parts if _is_headline(part) and not _is_furniture(part))
+    return [slot for part in headlines for slot in part.parts if slot.label == SLOT]
+
+
+def _opens_with_heading(region: Pattern) -> bool:
+    first = next((part for part in region.parts if part.on_page and not _is_furniture(part)), None)
+    return first is not None and (tag_of(first.label) in _HEADINGS or _opens_with_heading(first))
 
 
 def _content_slots(region: Pattern, in_prose: bool = False) -> list[Pattern]:
-    """A region's slots, without furniture, menus and template text.
+    """A region's slots, without furniture, menus, template text and replies to its paragraphs.
 
     Unnamed paragraphs and headings are never taken for template: articles may well begin alike.
     """
     slots = []
-    for part in region.parts:
+    for at, part in enumerate(region.parts):
         if part.label == SLOT:
             slots += [part] if in_prose or not part.is_template_text() else []
-        elif tag_of(part.label) == "header" and tag_of(region.label) == "article":
+        elif tag_of(part.label) == "header" and region.label.endswith(ARTICLE):
             slots += _headline_slots(part)
-        elif part.on_page and not _is_furniture(part) and not _is_menu(part):
+        elif part.on_page and not (_is_furniture(part) or _is_menu(part) or _replies(region, at)):
             slots += _content_slots(part, in_prose or part.label in _PROSE or part.label == "table")
     return slots
 
 
+def _replies(region: Pattern, at: int) -> bool:
+    """Whether a part follows the region's last paragraph and is mostly a list of signed texts."""
+    part = region.parts[at]
+    if tag_of(part.label) in _PROSE:
+        return False
+    signed = max((_characters(inner) for inner in part.walk() if _is_signed(inner)), default=0)
+    return (
+        signed > _REPLY_SHARE * _characters(part)
+        and _has_paragraphs(region.parts[:at])
+        and not _has_paragraphs(region.parts[at + 1 :])
+    )
+
+
+def _is_signed(record: Pattern) -> bool:
+    """Whether this is a repeated element that holds a short name and then a text."""
+    tag = tag_of(record.label)
+    if not record.repeated or tag not in ("article", "div", "li") or len(record.parts) < 2:
+        return False
+    name = record.parts[0]
+    is_name = name.label == SLOT or not any(tag_of(p.label) in _NO_NAMES for p in name.walk())
+    return is_name and 0 < _characters(name) <= _NAME_SHARE * _characters(record)
+
+
+def _characters(pattern: Pattern) -> int:
+    return sum(part.characters for part in pattern.walk())
+
+
 def _has_paragraphs(parts: list[Pattern]) -> bool:
     return any(_weight(part) for part in parts if _is_prose(part) and tag_of(part.label) != "h1")
 
@@ -89,7 +161,7 @@ def _weight(pattern: Pattern) -> float:
     """The characters of varying, unlinked text that the mean page has here."""
     if pattern.label == SLOT:
         own = 0 if pattern.is_template_text() else pattern.characters - pattern.linked
-        return own / pattern.pages
+        return own / max(pattern.pages, 1)
     if _is_furniture(pattern):
         return 0.0
     is_record_list = pattern.repeated and len(pattern.parts) > 1 and not _is_prose(pattern)
@@ -110,9 +182,9 @@ def _holds_article(pattern: Pattern) -> bool:
 
 
 def _is_furniture(pattern: Pattern) -> bool:
-    """A class such as "with-sidebar" is not believed of an element that holds the headline."""
+    """A class such as "sidebar-left" is not believed of an element that holds the headline."""
     if pattern.label.endswith(LIKELY_FURNITURE):
-        return not any(tag_of(part.label) in ("h1", "main") for part in pattern.walk())
+        return not any(_is_headline(p) or tag_of(p.label) == "main" for p in pattern.walk())
     return pattern.label.endswith(FURNITURE)
 
 

@@ -49,9 +49,13 @@ class Pattern:
     on_page: bool = False
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
+    def varies(self) -> bool:
+        """Whether this slot has been seen with different texts."""
+        return self.text == _VARIES
+
     def is_template_text(self) -> bool:
         """Whether this slot is a constant of the expression after all."""
-        return self.text != _VARIES and len(self.witnesses) >= _WITNESSES
+        return not self.varies() and len(self.witnesses) >= _WITNESSES
 
     def walk(self) -> list[Pattern]:
         """This pattern and all within it, outer ones first."""

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from flowlens.llm.html_extraction import extract_main_text, infer_wrappers
 from flowlens.llm.html_tokens import TEXT, tokenize
+from flowlens.llm.main_text import main_text
 from flowlens.llm.wrappers import absorb, count_as_page, dumps, loads, page_pattern
 from tests.llm.support import by_id, prose, with_clutter
 from tests.support import frame, rows_of
@@ -32,6 +33,23 @@ LAYOUTS = {
     "bare": "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div><p>{legal}</p></div>",
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}
         <tr><td>{legal}</table></form>""",
+    "inline": """<article><h1>{title}<span hidden>{noise}</span></h1><video>{noise}</video>{body}
+        <span class="ad"><span>Buy</span>{noise}</span><div><label>{noise}<input></label></div>
+        <div aria-hidden="true">{noise}</div></article>""",
+    "discussed": """<article><h1>{title}</h1>{body}<div class="w">{replies}</div></article>""",
+    "answered": """<div>{menu}</div><div><h1>{title}</h1>{body}<div>{replies}</div></div>""",
+    "teasers": """<div class="y"><h1>{title}</h1>{body}</div>
+        <div class="s"><article><h3><a href="/next">Read on</a></h3></article></div>""",
+    "letters": """<div class="y"><h1>{title}</h1>{body}</div><div class="s">
+        <article><b>Al</b><p>{noise}</article><article><b>Bo</b><p>{noise}</article></div>""",
+    "column": """<div class="y"><h1>{title}</h1>{body}</div><div class="s"><p>{noise}</p></div>""",
+    "main": "<header>Site</header><main><header><h1>{title}</h1></header>{body}</main>",
+    "blog": """<div class="post"><div class="entry-header"><h1>{title}</h1></div>
+        <div class="entry-content">{body}</div></div><div class="footer">{legal}</div>""",
+    "flat": """<div class="header"><h1>Site</h1></div><h1>{title}</h1>{body}
+        <p class="q">{legal}</p>""",
+    "tagged": """<div class="story has-comments tag-social"><h2>{title}</h2>{body}</div>
+        <div>{legal}</div>""",
 }
 
 
@@ -133,6 +151,36 @@ def test_odd_pages_and_clashing_columns(spark):
     assert extract_main_text(frame(spark, SCHEMA, [])).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        ("<p>one<span style='DISPLAY: none'>x</span>.", ["one."]),
+        ("<p>one <span class='ad'>never closed<p>two", ["one", "two"]),
+        ("<div><label>never closed</div>two", ["two"]),
+        ("<p><i class='share'/>one <img class='ad'>two", ["one two"]),
+        ("<p>see <a class='popup' href='/'>this</a>", ["see this"]),
+        ("<pre>x = 1 <span class='comment'># why</span></pre>", ["x = 1 # why"]),
+    ],
+)
+def test_inline_furniture_takes_no_prose_with_it(page, blocks):
+    assert [text for kind, text, _ in tokenize(page) if kind == TEXT] == blocks
+
+
+@pytest.mark.parametrize(
+    ("outer", "record"),
+    [
+        ("div", "<div><h2>{}</h2><p>{}</p></div>"),
+        ("table", "<tr><th>{}<td>{}"),
+        ("ol", "<li>{}<p>{}</p></li>"),
+    ],
+)
+def test_sections_tables_and_lists_that_end_an_article_are_not_replies(outer, record):
+    random = Random(0)
+    texts = [prose(random, count) for count in (30, 1, 40, 1, 40)]
+    page = f"<article><p>{{}}</p><{outer}>{record * 2}</{outer}></article>".format(*texts)
+    assert main_text(wrapper_of(page)) == " ".join(texts)
+
+
 def test_copies_of_one_article_are_not_taken_for_a_template(spark):
     page = "<div class='ad'>{}</div><div class='story'>The only story</div>".format
     pages = frame(spark, SCHEMA, [(at, "http://one.example/", page(at)) for at in range(9)])
