@@ -7,7 +7,10 @@ therefore verified in projected order until the next is so far that a point near
 k-th would, with the asked confidence, have come before it.
 
 Vectors are dealt by id into shards of bounded size and queries into blocks, so that no run of equal
-vectors overloads a task and nothing is broadcast. Each block searches each shard's index.
+vectors overloads a task and nothing is broadcast. Each block searches each shard's index, in waves
+of ever more shards. A query takes its present k-th neighbour into the next wave, where that stops
+the search early and keeps all worse candidates out of the shuffle. A query's candidates thus grow
+with the logarithm of the number of shards.
 """
 
 from __future__ import annotations
@@ -23,8 +26,11 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.batches import share
 from flowlens.llm.kd_tree import KdTree, squared_norms
+from flowlens.session import checkpoint, small_frame
 
 _FEWEST_SHARDS = 8
+_WAVE_GROWTH = 8
+_CANDIDATE_COLUMNS = "query_id long, vec_id long, score double"
 _FIRST_STEP, _LARGEST_STEP = 16, 1024
 # Equal vectors can be projected a few last bits apart, and must still be found at distance zero.
 _ROUNDING = 1e-24
@@ -64,16 +70,17 @@ def nearest_neighbours(
         return search.value.run(key[0].as_py(), indexed, asked)
 
     task = ("shard", "block", "length")
-    indexed = vectors.withColumn("shard", _own_part(shards)).withColumn("block", _each(blocks))
-    asked = queries.withColumn("shard", _each(shards)).withColumn("block", _own_part(blocks))
-    found = (
-        indexed.groupBy(*task)
-        .cogroup(asked.groupBy(*task))
-        .applyInArrow(search_task, "query_id long, vec_id long, score double")
-    )
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    ranked = found.select("query_id", place.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    indexed = vectors.withColumn("shard", _own_part(shards))
+    asked = queries.withColumn("block", _own_part(blocks))
+    nearest = _first(small_frame(vectors.sparkSession, _CANDIDATE_COLUMNS), k)
+    for wave in _waves(shards):
+        nearest = checkpoint(nearest) if wave.start else nearest
+        in_wave = indexed.where(F.col("shard").between(wave[0], wave[-1]))
+        to_blocks = in_wave.withColumn("block", _each(range(blocks))).groupBy(*task)
+        to_shards = _with_kth(asked, nearest, k).withColumn("shard", _each(wave)).groupBy(*task)
+        found = to_blocks.cogroup(to_shards).applyInArrow(search_task, _CANDIDATE_COLUMNS)
+        nearest = _first(found.unionByName(nearest.drop("rank")), k)
+    return nearest
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -96,6 +103,16 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+@dataclass(frozen=True)
+class _Query:
+    """A query with the k-th neighbour that earlier waves found, which a candidate must beat."""
+
+    vector: np.ndarray
+    id: int
+    kth_score: float
+    kth_id: int
+
+
 @dataclass(frozen=True)
 class _Search:
     """Searches one shard. ``reach`` is the chi-square quantile of the stopping test."""
@@ -115,10 +132,11 @@ class _Search:
         )
         tree = KdTree(vectors @ directions)
         answers = []
-        for query_id, query in zip(asked["vec_id"].to_pylist(), _matrix(asked), strict=True):
-            candidates = _in_steps(tree.nearest_first(query @ directions))
-            nearest, scores = self._verify(candidates, query_id, query, ids, vectors)
-            answers.append((np.full(len(nearest), query_id), nearest, scores))
+        known = (asked[name].to_pylist() for name in ("vec_id", "kth_score", "kth_id"))
+        for query in map(_Query, _matrix(asked), *known):
+            candidates = _in_steps(tree.nearest_first(query.vector @ directions))
+            nearest, scores = self._verify(candidates, query, ids, vectors)
+            answers.append((np.full(len(nearest), query.id), nearest, scores))
         found = pa.table([*map(np.concatenate, zip(*answers, strict=True))], schema=schema)
         once = found.group_by(["query_id", "vec_id"], use_threads=False)
         return once.aggregate([("score", "min")]).rename_columns({"score_min": "score"})
@@ -126,25 +144,26 @@ class _Search:
     def _verify(
         self,
         candidates: Iterator[tuple[np.ndarray, np.ndarray]],
-        query_id: int,
-        query: np.ndarray,
+        query: _Query,
         ids: np.ndarray,
         vectors: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
-        nearest, scores, stop = ids[:0], np.empty(0), math.inf
+        nearest, scores = ids[:0], np.empty(0)
+        kth_score, kth_id = query.kth_score, query.kth_id
+        slack = _ROUNDING * (query.vector @ query.vector)
         for rows, projected in candidates:
-            rows = rows[projected <= stop]
+            rows = rows[(projected - slack) / self.reach <= kth_score**2]
             if not len(rows):
                 break
-            distances = np.sqrt(squared_norms(vectors[rows] - query))
-            worst = scores[-1] if len(scores) == self.k else math.inf
-            rivals = (distances <= worst) & (ids[rows] != query_id)
-            if rivals.any():
+            distances, names = np.sqrt(squared_norms(vectors[rows] - query.vector)), ids[rows]
+            better = (distances < kth_score) | ((distances == kth_score) & (names < kth_id))
+            better &= names != query.id
+            if better.any():
                 nearest, scores = self._best(
-                    np.append(nearest, ids[rows[rivals]]), np.append(scores, distances[rivals])
+                    np.append(nearest, names[better]), np.append(scores, distances[better])
                 )
-            if len(scores) == self.k and self.reach < math.inf:
-                stop = self.reach * scores[-1] ** 2 + _ROUNDING * (query @ query)
+            if len(scores) == self.k:
+                kth_score, kth_id = scores[-1], nearest[-1]
         return nearest, scores
 
     def _best(self, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,9 +202,29 @@ def _parts(rows: DataFrame, values_per_task: int) -> int:
     return math.ceil((values or 1) / values_per_task)
 
 
+def _waves(shards: int) -> Iterator[range]:
+    start, end = 0, _FEWEST_SHARDS
+    while start < shards:
+        yield range(start, min(end, shards))
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _first(candidates: DataFrame, k: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    ranked = candidates.select("query_id", place.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
+
+
+def _with_kth(queries: DataFrame, nearest: DataFrame, k: int) -> DataFrame:
+    """Add each query's k-th neighbour so far. Where there is none, any candidate beats it."""
+    kth = nearest.where(F.col("rank") == k).drop("rank").toDF("vec_id", "kth_id", "kth_score")
+    joined = queries.join(kth.hint("merge"), "vec_id", "left")
+    return joined.fillna({"kth_id": np.iinfo(np.int64).max, "kth_score": math.inf})
+
+
 def _own_part(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
 
-def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))

@@ -57,6 +57,20 @@ def test_recall_follows_the_confidence(spark, points):
     assert 0.2 <= recall(nearest_neighbours(vectors, queries, confidence=0.2), exact) < 0.8
 
 
+def test_recall_holds_when_later_waves_start_from_the_kth_neighbour(spark, points):
+    vectors = frame(spark, SCHEMA, enumerate(points.tolist()))
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), values_per_task=3_000)
+    exact = {(query, at) for query, _, at, _ in brute_force(points, range(0, len(points), 100), 10)}
+    pairs = rows_of(found.select("query_id", "vec_id"))
+    assert len(pairs) == len(exact) and len(exact.intersection(pairs)) >= 0.95 * len(exact)
+
+
+def test_ties_and_repeated_rows_are_settled_across_waves(spark):
+    vectors = frame(spark, SCHEMA, [(at // 2, [1.0, 2.0]) for at in range(2_000)])
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), k=3, values_per_task=40)
+    assert sorted(rows_of(found)) == [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0)]
+
+
 def test_ties_among_thousands_of_copies_go_to_the_smaller_ids(spark, points):
     vectors = frame(spark, SCHEMA, [(at, points[0].tolist()) for at in range(12_000)])
     found = rows_of(nearest_neighbours(vectors, vectors.where("vec_id = 1"), k=3))
