@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.columns import packed_row, uniform, unpacked
+from flowlens.llm.columns import let, packed_row, uniform, unpacked
 from flowlens.operators.joins import join_strategy
 from flowlens.session import checkpoint, small_frame
 
@@ -39,14 +39,17 @@ def mix_sources(
     ``shuffle_key``, which replace columns of those names.
 
     A null source is a source like any other. One without a weight, or of size zero, is left out,
-    and the weight of an absent one goes to the rest. Null and negative sizes count as zero. Texts
-    are not looked at. Rows that share a ``doc_id``, null included, draw the same count and each
-    get their copies. No documents give no rows.
+    and the weight of an absent one goes to the rest. Null and negative sizes count as zero. A row's
+    draws follow from its ``doc_id``, ``source`` and whole ``text`` (if it has one), so documents
+    whose ids are null or clash still draw apart. Rows that agree in all three draw the same count
+    and each get their copies. No documents give no rows.
     """
     rates = repetition_rates(docs, weights, epochs=epochs, size=size)
     strategy = join_strategy(rates)
-    rows = docs.select(packed_row())
-    count = poisson_quantile(uniform("row.doc_id", F.lit(seed)), F.col("repetition_rate"))
+    identity = F.xxhash64("doc_id", "source", *(["text"] if "text" in docs.columns else []))
+    rows = docs.select(packed_row(), identity.alias("identity"))
+    draw = uniform("identity", F.lit(seed))
+    count = let(draw, lambda drawn: poisson_quantile(drawn, F.col("repetition_rate")))
 
     def counted(sources: Column) -> DataFrame:
         same_source = F.col("row.source").eqNullSafe(F.col("source"))
@@ -59,7 +62,7 @@ def mix_sources(
         counted(is_heavy)
         .withColumn("first", _each(F.lit(1), F.col("count"), _COPIES_PER_RUN))
         .withColumn("last", F.least("count", F.col("first") + (_COPIES_PER_RUN - 1)))
-        .repartition(_partitions(docs), "row.doc_id", "first")
+        .repartition(_partitions(docs), "identity", "first")
     )
     runs = light.unionByName(heavy)
     copies = runs.withColumn("copy_number", _each(F.col("first"), F.col("last")))
@@ -147,7 +150,7 @@ def _shuffle(copies: DataFrame, seed: int) -> DataFrame:
     """Sort by a hash. Its ranges are known to be even, which saves a sort's sampling pass."""
     partitions = _partitions(copies)
     return (
-        copies.withColumn("shuffle_key", uniform("row.doc_id", "copy_number", F.lit(seed)))
+        copies.withColumn("shuffle_key", uniform("identity", "copy_number", F.lit(seed)))
         .select("row", *_ADDED_COLUMNS)
         .repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
         .sortWithinPartitions("shuffle_key")

@@ -78,3 +78,13 @@ def test_no_documents_or_no_weights_give_no_rows(spark):
 def test_impossible_weights_are_refused(spark, weight):
     with pytest.raises(ValueError, match="weights"):
         mix_sources(corpus(spark, a=3), {"a": weight})
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_documents_without_ids_of_their_own_draw_and_are_placed_apart(spark, doc_id):
+    rows = [(doc_id, "web", f"text {number}") for number in range(4_000)]
+    docs = frame(spark, "doc_id long, source string, text string", rows)
+    mixed = mix_sources(docs, {"web": 1.0}).select("text", F.spark_partition_id()).collect()
+    assert len(mixed) == pytest.approx(len(rows), rel=0.06)
+    assert len({text for text, _ in mixed}) == pytest.approx(len(rows) * 0.632, rel=0.06)
+    assert max(Counter(partition for _, partition in mixed).values()) < 0.3 * len(mixed)
