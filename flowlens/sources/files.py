@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What a finished or interrupted write leaves in its folder, checksum files included.
+_WRITTEN_NAME = re.compile(r"\.?(part-\d+-.+|_SUCCESS(\.crc)?|_temporary)")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,6 +34,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result in the folder, and refuses to replace anything else.
+
+    Spark empties the folder that it overwrites, so a mistaken path would cost whatever is there.
+    """
+    system, location = _locate(rows.sparkSession, folder)
+    if system.isFile(location):
+        raise FileExistsError(f"{folder} is a file, not the folder of an earlier result")
+    for status in system.listStatus(location) if system.exists(location) else ():
+        if not _WRITTEN_NAME.fullmatch(name := status.getPath().getName()):
+            raise FileExistsError(f"{folder} holds {name}, which is no part of an earlier result")
+    return rows.write.mode("overwrite")
+
+
 def read_small_text(spark: SparkSession, path: str) -> str:
     """The content of a small bookkeeping file."""
     system, location = _locate(spark, path)

@@ -110,8 +110,8 @@ class Tables:
 
 
 def save_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows as Parquet in place of the folder's content, and return them as stored."""
-    rows.write.mode("overwrite").parquet(folder)
+    """Write rows as Parquet in place of an earlier result, and return them as stored."""
+    files.replacing_writer(rows, folder).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

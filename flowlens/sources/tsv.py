@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from flowlens.functions.parsing import escape, to_flag, to_integer, to_utc_time, unescape
 from flowlens.functions.times import utc_time_text
+from flowlens.sources.files import replacing_writer
 
 OK, BAD_SHAPE, BAD_VALUE = "ok", "bad_shape", "bad_value"
 
@@ -95,7 +96,7 @@ def read_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def write_tsv(rows: DataFrame, folder: str) -> None:
-    """Write one line per row, replacing the folder's content. Every value can be read back."""
+    """Write one line per row, replacing an earlier result. Every value can be read back."""
 
     def text(field: StructField) -> Column:
         kind = _supported_type(field)
@@ -106,7 +107,7 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
         return F.col(field.name).cast("string")
 
     fields = [F.coalesce(text(field), F.lit(NULL_FIELD)) for field in rows.schema]
-    rows.select(F.concat_ws("\t", *fields)).write.mode("overwrite").text(folder)
+    replacing_writer(rows.select(F.concat_ws("\t", *fields)), folder).text(folder)
 
 
 def _supported_type(field: StructField) -> str:

@@ -16,6 +16,8 @@ from flowlens.sources import day_table, files
 from flowlens.sources.database import DatabaseTable, read_flow_window
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.schemas import FLOW_ROW
+from flowlens.sources.tables import save_table
+from flowlens.sources.text_files import write_report
 from flowlens.sources.tsv import read_lines, read_tsv, write_tsv
 from tests.support import assert_same_rows, at, frame, rows_of, settings, stopping_at
 
@@ -190,3 +192,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.shared_folder(cluster)
+
+
+@pytest.mark.parametrize("write", [save_table, write_report, write_tsv])
+def test_writers_replace_their_own_result_and_nothing_else(spark, tmp_path, write):
+    report, notes = frame(spark, "report STRING", [("text",)]).coalesce(1), tmp_path / "notes.txt"
+    write(report, str(tmp_path))
+    write(report, str(tmp_path))
+    assert len(list(tmp_path.glob("part-*"))) == 1
+    notes.write_text("mine")
+    for mistaken in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(report, str(mistaken))
+    assert notes.read_text() == "mine" and len(list(tmp_path.glob("part-*"))) == 1
