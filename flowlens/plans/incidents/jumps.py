@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.flows import failure_percentage, flow_sums, has_traffic
 from flowlens.functions.times import HOUR, slot_start, time_slot
-from flowlens.operators.runs import label_runs
+from flowlens.operators.ranking import rank_rows
 from flowlens.operators.trailing import with_trailing
 from flowlens.session import checkpoint
 from flowlens.sources.tables import Tables
@@ -34,11 +34,12 @@ def find_jump_hours(flows: DataFrame) -> DataFrame:
     A ``jump`` is known by the slot of its first hour.
     """
     hourly, in_jump = checkpoint(_flag_hours(flows)), F.col("in_jump")
-    span = F.sequence(F.col("run_start") - _CALM_HOURS, F.col("run_end") - 1)
+    span = F.sequence(F.col("jump") - _CALM_HOURS, F.col("last_hour"))
     return (
-        label_runs(hourly, ["in_jump"], "hour")
-        .where(in_jump & (F.col("hour") == F.col("run_start")))
-        .select(F.col("run_start").alias("jump"), F.explode(span).alias("hour"))
+        rank_rows(hourly.where(in_jump).select("hour"), ["hour"], "place")
+        .groupBy(F.col("hour") - F.col("place"))
+        .agg(F.min("hour").alias("jump"), F.max("hour").alias("last_hour"))
+        .select("jump", F.explode(span).alias("hour"))
         .join(hourly, "hour")
         .where(in_jump == (F.col("hour") >= F.col("jump")))
     )
