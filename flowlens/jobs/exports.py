@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.session import output_folder
+from flowlens.sources import files
 from flowlens.sources.schemas import FLOW_ROW
 from flowlens.sources.tables import Tables
 from flowlens.sources.tsv import EXPORTS, OK, parse_lines, read_lines
@@ -69,6 +70,5 @@ def flow_export_ingest(
     lines = read_lines(spark, text_dir) if text_dir else Tables(spark, data_dir).read(
         "flow_exports"
     )
-    writer = route_exports(lines).write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy="table")
+    files.replacing_writer(route_exports(lines), folder, "table").parquet(folder)
     return read_ingested(spark, folder).select("line_id", "status", *FLOW_ROW.names)

@@ -69,7 +69,8 @@ class FlowStore:
         self._store(rows, [day.isoformat()], offered)
         if not offered:
             # A dynamic overwrite replaces only the days that it has rows for.
-            rows.write.mode("overwrite").parquet(f"{self.folder}/flow_date={day}")
+            day_folder = f"{self.folder}/flow_date={day}"
+            files.replacing_writer(rows, day_folder).parquet(day_folder)
 
     def compact(self, cutoff: date) -> None:
         """Replace the days before the cutoff with their ``compact_flows``.

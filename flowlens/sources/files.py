@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -34,18 +34,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+def replacing_writer(rows: DataFrame, folder: str, *partition_by: str) -> DataFrameWriter:
     """A writer that replaces an earlier result in the folder, and refuses to replace anything else.
 
     Spark empties the folder that it overwrites, so a mistaken path would cost whatever is there.
     """
-    system, location = _locate(rows.sparkSession, folder)
-    if system.isFile(location):
-        raise FileExistsError(f"{folder} is a file, not the folder of an earlier result")
-    for status in system.listStatus(location) if system.exists(location) else ():
-        if not _WRITTEN_NAME.fullmatch(name := status.getPath().getName()):
-            raise FileExistsError(f"{folder} holds {name}, which is no part of an earlier result")
-    return rows.write.mode("overwrite")
+    _require_earlier_result(rows.sparkSession, folder, partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:
@@ -92,6 +88,18 @@ def delete_own_folder(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
+def _require_earlier_result(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> None:
+    system, location = _locate(spark, folder)
+    if system.isFile(location):
+        raise FileExistsError(f"{folder} is a file, not the folder of an earlier result")
+    for status in system.listStatus(location) if system.exists(location) else ():
+        name = status.getPath().getName()
+        if partition_by and name.startswith(f"{partition_by[0]}="):
+            _require_earlier_result(spark, f"{folder}/{name}", partition_by[1:])
+        elif not _WRITTEN_NAME.fullmatch(name):
+            raise FileExistsError(f"{folder} holds {name}, which is no part of an earlier result")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

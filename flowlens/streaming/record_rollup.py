@@ -21,6 +21,7 @@ from flowlens.jobs.rollup import (
 from flowlens.operators.joins import fits_broadcast
 from flowlens.operators.metrics import UNKNOWN
 from flowlens.session import cached, output_folder
+from flowlens.sources import files
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.schemas import TABLE_SCHEMAS
 from flowlens.sources.tables import Tables
@@ -60,7 +61,8 @@ class LiveRollup:
         """
         with cached(records):
             rejected = records.where(~is_attributable())
-            rejected.write.mode("overwrite").parquet(f"{self._rejected}/batch={batch_id}")
+            folder = f"{self._rejected}/batch={batch_id}"
+            files.replacing_writer(rejected, folder).parquet(folder)
             hours = self.connections.slots_of(records.where(is_attributable()))
             with cached(self._unseen(records, hours)) as unseen:
                 if is_new_batch(self.counts, batch_id):

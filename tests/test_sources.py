@@ -205,3 +205,19 @@ def test_writers_replace_their_own_result_and_nothing_else(spark, tmp_path, writ
         with pytest.raises(FileExistsError, match="notes.txt"):
             write(report, str(mistaken))
     assert notes.read_text() == "mine" and len(list(tmp_path.glob("part-*"))) == 1
+
+
+@pytest.mark.parametrize("stray", ["notes.txt", "kind=b/notes.txt", "other=b/notes.txt"])
+def test_a_partitioned_result_replaces_only_an_earlier_one(spark, tmp_path, stray):
+    def write(kind):
+        rows = frame(spark, "kind STRING, flows LONG", [(kind, 1)])
+        files.replacing_writer(rows, str(tmp_path), "kind").parquet(str(tmp_path))
+
+    write("a")
+    write("b")
+    assert [folder.name for folder in tmp_path.glob("kind=*")] == ["kind=b"]
+    (tmp_path / stray).parent.mkdir(exist_ok=True)
+    (tmp_path / stray).write_text("mine")
+    with pytest.raises(FileExistsError):
+        write("c")
+    assert (tmp_path / stray).read_text() == "mine"
