@@ -1,9 +1,9 @@
 """Extracts the main text of web pages with wrappers inferred from all pages of each host.
 
 Inference is a tree of folds. Each task sums the pages that have one host and one structure; those
-sums are aligned in salted parts of a host, and then the parts. No fold holds more than one wrapper,
-so a host with a third of all pages costs no task more memory than any other. The order of alignment
-follows from the structures alone, so the wrappers do not depend on how pages are partitioned.
+sums are aligned in salted parts of a host, and then the parts. A wrapper grows with the different
+parts that its host has, not with the pages that repeat them. The order of alignment follows from
+the structures alone, so the wrappers do not depend on how pages are partitioned.
 """
 
 from __future__ import annotations
@@ -24,24 +24,34 @@ from flowlens.llm.columns import packed_row, unpacked, whole_text
 from flowlens.llm.html_tokens import tokenize
 from flowlens.llm.main_text import main_text, unnamed_text
 from flowlens.llm.urls import host_of
-from flowlens.llm.wrappers import Pattern, absorb, count_as_page, dumps, loads, page_pattern, prune
+from flowlens.llm.wrappers import (
+    Pattern,
+    WrapperIndex,
+    absorb,
+    absorb_all,
+    count_as_page,
+    dumps,
+    loads,
+    page_pattern,
+)
 from flowlens.operators.joins import broadcast_if_small
 from flowlens.session import checkpoint
 
 _SALTS = 32
+# A longer wrapper is not copied to each of its pages: they are brought to it.
+_JOINED_BYTES = 1 << 15
 _PART_COLUMNS = "host string, salt long, structure string, wrapper string, expression string"
 
 
-def infer_wrappers(pages: DataFrame, max_patterns: int = 1000) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host``: its ``wrapper`` as JSON and, for reading, its ``expression``.
 
-    A wrapper keeps the ``max_patterns`` parts that most pages have. That loses no text: extraction
-    aligns each page again, and takes parts that the wrapper lacks as optional groups.
+    A wrapper keeps every part of every page, so a rare layout is known as well as a common one.
     """
     sources = pages.select(host_of("url").alias("host"), whole_text("html").alias("html")).dropna()
     parts = sources.mapInArrow(_sum_by_structure, _PART_COLUMNS)
     for keys, order in ((["host", "salt"], "structure"), (["host"], "salt")):
-        fold = partial(_fold_sorted, keys, order, max_patterns)
+        fold = partial(_fold_sorted, keys, order)
         parts = parts.repartition(*keys).sortWithinPartitions(*keys, order)
         parts = parts.mapInArrow(fold, _PART_COLUMNS)
     return parts.select("host", "wrapper", "expression")
@@ -58,10 +68,34 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     kept, repeats too, with all its columns; one named ``text`` is replaced. No rows give none.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    by_host = broadcast_if_small(checkpoint(wrappers.select("host", "wrapper")))
+    wrappers = checkpoint(wrappers.select("host", "wrapper"))
+    is_long = F.octet_length("wrapper") > _JOINED_BYTES
     rows = pages.select(packed_row(), host_of("url").alias("host"))
+    if (long := wrappers.where(is_long)).isEmpty():
+        texts = _texts_by_join(rows, wrappers)
+    else:
+        hosts = broadcast_if_small(long.select("host"))
+        texts = _texts_by_join(rows.join(hosts, "host", "anti"), wrappers.where(~is_long))
+        texts = texts.union(_texts_by_shuffle(rows.join(hosts, "host", "semi"), long))
+    return texts.select(*unpacked(pages, "text"), "text")
+
+
+def _texts_by_join(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
     text = F.arrow_udf(_extract, "string")(whole_text("row.html"), "wrapper")
-    return rows.join(by_host, "host", "left").select(*unpacked(pages, "text"), text.alias("text"))
+    return rows.join(broadcast_if_small(wrappers), "host", "left").select("row", text.alias("text"))
+
+
+def _texts_by_shuffle(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Line up each salted part of a host's pages behind one copy of its wrapper."""
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("row.url", "row.html"), F.lit(_SALTS)))
+    copies = wrappers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    lined_up = (
+        salted.unionByName(copies, allowMissingColumns=True)
+        .repartition("host", "salt")
+        .sortWithinPartitions("host", "salt", F.isnull("wrapper"))
+        .select("row", whole_text("row.html").alias("text"), "wrapper")
+    )
+    return lined_up.mapInArrow(_extract_lined_up, lined_up.drop("wrapper").schema)
 
 
 def _read(page: str) -> Pattern:
@@ -75,13 +109,30 @@ def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
     wrapper_number = distinct.indices.to_pylist().__getitem__
     for number, rows in groupby(sorted(range(len(pages)), key=wrapper_number), wrapper_number):
         stored = distinct.dictionary[number].as_py()
-        wrapper = stored and loads(stored)
+        wrapper = WrapperIndex(loads(stored)) if stored else None
         for row in rows:
-            page = _read(pages[row].as_py())
-            texts[row] = main_text(absorb(page, wrapper) if wrapper else page)
+            texts[row] = _text(pages[row].as_py(), wrapper)
     return pa.array(texts, pa.string())
 
 
+def _extract_lined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    wrapper = None
+    for batch in batches:
+        texts = []
+        for page, stored in zip(batch["text"], batch["wrapper"], strict=True):
+            if stored.is_valid:
+                wrapper = WrapperIndex(loads(stored.as_py()))
+            else:
+                texts.append(_text(page.as_py(), wrapper))
+        rows = batch["row"].filter(batch["wrapper"].is_null())
+        yield pa.record_batch({"row": rows, "text": pa.array(texts, batch["text"].type)})
+
+
+def _text(html: str, wrapper: WrapperIndex | None) -> str:
+    page = _read(html)
+    return main_text(absorb(page, wrapper.excerpt(page)) if wrapper else page)
+
+
 def _sum_by_structure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed() -> Iterator[tuple[dict, Pattern]]:
         sums: dict[tuple[str, str], Pattern] = {}
@@ -102,17 +153,17 @@ def _sum_by_structure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _fold_sorted(
-    keys: list[str], order: str, max_patterns: int, batches: Iterator[pa.RecordBatch]
+    keys: list[str], order: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Align the wrappers of each run of equal keys, after summing those that are equal in order."""
 
     def folded() -> Iterator[tuple[dict, Pattern]]:
         for values, rows in groupby(_rows(batches), lambda row: [row[key] for key in keys]):
-            wrapper = None
-            for _, alike in groupby(rows, itemgetter(order)):
-                summed = reduce(absorb, (loads(row["wrapper"]) for row in alike))
-                wrapper = prune(absorb(wrapper, summed) if wrapper else summed, max_patterns)
-            yield dict(zip(keys, values, strict=True)), wrapper
+            sums = (
+                reduce(absorb, (loads(row["wrapper"]) for row in alike))
+                for _, alike in groupby(rows, itemgetter(order))
+            )
+            yield dict(zip(keys, values, strict=True)), absorb_all(sums)
 
     return _batches(folded())
 

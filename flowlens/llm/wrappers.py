@@ -8,12 +8,14 @@ group. There are no alternatives. Expressions nest as elements do, so every grou
 
 from __future__ import annotations
 
-import heapq
 import json
 import zlib
-from collections.abc import Iterable
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
+from functools import reduce
+from itertools import pairwise
 
 from flowlens.llm.html_tokens import CLOSE, OPEN
 
@@ -26,6 +28,9 @@ _LONGEST_GROUP = 4
 _ALIGNED_AT_ONCE = 200
 _VARIES = -1
 
+# The positions of two matching parts, each among its own siblings.
+_Pair = tuple[int, int]
+
 
 @dataclass
 class Pattern:
@@ -109,14 +114,55 @@ def absorb(wrapper: Pattern, other: Pattern) -> Pattern:
     return wrapper
 
 
-def prune(wrapper: Pattern, limit: int) -> Pattern:
-    """Keep, in place, the ``limit`` patterns that the most pages have; outer ones win ties."""
-    patterns = wrapper.walk()
-    if len(patterns) > limit:
-        kept = set(map(id, heapq.nlargest(limit, patterns, key=lambda pattern: pattern.pages)))
-        for pattern in patterns:
-            pattern.parts = [part for part in pattern.parts if id(part) in kept]
-    return wrapper
+def absorb_all(wrappers: Iterable[Pattern]) -> Pattern:
+    """One wrapper for all, aligned in pairs, so that a growing one is not gone through for each."""
+    sums: list[Pattern] = []
+    for count, wrapper in enumerate(wrappers, 1):
+        sums.append(wrapper)
+        while len(sums) > count.bit_count():
+            sums[-2:] = [absorb(*sums[-2:])]
+    return reduce(absorb, sums)
+
+
+class WrapperIndex:
+    """Looks up what a wrapper knows about a page, without going through its other layouts."""
+
+    def __init__(self, wrapper: Pattern) -> None:
+        self._pattern = wrapper
+        self._parts = [WrapperIndex(part) for part in wrapper.parts]
+        self._usual: list[int] = []
+        self._places: dict[str, list[int]] = {}
+        for at, part in enumerate(wrapper.parts):
+            if wrapper.label == GROUP or 2 * part.pages >= wrapper.pages:
+                self._usual.append(at)
+            else:
+                labels = _outline(part)[1:] if part.label == GROUP else [part.label]
+                self._places.setdefault(max(labels, key=len), []).append(at)
+
+    def excerpt(self, page: Pattern) -> Pattern:
+        """Every part that the page could match, and what the usual page has beside those.
+
+        The rest belongs to other pages, and summed over a large host would outweigh any article.
+        """
+        return self._along(_label_paths(page, {}))
+
+    def _along(self, paths: dict) -> Pattern:
+        if not self._parts:
+            return self._pattern
+        if self._pattern.label not in (GROUP, PAGE):
+            paths = paths.get(self._pattern.label, {})
+        shared = self._places.keys() & paths.keys()
+        places = self._usual + [at for label in shared for at in self._places[label]]
+        parts = [self._parts[at]._along(paths) for at in sorted(places)]
+        return replace(self._pattern, parts=parts)
+
+
+def _label_paths(pattern: Pattern, paths: dict) -> dict:
+    """Add the labels within a pattern to nested dictionaries, in which groups are no level."""
+    for part in pattern.parts:
+        inner = paths.setdefault(part.label, {})
+        _label_paths(part, paths if part.label == GROUP else inner)
+    return paths
 
 
 def dumps(wrapper: Pattern) -> str:
@@ -156,6 +202,10 @@ def _label(pattern: Pattern) -> str | tuple[str, ...]:
     return _outline(pattern) if pattern.label == GROUP else pattern.label
 
 
+def _name(pattern: Pattern) -> str | tuple[str, ...]:
+    return pattern.label if "." in pattern.label else _outline(pattern)
+
+
 def _alike(first: list[Pattern], second: list[Pattern]) -> bool:
     return list(map(_outline, first)) == list(map(_outline, second))
 
@@ -185,23 +235,65 @@ def _align(own: list[Pattern], other: list[Pattern]) -> list[Pattern]:
     if len(own) == len(other) and _alike(own, other):
         return list(map(absorb, own, other))
     own, other = _grouped_like(own, other), _grouped_like(other, own)
-    aligned = []
+    pairs = []
     for start in range(0, max(len(own), len(other)), _ALIGNED_AT_ONCE):
         piece = slice(start, start + _ALIGNED_AT_ONCE)
-        aligned += _match(own[piece], other[piece], (_outline, _label))
+        matched = _match(own[piece], other[piece], (_outline, _label))
+        pairs += [(start + at, start + to) for at, to in matched]
+    partners = dict([*pairs, *_match_unordered(own, other, pairs)])
+    for at, to in partners.items():
+        absorb(own[at], other[to])
+    taken, aligned = set(partners.values()), []
+    for own_gap, other_gap in _gaps(pairs, own, other):
+        rest = [own[at] for at in own_gap] + [other[to] for to in other_gap if to not in taken]
+        aligned += [part if part.optional else replace(part, optional=True) for part in rest]
+        aligned += own[own_gap.stop : own_gap.stop + 1]
     return aligned
 
 
-def _match(own: list[Pattern], other: list[Pattern], keys: tuple) -> list[Pattern]:
-    """Pair parts by the first key and what lies between by the next. The rest is optional."""
+def _gaps(pairs: list[_Pair], own: list, other: list) -> Iterator[tuple[range, range]]:
+    """The positions on both sides before each pair, and those after the last."""
+    for before, after in pairwise([(-1, -1), *pairs, (len(own), len(other))]):
+        yield range(before[0] + 1, after[0]), range(before[1] + 1, after[1])
+
+
+def _match(own: list[Pattern], other: list[Pattern], keys: tuple) -> list[_Pair]:
+    """Pair parts, in order, by the first key and what lies between by the next."""
     if not (keys and own and other):
-        return [replace(part, optional=True) for part in own + other]
-    matcher = SequenceMatcher(None, [*map(keys[0], own)], [*map(keys[0], other)], autojunk=False)
-    aligned: list[Pattern] = []
-    for verdict, own_start, own_end, other_start, other_end in matcher.get_opcodes():
-        sides = own[own_start:own_end], other[other_start:other_end]
-        aligned += map(absorb, *sides) if verdict == "equal" else _match(*sides, keys[1:])
-    return aligned
+        return []
+    pairs = _common_runs([*map(keys[0], own)], [*map(keys[0], other)])
+    between = []
+    for own_gap, other_gap in _gaps(pairs, own, other):
+        sides = [own[at] for at in own_gap], [other[to] for to in other_gap]
+        between += [(own_gap[at], other_gap[to]) for at, to in _match(*sides, keys[1:])]
+    return sorted(pairs + between)
+
+
+def _common_runs(own: list, other: list) -> list[_Pair]:
+    runs = SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks()
+    return [(at + step, to + step) for at, to, length in runs for step in range(length)]
+
+
+def _match_unordered(own: list[Pattern], other: list[Pattern], pairs: list[_Pair]) -> list[_Pair]:
+    """Pair the like parts that are left between two required ones.
+
+    Layouts stand there in the order in which they were met, which two wrappers need not share.
+    """
+    required = [(at, to) for at, to in pairs if not (own[at].optional or other[to].optional)]
+    own_taken, other_taken = {at for at, _ in pairs}, {to for _, to in pairs}
+    found = []
+    for own_gap, other_gap in _gaps(required, own, other):
+        for key in (_outline, _name) if own_gap and other_gap else ():
+            waiting = defaultdict(deque)
+            for at in own_gap:
+                if at not in own_taken:
+                    waiting[key(own[at])].append(at)
+            for to in other_gap:
+                if to not in other_taken and (places := waiting.get(key(other[to]))):
+                    own_taken.add(places[0])
+                    other_taken.add(to)
+                    found.append((places.popleft(), to))
+    return found
 
 
 def _grouped_like(parts: list[Pattern], model: list[Pattern]) -> list[Pattern]:

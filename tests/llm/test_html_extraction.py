@@ -73,6 +73,16 @@ def site(layout, pages=12):
         yield page, " ".join([title, *blocks])
 
 
+def slug(number):
+    """A name of its own for each number, in letters, since labels ignore digits."""
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def one_host(spark, made):
+    rows = [(at, "http://one.example/", page) for at, (page, _) in enumerate(made)]
+    return frame(spark, SCHEMA, rows)
+
+
 def wrapper_of(*pages):
     patterns = (count_as_page(page_pattern(tokenize(page)), at) for at, page in enumerate(pages))
     return reduce(absorb, patterns)
@@ -121,12 +131,44 @@ def test_without_its_hosts_wrapper_a_page_is_misled_by_the_notice(crawl):
     assert not set(by_id(alone, "text", "page_id")) & set(articles)
 
 
-def test_wrappers_do_not_depend_on_the_partitioning_and_keep_their_bound(crawl):
+def test_wrappers_do_not_depend_on_the_partitioning_and_keep_every_part(crawl):
     pages, _ = crawl
     first, second = (sorted(rows_of(infer_wrappers(pages.repartition(n)))) for n in (1, 7))
     assert first == second and len(first) == len(LAYOUTS)
-    pruned = infer_wrappers(pages, max_patterns=5).collect()
-    assert {len(loads(row.wrapper).walk()) for row in pruned} == {5}
+    kept = {(host, part.label) for host, wrapper, _ in first for part in loads(wrapper).walk()}
+    read = ((name, wrapper_of(page)) for name in LAYOUTS for page, _ in site(name))
+    assert kept == {(f"{name}.example", part.label) for name, page in read for part in page.walk()}
+
+
+@pytest.mark.parametrize("layout", ["bare", "meaningless"])
+def test_a_rare_layout_extracts_alike_alone_and_in_a_host_with_many_layouts(spark, layout):
+    rare, random, common = list(site(layout, pages=4)), Random(2), []
+    for number in range(300 * 6):
+        title, body = prose(random, 4), prose(random, 20)
+        page = f"<section class='{slug(number % 300)}'><h1>{title}</h1><p>{body}</p></section>"
+        common.append((page, f"{title} {body}"))
+    elsewhere = frame(spark, SCHEMA, [(-2, None, "<p>one"), (-1, "http://two.example/", "<p>two")])
+    for made in (rare, rare + common):
+        pages = with_clutter(one_host(spark, made).union(elsewhere), ["text", "salt", "wrapper"])
+        result = extract_main_text(pages)
+        assert by_id(result, "text", "page_id") == ["one", "two", *(text for _, text in made)]
+        assert sorted(result.columns) == sorted(pages.columns)
+    assert max(len(loads(row.wrapper).walk()) for row in infer_wrappers(pages).collect()) > 1_500
+
+
+def test_layouts_met_in_another_order_pool_their_evidence():
+    pages = [f"<div class='{slug(number)}'>text</div>" for number in range(3)]
+    wrapper = absorb(wrapper_of(*pages), wrapper_of(*pages[::-1]))
+    assert [part.pages for part in wrapper.parts] == [2, 2, 2]
+
+
+def test_parts_of_other_pages_do_not_add_up_against_the_article(spark):
+    random, made = Random(3), []
+    for number in range(150):
+        body, teaser = prose(random, 60), f"<p id='{slug(number)}'>{prose(random, 10)}</p>"
+        made.append((f"<div class='y'><p>{body}</p></div><div class='s'>{teaser}</div>", body))
+    texts = by_id(extract_main_text(one_host(spark, made)), "text", "page_id")
+    assert texts == [article for _, article in made]
 
 
 def test_odd_pages_and_clashing_columns(spark):
