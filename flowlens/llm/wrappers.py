@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections import defaultdict, deque
+from bisect import bisect
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from operator import itemgetter
 
 from flowlens.llm.html_tokens import CLOSE, OPEN
 
@@ -24,8 +26,8 @@ SLOT, GROUP, PAGE = "#text", "#group", "#page"
 # A text belongs to the template once this many different pages agree on it and none differs.
 _WITNESSES = 3
 _LONGEST_GROUP = 4
-# Longer runs of siblings are aligned piece by piece, which keeps the time linear.
-_ALIGNED_AT_ONCE = 200
+# Lists with more pairs of siblings are first halved where their best alignment passes.
+_DIRECT_PAIRS = 10_000
 _VARIES = -1
 
 # The positions of two matching parts, each among its own siblings.
@@ -235,11 +237,7 @@ def _align(own: list[Pattern], other: list[Pattern]) -> list[Pattern]:
     if len(own) == len(other) and _alike(own, other):
         return list(map(absorb, own, other))
     own, other = _grouped_like(own, other), _grouped_like(other, own)
-    pairs = []
-    for start in range(0, max(len(own), len(other)), _ALIGNED_AT_ONCE):
-        piece = slice(start, start + _ALIGNED_AT_ONCE)
-        matched = _match(own[piece], other[piece], (_outline, _label))
-        pairs += [(start + at, start + to) for at, to in matched]
+    pairs = _match(own, other, (_outline, _label))
     partners = dict([*pairs, *_match_unordered(own, other, pairs)])
     for at, to in partners.items():
         absorb(own[at], other[to])
@@ -270,8 +268,55 @@ def _match(own: list[Pattern], other: list[Pattern], keys: tuple) -> list[_Pair]
 
 
 def _common_runs(own: list, other: list) -> list[_Pair]:
-    runs = SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks()
-    return [(at + step, to + step) for at, to, length in runs for step in range(length)]
+    """Pair equal keys over both whole lists: the anchors, and the longest runs between them."""
+    anchors, between = _anchors(own, other), []
+    for own_gap, other_gap in _gaps(anchors, own, other):
+        if own_gap and other_gap:
+            sides = [own[at] for at in own_gap], [other[to] for to in other_gap]
+            between += [(own_gap[at], other_gap[to]) for at, to in _longest_runs(*sides)]
+    return sorted(anchors + between)
+
+
+def _longest_runs(own: list, other: list) -> list[_Pair]:
+    """Long lists are halved as in Hirschberg (CACM 1975), which rules out no best alignment."""
+    if len(own) == 1 or len(own) * len(other) <= _DIRECT_PAIRS:
+        runs = SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks()
+        return [(at + step, to + step) for at, to, length in runs for step in range(length)]
+    half = len(own) // 2
+    ahead = _common_lengths(own[:half], other)
+    behind = _common_lengths(own[half:][::-1], other[::-1])[::-1]
+    cut = max(range(len(other) + 1), key=lambda to: ahead[to] + behind[to])
+    later = [(half + at, cut + to) for at, to in _longest_runs(own[half:], other[cut:])]
+    return _longest_runs(own[:half], other[:cut]) + later
+
+
+def _common_lengths(own: list, other: list) -> list[int]:
+    """How long a subsequence each prefix of the other list shares with the own, a bit per key."""
+    masks = dict.fromkeys(own, 0)
+    for to, key in enumerate(other):
+        if key in masks:
+            masks[key] |= 1 << to
+    unmatched = everything = (1 << len(other)) - 1
+    for key in own:
+        hits = unmatched & masks[key]
+        unmatched = ((unmatched + hits) | (unmatched - hits)) & everything
+    return [*accumulate((bit == "0" for bit in f"{unmatched:0{len(other)}b}"[::-1]), initial=0)]
+
+
+def _anchors(own: list, other: list) -> list[_Pair]:
+    """The longest chain of keys that each side has just once, and both in the same order."""
+    own_counts, other_counts = Counter(own), Counter(other)
+    places = {key: to for to, key in enumerate(other) if own_counts[key] == other_counts[key] == 1}
+    ends: list[_Pair] = []
+    previous: dict[_Pair, _Pair | None] = {}
+    for pair in ((at, places[key]) for at, key in enumerate(own) if key in places):
+        length = bisect(ends, pair[1], key=itemgetter(1))
+        previous[pair] = ends[length - 1] if length else None
+        ends[length : length + 1] = [pair]
+    chain = ends[-1:]
+    while chain and (pair := previous[chain[-1]]):
+        chain.append(pair)
+    return chain[::-1]
 
 
 def _match_unordered(own: list[Pattern], other: list[Pattern], pairs: list[_Pair]) -> list[_Pair]:
@@ -298,11 +343,15 @@ def _match_unordered(own: list[Pattern], other: list[Pattern], pairs: list[_Pair
 
 def _grouped_like(parts: list[Pattern], model: list[Pattern]) -> list[Pattern]:
     """Make a group of each stretch that is one turn of a group in the model."""
-    bodies = sorted({_outline(part)[1:] for part in model if part.label == GROUP})
+    bodies = {_outline(part)[1:] for part in model if part.label == GROUP}
+    widths = {len(body) for body in bodies}
     grouped: list[Pattern] = []
     for part in parts:
         grouped.append(part)
-        for body in bodies:
-            if tuple(earlier.label for earlier in grouped[-len(body) :]) == body:
-                grouped[-len(body) :] = [_group(grouped[-len(body) :])]
+        body: tuple[str, ...] = ()
+        while widths:
+            tails = {tuple(earlier.label for earlier in grouped[-width:]) for width in widths}
+            if not (body := min((tail for tail in tails & bodies if tail > body), default=())):
+                break
+            grouped[-len(body) :] = [_group(grouped[-len(body) :])]
     return grouped

@@ -171,6 +171,34 @@ def test_parts_of_other_pages_do_not_add_up_against_the_article(spark):
     assert texts == [article for _, article in made]
 
 
+@pytest.mark.parametrize("ending", ["<div>", "<div class='z'>"])
+def test_a_constant_ending_is_removed_after_hundreds_of_own_heading_ids(spark, ending):
+    random, made = Random(4), []
+    for number in range(600):
+        blocks = [prose(random, 4), prose(random, 30)]
+        page = "<article><h1>{}</h1><p>{}</p>".format(*blocks)
+        for section in range(1 + number % 3):
+            blocks += [prose(random, 3), prose(random, 30)]
+            page += "<h2 id='{}'>{}</h2><p>{}</p>".format(slug(3 * number + section), *blocks[-2:])
+        made.append((f"{page}{ending}Tell your friends</div></article>", " ".join(blocks)))
+    texts = by_id(extract_main_text(one_host(spark, made)), "text", "page_id")
+    assert texts == [article for _, article in made]
+
+
+def test_siblings_are_matched_however_far_apart_they_stand():
+    headings = "".join(f"<h2 id='{slug(number)}'>a</h2>" for number in range(500))
+    wrapper = wrapper_of(f"{headings}<div><p>b</p></div>", "<div>c</div>")
+    assert [part.pages for part in wrapper.parts if part.label == "div"] == [2]
+
+
+def test_long_sibling_lists_without_a_unique_label_are_matched_whole():
+    random = Random(5)
+    tags = [random.choice(pair) for pair in [("p", "pre"), ("h2", "h3"), ("h4", "h5")] * 700]
+    blocks = [f"<{tag} class='{slug(at % 5)}'>a</{tag}>" for at, tag in enumerate(tags)]
+    wrapper = wrapper_of("".join(blocks), "".join(blocks[750:]))
+    assert len(wrapper.parts) == len(blocks)
+
+
 def test_odd_pages_and_clashing_columns(spark):
     # Several of these pages are broken on purpose.
     cases = [
