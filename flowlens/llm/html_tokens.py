@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 OPEN, CLOSE, TEXT = "open", "close", "text"
 
 # What an element says about itself, as the last character of its label.
 ARTICLE, FURNITURE, LIKELY_FURNITURE, PLAIN = "!", "-", "~", ""
 
-# Deeper elements still part blocks of text, but add no structure.
+# Between so many outer and inner levels, an element adds structure only if it adds a role.
 _DEEPEST = 60
+_INNERMOST = 20
 
 _UNREAD = "script|style|title|textarea|select|noscript|template|iframe|svg"
 _MARKUP = re.compile(
@@ -66,9 +69,23 @@ def tokenize(page: str) -> Iterator[tuple[str, str, int]]:
 
     Inline markup vanishes, as do comments and the content of scripts, styles and inline furniture.
     Text is decoded, with single spaces. Missing end tags are supplied and stray ones only end the
-    text.
+    text. Very deep nesting is made flatter, but every text keeps the roles that it stands in.
     """
-    open_tags: list[str] = []
+    depth, deep = 0, []
+    for token in _nested_tokens(page):
+        depth += token[0] == OPEN
+        if depth > _DEEPEST:
+            deep.append(token)
+        else:
+            yield token
+        depth -= token[0] == CLOSE
+        if deep and depth == _DEEPEST:
+            yield from _flattened(deep)
+            deep = []
+
+
+def _nested_tokens(page: str) -> Iterator[tuple[str, str, int]]:
+    open_tags = _OpenTags()
     runs: list[str] = []
     place = linked = 0
     in_link = False
@@ -100,9 +117,8 @@ def tokenize(page: str) -> Iterator[tuple[str, str, int]]:
                 open_tags.pop()
                 yield CLOSE, "", 0
             aside.end_with_block(open_tags)
-            if len(open_tags) < _DEEPEST:
-                open_tags.append(tag)
-                yield OPEN, _label(tag, attributes), 0
+            open_tags.append(tag)
+            yield OPEN, _label(tag, attributes), 0
     yield from _text_token([*runs, "" if aside.unclosed else _decode(page[place:])], linked)
     yield from [(CLOSE, "", 0)] * len(open_tags)
 
@@ -112,6 +128,64 @@ def tag_of(label: str) -> str:
     return label.rstrip(ARTICLE + FURNITURE + LIKELY_FURNITURE).partition(".")[0]
 
 
+@dataclass
+class _Element:
+    """An element with ``height`` levels inside it, which ``leads`` if it has an h1 or a main."""
+
+    label: str
+    leads: bool = False
+    height: int = 0
+
+    def role(self) -> tuple[str, bool] | None:
+        """What it says about its content. Saying the same again further in adds nothing."""
+        if self.label.endswith(ARTICLE):
+            return ARTICLE, tag_of(self.label) == "article"
+        is_furniture = self.label.endswith((FURNITURE, LIKELY_FURNITURE))
+        return (self.label[-1], self.leads) if is_furniture else None
+
+
+def _flattened(tokens: list[tuple[str, str, int]]) -> Iterator[tuple[str, str, int]]:
+    """One element's text, its innermost levels, and the elements above them that add a role."""
+    elements, stack = {}, [_Element("")]
+    for at, (kind, label, _) in enumerate(tokens):
+        if kind == OPEN:
+            elements[at] = _Element(label, tag_of(label) in ("h1", "main"))
+            stack.append(elements[at])
+        elif kind == CLOSE:
+            inner = stack.pop()
+            stack[-1].height = max(stack[-1].height, inner.height + 1)
+            stack[-1].leads |= inner.leads
+    around = [(True, {None})]
+    for at, token in enumerate(tokens):
+        is_kept = True
+        if token[0] == OPEN:
+            role, roles = elements[at].role(), around[-1][1]
+            is_kept = elements[at].height < _INNERMOST or role not in roles
+            around.append((is_kept, roles | {role}))
+        elif token[0] == CLOSE:
+            is_kept, _ = around.pop()
+        if is_kept:
+            yield token
+
+
+class _OpenTags(list):
+    """A stack of tags that tells at once whether one is open, however many are."""
+
+    def __init__(self) -> None:
+        self._counts: Counter[str] = Counter()
+
+    def append(self, tag: str) -> None:
+        self._counts[tag] += 1
+        super().append(tag)
+
+    def pop(self) -> str:
+        self._counts[self[-1]] -= 1
+        return super().pop()
+
+    def __contains__(self, tag: object) -> bool:
+        return self._counts[tag] > 0
+
+
 class _InlineFurniture:
     """Follows an inline advert, label or hidden element, whose text is left out, to its end."""
 

@@ -199,6 +199,21 @@ def test_long_sibling_lists_without_a_unique_label_are_matched_whole():
     assert len(wrapper.parts) == len(blocks)
 
 
+@pytest.mark.parametrize("depth", [59, 60, 100, 3_000])
+@pytest.mark.parametrize("outer", ["<div>", "<main>", "<div class='sidebar-left'>"])
+def test_furniture_is_told_from_the_article_at_any_depth(outer, depth):
+    advert = f"<div class='ad'>{'<div>' * depth}Buy{'</div>' * depth}now</div>"
+    article = f"<article><h1>Title</h1><p>one</p>{advert}<aside>Side</aside><p>two</p></article>"
+    page = f"{outer * depth}<nav>Menu</nav>{article}<footer>Legal</footer>"
+    aligned = absorb(wrapper_of(page), loads(dumps(wrapper_of(page))))
+    assert main_text(aligned) == "Title one two"
+
+
+def test_end_tags_at_a_great_depth_close_their_own_elements():
+    page = f"<div class='ad'>{'<div>' * 100}Buy{'</div>' * 100}now</div><p>text</p>"
+    assert main_text(wrapper_of(page)) == "text"
+
+
 def test_odd_pages_and_clashing_columns(spark):
     # Several of these pages are broken on purpose.
     cases = [
