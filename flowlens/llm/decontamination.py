@@ -1,10 +1,10 @@
 """Finds training documents that leak items of a test set.
 
 Items are cut into entries of at most 32 words and indexed with BM25. Documents are cut into
-passages of 64 words that overlap by half, so a copied entry lies wholly in some passage. Every
+passages of 64 words. Both overlap by half, so a copied entry lies wholly in some passage. Every
 passage is a query, and each item that it retrieves is verified by its word n-grams, question and
-answer apart. The index travels to the documents, so the corpus is never shuffled and has no hot
-keys.
+answer apart and together. The index travels to the documents, so the corpus is never shuffled and
+has no hot keys.
 """
 
 from __future__ import annotations
@@ -51,8 +51,11 @@ class LeakRule:
     A passage retrieves an item if it reaches ``min_score`` of an entry's own BM25 score. A word of
     the item overlaps if it is in a run of ``ngram_words`` that also stands near such a passage. The
     question or the answer is copied if ``min_overlap`` of its words overlap, or ``plenty_words`` of
-    them. The item leaks if its copied parts have ``min_words`` overlapping words; fewer could be
-    chance, so shorter items never leak.
+    them. So is the whole item and, if it marks no question, any stretch of half its length. The
+    item leaks if what is copied has ``min_words`` overlapping words; fewer could be chance.
+
+    A shorter item leaks where it stands whole, word for word. One that is not even an n-gram long
+    turns up in any prose, so it leaks only in a text that has no other words.
     """
 
     min_score: float = 0.4
@@ -82,7 +85,7 @@ def find_leaks(
     """
     if not 0 < rule.min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1")
-    items = checkpoint(_items(benchmark).where(F.size("words") >= max(rule.min_words, 1)))
+    items = checkpoint(_items(benchmark).where(F.size("words") > 0))
     parts = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / words_per_index)
     postings = checkpoint(weighted_postings(_entries(items)).select("entry.*", "term", "weight"))
     docs = docs.withColumn("leaks", F.array().cast(from_arrow_type(_LEAKS)))
@@ -120,14 +123,15 @@ def _items(benchmark: DataFrame) -> DataFrame:
         "item_id",
         "words",
         question_words.alias("question_words"),
+        (F.col("marked") == 0).alias("halved"),
     )
 
 
 def _entries(items: DataFrame) -> DataFrame:
-    """Cut each item into equally long entries."""
-    count = F.ceil(F.size("words") / _ENTRY_WORDS)
-    cut = items.select("*", F.explode(F.sequence(F.lit(0), count - 1)).alias("number"))
-    start, end = (F.floor((F.col("number") + step) * F.size("words") / count) for step in (0, 1))
+    """Cut each item into equally long entries, with one more across each cut."""
+    halves = 2 * F.ceil(F.size("words") / _ENTRY_WORDS)
+    cut = items.select("*", F.explode(F.sequence(F.lit(0), halves - 2)).alias("number"))
+    start, end = (F.floor((F.col("number") + step) * F.size("words") / halves) for step in (0, 2))
     length = (end - start).cast("int")
     return cut.select(
         F.struct("item", "number", length.alias("length")).alias("entry"),
@@ -154,6 +158,7 @@ class _Matcher:
         self._item_terms = self._index.term_ids(words.flatten())
         self._item_starts = words.offsets.to_pylist()
         self._question_words = items["question_words"].to_pylist()
+        self._halved = items["halved"].to_pylist()
         self._item_ids = items["item_id"].to_pylist()
         self._rule = rule
 
@@ -191,13 +196,31 @@ class _Matcher:
             text[max(0, start - len(words)) : start + 2 * _ENTRY_WORDS + len(words)].tolist()
             for start in passage_starts
         ]
+        if len(words) < rule.min_words:
+            is_telling = len(words) >= rule.ngram_words or len(words) == len(text)
+            if is_telling and _overlapping_words(words, nearby, len(words)).all():
+                return [1.0, float(cut < len(words))]
+            return None
         overlaps, copied = [], 0
         for part in (words[:cut], words[cut:]):
-            shared = _overlapping_words(part, nearby, min(rule.ngram_words, len(part)))
+            shared = int(_overlapping_words(part, nearby, min(rule.ngram_words, len(part))).sum())
             overlaps.append(shared / max(len(part), 1))
             if overlaps[-1] >= rule.min_overlap or shared >= rule.plenty_words:
                 copied += shared
-        return overlaps if copied >= max(rule.min_words, 1) else None
+        is_leak = copied >= max(rule.min_words, 1) or self._is_copied_across(item, words, nearby)
+        return overlaps if is_leak else None
+
+    def _is_copied_across(self, item: int, words: list[int], nearby: list[list[int]]) -> bool:
+        """Whether enough of the item overlaps, wherever its question ends."""
+        rule = self._rule
+        overlapping = _overlapping_words(words, nearby, min(rule.ngram_words, len(words)))
+        sums, least = np.append(0, np.cumsum(overlapping)), max(rule.min_words, 1)
+        spans = [len(words), max(len(words) // 2, 1)] if self._halved[item] else [len(words)]
+        counts = [((sums[span:] - sums[:-span]).max(), span) for span in spans]
+        return any(
+            shared >= least and (shared / span >= rule.min_overlap or shared >= rule.plenty_words)
+            for shared, span in counts
+        )
 
 
 def _passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,12 +231,14 @@ def _passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners, starts, np.minimum(starts + 2 * _ENTRY_WORDS, offsets[owners + 1])
 
 
-def _overlapping_words(part: list[int], stretches: list[list[int]], width: int) -> int:
-    """How many of the part's words are in an n-gram that one of the stretches has too."""
+def _overlapping_words(part: list[int], stretches: list[list[int]], width: int) -> np.ndarray:
+    """Which of the part's words are in an n-gram that one of the stretches has too."""
 
     def ngrams(words: list[int]) -> zip:
         return zip(*(words[shift:] for shift in range(width)), strict=False)
 
     missing = set(ngrams(part)).difference(*map(ngrams, stretches))
     starts = (at for at, ngram in enumerate(ngrams(part)) if ngram not in missing)
-    return len({start + shift for start in starts for shift in range(width)})
+    overlapping = np.zeros(len(part), bool)
+    overlapping[[start + shift for start in starts for shift in range(width)]] = True
+    return overlapping

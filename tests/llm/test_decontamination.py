@@ -76,12 +76,28 @@ def test_question_and_answer_are_verified_apart(spark, schema):
     assert [[leak[1:] for leak in leaks] for leaks in found] == [[(1, 1, 1)], [(1, 0, 1)], []]
 
 
+def test_a_partial_copy_leaks_wherever_in_the_item_it_begins(spark):
+    item = [f"word{at}" for at in range(59)]
+    copies = [item[at : at + length] for length in (34, 18) for at in range(60 - length)]
+    scraps = [item[at : at + 17] for at in range(43)]
+    docs = documents(spark, [f"before {' '.join(words)} after" for words in copies + scraps])
+    items = frame(spark, "item_id long, text string", [(1, " ".join(item))])
+    assert leaked(docs, items) == [[1]] * len(copies) + [[]] * len(scraps)
+
+
+def test_short_items_leak_only_word_for_word(spark):
+    items = frame(spark, "item_id long, text string", [(1, "Who wrote Emma? Austen"), (2, "Lima")])
+    texts = ["Quiz: who wrote EMMA - Austen, of course.", "Lima!"]
+    texts += ["Austen, who wrote Emma", "Who wrote Emma?", "We flew to Lima."]
+    assert leaked(documents(spark, texts), items) == [[1], [2], [], [], []]
+
+
 def test_odd_items_and_texts(spark):
     rows = [(1, ITEMS[5]), (1, ITEMS[5]), (2, None), (3, ""), (4, "ta"), (None, ITEMS[6])]
     texts = [None, "", "ta", f"{prose(Random(99), 300_000)} {ITEMS[5]}", ITEMS[6]]
     items = frame(spark, "item_id long, text string", rows)
     items = with_clutter(items, ["words", "item", "question", "answer"])
-    assert leaked(documents(spark, texts), items) == [[], [], [], [1], [None]]
+    assert leaked(documents(spark, texts), items) == [[], [], [4], [1], [None]]
 
 
 def test_dropping_keeps_clean_rows_as_they_are(spark, items):
