@@ -7,14 +7,14 @@ and merging files twice or in another order gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.flows import flow_sums
 from flowlens.functions.times import DAY, is_in_slots, time_slot
 from flowlens.jobs.exports import parse_exports
-from flowlens.operators.checksums import changed_keys, checksums
-from flowlens.operators.joins import broadcast_if_small
+from flowlens.operators.checksums import changed_keys, checksums, row_count_of
+from flowlens.operators.partitions import partitions_for_rows
 from flowlens.session import checkpoint, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.schemas import FLOW_ROW, TABLE_SCHEMAS
@@ -30,19 +30,25 @@ def open_corrected_flows(spark: SparkSession, folder: str) -> DayTable:
     return DayTable(spark, folder, schema, "bucket_ts")
 
 
-def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+def apply_corrections(
+    rows: DataFrame, corrections: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """Of both inputs, keep each bucket's rows from its latest ``source_file``, if it has any.
 
     A file that is offered again takes the place of its stored rows.
+
+    One shuffle into even ranges of time both gathers each bucket and lays the result out for
+    storing by day. The ranges are sized by ``row_count``; without it, the rows are counted.
     """
     both = rows.withColumn("offered", F.lit(False)).unionByName(
         corrections.withColumn("offered", F.lit(True)), allowMissingColumns=True
     )
-    exported = F.col("source_file").isNotNull()
-    version = F.when(exported, F.struct("source_file", "offered"))
-    latest = checkpoint(both.where(exported).groupBy(*_BUCKET).agg(F.max(version).alias("latest")))
+    total = (rows.count() if row_count is None else row_count) + corrections.count()
+    partitions = partitions_for_rows(rows.sparkSession, total)
+    version = F.when(F.col("source_file").isNotNull(), F.struct("source_file", "offered"))
     return (
-        both.join(broadcast_if_small(latest), _BUCKET, "left")
+        both.repartitionByRange(partitions, "bucket_ts", "customer_id")
+        .withColumn("latest", F.max(version).over(Window.partitionBy(*_BUCKET)))
         .where(version.eqNullSafe(F.col("latest")))
         .drop("offered", "latest")
     )
@@ -67,7 +73,9 @@ def merge_exports(store: DayTable, flows: DataFrame, lines: DataFrame, quarantin
     kept = store.read(days - stale).union(store.read(stale).where("source_file IS NOT NULL"))
     fresh = flows.where(is_in_slots("bucket_ts", stale, DAY))
     rows = kept.unionByName(fresh, allowMissingColumns=True)
-    store.replace(apply_corrections(rows, corrections), days, progress=copied | offered)
+    row_count = kept.count() + sum(row_count_of(offered[str(day)]) for day in stale)
+    merged = apply_corrections(rows, corrections, row_count)
+    store.replace(merged, days, progress=copied | offered, rebalance=False)
 
 
 def correct_flows(tables: Tables, folder: str) -> str:

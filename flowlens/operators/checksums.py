@@ -22,6 +22,11 @@ def checksums(rows: DataFrame, key: Column) -> dict[str, str]:
     return dict(rows.groupBy(key.cast("string")).agg(checksum).collect())
 
 
+def row_count_of(checksum: str) -> int:
+    """The number of rows that a checksum was made from."""
+    return int(checksum.partition(":")[0])
+
+
 def changed_keys(offered: Mapping[str, str], known: Mapping[str, str]) -> list[str]:
     """The offered keys that are new or have another checksum."""
     return sorted(key for key, checksum in offered.items() if known.get(key) != checksum)

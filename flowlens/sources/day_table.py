@@ -86,9 +86,14 @@ class DayTable:
             kept[slot] = kept.get(slot, []) + changes
         self._commit(kept, progress)
 
-    def replace(self, rows: DataFrame, slots: Iterable[int], progress: Any = None) -> None:
-        """Put the rows in place of what ``slots`` hold. They may also open new slots."""
-        replaced, written = set(slots), self._write(rows)
+    def replace(
+        self, rows: DataFrame, slots: Iterable[int], progress: Any = None, *, rebalance: bool = True
+    ) -> None:
+        """Put the rows in place of what ``slots`` hold. They may also open new slots.
+
+        Rows that are partitioned into even ranges of time need no shuffle to ``rebalance`` them.
+        """
+        replaced, written = set(slots), self._write(rows, rebalance)
         kept = {slot: changes for slot, changes in self._changes().items() if slot not in replaced}
         if clashes := sorted(written.keys() & kept.keys()):
             raise ValueError(f"rows would displace other stored slots: {clashes}")
@@ -128,15 +133,16 @@ class DayTable:
         )
         return [path for path in written if path not in in_use]
 
-    def _write(self, rows: DataFrame) -> dict[int, list[str]]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[int, list[str]]:
         """Write one change. Rebalancing merges a day's small parts and splits a huge day."""
         change = f"{self._commits.version + 1:012d}-{uuid.uuid4().hex}"
         folder, first_part = f"{self._folder}/data/{change}", _first_part(change)
         placed = rows.to(StructType.fromDDL(self._schema)).withColumns(
             {"part": self._slot + first_part, "day": F.floor(self._slot / self._slots_per_day)}
         )
-        in_order = placed.hint("rebalance", "day").sortWithinPartitions("day", "part")
-        in_order.write.partitionBy("day").parquet(folder)
+        if rebalance:
+            placed = placed.hint("rebalance", "day")
+        placed.sortWithinPartitions("day", "part").write.partitionBy("day").parquet(folder)
         slots = self._written_days(change)
         if self._slots_per_day > 1:
             parts = self._spark.read.schema("part BIGINT").parquet(folder).select("part").distinct()

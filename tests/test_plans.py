@@ -10,7 +10,15 @@ from flowlens import Tables
 from flowlens.catalog import find_queries
 from flowlens.operators import joins
 from flowlens.plans.causes.custom_rules import break_down_by_rules
-from tests.support import assert_matches_sql, frame, settings
+from tests.support import (
+    Flow,
+    assert_matches_sql,
+    at,
+    data_files,
+    frame,
+    settings,
+    write_tables,
+)
 
 QUERIES = find_queries()
 MAIN_QUERIES = [name for name, query in QUERIES.items() if ".steps." not in query.__module__]
@@ -138,3 +146,27 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in plans_of(name)
         assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+
+
+def test_a_merge_shuffles_flow_rows_once_however_many_buckets_are_corrected(
+    spark, plans_of, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans = plans_of("flow_correction_merge").split("== Physical Plan ==")
+    (merge,) = (plan for plan in plans if flow_scans(plan) and "source_file" in plan)
+    assert merge.count("Exchange") == 1
+
+
+def test_a_merge_in_many_partitions_keeps_buckets_whole_and_files_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowlens.operators.partitions.ROWS_PER_TASK", 10)
+    flows = [Flow(at(days=day), customer) for customer in range(30) for day in range(3)] * 2
+    lines = [
+        (number, f"{number % 3}.tsv", f"2024-01-02 00:00:00\t{number % 7}\t{number}\ttrue\t\t\t")
+        for number in range(20)
+    ]
+    data_dir = write_tables(tmp_path / "data", {"flow_agg": flows, "flow_exports": lines})
+    result = QUERIES["flow_correction_merge"](spark, data_dir, output_dir=str(tmp_path))
+    assert_matches_sql(result, data_dir, "flow_correction_merge")
+    partitions = max(20, spark.sparkContext.defaultParallelism)
+    assert 15 <= len(data_files(tmp_path / "corrected_flows")) <= partitions + 2
