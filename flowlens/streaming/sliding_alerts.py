@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.flows import failure_percentage, flow_sums, is_mostly_failing, sums_of
 from flowlens.functions.times import HOUR, QUARTER_HOUR, add_seconds, floor_time, is_in_slots
 from flowlens.operators.joins import broadcast_if_small
+from flowlens.operators.partitions import partitions_for_rows
 from flowlens.session import cached, output_folder
 from flowlens.sources.day_table import DayTable
 from flowlens.sources.tables import Tables
@@ -22,15 +23,19 @@ _ALERTS_SCHEMA = (
 )
 
 
-def find_failing_windows(quarters: DataFrame, min_flows: int = MIN_FLOWS) -> DataFrame:
+def find_failing_windows(
+    quarters: DataFrame, min_flows: int = MIN_FLOWS, row_count: int | None = None
+) -> DataFrame:
     """The hours, starting at any quarter, in which a customer has enough flows and most fail.
 
     The quarter-hour sums are shuffled before each is copied into its four windows; Spark's own
-    sliding window would shuffle all four copies.
+    sliding window would shuffle all four copies. Partitions are sized for the copies, from the
+    ``row_count`` of the quarters. An upper bound will do; without one, they are counted.
     """
     starts = [add_seconds("quarter_ts", -offset) for offset in range(0, HOUR, QUARTER_HOUR)]
+    copies = len(starts) * (quarters.count() if row_count is None else row_count)
     return (
-        quarters.repartition("customer_id")
+        quarters.repartition(partitions_for_rows(quarters.sparkSession, copies), "customer_id")
         .withColumn("window_start", F.explode(F.array(*starts)))
         .groupBy("customer_id", "window_start")
         .agg(*sums_of("total_flows", "failed_flows"))
@@ -70,7 +75,7 @@ class SlidingAlerts:
         alert_hours = {hour + shift for hour in hours for shift in (-1, 0)}
         quarters = self.totals.read(hour + shift for hour in hours for shift in (-1, 0, 1))
         theirs = quarters.join(customers, "customer_id", "left_semi")
-        alerts = find_failing_windows(theirs, self._min_flows)
+        alerts = find_failing_windows(theirs, self._min_flows, quarters.count())
         renewed = alerts.where(is_in_slots("window_start", alert_hours, HOUR))
         others = self.alerts.read(alert_hours).join(customers, "customer_id", "left_anti")
         self.alerts.replace(others.unionByName(renewed), alert_hours)

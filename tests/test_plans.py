@@ -2,14 +2,17 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowlens import Tables
 from flowlens.catalog import find_queries
 from flowlens.operators import joins
 from flowlens.plans.causes.custom_rules import break_down_by_rules
+from flowlens.streaming.sliding_alerts import find_failing_windows
 from tests.support import (
     Flow,
     assert_matches_sql,
@@ -170,3 +173,17 @@ def test_a_merge_in_many_partitions_keeps_buckets_whole_and_files_few(spark, tmp
     assert_matches_sql(result, data_dir, "flow_correction_merge")
     partitions = max(20, spark.sparkContext.defaultParallelism)
     assert 15 <= len(data_files(tmp_path / "corrected_flows")) <= partitions + 2
+
+
+def test_a_task_holds_no_more_sliding_windows_as_customers_are_added(spark, monkeypatch):
+    monkeypatch.setattr("flowlens.operators.partitions.ROWS_PER_TASK", 400)
+    schema = "customer_id BIGINT, quarter_ts TIMESTAMP, total_flows BIGINT, failed_flows BIGINT"
+    for customers in (500, 3_000):
+        quarters = frame(spark, schema, [(number, at(), 100, 100) for number in range(customers)])
+        windows_per_task = rows_per_task(find_failing_windows(quarters))
+        assert sum(windows_per_task) == 4 * customers
+        assert max(windows_per_task) <= 600
+
+
+def rows_per_task(rows):
+    return Counter(rows_of(rows.select(F.spark_partition_id()))).values()
