@@ -9,6 +9,8 @@ from flowlens.functions.flows import has_traffic, is_failed
 from flowlens.functions.parsing import matches_whole
 from flowlens.functions.text import is_filled
 from flowlens.functions.times import flow_date, is_off_bucket
+from flowlens.operators.partitions import partitions_for_files
+from flowlens.sources.files import stored_bytes
 from flowlens.sources.schemas import FLOW_ROW
 from flowlens.sources.tables import Tables
 
@@ -33,14 +35,18 @@ def count_faults(flows: DataFrame) -> DataFrame:
     )
 
 
-def find_reloaded_rows(flows: DataFrame) -> DataFrame:
+def find_reloaded_rows(flows: DataFrame, partitions: int | None = None) -> DataFrame:
     """The rows that occur more than once, apart from when they were loaded.
 
     The table has no key, so these are only suspects; reports go on counting every copy.
+
+    Nearly all rows differ, so counting before the shuffle would save nothing and hold a task's
+    whole input in memory. Rows are dealt out first, to ``partitions`` or as many as Spark picks.
     """
-    copies = F.count("*")
+    key, copies = FLOW_ROW.names, F.count("*")
+    dealt = flows.repartition(partitions, *key) if partitions else flows.repartition(*key)
     return (
-        flows.groupBy(*FLOW_ROW.names)
+        dealt.groupBy(*key)
         .agg(
             copies.alias("copies"),
             (F.col("flows") * (copies - 1)).alias("extra_flows"),
@@ -58,4 +64,6 @@ def flow_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reloaded_flow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find flow rows that seem to have been loaded more than once, and how much they add."""
-    return find_reloaded_rows(Tables(spark, data_dir).flows())
+    tables = Tables(spark, data_dir)
+    flows, size = tables.flows(), stored_bytes(spark, tables.path("flow_agg"))
+    return find_reloaded_rows(flows, partitions_for_files(spark, size))

@@ -18,6 +18,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     data_files,
+    deliver,
     frame,
     settings,
     write_tables,
@@ -187,3 +188,20 @@ def test_a_task_holds_no_more_sliding_windows_as_customers_are_added(spark, monk
 
 def rows_per_task(rows):
     return Counter(rows_of(rows.select(F.spark_partition_id()))).values()
+
+
+def test_reloaded_rows_are_dealt_out_before_any_are_held_in_memory(plans_of):
+    _, before_shuffle = plans_of("reloaded_flow_rows").split("Exchange")
+    assert flow_scans(before_shuffle) and "Aggregate" not in before_shuffle
+
+
+def test_reloaded_rows_are_sought_in_more_partitions_as_the_table_grows(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("flowlens.operators.partitions.STORED_BYTES_PER_TASK", 500)
+    for customers in (1_000, 2_000, 3_000):
+        flows = [Flow(customer_id=number) for number in range(customers - 1_000, customers)]
+        deliver(tmp_path, "flow_agg", flows * 2)
+        groups_per_task = rows_per_task(QUERIES["reloaded_flow_rows"](spark, str(tmp_path)))
+        assert sum(groups_per_task) == customers
+        assert max(groups_per_task) <= 150
