@@ -15,6 +15,7 @@ from flowlens.arguments import TimeWindow
 from flowlens.functions.flows import sums_of
 from flowlens.functions.times import DAY, MICROS_PER_SECOND, QUARTER_HOUR, floor_time, time_slot
 from flowlens.operators.joins import broadcast_if_small, fits_broadcast
+from flowlens.operators.partitions import partitions_for_rows
 from flowlens.session import checkpoint
 
 WINDOW_KEY = ["start_epoch", "end_epoch"]
@@ -41,12 +42,20 @@ def join_windows(summaries: DataFrame, windows: DataFrame, time: str) -> DataFra
     The summaries should be stored, as they are read twice: first for their span, to which the
     windows are clipped so that one of several centuries costs no more than the data it covers.
     """
+    return _join_by_day(summaries, _window_days(summaries, windows, time), time)
+
+
+def _window_days(summaries: DataFrame, windows: DataFrame, time: str) -> DataFrame:
     day = time_slot(time, DAY)
     first_day, last_day = summaries.agg(F.min(day), F.max(day)).first()
     first = F.greatest(F.floor(F.col("start_epoch") / DAY), F.lit(first_day or 0))
     last = F.least(F.floor(F.col("end_epoch") / DAY), F.lit(last_day or 0))
     days = F.when(first <= last, F.sequence(first, last))
-    window_days = broadcast_if_small(windows.withColumn("_day", F.explode(days)))
+    return broadcast_if_small(windows.withColumn("_day", F.explode(days)))
+
+
+def _join_by_day(summaries: DataFrame, window_days: DataFrame, time: str) -> DataFrame:
+    day = time_slot(time, DAY)
     holds = F.col(time).between(*map(F.timestamp_seconds, WINDOW_KEY))
     return summaries.withColumn("_day", day).join(window_days, "_day").where(holds).drop("_day")
 
@@ -58,6 +67,7 @@ def sum_all_keys_per_window(
 
     Time is cut at midnight and wherever a window opens or closes. Every piece then lies wholly
     inside or outside each window, so rows are summed per piece and only those sums are shared out.
+    A key's sums are brought together first, so that their copies for each window need no shuffle.
     """
     windows = windows.select(*WINDOW_KEY).distinct()
     time = F.col("bucket_ts")
@@ -66,13 +76,17 @@ def sum_all_keys_per_window(
         & (time >= F.col("_from"))
         & (time < F.col("_until"))
     )
-    piece_sums = (
+    piece_sums = checkpoint(
         rows.join(broadcast_if_small(checkpoint(_pieces_after_cuts(windows))), in_piece, "left")
         .groupBy(F.coalesce("_from", floor_time(time, DAY)).alias("_piece"), *keys)
         .agg(*sums_of(*amounts))
     )
+    window_days = _window_days(piece_sums, windows, "_piece")
+    if keys:
+        copies = _join_by_day(piece_sums, window_days, "_piece").count()
+        piece_sums = piece_sums.repartition(partitions_for_rows(rows.sparkSession, copies), *keys)
     return (
-        join_windows(checkpoint(piece_sums), windows, "_piece")
+        _join_by_day(piece_sums, window_days, "_piece")
         .groupBy(*WINDOW_KEY, *keys)
         .agg(*sums_of(*amounts))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowlens import Tables
 from flowlens.catalog import find_queries
 from flowlens.operators import joins
+from flowlens.operators.time_windows import sum_all_keys_per_window
 from flowlens.plans.causes.custom_rules import break_down_by_rules
 from flowlens.streaming.sliding_alerts import find_failing_windows
 from tests.support import (
@@ -19,7 +20,9 @@ from tests.support import (
     at,
     data_files,
     deliver,
+    epoch,
     frame,
+    rows_of,
     settings,
     write_tables,
 )
@@ -205,3 +208,15 @@ def test_reloaded_rows_are_sought_in_more_partitions_as_the_table_grows(
         groups_per_task = rows_per_task(QUERIES["reloaded_flow_rows"](spark, str(tmp_path)))
         assert sum(groups_per_task) == customers
         assert max(groups_per_task) <= 150
+
+
+def test_customer_sums_are_not_shuffled_once_they_are_copied_for_each_window(spark):
+    flows = frame(spark, "flow_agg", [Flow(at(hours=hour), hour % 2) for hour in range(4)])
+    spans = [(epoch(), epoch(hours=hours)) for hours in (1, 3)]
+    windows = frame(spark, "start_epoch BIGINT, end_epoch BIGINT", spans)
+    sums = sum_all_keys_per_window(flows, windows, ["customer_id"], ["flows"])
+    after_copying, join, _ = plan_of(sums).partition("BroadcastHashJoin")
+    assert join and "Exchange" not in after_copying
+    assert sorted(rows_of(sums)) == [
+        (*span, customer, total) for total, span in enumerate(spans, 1) for customer in (0, 1)
+    ]
