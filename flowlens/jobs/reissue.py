@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.arguments import TimeWindow
-from flowlens.functions.flows import flows_if, is_failed
+from flowlens.functions.flows import sums_of
 from flowlens.jobs.corrections import correct_flows
 from flowlens.jobs.request_batches import valid_report_requests
-from flowlens.operators.time_windows import WINDOW_KEY, span_of, sum_all_keys_per_window
-from flowlens.plans.report.document import ReportInputs, build_reports
+from flowlens.operators.time_windows import PIECE, WINDOW_KEY, span_of, sum_all_keys_per_window
+from flowlens.plans.report.document import ReportInputs, build_reports, piece_figures
 from flowlens.session import checkpoint, output_folder
 from flowlens.sources.outbox import Outbox
 from flowlens.sources.tables import Tables
@@ -29,14 +28,16 @@ def reissue_reports(
     """
     accepted = checkpoint(valid_report_requests(requests, folder))
     span = span_of(accepted)
-    earlier = build_reports(ReportInputs.read(original, span), accepted)
-    reports = build_reports(ReportInputs.read(corrected, span), accepted)
+    old, new = ReportInputs.read(original, span), ReportInputs.read(corrected, span)
+    old_figures, new_figures = piece_figures(old, accepted), piece_figures(new, accepted)
+    earlier = build_reports(old, accepted, figures=old_figures)
+    reports = build_reports(new, accepted, figures=new_figures)
     write_request_reports(reports, f"{folder}/corrected_reports")
     result = checkpoint(
         earlier.withColumnRenamed("report", "earlier_report")
         .join(read_request_reports(original.spark, f"{folder}/corrected_reports"), "request_id")
         .withColumn("changed", F.col("report") != F.col("earlier_report"))
-        .join(_window_changes(original, corrected, accepted, span), WINDOW_KEY, "left")
+        .join(_window_changes(old_figures, new_figures, accepted), WINDOW_KEY, "left")
         .fillna(0, _CHANGES)
         .select("request_id", "ticket", "report", "changed", *_CHANGES)
     )
@@ -45,15 +46,16 @@ def reissue_reports(
     return result
 
 
-def _window_changes(
-    original: Tables, corrected: Tables, windows: DataFrame, span: TimeWindow
-) -> DataFrame:
-    def signed(tables: Tables, sign: int) -> DataFrame:
-        amounts = sign * F.col("flows"), sign * flows_if(is_failed())
-        return tables.flows(span).select("bucket_ts", *amounts).toDF("bucket_ts", *_CHANGES)
+def _window_changes(original: DataFrame, corrected: DataFrame, windows: DataFrame) -> DataFrame:
+    """How far each window's totals have moved, from the ``piece_figures`` of both flow tables."""
+
+    def signed(figures: DataFrame, sign: int) -> DataFrame:
+        amounts = sign * F.col("total_flows"), sign * F.col("failed_flows")
+        return figures.select(PIECE, *amounts).toDF(PIECE, *_CHANGES)
 
     rows = signed(corrected, 1).union(signed(original, -1))
-    return sum_all_keys_per_window(rows, windows, [], _CHANGES)
+    changes = checkpoint(rows.groupBy(PIECE).agg(*sums_of(*_CHANGES)))
+    return sum_all_keys_per_window(changes, windows, [], _CHANGES)
 
 
 def corrected_report_reissue(

@@ -20,6 +20,9 @@ from flowlens.session import checkpoint
 
 WINDOW_KEY = ["start_epoch", "end_epoch"]
 
+# In the result of ``sum_per_piece``, the instant at which a piece of time begins.
+PIECE = "_piece"
+
 # About 290,000 years, just short of where timestamps overflow.
 _LAST_EPOCH = 9_200_000_000_000
 
@@ -60,14 +63,13 @@ def _join_by_day(summaries: DataFrame, window_days: DataFrame, time: str) -> Dat
     return summaries.withColumn("_day", day).join(window_days, "_day").where(holds).drop("_day")
 
 
-def sum_all_keys_per_window(
+def sum_per_piece(
     rows: DataFrame, windows: DataFrame, keys: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
-    """Sum the amounts for each distinct window and each key that has rows in it.
+    """Sum the amounts per key and ``PIECE`` of time, and store the sums.
 
     Time is cut at midnight and wherever a window opens or closes. Every piece then lies wholly
-    inside or outside each window, so rows are summed per piece and only those sums are shared out.
-    A key's sums are brought together first, so that their copies for each window need no shuffle.
+    inside or outside each window.
     """
     windows = windows.select(*WINDOW_KEY).distinct()
     time = F.col("bucket_ts")
@@ -76,17 +78,29 @@ def sum_all_keys_per_window(
         & (time >= F.col("_from"))
         & (time < F.col("_until"))
     )
-    piece_sums = checkpoint(
+    return checkpoint(
         rows.join(broadcast_if_small(checkpoint(_pieces_after_cuts(windows))), in_piece, "left")
-        .groupBy(F.coalesce("_from", floor_time(time, DAY)).alias("_piece"), *keys)
+        .groupBy(F.coalesce("_from", floor_time(time, DAY)).alias(PIECE), *keys)
         .agg(*sums_of(*amounts))
     )
-    window_days = _window_days(piece_sums, windows, "_piece")
+
+
+def sum_all_keys_per_window(
+    rows: DataFrame, windows: DataFrame, keys: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Sum the amounts for each distinct window and each key that has rows in it.
+
+    Only the sums per piece are shared out. Rows that have a ``PIECE`` are taken to be those sums,
+    stored and made for the same windows, so that one pass over a table can serve several results.
+    A key's sums are brought together first, so that their copies for each window need no shuffle.
+    """
+    piece_sums = rows if PIECE in rows.columns else sum_per_piece(rows, windows, keys, amounts)
+    window_days = _window_days(piece_sums, windows.select(*WINDOW_KEY).distinct(), PIECE)
     if keys:
-        copies = _join_by_day(piece_sums, window_days, "_piece").count()
+        copies = _join_by_day(piece_sums, window_days, PIECE).count()
         piece_sums = piece_sums.repartition(partitions_for_rows(rows.sparkSession, copies), *keys)
     return (
-        _join_by_day(piece_sums, window_days, "_piece")
+        _join_by_day(piece_sums, window_days, PIECE)
         .groupBy(*WINDOW_KEY, *keys)
         .agg(*sums_of(*amounts))
     )

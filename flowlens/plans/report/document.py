@@ -24,7 +24,7 @@ from flowlens.functions.text import header_text, metric_value_text, section_text
 from flowlens.operators.lookups import name_customers
 from flowlens.operators.metrics import metric_columns, ranked_metrics, stack_metrics, weigh_flows
 from flowlens.operators.ranking import top_rows_per_group
-from flowlens.operators.time_windows import WINDOW_KEY, sum_all_keys_per_window
+from flowlens.operators.time_windows import WINDOW_KEY, sum_all_keys_per_window, sum_per_piece
 from flowlens.plans.report.ranking import TOP_CUSTOMERS, busiest_first, customer_stats, keep_busiest
 from flowlens.sources.tables import Tables
 
@@ -96,14 +96,29 @@ def build_report(
     return entries.select(_report_text(header))
 
 
+def piece_figures(inputs: ReportInputs, requests: DataFrame) -> DataFrame:
+    """Each customer's stored sums between the edges of the requests' windows.
+
+    The lookups have not multiplied ``total_flows`` and ``failed_flows`` here.
+    """
+    return sum_per_piece(_row_figures(inputs), requests, ["customer_id"], _FIGURES)
+
+
 def build_reports(
-    inputs: ReportInputs, requests: DataFrame, limit: int = TOP_CUSTOMERS, causes: int = TOP_CAUSES
+    inputs: ReportInputs,
+    requests: DataFrame,
+    limit: int = TOP_CUSTOMERS,
+    causes: int = TOP_CAUSES,
+    *,
+    figures: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``report`` to each request of ``start_epoch``, ``end_epoch`` and ``time_zone``.
 
-    Requests for the same window share all of the work but the header.
+    Requests for the same window share all of the work but the header. Given the ``piece_figures``
+    of these inputs and requests as ``figures``, the flows are not read again.
     """
-    sums = sum_all_keys_per_window(_row_figures(inputs), requests, ["customer_id"], _FIGURES)
+    figures = piece_figures(inputs, requests) if figures is None else figures
+    sums = sum_all_keys_per_window(figures, requests, ["customer_id"], _FIGURES)
     busiest = top_rows_per_group(
         name_customers(sums, inputs.customers), WINDOW_KEY, busiest_first(), limit, "customer_rank"
     )

@@ -170,6 +170,29 @@ def test_reissued_reports_are_those_of_the_corrected_flows(
     assert sorted(bodies(tmp_path / "outbox")) == sorted(changed)
 
 
+def test_window_changes_count_odd_rows_and_ignore_repeated_lookup_keys(spark, tmp_path):
+    failure = Flow(flows=10, error=True)
+    odd = [Flow(customer_id=None, flows=100), Flow(at(hours=2), flows=None, error=True)]
+    hours = {1: (0, 2), 2: (0, 2), 3: (2, 2), 4: (5, 6), 5: (2, 0)}
+    rows = {
+        "flow_agg": [failure, failure, Flow(flows=3, error=None), *odd],
+        "flow_exports": [(0, "a.tsv", export_line(1, 5)), (1, "a.tsv", export_line(2, 1))],
+        "report_requests": [
+            (key, str(epoch(hours=start)), str(epoch(hours=end)), "T-1", None)
+            for key, (start, end) in hours.items()
+        ],
+        "customers": [(1, "a"), (1, "a"), (1, "b"), (None, "c")],
+        "drop_reasons": [("", "Origin Issues")] * 2,
+        "regions": [(1, None, None)] * 3,
+    }
+    result = QUERIES["corrected_report_reissue"](spark, write_tables(tmp_path, rows))
+    assert sorted(rows_of(result.drop("ticket", "report"))) == [
+        (1, True, -17, -14),
+        (2, True, -17, -14),
+        *((key, False, 0, 0) for key in (3, 4, 5)),
+    ]
+
+
 def test_a_report_is_reissued_once_for_each_correction_that_changes_it(spark, tmp_path):
     request = (1, str(epoch()), str(epoch(hours=1)), "T-1", None)
 

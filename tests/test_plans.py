@@ -104,6 +104,12 @@ def test_reports_scan_the_flows_once_with_their_window_pushed_down(plans_of, nam
     assert "loaded_ts" not in scan
 
 
+def test_a_reissue_reads_each_flow_table_once_after_the_merge(plans_of):
+    plans = plans_of("corrected_report_reissue")
+    assert len([scan for scan in flow_scans(plans) if "loaded_ts" not in scan]) == 1
+    assert len(re.findall(r"FileScan parquet .*/corrected_flows/", plans)) == 1
+
+
 def test_the_ranking_reads_four_columns_and_never_sorts_all_customers(plans_of):
     plans = plans_of("top_customers")
     assert "struct<bucket_ts:timestamp,customer_id:bigint,flows:bigint,error:boolean>" in plans
