@@ -87,13 +87,22 @@ class DayTable:
         self._commit(kept, progress)
 
     def replace(
-        self, rows: DataFrame, slots: Iterable[int], progress: Any = None, *, rebalance: bool = True
+        self,
+        rows: DataFrame,
+        slots: Iterable[int],
+        progress: Any = None,
+        *,
+        rebalance: bool = True,
+        exact_slots: bool = False,
     ) -> None:
         """Put the rows in place of what ``slots`` hold. They may also open new slots.
 
         Rows that are partitioned into even ranges of time need no shuffle to ``rebalance`` them.
+        ``exact_slots`` says that each of the slots gets rows and no other does, which spares
+        reading the new files back to see which hours they hold.
         """
-        replaced, written = set(slots), self._write(rows, rebalance)
+        replaced = set(slots)
+        written = self._write(rows, rebalance, replaced if exact_slots else None)
         kept = {slot: changes for slot, changes in self._changes().items() if slot not in replaced}
         if clashes := sorted(written.keys() & kept.keys()):
             raise ValueError(f"rows would displace other stored slots: {clashes}")
@@ -113,10 +122,18 @@ class DayTable:
         keys: Sequence[str],
         combine: Sequence[Column],
         progress: Any = None,
+        *,
+        combined: bool = False,
     ) -> None:
-        """Fold rows that fall in ``slots`` into the stored ones with the same keys, if any."""
+        """Fold rows that fall in ``slots`` into the stored ones with the same keys, if any.
+
+        ``combined`` says that the rows are one per key already and that the slots are their
+        ``slots_of``. They are then written as they are, unless those slots hold rows.
+        """
         both = self.read(slots).unionByName(rows)
-        self.replace(both.groupBy(*keys).agg(*combine), slots, progress)
+        if not combined or self._changes().keys() & slots:
+            both = both.groupBy(*keys).agg(*combine)
+        self.replace(both, slots, progress, exact_slots=combined)
 
     def unused_folders(self) -> list[str]:
         """The day folders of superseded or abandoned changes.
@@ -133,7 +150,9 @@ class DayTable:
         )
         return [path for path in written if path not in in_use]
 
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[int, list[str]]:
+    def _write(
+        self, rows: DataFrame, rebalance: bool = True, slots: Iterable[int] | None = None
+    ) -> dict[int, list[str]]:
         """Write one change. Rebalancing merges a day's small parts and splits a huge day."""
         change = f"{self._commits.version + 1:012d}-{uuid.uuid4().hex}"
         folder, first_part = f"{self._folder}/data/{change}", _first_part(change)
@@ -143,12 +162,17 @@ class DayTable:
         if rebalance:
             placed = placed.hint("rebalance", "day")
         placed.sortWithinPartitions("day", "part").write.partitionBy("day").parquet(folder)
-        slots = self._written_days(change)
-        if self._slots_per_day > 1:
-            parts = self._spark.read.schema("part BIGINT").parquet(folder).select("part").distinct()
-            slots = [part - first_part for (part,) in parts.collect()]
+        if slots is None:
+            slots = self._written_slots(change)
         return {slot: [change] for slot in slots}
 
+    def _written_slots(self, change: str) -> list[int]:
+        days = self._written_days(change)
+        if self._slots_per_day == 1 or not days:
+            return days
+        rows = self._spark.read.schema("part BIGINT").parquet(f"{self._folder}/data/{change}")
+        return [part - _first_part(change) for (part,) in rows.select("part").distinct().collect()]
+
     def _written_days(self, change: str) -> list[int]:
         names = files.list_names(self._spark, f"{self._folder}/data/{change}")
         return [int(name.removeprefix("day=")) for name in names]

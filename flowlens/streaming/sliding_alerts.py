@@ -60,22 +60,32 @@ class SlidingAlerts:
         self._min_flows = min_flows
 
     def apply(self, flows: DataFrame, batch_id: int) -> None:
-        """Add a batch of flow rows, then raise or withdraw its customers' alerts around them."""
+        """Add a batch of flow rows, then raise or withdraw its customers' alerts around them.
+
+        Alerts are made from the totals as they stood before, plus the batch's own sums, so that
+        nothing just written is read back. A batch that is offered again is among the totals.
+        """
         key = ["customer_id", "quarter_ts"]
         rows = flows.withColumn("quarter_ts", floor_time("bucket_ts", QUARTER_HOUR))
         with cached(rows.groupBy(*key).agg(*flow_sums())) as sums:
             hours = self.totals.slots_of(sums)
-            if is_new_batch(self.totals, batch_id):
+            stored = self.totals.read(hour + shift for hour in hours for shift in (-1, 0, 1))
+            is_new = is_new_batch(self.totals, batch_id)
+            if is_new:
                 combine = sums_of("total_flows", "failed_flows")
-                self.totals.accumulate(sums, hours, key, combine, batch_id)
-            self._review(broadcast_if_small(sums.select("customer_id").distinct()), hours)
+                self.totals.accumulate(sums, hours, key, combine, batch_id, combined=True)
+            customers = broadcast_if_small(sums.select("customer_id").distinct())
+            self._review(customers, hours, stored, added=sums if is_new else sums.limit(0))
 
-    def _review(self, customers: DataFrame, hours: list[int]) -> None:
+    def _review(
+        self, customers: DataFrame, hours: list[int], stored: DataFrame, added: DataFrame
+    ) -> None:
         """A window that holds a new row may start in the hour before it and end in the next."""
         alert_hours = {hour + shift for hour in hours for shift in (-1, 0)}
-        quarters = self.totals.read(hour + shift for hour in hours for shift in (-1, 0, 1))
-        theirs = quarters.join(customers, "customer_id", "left_semi")
-        alerts = find_failing_windows(theirs, self._min_flows, quarters.count())
+        theirs = stored.join(customers, "customer_id", "left_semi").unionByName(
+            added.where(F.col("customer_id").isNotNull())
+        )
+        alerts = find_failing_windows(theirs, self._min_flows, stored.unionByName(added).count())
         renewed = alerts.where(is_in_slots("window_start", alert_hours, HOUR))
         others = self.alerts.read(alert_hours).join(customers, "customer_id", "left_anti")
         self.alerts.replace(others.unionByName(renewed), alert_hours)

@@ -195,6 +195,12 @@ def test_a_task_holds_no_more_sliding_windows_as_customers_are_added(spark, monk
         assert max(windows_per_task) <= 600
 
 
+def test_sliding_alerts_neither_read_back_nor_sum_again_the_totals_of_new_hours(plans_of):
+    plans = plans_of("stream_sliding_failure_alerts")
+    assert not re.search(r"FileScan parquet .*/sliding_alerts/totals/", plans)
+    assert not re.search(r"keys=\[customer_id#\w+, quarter_ts#\w+\].*sum\(total_flows", plans)
+
+
 def rows_per_task(rows):
     return Counter(rows_of(rows.select(F.spark_partition_id()))).values()
 

@@ -206,6 +206,24 @@ def test_late_successes_withdraw_alerts_also_of_the_day_before(spark, tmp_path):
     assert rows_of(state.alerts.read()) == [(1, at(hours=-1), at(), 100, 100, 100.0)]
 
 
+def test_sliding_alerts_count_odd_rows_once_when_batches_are_offered_again(spark, tmp_path):
+    state, failure = SlidingAlerts(spark, str(tmp_path)), Flow(flows=50, error=True)
+    odd = [Flow(at(hours=5), None, 500, True), Flow(at(hours=9), 2, None, True)]
+    batches = [([failure] * 2 + odd, 100), ([Flow(flows=25, error=None), *odd], 125), ([], 125)]
+    for batch_id, (flows, total) in enumerate(batches):
+        for _ in range(2):
+            state.apply(frame(spark, "flow_agg", flows), batch_id)
+            assert sorted(rows_of(state.alerts.read())) == [
+                (1, at(minutes=start), at(minutes=start + 60), total, 100, 10_000 / total)
+                for start in (-45, -30, -15, 0)
+            ]
+    assert rows_of(state.totals.read().orderBy("quarter_ts")) == [
+        (1, at(), 125, 100),
+        (None, at(hours=5), 1_000, 1_000),
+        (2, at(hours=9), None, None),
+    ]
+
+
 def test_a_stream_that_lost_its_progress_is_refused(spark, tmp_path):
     state, flows = SlidingAlerts(spark, str(tmp_path)), frame(spark, "flow_agg", [Flow()])
     state.apply(flows, 5)
