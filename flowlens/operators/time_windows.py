failure_breakdown_requests: sum flows between request edges

Symptom: The job shuffled about three times as many bytes as its input holds.
Evidence: With 12 million flow rows, sums per customer and bucket went through three shuffles of 84, 50 and 55 MB, although a request only needs totals where its window opens and closes.
Fix: Flows are summed into the pieces between each customer's own window edges before the running totals, and those out of reach of its requests count for everyone alone. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 747 -> 605 s, shuffle 2.30 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 780 -> 340 MB; at 6 GB of input CPU 3832 -> 2898 s, shuffle 21.44 -> 18.58 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 642 -> 564 s, shuffle 2.13 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 814 -> 306 MB.

@@ -121,6 +121,50 @@ def _pieces_after_cuts(windows: DataFrame) -> DataFrame:
     )
 
 
+def sum_between_own_edges(
+    rows: DataFrame, windows: DataFrame, key: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Sum each key's rows as far as its own windows allow, and all rows per moment under no key.
+
+    A key's time is cut at midnight and wherever one of its windows opens or closes. Each piece
+    becomes one row with its start as ``bucket_ts``, so it lies in the same windows as its rows.
+    The sums over all rows have a null key and suit any window.
+    """
+    # Windows tell only whether a row is on a second or past it, which bounds the moments of a day.
+    moment = F.least("bucket_ts", _just_after(F.unix_seconds("bucket_ts")))
+    sums = (
+        _within_reach(rows, windows, [key])
+        .groupBy(key, moment.alias("_moment"))
+        .agg(*sums_of(*amounts))
+    )
+
+    start, end = map(_clipped, WINDOW_KEY)
+    edges = F.explode(F.array(F.timestamp_seconds(start), _just_after(end)))
+    cuts = windows.select(key, edges.alias("_cut")).distinct().withColumn("_moment", F.col("_cut"))
+
+    last_cut = F.max("_cut").over(Window.partitionBy(key, "_midnight").orderBy("_moment"))
+    piece = F.when(F.col(key).isNotNull(), F.coalesce(last_cut, "_midnight"))
+    own, overall = (F.col(key), F.col(PIECE)), (F.lit(None), F.col("_moment"))
+    return (
+        sums.unionByName(cuts, allowMissingColumns=True)
+        .withColumn("_midnight", floor_time("_moment", DAY))
+        .withColumn(PIECE, piece)
+        .where(F.col("_cut").isNull())
+        .select(F.stack(F.lit(2), *own, *overall).alias(key, "bucket_ts"), *amounts)
+        .where(F.col("bucket_ts").isNotNull())
+        .groupBy(key, "bucket_ts")
+        .agg(*sums_of(*amounts))
+    )
+
+
+def _clipped(epoch: str) -> Column:
+    return F.greatest(F.lit(-_LAST_EPOCH), F.least(epoch, F.lit(_LAST_EPOCH)))
+
+
+def _just_after(epoch: Column) -> Column:
+    return F.timestamp_micros(epoch * MICROS_PER_SECOND + 1)
+
+
 def sum_own_key_per_window(
     rows: DataFrame, windows: DataFrame, keys: Sequence[str], amounts: Sequence[str], by: str
 ) -> DataFrame:
@@ -139,7 +183,7 @@ def sum_own_key_per_window(
     )
 
     on_the_second = F.unix_micros("bucket_ts") % MICROS_PER_SECOND == 0
-    events = _within_reach(rows, windows, keys).select(
+    events = rows.dropna(subset=list(keys)).select(
         *keys,
         F.unix_seconds("bucket_ts").alias("_second"),
         F.when(on_the_second, _ON_THE_SECOND).otherwise(_PAST_THE_SECOND).alias("_phase"),
@@ -181,11 +225,15 @@ def _totals_at_edges(timeline: DataFrame, keys: Sequence[str], amounts: Sequence
 
 
 def _within_reach(rows: DataFrame, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Skip the rows before a key's first window or after its last, if that needs no shuffle."""
+    """Make a key null before its first window and after its last, if that needs no shuffle."""
     reach = windows.groupBy(*keys).agg(
         F.min("start_epoch").alias("_first"), F.max("end_epoch").alias("_last")
     )
     if not fits_broadcast(reach):
         return rows
     in_reach = F.unix_seconds("bucket_ts").between(F.col("_first"), F.col("_last"))
-    return rows.join(F.broadcast(reach), list(keys)).where(in_reach).drop("_first", "_last")
+    return (
+        rows.join(F.broadcast(reach), list(keys), "left")
+        .withColumns({key: F.when(in_reach, F.col(key)) for key in keys})
+        .drop("_first", "_last")
+    )

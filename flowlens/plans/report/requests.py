@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.arguments import EVERYONE
-from flowlens.functions.flows import sums_of
 from flowlens.functions.parsing import to_epoch, to_integer
 from flowlens.functions.text import is_filled
 from flowlens.functions.times import is_zone_name, local_time_text
 from flowlens.operators.metrics import metric_columns, stack_metrics, weigh_flows
-from flowlens.operators.time_windows import WINDOW_KEY, sum_own_key_per_window
+from flowlens.operators.time_windows import (
+    WINDOW_KEY,
+    sum_between_own_edges,
+    sum_own_key_per_window,
+)
 from flowlens.sources.tables import Tables
 
 OK = "ok"
@@ -75,7 +78,8 @@ def answer_breakdown_requests(
     """The standard metrics for checked requests that are ok, pooled over window and customers.
 
     "Everyone" has a timeline of its own, made from the customers' sums, so a request for everyone
-    is as cheap as a request for one.
+    is as cheap as a request for one. A customer's timeline has a row per day and edge of its
+    requests, not per bucket.
     """
     everyone = F.coalesce(F.col("customer_ids") == EVERYONE, F.lit(True))
     members = accepted.select(
@@ -84,15 +88,14 @@ def answer_breakdown_requests(
         everyone.alias("everyone"),
         F.explode(F.when(everyone, F.lit([0])).otherwise(F.col("listed_ids"))).alias("member"),
     )
+    # The sums over all customers have no id. An entry without a member is on no timeline.
     own_timeline = F.lit(False), F.col("customer_id")
-    common_timeline = F.lit(True), F.lit(0).cast("long")
+    common_timeline = F.lit(True), F.when(F.col("customer_id").isNull(), 0).cast("long")
     timelines = F.stack(F.lit(2), *own_timeline, *common_timeline).alias("everyone", "member")
-    rows = (
-        weigh_flows(flows, drop_reasons, regions)
-        .groupBy("customer_id", "bucket_ts")
-        .agg(*sums_of(*metric_columns()))
-        .select(timelines, "bucket_ts", *metric_columns())
-    )
+    listed = members.where(~F.col("everyone")).withColumnRenamed("member", "customer_id")
+    rows = sum_between_own_edges(
+        weigh_flows(flows, drop_reasons, regions), listed, "customer_id", metric_columns()
+    ).select(timelines, "bucket_ts", *metric_columns())
     sums = sum_own_key_per_window(
         rows, members, ["everyone", "member"], metric_columns(), by="request_id"
     )

@@ -16,6 +16,7 @@ from flowlens.jobs.request_batches import (
     failure_breakdown_requests,
 )
 from flowlens.jobs.rollup import flow_record_rollup
+from flowlens.operators import joins
 from flowlens.plans.report.ranking import top_customers
 from flowlens.sources import files
 from flowlens.sources.outbox import Outbox
@@ -71,6 +72,35 @@ def test_invalid_breakdown_requests_are_set_aside(spark, awkward_dir, awkward_ro
     assert len(rejected) + answers.count() / 7 == len(awkward_rows["breakdown_requests"])
 
 
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1])
+def test_breakdowns_count_odd_rows_on_and_around_every_edge(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    edges = [-epoch() - 1, 0, 450, 86_399, 86_400, 3 * 86_400]
+    times = [at(seconds=edge, microseconds=off) for edge in edges for off in (-1, 0, 1, 500_000)]
+    flows = 2 * [
+        Flow(time, customer, count, True)
+        for number, time in enumerate(times)
+        for customer in (0, 1, 2, 3, None)
+        for count in (2**number, None)
+    ]
+    epochs = [-(2**63), *(epoch(seconds=edge) for edge in edges), 2**63 - 1]
+    ids_of = {None: {0, 1, 2, 3, None}, "0": {0}, "0, 1,1,9": {0, 1}, "2": {2}}
+    asked = [(start, end, ids) for start in epochs for end in epochs for ids in list(ids_of)[:3]]
+    asked.append((epoch(seconds=450), epoch(days=1), "2"))
+    requests = [(number, *request) for number, request in enumerate(asked)]
+
+    def expected(number, start, end, ids):
+        theirs = (row for row in flows if row.customer_id in ids_of[ids])
+        count = sum(row.flows or 0 for row in theirs if start <= row.bucket_ts.timestamp() <= end)
+        return number, 3, count, 100.0 if count else 0.0
+
+    data_dir = write_tables(tmp_path, {"flow_agg": flows, "breakdown_requests": requests})
+    result = failure_breakdown_requests(spark, data_dir).where("metric_order = 3")
+    assert sorted(rows_of(result)) == [expected(*request) for request in requests]
+
+
 def test_the_outbox_keeps_earlier_comments_and_takes_text_files(spark, tmp_path):
     drafts = [(1, "T-1", at(), "first\n"), (2, "", at(), "no ticket"), (3, "T-1", at(), None)]
     data_dir = write_tables(tmp_path / "data", {"comment_drafts": drafts})

@@ -4,6 +4,7 @@ import io
 import re
 from collections import Counter
 from contextlib import redirect_stdout
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from flowlens.catalog import find_queries
 from flowlens.operators import joins
 from flowlens.operators.time_windows import sum_all_keys_per_window
 from flowlens.plans.causes.custom_rules import break_down_by_rules
+from flowlens.plans.report import requests
 from flowlens.streaming.sliding_alerts import find_failing_windows
 from tests.support import (
     Flow,
@@ -123,6 +125,25 @@ def test_requests_sum_flows_before_copying_them_and_run_totals_by_day(plans_of):
     assert running_totals and all("_day" in columns for columns in running_totals)
 
 
+def test_timelines_get_a_row_per_piece_of_a_customers_day_without_any_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    totals = mock.Mock(wraps=requests.sum_own_key_per_window)
+    monkeypatch.setattr(requests, "sum_own_key_per_window", totals)
+    customers, hours = range(20), range(24)
+    shifts = [(number, epoch(hours=8), epoch(hours=16), str(number)) for number in customers]
+    rows = {
+        "flow_agg": [Flow(at(hours=hour), customer) for customer in customers for hour in hours],
+        "breakdown_requests": [*shifts, (99, epoch(), epoch(days=1), None)],
+    }
+    data_dir = write_tables(tmp_path, rows)
+    result = QUERIES["failure_breakdown_requests"](spark, data_dir)
+    assert_matches_sql(result, data_dir, "failure_breakdown_requests")
+    timelines = totals.call_args.args[0].where("member IS NOT NULL")
+    assert timelines.count() == 3 * len(customers) + len(hours)
+
+
 def test_the_plan_is_the_same_for_few_and_for_thousands_of_rules(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
 
